@@ -8,40 +8,41 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from everthen.functions.times import micros
+from everthen.functions.times import from_micros
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_mark"
 
 # The date-time grammar of RFC 3339, section 5.6, less the leap second, which a timestamp cannot hold.
-_RFC_3339 = r"\A\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
+_RFC_3339 = r"\A\d{4}-\d\d-\d\d[Tt]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?([Zz]|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 
 
-def json_members(payload: Column, names: Iterable[str]) -> Column:
-    """A struct with the named members as variants, or null unless the payload is one complete JSON object.
+def json_members(payload: Column, texts: Iterable[str], variants: Iterable[str]) -> Column:
+    """A struct with the named members, or null unless the payload is one complete JSON object.
 
     Spark stops reading at the end of the first value and would accept text after it. So the payload is
     read as the head of a list that must go on with a mark made from the payload's own hash.
     """
-    members = T.StructType([T.StructField(name, T.VariantType()) for name in names]).add(_END_MARK, T.LongType())
+    fields = {**dict.fromkeys(texts, T.StringType()), **dict.fromkeys(variants, T.VariantType())}
+    members = T.StructType([T.StructField(*field) for field in fields.items()]).add(_END_MARK, T.LongType())
     mark = F.xxhash64(payload)
     wrapped = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]"))
     values = F.from_json(wrapped, T.ArrayType(members), _STRICT_JSON)
-    return F.when(F.get(values, 1)[_END_MARK] == mark, F.get(values, 0))
+    return F.get(values, F.when(F.get(values, 1)[_END_MARK] == mark, 0))
 
 
 def is_given(member: Column) -> Column:
-    """Whether a member is neither absent nor JSON null."""
+    """Whether a variant member is neither absent nor JSON null."""
     return member.isNotNull() & ~F.is_variant_null(member)
 
 
-def rfc3339_time(member: Column) -> Column:
-    """A member that is an RFC 3339 string, as a time on the UTC clock."""
-    text = F.upper(F.try_variant_get(member, "$", "string"))
-    is_utc = text.endswith("Z")
-    local = F.left(text, F.length(text) - F.when(is_utc, 1).otherwise(6)).try_cast("timestamp_ntz")
-    offset = F.when(is_utc, "00:00").otherwise(F.right(text, F.lit(6))).try_cast("interval hour to minute")
-    return F.when(text.rlike(_RFC_3339), local - offset)
+def _rfc3339_instant(text: Column) -> Column:
+    return F.when(text.rlike(_RFC_3339), F.upper(text)).try_cast(T.TimestampType())
+
+
+def rfc3339_time(text: Column) -> Column:
+    """An RFC 3339 text as a time on the UTC clock."""
+    return from_micros(F.unix_micros(_rfc3339_instant(text)))
 
 
 def _json_kind(dtype: T.DataType) -> str:
@@ -58,9 +59,9 @@ def _json_kind(dtype: T.DataType) -> str:
 
 
 def typed_value(member: Column, dtype: T.DataType) -> Column:
-    """A member as `dtype`. It must be of the matching JSON kind: "7" is no number and 7.5 no integer."""
+    """A variant as `dtype`. It must be of the matching JSON kind: "7" is no number and 7.5 no integer."""
     if isinstance(dtype, T.TimestampNTZType):
-        return rfc3339_time(member)
+        return rfc3339_time(member.try_cast("string"))
     if isinstance(dtype, T.TimestampType):
-        return F.timestamp_micros(micros(rfc3339_time(member)))
+        return _rfc3339_instant(member.try_cast("string"))
     return F.when(F.schema_of_variant(member).rlike(rf"(?s)\A{_json_kind(dtype)}\z"), member.try_cast(dtype))

@@ -52,8 +52,11 @@ def moment(value: datetime | None, like: DataType | None = None) -> Column:
 
 def micros(time: Column | str) -> Column:
     """Microseconds since 1970 of a time on the UTC clock."""
-    time = F.col(time) if isinstance(time, str) else time
-    return F.call_function("div", time - F.expr(_EPOCH_SQL), F.expr(_MICROSECOND_SQL))
+    return micros_between(F.expr(_EPOCH_SQL), F.col(time) if isinstance(time, str) else time)
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    return F.call_function("div", end - start, F.expr(_MICROSECOND_SQL))
 
 
 def from_micros(count: Column | str) -> Column:

@@ -10,18 +10,28 @@ from pyspark.sql import functions as F
 
 from everthen.definitions import CREATED, EVENT_TIME, FeatureView
 from everthen.functions.columns import all_present, finite, first_label, quoted, rows_of, stack
-from everthen.functions.times import DAY, HOUR, MICROSECOND, TimeRange, ceil_to, micros, moment, month_start, seconds, utc_clock
+from everthen.functions.times import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    ceil_to,
+    micros_between,
+    moment,
+    month_start,
+    seconds,
+    utc_clock,
+)
 from everthen.functions.versions import is_expired, unless_expired
 from everthen.monitoring.features import PERCENTILE_ACCURACY
 from everthen.operators.asof import BEGINNING, Timeline, attach_newest
-from everthen.plans.retrieval import rows_needed, timeline
+from everthen.plans.retrieval import DatedEntities
 from everthen.sources.entities import event_time_column
 from everthen.sources.offline import read_view, usable
 
 
 def scan_ranges(entities: DataFrame, views: Iterable[FeatureView]) -> DataFrame:
     """Per view: the time range that a retrieval for these entity rows needs, and the source rows inside it."""
-    span = TimeRange.spanned_by(entities, event_time_column(entities))
+    span = DatedEntities(entities).span
     reports = []
     for view in views:
         needed = span.reaching_back(view.ttl)
@@ -43,12 +53,11 @@ def audit_matches(entities: DataFrame, view: FeatureView) -> DataFrame:
     such key), 'too_early' (only later rows), 'expired', 'hindsight' (the match was created after the
     entity row's time) and 'matched'.
     """
-    at = utc_clock(entities, event_time_column(entities))
-    rows = usable(read_view(entities.sparkSession, view), view)
-    keys = rows.select(*view.join_keys).distinct()
-    ever_seen = Timeline(keys, view.join_keys, F.lit(BEGINNING), F.struct(F.lit(True)), {"_known": 0})
-    matched = attach_newest(entities, micros(at), [timeline(rows, view, [], {"_last": 0}), ever_seen])
-    last = F.col("_last")
+    dated = DatedEntities(entities)
+    keys = usable(read_view(entities.sparkSession, view), view).select(*view.join_keys).distinct()
+    ever_seen = Timeline(keys, view.join_keys, dated.axis, F.lit(BEGINNING), F.struct(F.lit(True)), {"_known": 0})
+    matched = attach_newest(entities, [dated.timeline(dated.needed_rows(view, None), view, [], {"_last": 0}), ever_seen])
+    last, at = F.col("_last"), dated.at
     reasons = {
         "null_key": ~all_present(view.join_keys),
         "null_time": at.isNull(),
@@ -94,11 +103,11 @@ def serving_skew(entities: DataFrame, view: FeatureView, feature: str) -> DataFr
     Such a table serves a row from the first midnight at which it has both happened and been created,
     and however old it is. Both values come out of the same shuffle.
     """
-    probes = _keys_and_times(entities, view).where(F.isnotnull(EVENT_TIME))
-    rows = rows_needed(probes, EVENT_TIME, view, None)
-    as_known = timeline(rows, view, [feature], {"_served": 0}, known_only=True)
+    dated = DatedEntities(_keys_and_times(entities, view).where(F.isnotnull(EVENT_TIME)))
+    rows = dated.needed_rows(view, None)
+    as_known = dated.timeline(rows, view, [feature], {"_served": 0}, known_only=True)
     nightly = replace(as_known, visible_from=ceil_to(as_known.visible_from, DAY))
-    matched = attach_newest(probes, micros(EVENT_TIME), [timeline(rows, view, [feature], {"_trained": 0}), nightly])
+    matched = attach_newest(dated.rows, [dated.timeline(rows, view, [feature], {"_trained": 0}), nightly])
 
     trained, served = unless_expired(F.col("_trained"), F.col(EVENT_TIME), view.ttl)[feature], F.col("_served")[feature]
     return matched.groupBy(F.to_date(EVENT_TIME).alias("request_day")).agg(
@@ -114,9 +123,8 @@ def _keys_and_times(entities: DataFrame, view: FeatureView) -> DataFrame:
 
 def _ages(entities: DataFrame, view: FeatureView) -> DataFrame:
     """Each entity row's time and the `age` of its match in microseconds. Only keys and event times are read."""
-    probes = _keys_and_times(entities, view)
-    rows = rows_needed(probes, EVENT_TIME, view, view.ttl)
-    times = replace(timeline(rows, view, [], {"_last": 0}), version=F.struct(EVENT_TIME))
-    matched_time = unless_expired(F.col("_last"), F.col(EVENT_TIME), view.ttl)[EVENT_TIME]
-    matched = attach_newest(probes, micros(EVENT_TIME), [times])
-    return matched.select(EVENT_TIME, (micros(EVENT_TIME) - micros(matched_time)).alias("age"))
+    dated = DatedEntities(_keys_and_times(entities, view))
+    versions = dated.timeline(dated.needed_rows(view, view.ttl), view, [], {"_last": 0})
+    matched = attach_newest(dated.rows, [replace(versions, version=F.struct(EVENT_TIME))])
+    matched_time = unless_expired(F.col("_last"), dated.at, view.ttl)[EVENT_TIME]
+    return matched.select(EVENT_TIME, micros_between(matched_time, dated.at).alias("age"))

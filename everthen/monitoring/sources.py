@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from everthen.definitions import CREATED, EVENT_TIME, FeatureView
 from everthen.functions.columns import all_present, stack
-from everthen.functions.times import MICROSECOND, micros, moment, month_start, seconds
+from everthen.functions.times import MICROSECOND, micros_between, moment, month_start, seconds
 from everthen.functions.versions import is_expired, precedence
 from everthen.operators.latest import version_type
 from everthen.operators.lookup import lookup
 from everthen.operators.percentiles import exact_percentiles
+from everthen.operators.skew import find_hot_keys, is_small
 from everthen.sources.offline import usable
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -26,7 +27,8 @@ def freshness(rows: DataFrame, view: FeatureView, now: datetime) -> DataFrame:
     """One row: the view's keys as of `now`, how many have expired, their exact median age and the newest time."""
     known = usable(rows, view).where(F.col(EVENT_TIME) <= moment(now))
     per_key = known.groupBy(*view.join_keys).agg(F.max(EVENT_TIME).alias(EVENT_TIME))
-    ages = per_key.select(F.lit(view.name).alias("view_name"), (micros(moment(now)) - micros(EVENT_TIME)).alias("age"))
+    age = micros_between(F.col(EVENT_TIME), moment(now))
+    ages = per_key.select(F.lit(view.name).alias("view_name"), age.alias("age"))
     median = exact_percentiles(ages, "view_name", "age", [50]).select("age")
     return stack([per_key.select(EVENT_TIME), median]).agg(
         F.lit(view.name).alias("view_name"),
@@ -41,7 +43,7 @@ def write_lags(rows: DataFrame, late_after: timedelta) -> DataFrame:
     """Per month of event time: how long after it rows were created, with exact percentiles in seconds."""
     lag = F.col("lag")
     lags = rows.where(all_present([EVENT_TIME, CREATED])).select(
-        month_start(EVENT_TIME).alias("month_start"), (micros(CREATED) - micros(EVENT_TIME)).alias("lag")
+        month_start(EVENT_TIME).alias("month_start"), micros_between(F.col(EVENT_TIME), F.col(CREATED)).alias("lag")
     )
     percentiles = exact_percentiles(lags, "month_start", "lag", [50, 99]).withColumnRenamed("lag", "at_pct")
     months = stack([lags, percentiles]).groupBy("month_start")
@@ -57,16 +59,22 @@ def write_lags(rows: DataFrame, late_after: timedelta) -> DataFrame:
 def conflicts(rows: DataFrame, view: FeatureView) -> DataFrame:
     """The groups of rows that agree in keys, event time and created time, but not in their features.
 
-    `can_be_served` says that no later correction has settled the conflict.
+    `can_be_served` says that no later correction has settled the conflict. One shuffle by key and event
+    time serves all steps, unless some such pair has too many rows for a task.
     """
-    rows = usable(rows, view)
-    instant = [*view.join_keys, EVENT_TIME]
+    instant, is_conflict = [EVENT_TIME, *view.join_keys], F.col("variants") > 1
     values = precedence(F.struct(*view.feature_names), version_type(rows, view.feature_names))
-    flat = rows.select(*instant, CREATED, *(values[name].alias(name) for name in view.feature_names))
-    variants = flat.groupBy(*flat.columns).agg(F.count("*").alias("_copies"))
-    groups = variants.groupBy(*instant, CREATED).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("variants"))
-    last_created = rows.groupBy(*instant).agg(F.max(CREATED).alias("_last_created"))
-    checked = lookup(groups.where(F.col("variants") > 1), last_created, instant, keyed_like=rows)
+    rows = usable(rows, view).select(*instant, CREATED, *(values[name].alias(name) for name in view.feature_names))
+    is_even = is_small(rows) or not find_hot_keys(rows, instant)
+
+    variants = (rows.repartition(*instant) if is_even else rows).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    groups = variants.groupBy(*view.join_keys, EVENT_TIME, CREATED)
+    groups = groups.agg(F.sum("_copies").alias("row_count"), F.count("*").alias("variants"))
+    if is_even:
+        checked = groups.withColumn("_last_created", F.max(CREATED).over(Window.partitionBy(*instant))).where(is_conflict)
+    else:
+        last_created = rows.groupBy(*instant).agg(F.max(CREATED).alias("_last_created"))
+        checked = lookup(groups.where(is_conflict), last_created, instant, keyed_like=rows)
     return checked.select(*groups.columns, F.col(CREATED).eqNullSafe(F.col("_last_created")).alias("can_be_served"))
 
 

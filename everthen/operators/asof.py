@@ -4,14 +4,15 @@ A range join would pair every probe with every older version, which is quadratic
 and versions are stacked, shuffled once by key and swept in order with a running maximum, so the cost
 is that of a sort. Timelines that have the same keys share the shuffle and the sort.
 
-A hot key would still land in one task. Its rows are therefore cut into slices of positions, and each
-slice is handed one extra row: the newest version of everything before it.
+Inputs that are not small get two more steps. Versions from before the first probe are reduced to one
+per key ahead of the shuffle. And a hot key, which would still land in one task, is cut into slices of
+positions, each of which is handed one extra row: the newest version of everything before it.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,65 +22,126 @@ from everthen.definitions import check_distinct
 from everthen.functions.columns import all_present, quoted, stack
 from everthen.functions.versions import newest
 from everthen.operators.lookup import common_keys, prune_to_keys
-from everthen.operators.skew import LANE, SLICE, Slices, every_lane, lane_of, plan_slices
+from everthen.operators.skew import LANE, SLICE, Slices, every_lane, is_small, lane_of, plan_slices
 
-# A position before all others, for versions that have always been visible.
-BEGINNING = -(2**62)
+# Positions before and after all others: for versions that have always been visible, or never are.
+BEGINNING, END = -(2**62), 2**63 - 1
 
-_AT, _PROBE, _VERSION, _LAG, _UNTIL = "_asof_at", "_asof_probe", "_asof_version", "_asof_lag", "_asof_until"
+_AT, _PROBE, _VERSION = "_asof_at", "_asof_probe", "_asof_version"
+_IS_HOT, _LAG, _UNTIL = "_asof_is_hot", "_asof_lag", "_asof_until"
+
+
+@dataclass(frozen=True, eq=False)
+class Axis:
+    """Where the probes stand.
+
+    Attributes:
+        position: a bigint over the probes, usually microseconds.
+        least, greatest: bounds of the positions, where known. They only save work.
+    """
+
+    position: Column
+    least: int | None = None
+    greatest: int | None = None
 
 
 @dataclass(frozen=True, eq=False)
 class Timeline:
-    """Versions of keyed values, each visible from some position on.
+    """Versions of keyed values, each visible from some position of an axis on.
 
     Attributes:
         keys: columns that `rows` and the probes both have.
-        visible_from: a bigint over `rows`, usually microseconds.
+        visible_from: a bigint over `rows`.
         version: a struct over `rows`. Of the visible versions the greatest wins.
         outputs: result column -> how far before its own position a probe looks.
-        probe_position: where probes stand on this timeline, if not where they do on the others.
+        finish: applied to each winner at once, so that what it drops is not carried through later joins.
     """
 
     rows: DataFrame
     keys: Sequence[str]
+    axis: Axis
     visible_from: Column
     version: Column
     outputs: Mapping[str, int]
-    probe_position: Column | None = None
+    finish: Callable[[Column], Column] | None = None
 
 
-def attach_newest(probes: DataFrame, position: Column, timelines: Sequence[Timeline]) -> DataFrame:
-    """Every probe row, exactly once, with one struct column per output of each timeline.
+def attach_newest(probes: DataFrame, timelines: Sequence[Timeline]) -> DataFrame:
+    """Every probe row, exactly once, with one column per output of each timeline.
 
-    The struct is the greatest version that has the probe's keys and is visible at the probe's
+    The column holds the greatest version that has the probe's keys and is visible at the probe's
     position less the output's lag. It is null if there is none. Null keys and positions never match.
     """
     outputs = [name for timeline in timelines for name in timeline.outputs]
     alike = defaultdict(list)
     for timeline in timelines:
-        alike[tuple(sorted(timeline.keys)), id(timeline.probe_position)].append(timeline)
+        alike[tuple(sorted(timeline.keys)), timeline.axis].append(timeline)
 
     result = probes
-    for (keys, _), group in alike.items():
-        typed = common_keys([probes, *(timeline.rows for timeline in group)], keys)
-        check_distinct([*probes.columns, *outputs, *typed, _AT, SLICE, LANE], "the point-in-time join")
-        coordinates = {**typed, _AT: position if group[0].probe_position is None else group[0].probe_position}
+    for (keys, axis), group in alike.items():
+        typed_keys = common_keys([probes, *(timeline.rows for timeline in group)], keys)
+        check_distinct([*probes.columns, *outputs, *typed_keys, _AT, SLICE, LANE], "the point-in-time join")
+        coordinates = {**typed_keys, _AT: axis.position}
         # Sizes and hot keys are judged on the original probes, so that earlier joins do not run for it.
         asked = probes.withColumns(coordinates)
-        versions = [prune_to_keys(_versions_of(timeline, typed), asked, list(typed)) for timeline in group]
-        slices = plan_slices([asked, *versions], list(typed), F.col(_AT))
-        parts = [_placed_probes(result, coordinates, slices)]
-        for rows, timeline in zip(versions, group):
-            parts.append(_placed_versions(rows, list(typed), sorted(set(timeline.outputs.values())), slices))
-        result = _sweep(parts, list(typed), group)
+        sides = [_Versions(timeline, typed_keys) for timeline in group]
+        if is_small(asked, *(side.rows for side in sides)):
+            slices, placed = None, [side.rows.withColumns(_unsliced()) for side in sides]
+        else:
+            for side in sides:
+                side.rows = prune_to_keys(side.rows, asked, side.keys)
+            slices = plan_slices([asked, *(side.recent() for side in sides)], list(typed_keys), F.col(_AT))
+            placed = [side.reduced(slices) for side in sides]
+        result = _sweep(_placed_probes(result, coordinates, slices), sides, placed)
     return result
 
 
-def _versions_of(timeline: Timeline, typed_keys: Mapping[str, Column]) -> DataFrame:
-    columns = {**typed_keys, _AT: timeline.visible_from, _VERSION: timeline.version}
-    rows = timeline.rows.select(*(column.alias(name) for name, column in columns.items()))
-    return rows.where(all_present([*typed_keys, _AT]))
+def _unsliced() -> dict[str, Column]:
+    return {SLICE: F.lit(0), LANE: F.lit(0)}
+
+
+class _Versions:
+    """One timeline's side of the join: its rows as keys, position and version."""
+
+    def __init__(self, timeline: Timeline, typed_keys: Mapping[str, Column]) -> None:
+        columns = {**typed_keys, _AT: F.coalesce(timeline.visible_from, F.lit(END)), _VERSION: timeline.version}
+        keyed = timeline.rows.where(all_present(timeline.keys))
+        self.timeline = timeline
+        self.keys = list(typed_keys)
+        self.rows = keyed.select(*(column.alias(name) for name, column in columns.items()))
+        self.dtype = self.rows.schema[_VERSION].dataType
+        self._lags = sorted(set(timeline.outputs.values()))
+        # No probe looks further back than this, so all versions up to here are visible to every probe.
+        self._horizon = BEGINNING if timeline.axis.least is None else timeline.axis.least - self._lags[-1]
+
+    def recent(self) -> DataFrame:
+        """The versions that some probes may see and others not. If all probes stand together, there are none."""
+        return self.rows.where(F.lit(self._horizon != self.timeline.axis.greatest) & (F.col(_AT) > self._horizon))
+
+    def reduced(self, slices: Slices | None) -> DataFrame:
+        """As few versions as will do, in every slice and lane whose probes need them."""
+        is_hot = slices.hot.include(self.keys) if slices else F.lit(False)
+        instants = self.rows.where(is_hot | (F.col(_AT) <= self._horizon))
+        instants = instants.groupBy(*self.keys, F.greatest(_AT, F.lit(self._horizon)).alias(_AT))
+        # As an aggregate the flag cannot be pushed down to the scan, so all its readers share one shuffle.
+        winners = instants.agg(newest(F.col(_VERSION), self.dtype).alias(_VERSION), F.max(is_hot).alias(_IS_HOT))
+        cold = stack([self.recent().where(~is_hot), winners.where(~F.col(_IS_HOT)).drop(_IS_HOT)])
+        hot = [self._sliced(winners.where(_IS_HOT).drop(_IS_HOT), slices)] if slices else []
+        return stack([cold.withColumns(_unsliced()), *hot])
+
+    def _sliced(self, hot: DataFrame, slices: Slices) -> DataFrame:
+        winner = newest(F.col(_VERSION), self.dtype)
+        hot = slices.assign(hot.withColumn(_LAG, F.explode(F.lit(self._lags))), self.keys, F.col(_AT) + F.col(_LAG))
+
+        # One row per slice, which is all that a hot key ever brings together in one task.
+        ends = hot.groupBy(SLICE, _LAG, *self.keys).agg(F.max(_AT).alias(_AT), winner.alias(_VERSION))
+        in_order = Window.partitionBy(*self.keys, _LAG).orderBy(SLICE)
+        handed_on = (
+            ends.withColumns({_VERSION: winner.over(in_order), _UNTIL: F.lead(SLICE, 1, slices.last).over(in_order)})
+            .where(F.col(SLICE) < F.col(_UNTIL))
+            .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, _UNTIL)))
+        )
+        return stack([hot, handed_on]).withColumn(LANE, every_lane(slices.lane_count())).drop(_LAG, _UNTIL)
 
 
 def _placed_probes(probes: DataFrame, coordinates: Mapping[str, Column], slices: Slices | None) -> DataFrame:
@@ -95,37 +157,16 @@ def _placed_probes(probes: DataFrame, coordinates: Mapping[str, Column], slices:
     return placed.select(*coordinates, SLICE, LANE, F.struct(*map(quoted, probes.columns)).alias(_PROBE))
 
 
-def _placed_versions(versions: DataFrame, keys: Sequence[str], lags: Sequence[int], slices: Slices | None) -> DataFrame:
-    """Versions in every slice and lane whose probes need them."""
-    whole = {SLICE: F.lit(0), LANE: F.lit(0)}
-    if not slices:
-        return versions.withColumns(whole)
-
-    is_hot = slices.hot.include(keys)
-    winner = newest(F.col(_VERSION), versions.schema[_VERSION].dataType)
-    hot = versions.where(is_hot).groupBy(*keys, _AT).agg(winner.alias(_VERSION))
-    hot = slices.assign(hot.withColumn(_LAG, F.explode(F.lit(list(lags)))), keys, F.col(_AT) + F.col(_LAG))
-
-    # One row per slice, which is all that a hot key ever brings together in one task.
-    ends = hot.groupBy(*keys, _LAG, SLICE).agg(F.max(_AT).alias(_AT), winner.alias(_VERSION))
-    in_order = Window.partitionBy(*keys, _LAG).orderBy(SLICE)
-    handed_on = (
-        ends.withColumns({_VERSION: winner.over(in_order), _UNTIL: F.lead(SLICE, 1, slices.last).over(in_order)})
-        .where(F.col(SLICE) < F.col(_UNTIL))
-        .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, _UNTIL)))
-    )
-    in_lanes = stack([hot, handed_on]).withColumn(LANE, every_lane(slices.lane_count())).drop(_LAG, _UNTIL)
-    return stack([versions.where(~is_hot).withColumns(whole), in_lanes])
-
-
-def _sweep(parts: Sequence[DataFrame], keys: Sequence[str], timelines: Sequence[Timeline]) -> DataFrame:
-    probes, *versions = parts
-    in_order = Window.partitionBy(*keys, SLICE, LANE).orderBy(_AT)
-    frames, found = [probes], {}
-    for number, (rows, timeline) in enumerate(zip(versions, timelines)):
+def _sweep(probes: DataFrame, sides: Sequence[_Versions], placed: Sequence[DataFrame]) -> DataFrame:
+    in_order = Window.partitionBy(*sides[0].keys, SLICE, LANE).orderBy(_AT)
+    frames, found, finished = [probes], {}, {}
+    for number, (side, rows) in enumerate(zip(sides, placed)):
         column = f"{_VERSION}_{number}"
         frames.append(rows.withColumnRenamed(_VERSION, column))
-        winner = newest(F.col(column), rows.schema[_VERSION].dataType)
-        for name, lag in timeline.outputs.items():
-            found[name] = winner.over(in_order.rangeBetween(Window.unboundedPreceding, -lag))
-    return stack(frames).withColumns(found).where(F.isnotnull(_PROBE)).select(f"{_PROBE}.*", *found)
+        for name, lag in side.timeline.outputs.items():
+            visible = in_order.rangeBetween(Window.unboundedPreceding, -lag)
+            found[name] = newest(F.col(column), side.dtype).over(visible)
+            if side.timeline.finish:
+                finished[name] = side.timeline.finish(F.col(name))
+    swept = stack(frames).withColumns(found).where(F.isnotnull(_PROBE)).select(f"{_PROBE}.*", *found)
+    return swept.withColumns(finished) if finished else swept

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from everthen.functions.columns import stack
 from everthen.functions.times import micros
 from everthen.functions.versions import newest, precedence
-from everthen.operators.skew import SLICE, plan_slices
+from everthen.operators.skew import SLICE, is_small, plan_slices
 
 _VERSION, _IS_MARKER = "_latest_version", "_latest_is_marker"
 
@@ -29,7 +29,8 @@ def latest(
     """
     totals = totals or {}
     winner = newest(F.struct(*version), version_type(rows, version)).alias(_VERSION)
-    reduced = rows.groupBy(*by).agg(winner, *(total.alias(name) for name, total in totals.items()))
+    # The aggregation sorts, which is fastest with the finest column first. Callers name that one last.
+    reduced = rows.groupBy(*reversed(by)).agg(winner, *(total.alias(name) for name, total in totals.items()))
     return reduced.select(*by, f"{_VERSION}.*", *totals)
 
 
@@ -43,7 +44,7 @@ def latest_with_successor(rows: DataFrame, keys: Sequence[str], version: Sequenc
     time = version[0]
     rows = rows.select(*keys, *version).withColumn(_IS_MARKER, F.lit(False))
     groups = list(keys)
-    slices = plan_slices([rows], keys, micros(time))
+    slices = None if is_small(rows) else plan_slices([rows], keys, micros(time))
     if slices:
         is_hot = slices.hot.include(keys)
         hot = slices.assign(latest(rows.where(is_hot), [*keys, time], [*version[1:], _IS_MARKER]), keys, micros(time))

@@ -113,12 +113,10 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
 
 def plan_slices(frames: Sequence[DataFrame], keys: Sequence[str], position: Column) -> Slices | None:
-    """How to cut the hot keys of frames that are about to be shuffled together. None if there is no need."""
-    if is_small(*frames):
-        return None
-    points = stack(frame.select(*keys, position.alias(_POSITION)) for frame in frames)
-    points = points.where(all_present([*keys, _POSITION])).select(F.xxhash64(*keys).alias(_HASH), _POSITION)
-    sample = points.sample(_sample_rate(points), seed=0).persist()
+    """How to cut the hot keys of frames that are about to be shuffled together. None if no key is hot."""
+    rate = _sample_rate(frames[0])
+    points = stack(frame.select(*keys, position.alias(_POSITION)).sample(rate, seed=0) for frame in frames)
+    sample = points.where(all_present([*keys, _POSITION])).select(F.xxhash64(*keys).alias(_HASH), _POSITION).persist()
     try:
         hot = _hot_keys_in(sample)
         if hot is None:

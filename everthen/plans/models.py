@@ -98,7 +98,7 @@ def fit_logistic(
         intercept, weights = math.log((positives + 1) / (total - positives + 1)), [0.0] * len(names)
         if 0 < positives < total:
             vector = array_to_vector(F.array(*(F.coalesce(name, F.lit(mean)) for name, mean in zip(names, means))))
-            solver = LogisticRegression(labelCol="_label", regParam=2 * ridge, standardization=False, tol=1e-12)
+            solver = LogisticRegression(labelCol="_label", regParam=2 * ridge, standardization=False, tol=1e-10)
             fitted = solver.fit(rows.select("_label", vector.alias("features")))
             intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
     finally:

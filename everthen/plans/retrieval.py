@@ -8,59 +8,81 @@ row, nulls and all. Without a match they are null; no entity row is ever dropped
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from everthen.definitions import CREATED, EVENT_TIME, Definition, FeatureView, OnDemandView, check_distinct
-from everthen.functions.columns import quoted, require_columns
-from everthen.functions.times import MICROSECOND, TimeRange, micros, utc_clock
-from everthen.functions.versions import unless_expired
-from everthen.operators.asof import Timeline, attach_newest
+from everthen.functions.columns import quoted, record, require_columns
+from everthen.functions.times import MICROSECOND, TimeRange, datetime_to_micros, micros, utc_clock
+from everthen.functions.versions import is_expired, unless_expired
+from everthen.operators.asof import Axis, Timeline, attach_newest
 from everthen.plans.references import Selection, match_column, resolve
 from everthen.plans.results import FeatureResult
 from everthen.sources.entities import entity_frame, event_time_column, records_frame
-from everthen.sources.offline import read_view, usable, view_rows
+from everthen.sources.offline import read_view, view_rows
 from everthen.sources.table import ParquetTable
 from everthen.tracing import Tracer
 
 _METRICS_SCHEMA = "feature_name string, entity_rows bigint, matched_rows bigint, null_values bigint, null_rate double"
 
 
-def timeline(
-    rows: DataFrame, view: FeatureView, features: Sequence[str], outputs: Mapping[str, int], known_only: bool = False
-) -> Timeline:
-    """A view's rows as versions that are visible from their event time.
-
-    With `known_only` a row also stays hidden until it was created, so that older rows serve meanwhile.
-    """
-    visible_from = micros(F.greatest(EVENT_TIME, CREATED) if known_only else EVENT_TIME)
-    version = F.struct(*view.version_columns(features))
-    return Timeline(usable(rows, view), view.join_keys, visible_from, version, outputs)
-
-
-def attach_matches(
-    entities: DataFrame,
-    event_time: str,
-    histories: Sequence[tuple[FeatureView, Sequence[str], DataFrame]],
-    known_only: bool = False,
-) -> DataFrame:
-    """The entity rows with the `match_column` of each (view, wanted features, rows of the view)."""
-    at = utc_clock(entities, event_time)
-    timelines, unexpired = [], {}
-    for view, features, rows in histories:
-        column = match_column(view.name)
-        timelines.append(timeline(rows, view, features, {column: 0}, known_only))
-        unexpired[column] = unless_expired(F.col(column), at, view.ttl)
-    return attach_newest(entities, micros(at), timelines).withColumns(unexpired)
-
-
-def rows_needed(entities: DataFrame, event_time: str, view: FeatureView, reach: timedelta | None) -> DataFrame:
-    """A view's rows from `reach` before the earliest entity row, or from the beginning, up to the latest."""
-    return read_view(entities.sparkSession, view, TimeRange.spanned_by(entities, event_time).reaching_back(reach))
+class DatedEntities:
+    """Entity rows and the span of their times, which takes one pass to find and bounds every source scan."""
+
+    def __init__(self, rows: DataFrame, event_time: str | None = None) -> None:
+        event_time = event_time_column(rows, event_time)
+        self.rows = rows
+        self.at = utc_clock(rows, event_time)
+        self.span = TimeRange.spanned_by(rows, event_time)
+        self.axis = Axis(micros(self.at), *(end and datetime_to_micros(end) for end in (self.span.start, self.span.end)))
+
+    def needed_rows(self, view: FeatureView, reach: timedelta | None) -> DataFrame:
+        """A view's rows from `reach` before the earliest entity row, or from the beginning, up to the latest."""
+        return read_view(self.rows.sparkSession, view, self.span.reaching_back(reach))
+
+    def timeline(
+        self,
+        rows: DataFrame,
+        view: FeatureView,
+        features: Sequence[str],
+        outputs: Mapping[str, int],
+        known_only: bool = False,
+    ) -> Timeline:
+        """A view's rows as versions that are visible from their event time.
+
+        With `known_only` a row also stays hidden until it was created, so that older rows serve meanwhile.
+        """
+        require_columns(self.rows, view.join_keys, "entity rows")
+        visible_from = micros(F.greatest(EVENT_TIME, CREATED) if known_only else EVENT_TIME)
+        version = F.struct(*view.version_columns(features))
+        return Timeline(rows.where(F.isnotnull(EVENT_TIME)), view.join_keys, self.axis, visible_from, version, outputs)
+
+    def matches(
+        self,
+        histories: Sequence[tuple[FeatureView, Sequence[str], DataFrame]],
+        *,
+        known_only: bool = False,
+        whole_versions: bool = False,
+    ) -> DataFrame:
+        """The rows with the `match_column` of each (view, wanted features, rows of the view).
+
+        A match has its event time and the wanted features, or with `whole_versions` all that ranked it.
+        """
+        timelines = []
+        for view, features, rows in histories:
+            kept = view.version_columns(features) if whole_versions else [EVENT_TIME, *features]
+            found = self.timeline(rows, view, features, {match_column(view.name): 0}, known_only)
+            timelines.append(replace(found, finish=partial(self._unexpired_fields, view, kept)))
+        return attach_newest(self.rows, timelines)
+
+    def _unexpired_fields(self, view: FeatureView, fields: Sequence[str], version: Column) -> Column:
+        is_good = version.isNotNull() & ~is_expired(version[EVENT_TIME], self.at, view.ttl)
+        return F.when(is_good, record({name: version[name] for name in fields}))
 
 
 class RetrievalJob(FeatureResult):
@@ -89,13 +111,9 @@ class RetrievalJob(FeatureResult):
     @cached_property
     def matches(self) -> DataFrame:
         """The entity rows with each view's `match_column`, which also tells when the match was dated."""
-        spark = self._entities.sparkSession
-        span = TimeRange.spanned_by(self._entities, self.event_timestamp_column)
-        histories = [
-            (view, features, read_view(spark, view, span.reaching_back(view.ttl)))
-            for view, features in self._selection.stored
-        ]
-        return attach_matches(self._entities, self.event_timestamp_column, histories, self._known_only)
+        dated = DatedEntities(self._entities, self.event_timestamp_column)
+        histories = [(view, features, dated.needed_rows(view, view.ttl)) for view, features in self._selection.stored]
+        return dated.matches(histories, known_only=self._known_only)
 
     def export_with_metrics(self, path: str) -> DataFrame:
         """`export` the rows and, counted in the same pass, return per feature how often it was found and null."""
@@ -165,12 +183,14 @@ def as_of_join(
 
     Returns the entity columns in their order, then every feature as `view__feature`.
     """
-    event_time = event_time_column(entities, event_timestamp_column)
     references = [f"{view.name}:{feature}" for view, _ in tables for feature in view.feature_names]
     selection = resolve([view for view, _ in tables], references, full_feature_names=True)
     selection.check(entities)
-    histories = [(view, view.feature_names, view_rows(rows, view)) for view, rows in tables]
-    return selection.project(attach_matches(entities, event_time, histories), entities.columns)
+    dated = DatedEntities(entities, event_timestamp_column)
+    histories = [
+        (view, view.feature_names, view_rows(rows, view, dated.span.reaching_back(view.ttl))) for view, rows in tables
+    ]
+    return selection.project(dated.matches(histories), entities.columns)
 
 
 def retrieve_lagged(
@@ -182,16 +202,14 @@ def retrieve_lagged(
     """
     if not lags or min(lags.values()) < timedelta(0):
         raise ValueError("expected at least one lag and none that looks into the future")
-    event_time = event_time_column(entities)
-    require_columns(entities, view.join_keys, "entity rows")
     check_distinct([*entities.columns, *(f"{name}_{label}" for label in lags for name in features)], "the result")
 
-    at = utc_clock(entities, event_time)
-    rows = rows_needed(entities, event_time, view, view.ttl and view.ttl + max(lags.values()))
+    dated = DatedEntities(entities)
+    rows = dated.needed_rows(view, view.ttl and view.ttl + max(lags.values()))
     outputs = {f"_lag_{number}": lag // MICROSECOND for number, lag in enumerate(lags.values())}
-    matched = attach_newest(entities, micros(at), [timeline(rows, view, features, outputs)])
+    matched = attach_newest(entities, [dated.timeline(rows, view, features, outputs)])
     values = [
-        unless_expired(F.col(column), at - F.lit(lag), view.ttl)[name].alias(f"{name}_{label}")
+        unless_expired(F.col(column), dated.at - F.lit(lag), view.ttl)[name].alias(f"{name}_{label}")
         for column, (label, lag) in zip(outputs, lags.items())
         for name in features
     ]

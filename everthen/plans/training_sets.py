@@ -13,7 +13,7 @@ from everthen.functions.columns import all_present, any_of, first_label, quoted,
 from everthen.functions.times import MICROSECOND, TimeRange, datetime_to_micros, from_micros, micros, utc_clock
 from everthen.functions.versions import newer_of, precedence
 from everthen.plans.references import match_column, resolve
-from everthen.plans.retrieval import attach_matches, retrieve
+from everthen.plans.retrieval import DatedEntities, retrieve
 from everthen.sources.entities import event_time_column
 from everthen.sources.files import Folder
 from everthen.sources.offline import read_view
@@ -177,12 +177,12 @@ class TrainingSet:
         return datetime_to_micros(datetime.min) if last is None else last
 
     def _matched(self, entities: DataFrame, event_time: str, source_filter: Column) -> DataFrame:
-        span = TimeRange.spanned_by(entities, event_time)
+        dated = DatedEntities(entities, event_time)
         histories = [
-            (view, features, read_view(self._spark, view, span.reaching_back(view.ttl)).where(source_filter))
+            (view, features, dated.needed_rows(view, view.ttl).where(source_filter))
             for view, features in self._selection.stored
         ]
-        return attach_matches(entities, event_time, histories)
+        return dated.matches(histories, whole_versions=True)
 
     def _corrected(self, stored: DataFrame, event_time: str, is_late: Column) -> DataFrame:
         def held_column(view: FeatureView) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from everthen.definitions import CREATED, EVENT_TIME
 from everthen.plans.histories import deduplicate, merge, monthly_snapshots, retain, validity_intervals
-from everthen.plans.retrieval import rows_needed
+from everthen.plans.retrieval import DatedEntities
 from everthen.rides import sql
 from everthen.rides.repository import NOW, driver_stats, table
 from everthen.session import shared_folder, write_and_read
@@ -20,7 +20,7 @@ _ONE_ROW_PER_HOUR = sql.newest_drivers(sql.driver_rows(), per="driver_id, event_
 def source_range_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and columns of the history that retrieving `conv_rate` for the ride requests can need."""
     view = driver_stats(data_dir)
-    rows = rows_needed(table(spark, data_dir, "ride_requests"), EVENT_TIME, view, view.ttl)
+    rows = DatedEntities(table(spark, data_dir, "ride_requests")).needed_rows(view, view.ttl)
     return rows.select(EVENT_TIME, *view.join_keys, CREATED, "conv_rate")
 
 

@@ -113,7 +113,7 @@ def retrieval_at_fixed_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """A batch scoring frame: every pair of driver and zone seen in a request, with its features as of now."""
     pairs = table(spark, data_dir, "ride_requests").select("driver_id", "zone_id").dropna().distinct()
     references = ["driver_hourly_stats:conv_rate", "driver_hourly_stats:acc_rate", "driver_zone_stats:pickups"]
-    entities = pairs.withColumn(EVENT_TIME, moment(NOW))
+    entities = write_and_read(pairs, shared_folder(spark, "pairs")).withColumn(EVENT_TIME, moment(NOW))
     return retrieve(spark, repository(data_dir), references, entities, full_feature_names=False).to_df()
 
 

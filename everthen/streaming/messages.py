@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from everthen.definitions import CREATED, EVENT_TIME, FeatureView
@@ -30,13 +30,10 @@ def decode(messages: DataFrame, views: Sequence[FeatureView]) -> DataFrame:
     'bad_time' or 'bad_value'. Only rejected messages keep their payload.
     """
     require_columns(messages, [VIEW_NAME, PAYLOAD, *(key for view in views for key in view.join_keys)], "messages")
-    names = dict.fromkeys([EVENT_TIME, CREATED, *(name for view in views for name in view.feature_names)])
-    member = {name: F.col(f"{_MEMBERS}.{name}") for name in names}
+    times, features = [EVENT_TIME, CREATED], [name for view in views for name in view.feature_names]
+    member = {name: F.col(f"{_MEMBERS}.{name}") for name in times + features}
 
-    def is_unreadable(name: str, typed_in: str) -> Column:
-        return is_given(member[name]) & F.isnull(f"{typed_in}.{name}")
-
-    typed = {_TIMES: record({name: rfc3339_time(member[name]) for name in (EVENT_TIME, CREATED)})}
+    typed = {_TIMES: record({name: rfc3339_time(member[name]) for name in times})}
     addressed, null_key, bad_value = [], [], []
     for view in views:
         is_for_view, column = F.col(VIEW_NAME).eqNullSafe(view.name), _values_column(view)
@@ -44,16 +41,16 @@ def decode(messages: DataFrame, views: Sequence[FeatureView]) -> DataFrame:
         typed[column] = F.when(is_for_view, record(values))
         addressed.append(is_for_view)
         null_key.append(is_for_view & ~all_present(view.join_keys))
-        bad_value.append(is_for_view & any_of(is_unreadable(name, column) for name in values))
+        bad_value.append(is_for_view & any_of(is_given(member[n]) & F.isnull(f"{column}.{n}") for n in values))
 
     faults = {
         "unknown_view": ~any_of(addressed),
         "null_key": any_of(null_key),
         "bad_json": F.isnull(_MEMBERS),
-        "bad_time": F.isnull(f"{_TIMES}.{EVENT_TIME}") | is_unreadable(CREATED, _TIMES),
+        "bad_time": F.isnull(f"{_TIMES}.{EVENT_TIME}") | member[CREATED].isNotNull() & F.isnull(f"{_TIMES}.{CREATED}"),
         "bad_value": any_of(bad_value),
     }
-    parsed = messages.withColumn(_MEMBERS, json_members(F.col(PAYLOAD), names)).withColumns(typed)
+    parsed = messages.withColumn(_MEMBERS, json_members(F.col(PAYLOAD), times, features)).withColumns(typed)
     judged = parsed.withColumn(REASON, first_label(faults, None)).drop(_MEMBERS)
     return judged.withColumn(PAYLOAD, F.when(F.isnotnull(REASON), F.col(PAYLOAD)))
 

@@ -14,7 +14,7 @@ from everthen.definitions import EVENT_TIME, FeatureView, StreamSource
 from everthen.functions.columns import first_label, stack
 from everthen.functions.times import micros, utc_clock
 from everthen.functions.versions import newer_of, newest, precedence
-from everthen.operators.asof import BEGINNING, Timeline, attach_newest
+from everthen.operators.asof import BEGINNING, Axis, Timeline, attach_newest
 from everthen.operators.lookup import with_keys_in
 from everthen.streaming.batches import read_stream
 from everthen.streaming.restatement import RestatingJob, bounds
@@ -73,10 +73,10 @@ class StreamServing(RestatingJob):
         return batch
 
     def _compute(self, entries: DataFrame) -> DataFrame:
-        keys = self._view.join_keys
+        keys, at = self._view.join_keys, F.col(_AT)
         rows = stack([self._rows(self._initial, F.lit(BEGINNING)), entries.where(F.isnotnull(_ROW))])
         lookups = entries.where(F.isnull(_ROW)).drop(_ROW)
-        answered = attach_newest(lookups, F.col(_AT), [Timeline(rows, keys, F.col(_AT), F.col(_ROW), {_HELD: 0})])
+        answered = attach_newest(lookups, [Timeline(rows, keys, Axis(at), at, F.col(_ROW), {_HELD: 0})])
         served = [f"{_HELD}.{name}" for name in (EVENT_TIME, *self._view.feature_names)]
         return answered.select(*self._lookup_ids, *keys, F.isnotnull(_HELD).alias("found"), *served)
 
@@ -110,10 +110,10 @@ class WriteOutcomes(RestatingJob):
         keys, row, dtype = self._view.join_keys, F.col(_ROW), entries.schema[_ROW].dataType
         at, number = F.col(_AT), F.col(self._write_id).cast("bigint")
         predecessors = [
-            Timeline(entries, keys, at, row, {"_before": 1}),
-            Timeline(entries, [*keys, _AT], number, row, {"_alongside": 1}, probe_position=number),
+            Timeline(entries, keys, Axis(at), at, row, {"_before": 1}),
+            Timeline(entries, [*keys, _AT], Axis(number), number, row, {"_alongside": 1}),
         ]
-        met = attach_newest(entries.where(F.isnotnull(self._write_id)), at, predecessors)
+        met = attach_newest(entries.where(F.isnotnull(self._write_id)), predecessors)
         met = met.withColumn(_HELD, newer_of(F.col("_before"), F.col("_alongside"), dtype))
         is_newer = precedence(row, dtype) > precedence(F.col(_HELD), dtype)
         outcome = first_label({"inserted": F.isnull(_HELD), "updated": is_newer}, "ignored").alias("outcome")
