@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -58,3 +60,9 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         expected = connection.sql(statement).to_arrow_table()
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert_rows(*(zip(*table.to_pydict().values()) for table in (result.toArrow(), expected)))
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
