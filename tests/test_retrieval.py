@@ -3,6 +3,7 @@ from __future__ import annotations
 import logging
 import math
 import random
+import re
 from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 
@@ -249,8 +250,8 @@ def test_the_time_range_and_the_columns_reach_the_scan(spark, configure, tmp_pat
     view = replace(view_over(path, ttl=DAY), features=[Feature("v", T.DoubleType()), Feature("unwanted", T.StringType())])
     entities = frame(spark, [(1, 1, hour(30)), (2, 1, hour(50))], ENTITY_SCHEMA)
     plan = physical_plan(retrieve(spark, [view], ["stats:v"], entities).to_df())
-    assert "GreaterThanOrEqual(event_timestamp,2024-01-01T06:00" in plan
-    assert "LessThanOrEqual(event_timestamp,2024-01-03T02:00" in plan
+    assert re.search(r"GreaterThanOrEqual\(event_timestamp,2024-01-01[T ]06:00", plan)
+    assert re.search(r"LessThanOrEqual\(event_timestamp,2024-01-03[T ]02:00", plan)
     assert "unwanted" not in plan
 
 
