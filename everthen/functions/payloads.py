@@ -8,13 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from everthen.functions.times import from_micros
+from everthen.functions.times import micros
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_mark"
 
 # The date-time grammar of RFC 3339, section 5.6, less the leap second, which a timestamp cannot hold.
-_RFC_3339 = r"\A\d{4}-\d\d-\d\d[Tt]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?([Zz]|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
+_HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_RFC_3339 = rf"\A(\d{{4}}-\d\d-\d\d[Tt]{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d+)?)(?:[Zz]|[+-]{_HOUR_AND_MINUTE})\z"
 
 
 def json_members(payload: Column, texts: Iterable[str], variants: Iterable[str]) -> Column:
@@ -36,13 +37,11 @@ def is_given(member: Column) -> Column:
     return member.isNotNull() & ~F.is_variant_null(member)
 
 
-def _rfc3339_instant(text: Column) -> Column:
-    return F.when(text.rlike(_RFC_3339), F.upper(text)).try_cast(T.TimestampType())
-
-
 def rfc3339_time(text: Column) -> Column:
-    """An RFC 3339 text as a time on the UTC clock."""
-    return from_micros(F.unix_micros(_rfc3339_instant(text)))
+    """An RFC 3339 text as a time on the UTC clock. The offset is read apart, as Spark's own stop at 18 hours."""
+    clock = F.replace(F.regexp_extract(text, _RFC_3339, 1), F.lit("t"), F.lit("T")).try_cast("timestamp_ntz")
+    offset = F.right(text, F.lit(6)).try_cast("interval hour to minute")
+    return F.when(text.endswith("Z") | text.endswith("z"), clock).otherwise(clock - offset)
 
 
 def _json_kind(dtype: T.DataType) -> str:
@@ -63,5 +62,5 @@ def typed_value(member: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.TimestampNTZType):
         return rfc3339_time(member.try_cast("string"))
     if isinstance(dtype, T.TimestampType):
-        return _rfc3339_instant(member.try_cast("string"))
+        return F.timestamp_micros(micros(rfc3339_time(member.try_cast("string"))))
     return F.when(F.schema_of_variant(member).rlike(rf"(?s)\A{_json_kind(dtype)}\z"), member.try_cast(dtype))
