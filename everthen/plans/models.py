@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from everthen.functions.columns import all_present
+from everthen.session import shared_folder, write_and_read
 from everthen.sources.entities import records_frame
 from everthen.sources.table import ParquetTable
 
+_log = logging.getLogger(__name__)
+
 _MODEL_SCHEMA = (
     "references array<string>, valid_range array<double>, fallbacks array<double>, "
     "intercept double, weights array<double>, training_rows bigint, positive_rows bigint"
 )
 # Beyond this a double could no longer tell the probability from 1.
 _MAX_LOG_ODDS = 30.0
+# The fit ends with the first step that promises to lower the mean loss by less than this.
+_TOLERANCE = 1e-13
+_MAX_PASSES = 60
+_LABEL = "_label"
 
 
 @dataclass(frozen=True)
@@ -89,22 +96,66 @@ def fit_logistic(
     """
     names = _bare_names(references)
     rows = frame.where(F.isnotnull(label)).select(
-        F.col(label).cast("double").alias("_label"), *(_usable(name, valid_range).alias(name) for name in names)
+        F.col(label).cast("double").alias(_LABEL), *(_usable(name, valid_range).alias(name) for name in names)
+    )
+    # The fit takes several passes, and the retrieval behind the frame should run only once.
+    rows = rows if impute else rows.where(all_present(names))
+    rows = write_and_read(rows, shared_folder(frame.sparkSession, "fit"))
+    means = [F.coalesce(F.avg(name), F.lit(0.0)) for name in names]
+    total, positives, *means = rows.agg(F.count("*"), F.count_if(F.col(_LABEL) == 1), *means).first()
+
+    terms = [math.log((positives + 1) / (total - positives + 1))] + [0.0] * len(names)
+    if 0 < positives < total:
+        inputs = [F.lit(1.0), *(F.coalesce(name, F.lit(mean)) for name, mean in zip(names, means))]
+        terms = _minimize_loss(rows, inputs, np.array(terms), np.array([0.0] + [ridge] * len(names))).tolist()
+    return LogisticModel(
+        references=list(references),
+        valid_range=[float(bound) for bound in valid_range],
+        fallbacks=means if impute else None,
+        intercept=terms[0],
+        weights=terms[1:],
+        training_rows=total,
+        positive_rows=positives,
     )
-    rows = (rows if impute else rows.where(all_present(names))).persist()
-    try:
-        means = [F.coalesce(F.avg(name), F.lit(0.0)) for name in names]
-        total, positives, *means = rows.agg(F.count("*"), F.count_if(F.col("_label") == 1), *means).first()
-        intercept, weights = math.log((positives + 1) / (total - positives + 1)), [0.0] * len(names)
-        if 0 < positives < total:
-            vector = array_to_vector(F.array(*(F.coalesce(name, F.lit(mean)) for name, mean in zip(names, means))))
-            solver = LogisticRegression(labelCol="_label", regParam=2 * ridge, standardization=False, tol=1e-10)
-            fitted = solver.fit(rows.select("_label", vector.alias("features")))
-            intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
-    finally:
-        rows.unpersist()
-    bounds = [float(bound) for bound in valid_range]
-    return LogisticModel(list(references), bounds, means if impute else None, intercept, weights, total, positives)
+
+
+def _minimize_loss(rows: DataFrame, inputs: Sequence[Column], terms: np.ndarray, ridges: np.ndarray) -> np.ndarray:
+    """Newton's method with one aggregation per step. A step that makes the loss worse is halved.
+
+    It takes about five passes over the rows where a gradient method takes dozens. The sums grow with
+    the square of the number of features, so it suits models with tens of them, not thousands.
+    """
+    step, least_loss = np.zeros_like(terms), math.inf
+    for _ in range(_MAX_PASSES):
+        tried = terms + step
+        loss, gradient, curvature = _loss_and_derivatives(rows, inputs, tried)
+        loss, gradient = loss + ridges @ tried**2, gradient + 2 * ridges * tried
+        if loss > least_loss + _TOLERANCE:
+            step /= 2
+            continue
+        terms, least_loss = tried, loss
+        # Least squares also copes with features that are constant or copies of each other.
+        step = np.linalg.lstsq(curvature + np.diag(2 * ridges), -gradient, rcond=1e-12)[0]
+        if -gradient @ step < _TOLERANCE:
+            return terms + step
+    _log.warning("The logistic fit has not converged after %d passes.", _MAX_PASSES)
+    return terms
+
+
+def _loss_and_derivatives(
+    rows: DataFrame, inputs: Sequence[Column], terms: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean log loss under these terms, its gradient and its matrix of second derivatives."""
+    log_odds, probability, label = F.col("_log_odds"), F.col("_probability"), F.col(_LABEL)
+    scored = rows.withColumn("_log_odds", sum(value * term for value, term in zip(inputs, terms.tolist())))
+    scored = scored.withColumn("_probability", 1 / (1 + F.exp(-log_odds)))
+    variance = probability * (1 - probability)
+    loss, gradient, curvature = scored.agg(
+        F.avg(F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds))) - label * log_odds),
+        F.array(*(F.avg((probability - label) * value) for value in inputs)),
+        F.array(*(F.array(*(F.avg(variance * one * other) for other in inputs)) for one in inputs)),
+    ).first()
+    return loss, np.array(gradient), np.array(curvature)
 
 
 def _bare_names(references: Sequence[str]) -> list[str]:
