@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import operator
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,8 +46,12 @@ def first_label(conditions: Mapping[str, Column], otherwise: str | None) -> Colu
     return result.otherwise(otherwise)
 
 
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    return [value.alias(name) for name, value in columns.items()]
+
+
 def record(fields: Mapping[str, Column]) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.struct(*aliased(fields))
 
 
 def rows_of(records: Iterable[Mapping[str, Column]]) -> Column:
@@ -51,6 +59,21 @@ def rows_of(records: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*map(record, records)))
 
 
+def literal_array(values: Iterable[object], dtype: str) -> Column:
+    """A constant array of numbers or times. Sent as one text, a long one does not slow down planning."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{dtype}>")
+
+
+def with_count_below(frame: DataFrame, name: str, value: Column, bounds: Sequence[float]) -> DataFrame:
+    """Add the column `name`: how many of the bounds lie below `value`, 0 if that is null. All compare as doubles."""
+    sought, repeats = f"{name}_sought", Counter(sorted(map(float, bounds)))
+    splits = [-math.inf, *(math.nextafter(bound, math.inf) for bound in repeats), math.inf]
+    search = Bucketizer(splits=splits, inputCol=sought, outputCol=name)
+    searched = search.transform(frame.withColumn(sought, F.coalesce(value.cast("double"), F.lit(-math.inf))))
+    counts = literal_array(accumulate(repeats.values(), initial=0), "int")
+    return searched.withColumn(name, counts[F.col(name).cast("int")]).drop(sought)
+
+
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
     missing = [name for name in dict.fromkeys(names) if name not in frame.columns]
     if missing:

@@ -74,13 +74,9 @@ def utc_clock(frame: DataFrame, name: str) -> Column:
     return column if isinstance(dtype, TimestampNTZType) else column.cast("timestamp_ntz")
 
 
-def floor_to(count: Column, width: timedelta) -> Column:
-    """Microseconds taken down to a multiple of `width`."""
-    return count - F.pmod(count, F.lit(width // MICROSECOND))
-
-
-def ceil_to(count: Column, width: timedelta) -> Column:
-    return -floor_to(-count, width)
+def next_midnight(time: Column) -> Column:
+    """The first midnight at or after a time."""
+    return F.date_add(F.to_date(time - F.lit(MICROSECOND)), 1).cast("timestamp_ntz")
 
 
 def seconds(count: Column) -> Column:
@@ -105,6 +101,8 @@ class TimeRange:
     @classmethod
     def after(cls, start: datetime | None, end: datetime | None) -> TimeRange:
         """The range that leaves `start` out, so that consecutive ones neither overlap nor leave a gap."""
+        if start and naive_utc(start) == datetime.max:
+            return NO_TIME
         return cls(start and naive_utc(start) + MICROSECOND, end)
 
     @classmethod
@@ -113,7 +111,7 @@ class TimeRange:
         time = utc_clock(frame, name)
         least, greatest = frame.agg(micros(F.min(time)), micros(F.max(time))).first()
         if least is None:
-            return cls(datetime.max, datetime.min)
+            return NO_TIME
         return cls(datetime_from_micros(least), datetime_from_micros(greatest))
 
     @property
@@ -144,3 +142,4 @@ class TimeRange:
 
 
 ALL_TIME = TimeRange()
+NO_TIME = TimeRange(datetime.max, datetime.min)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from everthen.definitions import CREATED, EVENT_TIME, FeatureView
 from everthen.functions.columns import all_present, first_label, record, stack
 from everthen.functions.times import utc_clock
-from everthen.functions.versions import newest, precedence
-from everthen.operators.latest import version_type
+from everthen.functions.versions import newest, precedence, version_type
 from everthen.plans.references import match_column
 from everthen.plans.serving import attach_stored
 from everthen.sources.offline import usable

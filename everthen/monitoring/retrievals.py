@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 from everthen.definitions import CREATED, EVENT_TIME, FeatureView
 from everthen.functions.columns import all_present, finite, first_label, quoted, rows_of, stack
 from everthen.functions.times import (
-    DAY,
     HOUR,
     MICROSECOND,
-    ceil_to,
+    TimeRange,
     micros_between,
     moment,
     month_start,
+    next_midnight,
     seconds,
     utc_clock,
 )
 from everthen.functions.versions import is_expired, unless_expired
 from everthen.monitoring.features import PERCENTILE_ACCURACY
-from everthen.operators.asof import BEGINNING, Timeline, attach_newest
+from everthen.operators.asof import NO_LAG, Timeline
 from everthen.plans.retrieval import DatedEntities
 from everthen.sources.entities import event_time_column
 from everthen.sources.offline import read_view, usable
@@ -54,14 +54,18 @@ def audit_matches(entities: DataFrame, view: FeatureView) -> DataFrame:
     entity row's time) and 'matched'.
     """
     dated = DatedEntities(entities)
-    keys = usable(read_view(entities.sparkSession, view), view).select(*view.join_keys).distinct()
-    ever_seen = Timeline(keys, view.join_keys, dated.axis, F.lit(BEGINNING), F.struct(F.lit(True)), {"_known": 0})
-    matched = attach_newest(entities, [dated.timeline(dated.needed_rows(view, None), view, [], {"_last": 0}), ever_seen])
+    # A key that has no row before an entity row can only be known by one after the earliest of them.
+    later = usable(read_view(entities.sparkSession, view, TimeRange(dated.span.start, None)), view)
+    later_keys = later.select(*view.join_keys).distinct()
+    matched = dated.attach(
+        dated.timeline(dated.needed_rows(view, None), view, [], {"_last": NO_LAG}),
+        Timeline(later_keys, view.join_keys, moment(None), F.struct(F.lit(True)), {"_comes_later": NO_LAG}),
+    )
     last, at = F.col("_last"), dated.at
     reasons = {
         "null_key": ~all_present(view.join_keys),
         "null_time": at.isNull(),
-        "unknown_key": F.isnull("_known"),
+        "unknown_key": last.isNull() & F.isnull("_comes_later"),
         "too_early": last.isNull(),
         "expired": is_expired(last[EVENT_TIME], at, view.ttl),
         "hindsight": last[CREATED] > at,
@@ -105,9 +109,9 @@ def serving_skew(entities: DataFrame, view: FeatureView, feature: str) -> DataFr
     """
     dated = DatedEntities(_keys_and_times(entities, view).where(F.isnotnull(EVENT_TIME)))
     rows = dated.needed_rows(view, None)
-    as_known = dated.timeline(rows, view, [feature], {"_served": 0}, known_only=True)
-    nightly = replace(as_known, visible_from=ceil_to(as_known.visible_from, DAY))
-    matched = attach_newest(dated.rows, [dated.timeline(rows, view, [feature], {"_trained": 0}), nightly])
+    as_known = dated.timeline(rows, view, [feature], {"_served": NO_LAG}, known_only=True)
+    nightly = replace(as_known, visible_from=next_midnight(as_known.visible_from))
+    matched = dated.attach(dated.timeline(rows, view, [feature], {"_trained": NO_LAG}), nightly)
 
     trained, served = unless_expired(F.col("_trained"), F.col(EVENT_TIME), view.ttl)[feature], F.col("_served")[feature]
     return matched.groupBy(F.to_date(EVENT_TIME).alias("request_day")).agg(
@@ -124,7 +128,7 @@ def _keys_and_times(entities: DataFrame, view: FeatureView) -> DataFrame:
 def _ages(entities: DataFrame, view: FeatureView) -> DataFrame:
     """Each entity row's time and the `age` of its match in microseconds. Only keys and event times are read."""
     dated = DatedEntities(_keys_and_times(entities, view))
-    versions = dated.timeline(dated.needed_rows(view, view.ttl), view, [], {"_last": 0})
-    matched = attach_newest(dated.rows, [replace(versions, version=F.struct(EVENT_TIME))])
+    versions = dated.timeline(dated.needed_rows(view, view.ttl), view, [], {"_last": NO_LAG})
+    matched = dated.attach(replace(versions, version=F.struct(EVENT_TIME)))
     matched_time = unless_expired(F.col("_last"), dated.at, view.ttl)[EVENT_TIME]
     return matched.select(EVENT_TIME, micros_between(matched_time, dated.at).alias("age"))

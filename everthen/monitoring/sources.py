@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from everthen.definitions import CREATED, EVENT_TIME, FeatureView
 from everthen.functions.columns import all_present, stack
 from everthen.functions.times import MICROSECOND, micros_between, moment, month_start, seconds
-from everthen.functions.versions import is_expired, precedence
-from everthen.operators.latest import version_type
+from everthen.functions.versions import is_expired, precedence, version_type
 from everthen.operators.lookup import lookup
 from everthen.operators.percentiles import exact_percentiles
 from everthen.operators.skew import find_hot_keys, is_small
@@ -62,20 +61,23 @@ def conflicts(rows: DataFrame, view: FeatureView) -> DataFrame:
     `can_be_served` says that no later correction has settled the conflict. One shuffle by key and event
     time serves all steps, unless some such pair has too many rows for a task.
     """
-    instant, is_conflict = [EVENT_TIME, *view.join_keys], F.col("variants") > 1
+    instant = [*view.join_keys, EVENT_TIME]
     values = precedence(F.struct(*view.feature_names), version_type(rows, view.feature_names))
     rows = usable(rows, view).select(*instant, CREATED, *(values[name].alias(name) for name in view.feature_names))
-    is_even = is_small(rows) or not find_hot_keys(rows, instant)
 
-    variants = (rows.repartition(*instant) if is_even else rows).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    groups = variants.groupBy(*view.join_keys, EVENT_TIME, CREATED)
-    groups = groups.agg(F.sum("_copies").alias("row_count"), F.count("*").alias("variants"))
-    if is_even:
-        checked = groups.withColumn("_last_created", F.max(CREATED).over(Window.partitionBy(*instant))).where(is_conflict)
+    def in_conflict(candidates: DataFrame, *carried: str) -> DataFrame:
+        variants = candidates.groupBy(*rows.columns, *carried).agg(F.count("*").alias("_copies"))
+        groups = variants.groupBy(*instant, CREATED, *carried)
+        return groups.agg(F.sum("_copies").alias("row_count"), F.count("*").alias("variants")).where("variants > 1")
+
+    if is_small(rows) or not find_hot_keys(rows, instant):
+        peers = Window.partitionBy(EVENT_TIME, *view.join_keys)
+        counted = rows.withColumns({"_last_created": F.max(CREATED).over(peers), "_peers": F.count("*").over(peers)})
+        found = in_conflict(counted.where("_peers > 1"), "_last_created")
     else:
         last_created = rows.groupBy(*instant).agg(F.max(CREATED).alias("_last_created"))
-        checked = lookup(groups.where(is_conflict), last_created, instant, keyed_like=rows)
-    return checked.select(*groups.columns, F.col(CREATED).eqNullSafe(F.col("_last_created")).alias("can_be_served"))
+        found = lookup(in_conflict(rows), last_created, instant, keyed_like=rows)
+    return found.withColumn("can_be_served", F.col(CREATED).eqNullSafe(F.col("_last_created"))).drop("_last_created")
 
 
 def estimate_key_counts(rows: DataFrame, view: FeatureView) -> DataFrame:

@@ -1,12 +1,14 @@
 """The point-in-time join: each probe row gets the newest version of its key that it is allowed to see.
 
 A range join would pair every probe with every older version, which is quadratic per key. Here probes
-and versions are stacked, shuffled once by key and swept in order with a running maximum, so the cost
-is that of a sort. Timelines that have the same keys share the shuffle and the sort.
+and versions are stacked, shuffled once by key and swept in time order with a running maximum, so the
+cost is that of a sort. Timelines that have the same keys share the shuffle and the sort.
 
-Inputs that are not small get two more steps. Versions from before the first probe are reduced to one
-per key ahead of the shuffle. And a hot key, which would still land in one task, is cut into slices of
-positions, each of which is handed one extra row: the newest version of everything before it.
+Inputs that are not small get two more steps:
+
+- Versions from before the first probe are reduced to one per key where they are scanned.
+- A hot key, which would still land in one task, is cut into time slices that are swept apart. Each
+  slice is handed the newest version of the slices before it.
 """
 
 from __future__ import annotations
@@ -14,159 +16,171 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from everthen.definitions import check_distinct
-from everthen.functions.columns import all_present, quoted, stack
+from everthen.functions.columns import aliased, all_present, quoted, stack
+from everthen.functions.times import ALL_TIME, MICROSECOND, TimeRange, micros, moment
 from everthen.functions.versions import newest
 from everthen.operators.lookup import common_keys, prune_to_keys
-from everthen.operators.skew import LANE, SLICE, Slices, every_lane, is_small, lane_of, plan_slices
+from everthen.operators.skew import SLICE, Slices, every_piece, is_small, plan_slices
 
-# Positions before and after all others: for versions that have always been visible, or never are.
-BEGINNING, END = -(2**62), 2**63 - 1
+NO_LAG = timedelta(0)
 
 _AT, _PROBE, _VERSION = "_asof_at", "_asof_probe", "_asof_version"
-_IS_HOT, _LAG, _UNTIL = "_asof_is_hot", "_asof_lag", "_asof_until"
-
-
-@dataclass(frozen=True, eq=False)
-class Axis:
-    """Where the probes stand.
-
-    Attributes:
-        position: a bigint over the probes, usually microseconds.
-        least, greatest: bounds of the positions, where known. They only save work.
-    """
-
-    position: Column
-    least: int | None = None
-    greatest: int | None = None
+_LAG, _UNTIL = "_asof_lag", "_asof_until"
 
 
 @dataclass(frozen=True, eq=False)
 class Timeline:
-    """Versions of keyed values, each visible from some position of an axis on.
+    """Versions of keyed values, each visible from some time on.
 
     Attributes:
         keys: columns that `rows` and the probes both have.
-        visible_from: a bigint over `rows`.
+        visible_from: a time over `rows`, on the UTC clock. Null means that the row has always been there.
         version: a struct over `rows`. Of the visible versions the greatest wins.
-        outputs: result column -> how far before its own position a probe looks.
+        outputs: result column -> how long before its own time a probe looks.
         finish: applied to each winner at once, so that what it drops is not carried through later joins.
     """
 
     rows: DataFrame
     keys: Sequence[str]
-    axis: Axis
     visible_from: Column
     version: Column
-    outputs: Mapping[str, int]
+    outputs: Mapping[str, timedelta]
     finish: Callable[[Column], Column] | None = None
 
+    @property
+    def lags(self) -> list[timedelta]:
+        return sorted(set(self.outputs.values()))
+
 
-def attach_newest(probes: DataFrame, timelines: Sequence[Timeline]) -> DataFrame:
+def attach_newest(
+    probes: DataFrame, at: Column, timelines: Sequence[Timeline], span: TimeRange = ALL_TIME
+) -> DataFrame:
     """Every probe row, exactly once, with one column per output of each timeline.
 
-    The column holds the greatest version that has the probe's keys and is visible at the probe's
-    position less the output's lag. It is null if there is none. Null keys and positions never match.
+    The column holds the greatest version that has the probe's keys and is visible at the probe's time
+    less the output's lag. It is null if there is none, or if the probe lacks a key or a time.
+
+    Args:
+        at: the probes' time, on the UTC clock.
+        span: a range that holds all those times. The narrower it is, the less is shuffled.
     """
     outputs = [name for timeline in timelines for name in timeline.outputs]
-    alike = defaultdict(list)
+    by_keys = defaultdict(list)
     for timeline in timelines:
-        alike[tuple(sorted(timeline.keys)), timeline.axis].append(timeline)
+        by_keys[tuple(sorted(timeline.keys))].append(timeline)
 
     result = probes
-    for (keys, axis), group in alike.items():
-        typed_keys = common_keys([probes, *(timeline.rows for timeline in group)], keys)
-        check_distinct([*probes.columns, *outputs, *typed_keys, _AT, SLICE, LANE], "the point-in-time join")
-        coordinates = {**typed_keys, _AT: axis.position}
+    for own_keys, group in by_keys.items():
+        keys = common_keys([probes, *(timeline.rows for timeline in group)], own_keys)
+        check_distinct([*probes.columns, *outputs, *keys, _AT, SLICE], "the point-in-time join")
+        coordinates = {**keys, _AT: at}
         # Sizes and hot keys are judged on the original probes, so that earlier joins do not run for it.
-        asked = probes.withColumns(coordinates)
-        sides = [_Versions(timeline, typed_keys) for timeline in group]
-        if is_small(asked, *(side.rows for side in sides)):
-            slices, placed = None, [side.rows.withColumns(_unsliced()) for side in sides]
-        else:
-            for side in sides:
-                side.rows = prune_to_keys(side.rows, asked, side.keys)
-            slices = plan_slices([asked, *(side.recent() for side in sides)], list(typed_keys), F.col(_AT))
-            placed = [side.reduced(slices) for side in sides]
-        result = _sweep(_placed_probes(result, coordinates, slices), sides, placed)
+        versions, slices = _place_versions(group, keys, probes.select(*aliased(coordinates)), span)
+        result = _sweep(_place_probes(result, coordinates, slices), list(keys), group, versions)
     return result
 
 
-def _unsliced() -> dict[str, Column]:
-    return {SLICE: F.lit(0), LANE: F.lit(0)}
-
-
-class _Versions:
-    """One timeline's side of the join: its rows as keys, position and version."""
-
-    def __init__(self, timeline: Timeline, typed_keys: Mapping[str, Column]) -> None:
-        columns = {**typed_keys, _AT: F.coalesce(timeline.visible_from, F.lit(END)), _VERSION: timeline.version}
-        keyed = timeline.rows.where(all_present(timeline.keys))
-        self.timeline = timeline
-        self.keys = list(typed_keys)
-        self.rows = keyed.select(*(column.alias(name) for name, column in columns.items()))
-        self.dtype = self.rows.schema[_VERSION].dataType
-        self._lags = sorted(set(timeline.outputs.values()))
-        # No probe looks further back than this, so all versions up to here are visible to every probe.
-        self._horizon = BEGINNING if timeline.axis.least is None else timeline.axis.least - self._lags[-1]
-
-    def recent(self) -> DataFrame:
-        """The versions that some probes may see and others not. If all probes stand together, there are none."""
-        return self.rows.where(F.lit(self._horizon != self.timeline.axis.greatest) & (F.col(_AT) > self._horizon))
-
-    def reduced(self, slices: Slices | None) -> DataFrame:
-        """As few versions as will do, in every slice and lane whose probes need them."""
-        is_hot = slices.hot.include(self.keys) if slices else F.lit(False)
-        instants = self.rows.where(is_hot | (F.col(_AT) <= self._horizon))
-        instants = instants.groupBy(*self.keys, F.greatest(_AT, F.lit(self._horizon)).alias(_AT))
-        # As an aggregate the flag cannot be pushed down to the scan, so all its readers share one shuffle.
-        winners = instants.agg(newest(F.col(_VERSION), self.dtype).alias(_VERSION), F.max(is_hot).alias(_IS_HOT))
-        cold = stack([self.recent().where(~is_hot), winners.where(~F.col(_IS_HOT)).drop(_IS_HOT)])
-        hot = [self._sliced(winners.where(_IS_HOT).drop(_IS_HOT), slices)] if slices else []
-        return stack([cold.withColumns(_unsliced()), *hot])
-
-    def _sliced(self, hot: DataFrame, slices: Slices) -> DataFrame:
-        winner = newest(F.col(_VERSION), self.dtype)
-        hot = slices.assign(hot.withColumn(_LAG, F.explode(F.lit(self._lags))), self.keys, F.col(_AT) + F.col(_LAG))
-
-        # One row per slice, which is all that a hot key ever brings together in one task.
-        ends = hot.groupBy(SLICE, _LAG, *self.keys).agg(F.max(_AT).alias(_AT), winner.alias(_VERSION))
-        in_order = Window.partitionBy(*self.keys, _LAG).orderBy(SLICE)
-        handed_on = (
-            ends.withColumns({_VERSION: winner.over(in_order), _UNTIL: F.lead(SLICE, 1, slices.last).over(in_order)})
-            .where(F.col(SLICE) < F.col(_UNTIL))
-            .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, _UNTIL)))
+def _place_versions(
+    timelines: Sequence[Timeline], keys: Mapping[str, Column], asked: DataFrame, span: TimeRange
+) -> tuple[list[DataFrame], Slices | None]:
+    """Each timeline's versions in the slices whose probes need them, and the slices if any key is hot."""
+    histories = [
+        timeline.rows.where(all_present(timeline.keys)).select(
+            *aliased({**keys, _AT: timeline.visible_from, _VERSION: timeline.version})
         )
-        return stack([hot, handed_on]).withColumn(LANE, every_lane(slices.lane_count())).drop(_LAG, _UNTIL)
-
-
-def _placed_probes(probes: DataFrame, coordinates: Mapping[str, Column], slices: Slices | None) -> DataFrame:
-    """Probes with their slice and lane. Their own columns are packed, to keep the version rows narrow."""
-    placed = probes.withColumns(coordinates)
-    its_slice = its_lane = F.lit(0)
+        for timeline in timelines
+    ]
+    if is_small(asked, *histories):
+        return [history.withColumn(SLICE, F.lit(0)) for history in histories], None
+
+    names = list(keys)
+    halves = [
+        _split(prune_to_keys(history, asked, names), span.reaching_back(max(timeline.lags)))
+        for timeline, history in zip(timelines, histories)
+    ]
+    slices = plan_slices([asked, *(recent for _, recent in halves)], names, micros(_AT))
+    placed = [
+        stack([_place_settled(settled, names, slices), _place_recent(recent, names, timeline.lags, slices)])
+        for timeline, (settled, recent) in zip(timelines, halves)
+    ]
+    return placed, slices
+
+
+def _split(history: DataFrame, looked_at: TimeRange) -> tuple[DataFrame, DataFrame]:
+    """The versions that every probe sees, and those that only some do. Both filters reach the scan."""
+    at = F.col(_AT)
+    return (
+        history.where(at.isNull() | (at <= moment(looked_at.start))),
+        history.where(at.isNotNull() & TimeRange.after(looked_at.start, looked_at.end).contains(at)),
+    )
+
+
+def _winner(versions: DataFrame, column: str = _VERSION) -> Column:
+    return newest(F.col(column), versions.schema[_VERSION].dataType)
+
+
+def _place_settled(settled: DataFrame, keys: Sequence[str], slices: Slices | None) -> DataFrame:
+    """One version per key, there from the beginning in each of the key's slices."""
+    winners = settled.groupBy(*keys).agg(moment(None).alias(_AT), _winner(settled).alias(_VERSION))
+    if not slices:
+        return winners.withColumn(SLICE, F.lit(0))
+    return winners.withColumn(SLICE, every_piece(F.when(slices.hot.include_row(), slices.count).otherwise(1)))
+
+
+def _place_recent(
+    recent: DataFrame, keys: Sequence[str], lags: Sequence[timedelta], slices: Slices | None
+) -> DataFrame:
+    """Every version in the slice in which it comes into view, and each slice's winner in the later ones."""
+    if not slices:
+        return recent.withColumn(SLICE, F.lit(0))
+    is_hot, seen_at = slices.hot.include_row(), micros(_AT) + F.col(_LAG)
+    # Under each lag a hot key's version comes into view in another slice. Other keys have only one.
+    its_lags = F.when(is_hot, F.lit([lag // MICROSECOND for lag in lags])).otherwise(F.lit([0]))
+    seen = recent.withColumn(_LAG, F.explode(its_lags) if any(lags) else F.lit(0))
+    seen = slices.assign(seen, seen_at)
+
+    # One row per slice is all that a hot key ever brings together in one task.
+    ends = seen.where(is_hot).groupBy(SLICE, _LAG, *keys).agg(F.max(_AT).alias(_AT), _winner(seen).alias(_VERSION))
+    in_order = Window.partitionBy(*keys, _LAG).orderBy(SLICE)
+    running = {_VERSION: _winner(seen).over(in_order), _UNTIL: F.lead(SLICE, 1, slices.count - 1).over(in_order)}
+    handed_on = (
+        ends.withColumns(running)
+        .where(F.col(SLICE) < F.col(_UNTIL))
+        .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, _UNTIL)))
+    )
+    # The probes of a crowded instant move on to later slices, and so meet only its winner.
+    return stack([seen.where(~slices.is_crowded(seen_at)), handed_on]).select(*recent.columns, SLICE)
+
+
+def _place_probes(probes: DataFrame, coordinates: Mapping[str, Column], slices: Slices | None) -> DataFrame:
+    """Probes with their slice. Their own columns are packed, to keep the version rows narrow."""
+    placed = probes.select(*aliased(coordinates), F.struct(*map(quoted, probes.columns)).alias(_PROBE))
+    its_slice = F.lit(0)
     if slices:
-        placed = slices.assign(placed, [name for name in coordinates if name != _AT], F.col(_AT))
-        its_slice, its_lane = F.col(SLICE), lane_of(slices.lane_count())
-    # Probes that cannot match need no versions, so they spread out rather than gather under the null key.
-    its_lane = F.when(all_present(coordinates), its_lane).otherwise(F.spark_partition_id())
-    placed = placed.withColumns({SLICE: its_slice, LANE: its_lane})
-    return placed.select(*coordinates, SLICE, LANE, F.struct(*map(quoted, probes.columns)).alias(_PROBE))
+        placed, its_slice = slices.assign(placed, micros(_AT)), slices.past_the_crowd(micros(_AT))
+    # Probes that cannot match go to slices without versions, rather than all gather under the null key.
+    return placed.withColumn(SLICE, F.when(all_present(coordinates), its_slice).otherwise(-1 - F.spark_partition_id()))
 
 
-def _sweep(probes: DataFrame, sides: Sequence[_Versions], placed: Sequence[DataFrame]) -> DataFrame:
-    in_order = Window.partitionBy(*sides[0].keys, SLICE, LANE).orderBy(_AT)
+def _sweep(
+    probes: DataFrame, keys: Sequence[str], timelines: Sequence[Timeline], versions: Sequence[DataFrame]
+) -> DataFrame:
+    # A frame that ends before the current row needs a number to order by.
+    order = micros(_AT) if any(any(timeline.lags) for timeline in timelines) else F.col(_AT)
+    in_order = Window.partitionBy(*keys, SLICE).orderBy(_AT)
     frames, found, finished = [probes], {}, {}
-    for number, (side, rows) in enumerate(zip(sides, placed)):
+    for number, (timeline, rows) in enumerate(zip(timelines, versions)):
         column = f"{_VERSION}_{number}"
         frames.append(rows.withColumnRenamed(_VERSION, column))
-        for name, lag in side.timeline.outputs.items():
-            visible = in_order.rangeBetween(Window.unboundedPreceding, -lag)
-            found[name] = newest(F.col(column), side.dtype).over(visible)
-            if side.timeline.finish:
-                finished[name] = side.timeline.finish(F.col(name))
-    swept = stack(frames).withColumns(found).where(F.isnotnull(_PROBE)).select(f"{_PROBE}.*", *found)
-    return swept.withColumns(finished) if finished else swept
+        for name, lag in timeline.outputs.items():
+            visible = in_order.rangeBetween(Window.unboundedPreceding, -(lag // MICROSECOND))
+            found[name] = _winner(rows, column).over(visible)
+            finished[name] = timeline.finish(F.col(name)) if timeline.finish else F.col(name)
+    swept = stack(frames).withColumn(_AT, order).withColumns(found)
+    return swept.where(F.isnotnull(_PROBE)).select(f"{_PROBE}.*", *found).withColumns(finished)

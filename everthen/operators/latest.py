@@ -4,20 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from everthen.functions.columns import stack
-from everthen.functions.times import micros
-from everthen.functions.versions import newest, precedence
-from everthen.operators.skew import SLICE, is_small, plan_slices
+from everthen.functions.columns import aliased
+from everthen.functions.versions import newest, version_type
 
-_VERSION, _IS_MARKER = "_latest_version", "_latest_is_marker"
-
-
-def version_type(rows: DataFrame, columns: Sequence[str]) -> StructType:
-    return StructType([rows.schema[name] for name in columns])
+_VERSION = "_latest_version"
 
 
 def latest(
@@ -28,34 +21,7 @@ def latest(
     Each task reduces its own rows first, so a hot key costs the shuffle one row per task.
     """
     totals = totals or {}
-    winner = newest(F.struct(*version), version_type(rows, version)).alias(_VERSION)
+    winner = newest(F.struct(*version), version_type(rows, version))
     # The aggregation sorts, which is fastest with the finest column first. Callers name that one last.
-    reduced = rows.groupBy(*reversed(by)).agg(winner, *(total.alias(name) for name, total in totals.items()))
+    reduced = rows.groupBy(*reversed(by)).agg(*aliased({_VERSION: winner, **totals}))
     return reduced.select(*by, f"{_VERSION}.*", *totals)
-
-
-def latest_with_successor(rows: DataFrame, keys: Sequence[str], version: Sequence[str], successor: str) -> DataFrame:
-    """One row per key and time, with the key's next time in the column `successor`, null for its last.
-
-    The time is the first `version` column; it and the keys must not be null. One shuffle and one sort
-    both pick the winners and line them up. A hot key is cut into time slices, and each slice gets a
-    marker row with the first time of the following one.
-    """
-    time = version[0]
-    rows = rows.select(*keys, *version).withColumn(_IS_MARKER, F.lit(False))
-    groups = list(keys)
-    slices = None if is_small(rows) else plan_slices([rows], keys, micros(time))
-    if slices:
-        is_hot = slices.hot.include(keys)
-        hot = slices.assign(latest(rows.where(is_hot), [*keys, time], [*version[1:], _IS_MARKER]), keys, micros(time))
-        firsts = hot.groupBy(*keys, SLICE).agg(F.min(time).alias(time))
-        slice_before = F.lag(SLICE).over(Window.partitionBy(*keys).orderBy(SLICE))
-        markers = firsts.withColumns({SLICE: slice_before, _IS_MARKER: F.lit(True)})
-        rows = stack([rows.where(~is_hot).withColumn(SLICE, F.lit(0)), hot, markers])
-        groups.append(SLICE)
-
-    tie_break = precedence(F.struct(*version), version_type(rows, version))
-    newest_first = Window.partitionBy(*groups).orderBy(F.desc(time), tie_break.desc())
-    lined_up = rows.withColumn(successor, F.lag(time).over(newest_first))
-    wins_its_time = ~F.col(successor).eqNullSafe(F.col(time))
-    return lined_up.where(wins_its_time & ~F.col(_IS_MARKER)).select(*keys, *version, successor)

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from everthen.functions.columns import quoted, stack
-from everthen.operators.skew import LANE, every_lane, find_hot_keys, is_small, lane_of
+from everthen.operators.skew import every_piece, find_hot_keys, is_small, salt
+
+_SALT = "_lookup_salt"
 
 
 def common_keys(frames: Sequence[DataFrame], keys: Sequence[str]) -> dict[str, Column]:
@@ -31,11 +33,13 @@ def prune_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(F.broadcast(wanted.distinct()), list(keys), "left_semi")
 
 
-def lookup(requests: DataFrame, table: DataFrame, keys: Sequence[str], keyed_like: DataFrame | None = None) -> DataFrame:
+def lookup(
+    requests: DataFrame, table: DataFrame, keys: Sequence[str], keyed_like: DataFrame | None = None
+) -> DataFrame:
     """Every request with the other columns of its key's row in `table`, null on a miss or a null key.
 
     `table` has at most one row per key. A small one is broadcast. Otherwise the requests for a hot
-    key are dealt to lanes and the key's single row is copied to each. Adaptive execution cannot be
+    key are salted and the key's single row is copied to every salt. Adaptive execution cannot be
     left to do that: it does not split a join whose other side comes straight from an aggregation.
 
     Args:
@@ -53,10 +57,10 @@ def lookup(requests: DataFrame, table: DataFrame, keys: Sequence[str], keyed_lik
     requests = requests.withColumns(typed)
     hot = None if is_small(measured) else find_hot_keys(measured.withColumns(typed), on)
     if hot:
-        lanes = F.when(hot.include(on), hot.pieces_of_largest).otherwise(1)
-        requests = requests.withColumn(LANE, lane_of(lanes))
-        table = table.withColumn(LANE, every_lane(lanes))
-        on.append(LANE)
+        pieces = F.when(hot.include_row(), hot.pieces_of_largest).otherwise(1)
+        requests = requests.withColumn(_SALT, salt(pieces))
+        table = table.withColumn(_SALT, every_piece(pieces))
+        on.append(_SALT)
     return requests.join(table, on, "left").select(*result)
 
 

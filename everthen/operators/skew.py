@@ -12,20 +12,21 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from everthen.functions.columns import all_present, stack
+from everthen.functions.columns import all_present, literal_array, stack, with_count_below
+from everthen.session import persisted
 
 SLICE = "_skew_slice"
-LANE = "_skew_lane"
 
+# The session setting below which no key counts as hot, however large its share.
 HOT_KEY_ROWS = "spark.everthen.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 50_000
-_SAMPLES_PER_HOT_KEY = 250
+_DEFAULT_HOT_KEY_ROWS = 25_000
+_SAMPLES_PER_HOT_KEY = 125
 _SAMPLES_PER_PIECE = 100
-_PIECES_PER_SHARE = 4
+_PIECES_PER_SHARE = 8
+_EXACT_IN_A_DOUBLE = 2**53
 _HASH, _POSITION = "_skew_hash", "_skew_position"
 
 
@@ -38,100 +39,97 @@ def is_small(*frames: DataFrame) -> bool:
     return sum(int(str(f._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) for f in frames) <= limit
 
 
-def lane_of(lanes: Column) -> Column:
-    """Deal rows to lanes by their input partition.
+def salt(pieces: Column) -> Column:
+    """A number below `pieces` that deals rows out by their input partition.
 
     Unlike a hash of the row this also separates exact copies, and unlike a random number it does not
     depend on row order, so a task that is run again sends every row where it went before.
     """
-    return F.pmod(F.spark_partition_id(), lanes)
+    return F.pmod(F.spark_partition_id(), pieces)
 
 
-def every_lane(lanes: Column) -> Column:
-    """A generator that copies a row into all lanes."""
-    return F.explode(F.sequence(F.lit(0), lanes - 1))
+def every_piece(pieces: Column) -> Column:
+    """A generator that copies a row once for each number below `pieces`."""
+    return F.explode(F.sequence(F.lit(0), pieces - 1))
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of the hot keys, and into how many pieces the largest and all of them should be cut."""
 
+    keys: tuple[str, ...]
     hashes: tuple[int, ...]
     pieces_of_largest: int
     pieces: int
     sampled_rows: int
 
-    def include(self, keys: Sequence[str]) -> Column:
-        return F.xxhash64(*keys).isin(*self.hashes)
+    def include_row(self) -> Column:
+        return F.xxhash64(*self.keys).isin(*self.hashes)
 
 
 @dataclass(frozen=True)
 class Slices:
-    """Consecutive ranges of positions that each hold about the same number of hot rows.
+    """Consecutive ranges of a time or a number that each hold about the same number of hot rows.
 
-    A single position with more rows than that gets a slice to itself, divided into several lanes.
+    Slice n runs from just after cut n - 1 up to and including cut n. Cuts are quantiles, so a value with
+    more rows than fit in a slice is several cuts at once. Such a value is crowded, and the slices between
+    its cuts are empty and free to take its rows.
     """
 
     hot: HotKeys
-    starts: tuple[float, ...]
-    lanes: tuple[int, ...]
-
-    @classmethod
-    def at(cls, hot: HotKeys, cuts: Sequence[int]) -> Slices:
-        """Slices from quantiles. A position that is several quantiles at once needs that many lanes."""
-        lanes = {-math.inf: 1}
-        for cut, repeats in sorted(Counter(map(float, cuts)).items()):
-            lanes[cut] = repeats
-            if repeats > 1:
-                lanes[math.nextafter(cut, math.inf)] = 1
-        return cls(hot, tuple(lanes), tuple(lanes.values()))
+    cuts: tuple[float, ...]
 
     @property
-    def last(self) -> int:
-        return len(self.starts) - 1
+    def count(self) -> int:
+        return len(self.cuts) + 1
 
-    def assign(self, frame: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
-        """Add `SLICE`: for hot keys the slice that holds the position, for all other rows 0."""
-        search = Bucketizer(splits=[*self.starts, math.inf], inputCol=_POSITION, outputCol=SLICE)
-        hot_position = F.coalesce(F.when(self.hot.include(keys), position.cast("double")), F.lit(-math.inf))
-        sliced = search.transform(frame.withColumn(_POSITION, hot_position))
-        return sliced.withColumn(SLICE, F.col(SLICE).cast("int")).drop(_POSITION)
+    @property
+    def crowded(self) -> list[float]:
+        return [cut for cut, repeats in Counter(self.cuts).items() if repeats > 1 and abs(cut) < _EXACT_IN_A_DOUBLE]
+
+    def assign(self, frame: DataFrame, position: Column) -> DataFrame:
+        """Add `SLICE`: for hot keys the slice that holds the row's position, for all other keys 0."""
+        return with_count_below(frame, SLICE, F.when(self.hot.include_row(), position), self.cuts)
+
+    def is_crowded(self, position: Column) -> Column:
+        """Whether a row has a hot key and a crowded position."""
+        return self.hot.include_row() & position.isin(self.crowded) if self.crowded else F.lit(False)
 
-    def lane_count(self) -> Column:
-        """The number of lanes in a row's `SLICE`."""
-        return F.expr(f"array({', '.join(map(str, self.lanes))})[{SLICE}]")
+    def past_the_crowd(self, position: Column) -> Column:
+        """`SLICE`, but with the rows of a crowded value dealt out to the slices that follow its cuts."""
+        repeats = Counter(self.cuts)
+        choices = literal_array([repeats[cut] for cut in self.cuts], "int")[F.col(SLICE)]
+        return F.col(SLICE) + F.when(self.is_crowded(position), 1 + salt(choices)).otherwise(0)
 
 
 def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The hot keys of a frame, if any, from one pass over its key columns. Null counts as a key."""
-    hashes = frame.select(F.xxhash64(*keys).alias(_HASH))
-    sample = hashes.sample(_sample_rate(frame), seed=0).persist()
-    try:
-        return _hot_keys_in(sample)
-    finally:
-        sample.unpersist()
+    sampled = frame.select(*keys).sample(_sample_rate(frame), seed=0)
+    with persisted(sampled.select(F.xxhash64(*keys).alias(_HASH))) as sample:
+        return _hot_keys_in(sample, keys)
 
 
 def plan_slices(frames: Sequence[DataFrame], keys: Sequence[str], position: Column) -> Slices | None:
-    """How to cut the hot keys of frames that are about to be shuffled together. None if no key is hot."""
+    """How to cut the hot keys of frames that are about to be shuffled together. None if no key is hot.
+
+    Args:
+        position: a bigint, usually microseconds, by which a key's rows will be ordered.
+    """
     rate = _sample_rate(frames[0])
-    points = stack(frame.select(*keys, position.alias(_POSITION)).sample(rate, seed=0) for frame in frames)
-    sample = points.where(all_present([*keys, _POSITION])).select(F.xxhash64(*keys).alias(_HASH), _POSITION).persist()
-    try:
-        hot = _hot_keys_in(sample)
+    points = stack(frame.sample(rate, seed=0).select(*keys, position.alias(_POSITION)) for frame in frames)
+    points = points.where(all_present([*keys, _POSITION])).select(F.xxhash64(*keys).alias(_HASH), _POSITION)
+    with persisted(points) as sample:
+        hot = _hot_keys_in(sample, keys)
         if hot is None:
             return None
         rate = min(1.0, _SAMPLES_PER_PIECE * hot.pieces / hot.sampled_rows)
         thinned = sample.where(F.col(_HASH).isin(*hot.hashes)).sample(rate, seed=1)
-        shares = F.expr(f"array({', '.join(f'{piece / hot.pieces}d' for piece in range(1, hot.pieces))})")
+        shares = literal_array([piece / hot.pieces for piece in range(1, hot.pieces)], "double")
         (cuts,) = thinned.agg(F.percentile_approx(_POSITION, shares, 10 * hot.pieces)).first()
-        return Slices.at(hot, cuts) if cuts else None
-    finally:
-        sample.unpersist()
+    return Slices(hot, tuple(map(float, cuts))) if cuts else None
 
 
 def _least_hot_rows(frame: DataFrame) -> int:
-    """No key with fewer rows than this is worth cutting."""
     return int(frame.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
@@ -139,12 +137,17 @@ def _sample_rate(frame: DataFrame) -> float:
     return min(1.0, _SAMPLES_PER_HOT_KEY / _least_hot_rows(frame))
 
 
-def _hot_keys_in(sample: DataFrame) -> HotKeys | None:
+def _hot_keys_in(sample: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = max(sample.count() / partitions, _least_hot_rows(sample) * _sample_rate(sample))
     rows = dict(sample.groupBy(_HASH).count().where(F.col("count") > share).collect())
     if not rows:
         return None
-    piece = share / _PIECES_PER_SHARE
-    total = sum(rows.values())
-    return HotKeys(tuple(sorted(rows)), math.ceil(max(rows.values()) / piece), math.ceil(total / piece), total)
+    piece, total = share / _PIECES_PER_SHARE, sum(rows.values())
+    return HotKeys(
+        keys=tuple(keys),
+        hashes=tuple(sorted(rows)),
+        pieces_of_largest=math.ceil(max(rows.values()) / piece),
+        pieces=math.ceil(total / piece),
+        sampled_rows=total,
+    )

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from everthen.definitions import EVENT_TIME, FeatureView
-from everthen.functions.columns import first_label, stack
-from everthen.functions.times import MICROSECOND, TimeRange, moment, month_start
+from everthen.functions.columns import first_label, literal_array, stack, with_count_below
+from everthen.functions.times import MICROSECOND, TimeRange, datetime_to_micros, micros, moment, naive_utc
 from everthen.functions.versions import is_expired
-from everthen.operators.latest import latest, latest_with_successor
+from everthen.operators.latest import latest
+from everthen.operators.neighbours import latest_with_successor
 from everthen.sources.offline import usable
 
 
@@ -35,25 +37,26 @@ def validity_intervals(rows: DataFrame, view: FeatureView) -> DataFrame:
     )
 
 
-def monthly_snapshots(rows: DataFrame, view: FeatureView, first: date, last: date) -> DataFrame:
-    """Every key's valid row at the midnight that starts each month from `first` to `last`.
+def snapshots(rows: DataFrame, view: FeatureView, moments: Iterable[datetime]) -> DataFrame:
+    """Every key's valid row at each of the moments, which is given in `snapshot_at`.
 
     A row is counted toward the first snapshot that can see it, which leaves a key at most one row per
-    month. That row is then repeated until the next one takes over.
+    snapshot. That row is then repeated until the next one takes over or it expires.
     """
-    opening, closing = datetime(first.year, first.month, 1), datetime(last.year, last.month, 1)
-    needed = TimeRange(opening, closing).reaching_back(view.ttl).contains(F.col(EVENT_TIME))
-    next_month_start = F.add_months(month_start(F.col(EVENT_TIME) - F.lit(MICROSECOND)), 1)
-    dated = usable(rows, view).where(needed).withColumn("_from", F.greatest(next_month_start, F.lit(opening.date())))
-    winners = latest(dated, [*view.join_keys, "_from"], view.version_columns())
-
-    taken_over = F.lead("_from").over(Window.partitionBy(*view.join_keys).orderBy("_from"))
-    until = F.coalesce(F.add_months(taken_over, -1), F.lit(closing.date()))
-    repeated = winners.withColumn("_repeats", F.months_between(until, "_from").cast("int"))
-    repeated = repeated.withColumn("_repeats", F.explode(F.sequence(F.lit(0), "_repeats")))
-    snapshot_at = F.add_months("_from", F.col("_repeats")).cast("timestamp_ntz").alias("snapshot_at")
-    snapshots = repeated.select(snapshot_at, *view.join_keys, EVENT_TIME, *view.feature_names)
-    return snapshots.where(~is_expired(F.col(EVENT_TIME), F.col("snapshot_at"), view.ttl))
+    moments = sorted(set(map(naive_utc, moments)))
+    if not moments:
+        raise ValueError("expected at least one moment to take a snapshot at")
+    needed = TimeRange(moments[0], moments[-1]).reaching_back(view.ttl).contains(F.col(EVENT_TIME))
+    bounds = [datetime_to_micros(at) for at in moments]
+    dated = with_count_below(usable(rows, view).where(needed), "_first", micros(EVENT_TIME), bounds)
+    winners = latest(dated, ["_first", *view.join_keys], view.version_columns())
+
+    taken_over = F.lead("_first", 1, len(moments)).over(Window.partitionBy(*view.join_keys).orderBy("_first"))
+    its_moments = F.slice(literal_array(moments, "timestamp_ntz"), F.col("_first") + 1, "_repeats")
+    repeated = winners.withColumn("_repeats", taken_over - F.col("_first")).select(
+        F.explode(its_moments).alias("snapshot_at"), *view.join_keys, EVENT_TIME, *view.feature_names
+    )
+    return repeated.where(~is_expired(F.col(EVENT_TIME), F.col("snapshot_at"), view.ttl))
 
 
 def retain(rows: DataFrame, view: FeatureView, horizon: datetime) -> DataFrame:

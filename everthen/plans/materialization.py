@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from everthen.definitions import CREATED
 from everthen.functions.columns import first_label
 from everthen.functions.times import TimeRange, datetime_from_micros, datetime_to_micros, from_micros, moment, naive_utc
-from everthen.functions.versions import precedence
-from everthen.operators.latest import version_type
+from everthen.functions.versions import precedence, version_type
 from everthen.sources.offline import read_view, scan, view_rows
 from everthen.sources.online import ROWS_TAKEN, OnlineTable, Progress
 from everthen.sources.table import Transform

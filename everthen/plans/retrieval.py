@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from everthen.definitions import CREATED, EVENT_TIME, Definition, FeatureView, OnDemandView, check_distinct
 from everthen.functions.columns import quoted, record, require_columns
-from everthen.functions.times import MICROSECOND, TimeRange, datetime_to_micros, micros, utc_clock
+from everthen.functions.times import TimeRange, utc_clock
 from everthen.functions.versions import is_expired, unless_expired
-from everthen.operators.asof import Axis, Timeline, attach_newest
+from everthen.operators.asof import NO_LAG, Timeline, attach_newest
 from everthen.plans.references import Selection, match_column, resolve
 from everthen.plans.results import FeatureResult
 from everthen.sources.entities import entity_frame, event_time_column, records_frame
@@ -39,7 +39,6 @@ class DatedEntities:
         self.rows = rows
         self.at = utc_clock(rows, event_time)
         self.span = TimeRange.spanned_by(rows, event_time)
-        self.axis = Axis(micros(self.at), *(end and datetime_to_micros(end) for end in (self.span.start, self.span.end)))
 
     def needed_rows(self, view: FeatureView, reach: timedelta | None) -> DataFrame:
         """A view's rows from `reach` before the earliest entity row, or from the beginning, up to the latest."""
@@ -50,7 +49,7 @@ class DatedEntities:
         rows: DataFrame,
         view: FeatureView,
         features: Sequence[str],
-        outputs: Mapping[str, int],
+        outputs: Mapping[str, timedelta],
         known_only: bool = False,
     ) -> Timeline:
         """A view's rows as versions that are visible from their event time.
@@ -58,9 +57,13 @@ class DatedEntities:
         With `known_only` a row also stays hidden until it was created, so that older rows serve meanwhile.
         """
         require_columns(self.rows, view.join_keys, "entity rows")
-        visible_from = micros(F.greatest(EVENT_TIME, CREATED) if known_only else EVENT_TIME)
+        visible_from = F.greatest(EVENT_TIME, CREATED) if known_only else F.col(EVENT_TIME)
         version = F.struct(*view.version_columns(features))
-        return Timeline(rows.where(F.isnotnull(EVENT_TIME)), view.join_keys, self.axis, visible_from, version, outputs)
+        return Timeline(rows.where(F.isnotnull(EVENT_TIME)), view.join_keys, visible_from, version, outputs)
+
+    def attach(self, *timelines: Timeline) -> DataFrame:
+        """The entity rows with the outputs of the timelines. See `attach_newest`."""
+        return attach_newest(self.rows, self.at, timelines, self.span)
 
     def matches(
         self,
@@ -76,9 +79,9 @@ class DatedEntities:
         timelines = []
         for view, features, rows in histories:
             kept = view.version_columns(features) if whole_versions else [EVENT_TIME, *features]
-            found = self.timeline(rows, view, features, {match_column(view.name): 0}, known_only)
+            found = self.timeline(rows, view, features, {match_column(view.name): NO_LAG}, known_only)
             timelines.append(replace(found, finish=partial(self._unexpired_fields, view, kept)))
-        return attach_newest(self.rows, timelines)
+        return self.attach(*timelines)
 
     def _unexpired_fields(self, view: FeatureView, fields: Sequence[str], version: Column) -> Column:
         is_good = version.isNotNull() & ~is_expired(version[EVENT_TIME], self.at, view.ttl)
@@ -206,8 +209,8 @@ def retrieve_lagged(
 
     dated = DatedEntities(entities)
     rows = dated.needed_rows(view, view.ttl and view.ttl + max(lags.values()))
-    outputs = {f"_lag_{number}": lag // MICROSECOND for number, lag in enumerate(lags.values())}
-    matched = attach_newest(entities, [dated.timeline(rows, view, features, outputs)])
+    outputs = {f"_lag_{number}": lag for number, lag in enumerate(lags.values())}
+    matched = dated.attach(dated.timeline(rows, view, features, outputs))
     values = [
         unless_expired(F.col(column), dated.at - F.lit(lag), view.ttl)[name].alias(f"{name}_{label}")
         for column, (label, lag) in zip(outputs, lags.items())

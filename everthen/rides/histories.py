@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from everthen.definitions import CREATED, EVENT_TIME
-from everthen.plans.histories import deduplicate, merge, monthly_snapshots, retain, validity_intervals
+from everthen.plans.histories import deduplicate, merge, retain, snapshots, validity_intervals
 from everthen.plans.retrieval import DatedEntities
 from everthen.rides import sql
 from everthen.rides.repository import NOW, driver_stats, table
@@ -62,7 +62,8 @@ FROM {_ONE_ROW_PER_HOUR}
 def monthly_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every driver's valid statistics at the start of each month from January 2024 to now, for backtests."""
     view = driver_stats(data_dir)
-    return monthly_snapshots(read_view(spark, view), view, date(2024, 1, 1), NOW.date())
+    month_starts = [*(datetime(2024, month, 1) for month in range(1, 13)), NOW]
+    return snapshots(read_view(spark, view), view, month_starts)
 
 
 MONTHLY_FEATURE_SNAPSHOTS_SQL = f"""

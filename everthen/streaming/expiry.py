@@ -4,61 +4,53 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from everthen.definitions import EVENT_TIME, FeatureView, StreamSource
-from everthen.functions.columns import stack
-from everthen.functions.times import floor_to, micros, moment
+from everthen.functions.times import MICROSECOND, moment
 from everthen.functions.versions import is_expired
-from everthen.operators.latest import latest_with_successor
-from everthen.operators.lookup import with_keys_in
+from everthen.session import configured
 from everthen.sources.offline import usable, view_rows
-from everthen.streaming.restatement import RestatingJob
+from everthen.sources.table import ParquetTable
+from everthen.streaming.batches import for_each_batch, read_stream
 
-_FIRST, _LAST, _RESUMED, _STANDS = "_first_observed_at", "last_observed_at", "resumed_at", "_stands"
+# Each task joins its own rows into sessions before the shuffle, so that a hot key sends only a few.
+_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_FIRST, _LAST, _RESUMED = "first_observed_at", "last_observed_at", "resumed_at"
 
 
-class ExpiryWatch(RestatingJob):
-    """Follows a stream of a view's source rows and keeps each key's gaps, and its open end, up to date.
+class ExpiryWatch:
+    """Follows a stream of a view's source rows, and keeps the spells in which each key had valid values.
 
-    No gap fits inside a period as long as the maximum age, so only a period's first and last time are
-    kept. A late row that splits or closes a gap withdraws it.
+    A spell is a session window whose gap is the maximum age, and a silence is what lies between two.
+    There is no watermark, so a row of any age can still join two spells or start one between them. The
+    state is one row per spell: it grows with the number of alerts, not with the rows seen.
     """
 
     def __init__(self, spark: SparkSession, source: StreamSource, path: str, view: FeatureView) -> None:
         if not view.ttl:
             raise ValueError(f"view {view.name} has no maximum age, so nothing in it expires")
-        super().__init__(spark, source, path, [*view.join_keys, _LAST])
-        self._view, self._keys = view, view.join_keys
+        self.spells = ParquetTable(spark, f"{path}/spells")
+        self._source, self._view, self._checkpoint = source, view, f"{path}/checkpoint"
+
+    def start(self) -> StreamingQuery:
+        spark, view = self.spells.spark, self._view
+        rows = usable(view_rows(read_stream(spark, self._source), view), view)
+        session = F.session_window(EVENT_TIME, f"{view.ttl // MICROSECOND} microseconds")
+        spells = rows.groupBy(*view.join_keys, session).agg(
+            F.min(EVENT_TIME).alias(_FIRST), F.max(EVENT_TIME).alias(_LAST)
+        )
+        spells = spells.select(*view.join_keys, _FIRST, _LAST)
+        with configured(spark, _MERGE_BEFORE_SHUFFLE):
+            return for_each_batch(spells, self._source, self._checkpoint, self.spells.replace, output_mode="complete")
 
     def alerts(self, now: datetime) -> DataFrame:
         """Per silence as of `now`: the last time before it, when values ran out, and when they resumed, if ever."""
-        resumed = F.when(F.col(_RESUMED) <= moment(now), F.col(_RESUMED))
-        silent = is_expired(F.col(_LAST), F.coalesce(resumed, moment(now)), self._view.ttl)
-        ran_out = (F.col(_LAST) + F.lit(self._view.ttl)).alias("expired_after")
-        return self.read().where(F.col(_STANDS) & silent).select(*self._keys, _LAST, ran_out, resumed.alias(_RESUMED))
-
-    def _stream(self) -> DataFrame:
-        rows = usable(view_rows(super()._stream(), self._view), self._view)
-        return rows.select(*self._keys, F.col(EVENT_TIME).alias(_FIRST), F.col(EVENT_TIME).alias(_LAST))
-
-    def _entries(self, batch: DataFrame) -> DataFrame:
-        periods = batch.groupBy(*self._keys, floor_to(micros(_FIRST), self._view.ttl).alias("_period"))
-        return periods.agg(F.min(_FIRST).alias(_FIRST), F.max(_LAST).alias(_LAST)).drop("_period")
-
-    def _compute(self, entries: DataFrame) -> DataFrame:
-        periods = latest_with_successor(entries, self._keys, [_FIRST, _LAST], _RESUMED)
-        gaps = periods.where(F.isnull(_RESUMED) | is_expired(F.col(_LAST), F.col(_RESUMED), self._view.ttl))
-        return gaps.select(*self._keys, _LAST, _RESUMED, F.lit(True).alias(_STANDS))
-
-    def _restate(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-        gaps = self._compute(self._entries(with_keys_in(earlier, fresh, self._keys).unionByName(fresh)))
-        stated = with_keys_in(self.read().where(_STANDS), fresh, self._keys).withColumn(_STANDS, F.lit(False))
-        versions = stack([gaps, stated]).groupBy(*self._keys, _LAST)
-        compared = versions.agg(
-            F.max(F.struct(_STANDS, _RESUMED)).alias("now"), F.min(F.struct(_STANDS, _RESUMED)).alias("then")
-        )
-        now, then = F.col("now"), F.col("then")
-        unchanged = now[_STANDS] & ~then[_STANDS] & now[_RESUMED].eqNullSafe(then[_RESUMED])
-        return compared.where(~unchanged).select(*self._keys, _LAST, f"now.{_RESUMED}", f"now.{_STANDS}")
+        keys, max_age = self._view.join_keys, self._view.ttl
+        # Spells lie more than the maximum age apart, so even a hot key has few.
+        resumed = F.lead(_FIRST).over(Window.partitionBy(*keys).orderBy(_FIRST))
+        spells = self.spells.read().where(F.col(_FIRST) <= moment(now)).withColumn(_RESUMED, resumed)
+        silences = spells.where(is_expired(F.col(_LAST), F.coalesce(_RESUMED, moment(now)), max_age))
+        return silences.select(*keys, _LAST, (F.col(_LAST) + F.lit(max_age)).alias("expired_after"), _RESUMED)

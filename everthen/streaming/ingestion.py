@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from everthen.definitions import CREATED, EVENT_TIME, FeatureView, StreamSource
 from everthen.functions.times import TimeRange, utc_clock
+from everthen.session import persisted
 from everthen.sources.files import Folder
 from everthen.sources.offline import view_rows
 from everthen.sources.online import OnlineTable
@@ -54,13 +55,10 @@ def ingest_messages(
         messages = messages.where(F.col(VIEW_NAME).isin([view.name for view in views]))
 
     def take(decoded: DataFrame, marks: Marks) -> None:
-        decoded.persist()
-        try:
+        with persisted(decoded):
             quarantine.append(rejected(decoded), marks)
             for online in tables:
                 online.upsert(accepted(decoded, online.view), marks=marks)
-        finally:
-            decoded.unpersist()
 
     return for_each_batch(decode(messages, views), source, checkpoint, take)
 
@@ -84,8 +82,7 @@ def log_messages(spark: SparkSession, source: StreamSource, view: FeatureView, c
     messages = read_stream(spark, source).where(F.col(VIEW_NAME) == view.name)
 
     def take(decoded: DataFrame, marks: Marks) -> None:
-        arrived = _as_stored(accepted(decoded, view), view).persist()
-        try:
+        with persisted(_as_stored(accepted(decoded, view), view)) as arrived:
             rows = view_rows(arrived, view).distinct()
             if folder.exists():
                 stored = decoded.sparkSession.read.schema(arrived.schema).parquet(folder.path)
@@ -95,8 +92,6 @@ def log_messages(spark: SparkSession, source: StreamSource, view: FeatureView, c
             new = _as_stored(rows, view)
             writer = new.hint("rebalance", day).write.partitionBy(day) if day else new.write
             writer.parquet(folder.path, mode="append")
-        finally:
-            arrived.unpersist()
 
     return for_each_batch(decode(messages, [view]), source, checkpoint, take)
 

@@ -83,9 +83,3 @@ class RestatingJob(ABC):
     def _current(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in (*self._result_keys, CREATED)]
         return latest(rows, self._result_keys, [CREATED, *values]).select(*rows.columns)
-
-
-def bounds(entries: DataFrame, position: str) -> tuple[int, int]:
-    """The least and greatest of a bigint column, as literals that let a scan of the ledger skip row groups."""
-    least, greatest = entries.agg(F.min(position), F.max(position)).first()
-    return (0, -1) if least is None else (least, greatest)

@@ -6,31 +6,39 @@ Only the rows' own times decide what came before what, never the order of files
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from everthen.definitions import EVENT_TIME, FeatureView, StreamSource
-from everthen.functions.columns import first_label, stack
-from everthen.functions.times import micros, utc_clock
-from everthen.functions.versions import newer_of, newest, precedence
-from everthen.operators.asof import BEGINNING, Axis, Timeline, attach_newest
+from everthen.functions.columns import all_present, first_label, stack
+from everthen.functions.times import TimeRange, moment, utc_clock
+from everthen.functions.versions import newest, precedence
+from everthen.operators.asof import NO_LAG, Timeline, attach_newest
 from everthen.operators.lookup import with_keys_in
+from everthen.operators.neighbours import with_newest_before
+from everthen.sources.offline import usable
 from everthen.streaming.batches import read_stream
-from everthen.streaming.restatement import RestatingJob, bounds
+from everthen.streaming.restatement import RestatingJob
 
 _AT, _ROW, _HELD = "_at", "_row", "_held"
 
 
+def _as_entries(rows: DataFrame, view: FeatureView, received_at: Column, *others: str) -> DataFrame:
+    version = F.struct(*view.version_columns())
+    return usable(rows, view).select(*others, *view.join_keys, received_at.alias(_AT), version.alias(_ROW))
+
+
 def _from_then_on(earlier: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The fresh entries, with all earlier ones of their keys that are not older than the oldest of them.
 
     What is older cannot change any more, and is folded into one row per key that was always there.
     """
-    start, _ = bounds(fresh, _AT)
+    start = moment(TimeRange.spanned_by(fresh, _AT).start or datetime.min)
     settled = earlier.where((F.col(_AT) < start) & F.isnotnull(_ROW))
     held = newest(F.col(_ROW), fresh.schema[_ROW].dataType).alias(_ROW)
-    folded = with_keys_in(settled, fresh, keys).groupBy(*keys).agg(held, F.lit(BEGINNING).alias(_AT))
+    folded = with_keys_in(settled, fresh, keys).groupBy(*keys).agg(held, moment(None).alias(_AT))
     return stack([fresh, with_keys_in(earlier.where(F.col(_AT) >= start), fresh, keys), folded])
 
 
@@ -62,21 +70,19 @@ class StreamServing(RestatingJob):
 
     def _stream(self) -> DataFrame:
         lookups, writes = super()._stream(), read_stream(self.spark, self._writes)
-        asked_at = micros(utc_clock(lookups, self._asked_at)).alias(_AT)
-        received_at = micros(utc_clock(writes, self._received_at))
-        return stack([lookups.select(*self._lookup_ids, *self._view.join_keys, asked_at), self._rows(writes, received_at)])
-
-    def _rows(self, rows: DataFrame, at: Column) -> DataFrame:
-        return rows.select(*self._view.join_keys, at.alias(_AT), F.struct(*self._view.version_columns()).alias(_ROW))
+        asked = lookups.select(*self._lookup_ids, *self._view.join_keys, utc_clock(lookups, self._asked_at).alias(_AT))
+        received = writes.where(F.isnotnull(self._received_at))
+        return stack([asked, _as_entries(received, self._view, utc_clock(writes, self._received_at))])
 
     def _entries(self, batch: DataFrame) -> DataFrame:
         return batch
 
     def _compute(self, entries: DataFrame) -> DataFrame:
         keys, at = self._view.join_keys, F.col(_AT)
-        rows = stack([self._rows(self._initial, F.lit(BEGINNING)), entries.where(F.isnotnull(_ROW))])
+        rows = stack([_as_entries(self._initial, self._view, moment(None)), entries.where(F.isnotnull(_ROW))])
         lookups = entries.where(F.isnull(_ROW)).drop(_ROW)
-        answered = attach_newest(lookups, [Timeline(rows, keys, Axis(at), at, F.col(_ROW), {_HELD: 0})])
+        held = Timeline(rows, keys, at, F.col(_ROW), {_HELD: NO_LAG})
+        answered = attach_newest(lookups, at, [held])
         served = [f"{_HELD}.{name}" for name in (EVENT_TIME, *self._view.feature_names)]
         return answered.select(*self._lookup_ids, *keys, F.isnotnull(_HELD).alias("found"), *served)
 
@@ -92,15 +98,21 @@ class WriteOutcomes(RestatingJob):
     """
 
     def __init__(
-        self, spark: SparkSession, source: StreamSource, path: str, view: FeatureView, *, write_id: str, received_at: str
+        self,
+        spark: SparkSession,
+        source: StreamSource,
+        path: str,
+        view: FeatureView,
+        *,
+        write_id: str,
+        received_at: str,
     ) -> None:
         super().__init__(spark, source, path, [write_id])
         self._view, self._write_id, self._received_at = view, write_id, received_at
 
     def _stream(self) -> DataFrame:
-        writes = super()._stream()
-        at, row = micros(utc_clock(writes, self._received_at)), F.struct(*self._view.version_columns())
-        return writes.select(self._write_id, *self._view.join_keys, at.alias(_AT), row.alias(_ROW))
+        writes = super()._stream().where(all_present([self._write_id, self._received_at]))
+        return _as_entries(writes, self._view, utc_clock(writes, self._received_at), self._write_id)
 
     def _entries(self, batch: DataFrame) -> DataFrame:
         one_copy = newest(F.col(_ROW), batch.schema[_ROW].dataType).alias(_ROW)
@@ -108,13 +120,7 @@ class WriteOutcomes(RestatingJob):
 
     def _compute(self, entries: DataFrame) -> DataFrame:
         keys, row, dtype = self._view.join_keys, F.col(_ROW), entries.schema[_ROW].dataType
-        at, number = F.col(_AT), F.col(self._write_id).cast("bigint")
-        predecessors = [
-            Timeline(entries, keys, Axis(at), at, row, {"_before": 1}),
-            Timeline(entries, [*keys, _AT], Axis(number), number, row, {"_alongside": 1}),
-        ]
-        met = attach_newest(entries.where(F.isnotnull(self._write_id)), predecessors)
-        met = met.withColumn(_HELD, newer_of(F.col("_before"), F.col("_alongside"), dtype))
+        met = with_newest_before(entries, keys, _AT, self._write_id, _ROW, _HELD).where(F.isnotnull(self._write_id))
         is_newer = precedence(row, dtype) > precedence(F.col(_HELD), dtype)
         outcome = first_label({"inserted": F.isnull(_HELD), "updated": is_newer}, "ignored").alias("outcome")
         return met.select(self._write_id, *keys, outcome, F.col(f"{_HELD}.{EVENT_TIME}").alias("held_timestamp"))

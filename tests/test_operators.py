@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from everthen.operators.asof import Axis, Timeline, attach_newest
-from everthen.operators.latest import latest, latest_with_successor
+from everthen.functions.columns import with_count_below
+from everthen.functions.times import from_micros
+from everthen.operators.asof import NO_LAG, Timeline, attach_newest
+from everthen.operators.latest import latest
 from everthen.operators.lookup import lookup, with_keys_in
+from everthen.operators.neighbours import latest_with_successor, with_newest_before
 from everthen.operators.percentiles import exact_percentiles
 from everthen.operators.skew import find_hot_keys
 from tests import brute_force
@@ -38,6 +41,12 @@ def _skewed(spark, hot_key: str = "0L", hot_position: str = "id") -> DataFrame:
     )
 
 
+def _with_last_position(probes: DataFrame, versions: DataFrame) -> DataFrame:
+    """Rows (k, at) with the last `at` of the versions in `found`, where `at` counts microseconds."""
+    time = from_micros("at")
+    return attach_newest(probes, time, [Timeline(versions, ["k"], time, F.struct("at"), {"found": NO_LAG})])
+
+
 def _history(seed: int) -> list[tuple]:
     pick = random.Random(seed)
     keys, created, values = [1, 1, 1, 2, 3, 4], [None, hour(0), hour(1)], [1.0, 2.0, math.nan, None]
@@ -51,7 +60,7 @@ def _history(seed: int) -> list[tuple]:
 )
 def test_a_third_of_the_probes_being_alike_overloads_no_task(spark, fixed_partitions, hot_key, hot_position):
     probes, at = _skewed(spark, hot_key, hot_position), F.col("at")
-    result = attach_newest(probes, [Timeline(_skewed(spark), ["k"], Axis(at), at, F.struct(at), {"found": 0})])
+    result = _with_last_position(probes, _skewed(spark))
     assert _largest_task_share(result) < 0.1
     finds_itself = F.col("found.at").eqNullSafe(F.when(F.isnotnull("k"), at))
     assert result.where(finds_itself).count() == ROWS
@@ -59,15 +68,29 @@ def test_a_third_of_the_probes_being_alike_overloads_no_task(spark, fixed_partit
 
 def test_a_version_is_handed_on_through_slices_that_have_none(spark, fixed_partitions):
     versions, at = frame(spark, [(0, 10), (0, 50_000)], "k bigint, at bigint"), F.col("at")
-    result = attach_newest(_skewed(spark), [Timeline(versions, ["k"], Axis(at), at, F.struct(at), {"found": 0})])
+    result = _with_last_position(_skewed(spark), versions)
     found = result.where("k = 0").groupBy("found.at").agg(F.min(at), F.max(at))
     assert_rows(found, [(None, 0, 9), (10, 12, 49_998), (50_000, 50_001, ROWS - 3)])
 
 
+def test_a_crowd_of_versions_at_one_instant_is_seen_from_that_instant_on(spark, fixed_partitions):
+    result = _with_last_position(_skewed(spark), _skewed(spark, hot_position="30000L"))
+    found = result.where("k = 0").groupBy("found.at").agg(F.min("at"), F.max("at"))
+    assert_rows(found, [(None, 0, 29_997), (30_000, 30_000, ROWS - 3)])
+
+
+@pytest.mark.parametrize("bounds", [[5], [2, 2, 2], [0, 3, 3, 8], [-1, 1, 2, 3, 5, 8, 2**52 + 1]])
+def test_the_bounds_below_a_value_are_counted_with_their_repeats(spark, bounds):
+    values = [*range(-2, 11), 2**52, 2**52 + 1, 2**52 + 2]
+    rows = frame(spark, [(value,) for value in [*values, None]], "x bigint")
+    expected = [(value, sum(bound < value for bound in bounds)) for value in values]
+    assert_rows(with_count_below(rows, "n", F.col("x"), bounds), [*expected, (None, 0)])
+
+
 def test_only_keys_beyond_a_fair_share_are_hot(spark, fixed_partitions):
     assert find_hot_keys(spark.range(ROWS).selectExpr("id % 500 AS k"), ["k"]) is None
     hot = find_hot_keys(_skewed(spark), ["k"])
-    assert_rows(_skewed(spark).where(hot.include(["k"])).select("k").distinct(), [(0,)])
+    assert_rows(_skewed(spark).where(hot.include_row()).select("k").distinct(), [(0,)])
 
 
 def test_latest_keeps_the_newest_row_whole(spark):
@@ -92,6 +115,17 @@ def test_lining_up_a_hot_key_overloads_no_task(spark, fixed_partitions):
     assert _largest_task_share(latest_with_successor(rows, ["k"], ["time"], "next")) < 0.1
 
 
+@pytest.mark.parametrize("hot_time", ["id", "30000L", "id DIV 20000"], ids=["one key", "one instant", "three instants"])
+def test_looking_back_along_a_hot_key_overloads_no_task(spark, fixed_partitions, hot_time):
+    rows = spark.range(0, ROWS, 1, 32).selectExpr(
+        "if(id % 3 = 0, 0, 1 + id % 3000) AS k", f"if(id % 3 = 0, {hot_time}, id) AS at", "id", "struct(id) AS version"
+    )
+    result = with_newest_before(rows.withColumn("at", from_micros("at")), ["k"], "at", "id", "version", "met")
+    assert _largest_task_share(result) < 0.1
+    previous = F.col("id") - F.when(F.col("k") == 0, 3).otherwise(3000)
+    assert result.where(F.col("met.id").eqNullSafe(F.when(previous >= 0, previous))).count() == ROWS
+
+
 def test_lookup_answers_every_request_once(spark, either_size):
     table = frame(spark, [(1, "one"), (2, None), (None, "no key")], "k bigint, name string")
     requests = [(1,)] * 50 + [(2,), (3,), (None,)]
