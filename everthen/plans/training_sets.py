@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from everthen.definitions import CREATED, EVENT_TIME, Definition, FeatureView
 from everthen.functions.columns import all_present, any_of, first_label, quoted, stack
-from everthen.functions.times import MICROSECOND, TimeRange, datetime_to_micros, from_micros, micros, utc_clock
+from everthen.functions.times import MICROSECOND, TimeRange, datetime_to_micros, from_micros, micros, moment, utc_clock
 from everthen.functions.versions import newer_of, precedence
 from everthen.plans.references import match_column, resolve
 from everthen.plans.retrieval import DatedEntities, retrieve
@@ -21,9 +21,11 @@ from everthen.sources.table import ParquetTable
 
 MONTH = "month_label"
 _NO_MONTH = "none"
-_ARRIVAL_MARK = "arrived_by"
+_ENTITY_MARK = "_entity_rows"
 _CHANGE = "change_kind"
 
+_SourceFilter = Callable[[FeatureView], Column]
+
 
 class MonthlyBackfill:
     """Writes a retrieval as one Parquet folder per calendar month, and can be stopped at any point.
@@ -118,7 +120,8 @@ class MonthlyBackfill:
             following = datetime(start.year + start.month // 12, start.month % 12 + 1, 1)
         except ValueError:
             return self._month_label() == label
-        return TimeRange(start, following - MICROSECOND).contains(time, self._entities.schema[self._event_time].dataType)
+        month = TimeRange(start, following - MICROSECOND)
+        return month.contains(time, self._entities.schema[self._event_time].dataType)
 
 
 class TrainingSet:
@@ -141,26 +144,32 @@ class TrainingSet:
 
         Args:
             entities: all entity rows so far. `arrival_column`, never null, says when each one came.
-            arrived_by: leave out what came after this moment. By default nothing is left out.
+            arrived_by: leave out what came after this moment. By default nothing is left out, and the next
+                refresh goes on from each input's latest arrival. Give it if rows can be dated in the future.
         """
         self._selection.check(entities)
         event_time, arrival = event_time_column(entities), utc_clock(entities, arrival_column)
-        cutoff = datetime_to_micros(arrived_by) if arrived_by else self._last_arrival(entities.select(arrival))
-        marks, before = {_ARRIVAL_MARK: cutoff}, self._table.snapshot()
-        if before.has_reached(marks):
+        before = self._table.snapshot()
+        cutoffs = self._cutoffs(entities.select(arrival.alias(CREATED)), arrived_by)
+        advanced = {name: cutoff for name, cutoff in cutoffs.items() if not before.has_reached({name: cutoff})}
+        if not advanced:
             return
 
-        until = from_micros(F.lit(cutoff))
-        is_new, was_created = arrival <= until, F.col(CREATED) <= until
-        parts = []
+        def has_arrived(name: str, time: Column) -> Column:
+            return time <= from_micros(F.lit({**before.marks, **advanced}[name]))
+
+        def is_new(name: str, time: Column) -> Column:
+            is_since = time > from_micros(F.lit(before.marks[name])) if name in before.marks else F.lit(True)
+            return is_since & has_arrived(name, time)
+
+        created = F.col(CREATED)
+        new_entities = entities.where(is_new(_ENTITY_MARK, arrival))
+        rows = self._matched(new_entities, event_time, lambda view: created.isNull() | has_arrived(view.name, created))
+        rows = rows.withColumn(_CHANGE, F.lit("inserted"))
         if before.schema:
-            since = from_micros(F.lit(before.marks[_ARRIVAL_MARK]))
-            is_new &= arrival > since
-            parts.append(self._corrected(self._table.read(before), event_time, was_created & (F.col(CREATED) > since)))
-        added = self._matched(entities.where(is_new), event_time, was_created | F.isnull(CREATED))
-        parts.append(added.withColumn(_CHANGE, F.lit("inserted")))
-        part = self._table.stage(stack(parts))
-        self._table.commit(part, instead_of=before if before.schema else None, marks=marks)
+            stored = self._corrected(self._table.read(before), event_time, lambda view: is_new(view.name, created))
+            rows = stack([stored, rows])
+        self._table.commit(self._table.stage(rows), instead_of=before if before.schema else None, marks=advanced)
 
     def read(self) -> DataFrame:
         """The training rows, and in `change_kind` whether the last refresh inserted, updated or left each."""
@@ -171,20 +180,26 @@ class TrainingSet:
         rows = self._selection.project(stored, [*columns, _CHANGE])
         return rows.select(*map(quoted, columns), *self._selection.columns, _CHANGE)
 
-    def _last_arrival(self, entity_arrivals: DataFrame) -> int:
-        created = [read_view(self._spark, view).select(CREATED) for view, _ in self._selection.stored]
-        (last,) = stack([entity_arrivals.toDF(CREATED), *created]).agg(micros(F.max(CREATED))).first()
-        return datetime_to_micros(datetime.min) if last is None else last
-
-    def _matched(self, entities: DataFrame, event_time: str, source_filter: Column) -> DataFrame:
+    def _cutoffs(self, entity_arrivals: DataFrame, arrived_by: datetime | None) -> dict[str, int]:
+        """How far to take in the entity rows and each source. Each has its own, as one may be ahead of another."""
+        views = [view for view, _ in self._selection.stored]
+        names = [_ENTITY_MARK, *(view.name for view in views)]
+        if arrived_by:
+            return dict.fromkeys(names, datetime_to_micros(arrived_by))
+        inputs = [entity_arrivals, *(read_view(self._spark, view) for view in views)]
+        arrivals = stack(rows.select(F.col(CREATED).alias(name)) for name, rows in zip(names, inputs))
+        last = arrivals.agg(*(micros(F.coalesce(F.max(name), moment(datetime.min))) for name in names)).first()
+        return dict(zip(names, last))
+
+    def _matched(self, entities: DataFrame, event_time: str, takes: _SourceFilter) -> DataFrame:
         dated = DatedEntities(entities, event_time)
         histories = [
-            (view, features, dated.needed_rows(view, view.ttl).where(source_filter))
+            (view, features, dated.needed_rows(view, view.ttl).where(takes(view)))
             for view, features in self._selection.stored
         ]
         return dated.matches(histories, whole_versions=True)
 
-    def _corrected(self, stored: DataFrame, event_time: str, is_late: Column) -> DataFrame:
+    def _corrected(self, stored: DataFrame, event_time: str, is_late: _SourceFilter) -> DataFrame:
         def held_column(view: FeatureView) -> str:
             return f"_held{match_column(view.name)}"
 
