@@ -75,6 +75,10 @@ class FileSource:
         if len(set(self.field_mapping.values())) < len(self.field_mapping):
             raise ValueError(f"the field mapping of {self.path} gives two columns the same name")
 
+    @property
+    def time_columns(self) -> list[str]:
+        return [name for name in (self.event_timestamp_column, self.created_timestamp_column) if name]
+
     def stored_name(self, name: str) -> str:
         """The column of the files that definitions know as `name`."""
         return next((stored for stored, mapped in self.field_mapping.items() if mapped == name), name)
@@ -203,13 +207,15 @@ class Repository:
     def __init__(self, definitions: Iterable[Definition] = ()) -> None:
         self.entities: dict[str, Entity] = {}
         declared: dict[str, FeatureView | OnDemandView] = {}
-        for definition in definitions:
+        for definition in sorted(definitions, key=lambda item: not isinstance(item, Entity)):
             if not isinstance(definition, Definition):
                 raise ValueError(f"expected an entity or a view, got {type(definition).__name__}")
+            if isinstance(definition, FeatureView):
+                definition = self._resolved(definition)
             known = self.entities if isinstance(definition, Entity) else declared
             if known.setdefault(definition.name, definition) != definition:
                 raise ValueError(f"{definition.name} is defined twice, in different ways")
-        self.views = {name: self._resolved(view) for name, view in declared.items() if isinstance(view, FeatureView)}
+        self.views = {name: view for name, view in declared.items() if isinstance(view, FeatureView)}
         self.on_demand_views = {name: view for name, view in declared.items() if isinstance(view, OnDemandView)}
 
     def __iter__(self) -> Iterator[Definition]:

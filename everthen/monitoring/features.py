@@ -96,4 +96,6 @@ def drift(
     period = Window.partitionBy("feature_name", "month_start")
     own, base = ((F.col(count) + 1) / (F.sum(count).over(period) + bins) for count in ("own", "base"))
     terms = counted.withColumn("term", (own - base) * F.log(own / base)).groupBy("feature_name", "month_start")
-    return terms.agg(F.sum("own").alias("value_count"), F.sum("base").alias("baseline_count"), F.sum("term").alias("psi"))
+    return terms.agg(
+        F.sum("own").alias("value_count"), F.sum("base").alias("baseline_count"), F.sum("term").alias("psi")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from everthen.definitions import CREATED, EVENT_TIME, FeatureView
-from everthen.functions.columns import all_present, first_label, record, stack
+from everthen.functions.columns import all_present, first_label, stack
 from everthen.functions.times import utc_clock
 from everthen.functions.versions import newest, precedence, version_type
 from everthen.plans.references import match_column
@@ -30,7 +30,7 @@ def audit_online(stored: DataFrame, source_rows: DataFrame, view: FeatureView) -
     paired = both.groupBy(*view.join_keys).agg(*(newest(F.col(side), dtype).alias(side) for side in sides))
 
     online, offline = F.col("online"), F.col("offline")
-    stored_times, due_times = (record({name: side[name] for name in (EVENT_TIME, CREATED)}) for side in (online, offline))
+    stored_times, due_times = (F.array(side[EVENT_TIME], side[CREATED]) for side in (online, offline))
     findings = {
         "missing": online.isNull(),
         "orphan": offline.isNull(),

@@ -82,7 +82,8 @@ def coverage_by_max_age(entities: DataFrame, view: FeatureView, candidate_hours:
     """The share of entity rows that would match under each maximum age, 0 being unlimited. One join serves all."""
     age = F.col("age")
     matched = [F.count_if(age <= hours * HOUR // MICROSECOND) if hours else F.count(age) for hours in candidate_hours]
-    counts = _ages(entities, replace(view, ttl=None)).agg(F.count("*").alias("total"), F.array(*matched).alias("matched"))
+    ages = _ages(entities, replace(view, ttl=None))
+    counts = ages.agg(F.count("*").alias("total"), F.array(*matched).alias("matched"))
     per_candidate = rows_of(
         {"ttl_hours": F.lit(hours), "entity_rows": F.col("total"), "matched_rows": F.get("matched", index)}
         for index, hours in enumerate(candidate_hours)

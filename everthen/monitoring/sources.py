@@ -110,11 +110,12 @@ def estimate_hot_keys(rows: DataFrame, key: str, share: float, error: float) ->
         F.call_function("approx_top_k_accumulate", F.col(key), F.lit(tracked)).alias("sketch"),
         F.count("*").alias("total_rows"),
     )
-    merged = sketches.agg(
+    # Grouped, so that no rows give no group: Spark cannot combine zero sketches.
+    merged = sketches.groupBy(F.lit(key)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
         F.sum("total_rows").alias("total_rows"),
     )
     candidates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(tracked))
-    counted = merged.where(F.col("total_rows") > 0).select(F.inline(candidates), "total_rows")
+    counted = merged.select(F.inline(candidates), "total_rows")
     hot = counted.where(F.col("count") >= F.col("total_rows") * (share - error))
     return hot.select(F.col("item").alias(key), F.col("count").alias("approx_rows"), "total_rows")

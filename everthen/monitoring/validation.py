@@ -24,9 +24,8 @@ class SortedRows(NamedTuple):
 def check_schema(view: FeatureView, stored: StructType) -> None:
     """Refuse a view whose source lacks a declared column or holds it with another type."""
     source = view.source
-    times = filter(None, [source.event_timestamp_column, source.created_timestamp_column])
     allowed = {name: [dtype] for name, dtype in {**view.key_types, **view.feature_types}.items()}
-    allowed |= {name: [time_type() for time_type in TIME_TYPES] for name in times}
+    allowed |= {name: [time_type() for time_type in TIME_TYPES] for name in source.time_columns}
     problems = []
     for name, dtypes in allowed.items():
         column, expected = source.stored_name(name), [dtype.simpleString() for dtype in dtypes]
@@ -43,7 +42,7 @@ def validate_source(spark: SparkSession, view: FeatureView) -> DataFrame:
 
     A duplicate is a row beyond the first with the same keys, event time and created time.
     """
-    stored = scan(spark, view.source)
+    stored = scan(spark, view)
     check_schema(view, stored.schema)
     versions = view_rows(stored, view).groupBy(*view.join_keys, EVENT_TIME, CREATED).agg(F.count("*").alias("_rows"))
 

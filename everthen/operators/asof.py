@@ -17,6 +17,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from everthen.functions.times import ALL_TIME, MICROSECOND, TimeRange, micros, m
 from everthen.functions.versions import newest
 from everthen.operators.lookup import common_keys, prune_to_keys
 from everthen.operators.skew import SLICE, Slices, every_piece, is_small, plan_slices
+from everthen.session import in_parallel
 
 NO_LAG = timedelta(0)
 
@@ -71,25 +73,30 @@ def attach_newest(
         span: a range that holds all those times. The narrower it is, the less is shuffled.
     """
     outputs = [name for timeline in timelines for name in timeline.outputs]
+    check_distinct([*probes.columns, *outputs], "the point-in-time join")
     by_keys = defaultdict(list)
     for timeline in timelines:
-        by_keys[tuple(sorted(timeline.keys))].append(timeline)
-
-    result = probes
-    for own_keys, group in by_keys.items():
-        keys = common_keys([probes, *(timeline.rows for timeline in group)], own_keys)
-        check_distinct([*probes.columns, *outputs, *keys, _AT, SLICE], "the point-in-time join")
-        coordinates = {**keys, _AT: at}
-        # Sizes and hot keys are judged on the original probes, so that earlier joins do not run for it.
-        versions, slices = _place_versions(group, keys, probes.select(*aliased(coordinates)), span)
-        result = _sweep(_place_probes(result, coordinates, slices), list(keys), group, versions)
-    return result
-
-
-def _place_versions(
-    timelines: Sequence[Timeline], keys: Mapping[str, Column], asked: DataFrame, span: TimeRange
-) -> tuple[list[DataFrame], Slices | None]:
-    """Each timeline's versions in the slices whose probes need them, and the slices if any key is hot."""
+        by_keys[frozenset(timeline.keys)].append(timeline)
+
+    # Sizes and hot keys are judged on the original probes, so that no join has to run to plan the next.
+    sweeps = in_parallel(probes.sparkSession, lambda group: _plan_sweep(probes, at, group, span), by_keys.values())
+    for sweep in sweeps:
+        probes = _run_sweep(probes, at, sweep)
+    return probes
+
+
+class _Sweep(NamedTuple):
+    """Timelines with the same keys, the slices of their hot keys, and each one's versions by slice."""
+
+    timelines: Sequence[Timeline]
+    keys: Mapping[str, Column]
+    slices: Slices | None
+    versions: Sequence[DataFrame]
+
+
+def _plan_sweep(probes: DataFrame, at: Column, timelines: Sequence[Timeline], span: TimeRange) -> _Sweep:
+    keys = common_keys([probes, *(timeline.rows for timeline in timelines)], timelines[0].keys)
+    asked = probes.select(*aliased({**keys, _AT: at}))
     histories = [
         timeline.rows.where(all_present(timeline.keys)).select(
             *aliased({**keys, _AT: timeline.visible_from, _VERSION: timeline.version})
@@ -97,7 +104,7 @@ def _place_versions(
         for timeline in timelines
     ]
     if is_small(asked, *histories):
-        return [history.withColumn(SLICE, F.lit(0)) for history in histories], None
+        return _Sweep(timelines, keys, None, [history.withColumn(SLICE, F.lit(0)) for history in histories])
 
     names = list(keys)
     halves = [
@@ -109,7 +116,7 @@ def _place_versions(
         stack([_place_settled(settled, names, slices), _place_recent(recent, names, timeline.lags, slices)])
         for timeline, (settled, recent) in zip(timelines, halves)
     ]
-    return placed, slices
+    return _Sweep(timelines, keys, slices, placed)
 
 
 def _split(history: DataFrame, looked_at: TimeRange) -> tuple[DataFrame, DataFrame]:
@@ -168,14 +175,13 @@ def _place_probes(probes: DataFrame, coordinates: Mapping[str, Column], slices:
     return placed.withColumn(SLICE, F.when(all_present(coordinates), its_slice).otherwise(-1 - F.spark_partition_id()))
 
 
-def _sweep(
-    probes: DataFrame, keys: Sequence[str], timelines: Sequence[Timeline], versions: Sequence[DataFrame]
-) -> DataFrame:
+def _run_sweep(probes: DataFrame, at: Column, sweep: _Sweep) -> DataFrame:
     # A frame that ends before the current row needs a number to order by.
-    order = micros(_AT) if any(any(timeline.lags) for timeline in timelines) else F.col(_AT)
-    in_order = Window.partitionBy(*keys, SLICE).orderBy(_AT)
-    frames, found, finished = [probes], {}, {}
-    for number, (timeline, rows) in enumerate(zip(timelines, versions)):
+    order = micros(_AT) if any(any(timeline.lags) for timeline in sweep.timelines) else F.col(_AT)
+    in_order = Window.partitionBy(*sweep.keys, SLICE).orderBy(_AT)
+    frames = [_place_probes(probes, {**sweep.keys, _AT: at}, sweep.slices)]
+    found, finished = {}, {}
+    for number, (timeline, rows) in enumerate(zip(sweep.timelines, sweep.versions)):
         column = f"{_VERSION}_{number}"
         frames.append(rows.withColumnRenamed(_VERSION, column))
         for name, lag in timeline.outputs.items():

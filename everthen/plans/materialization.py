@@ -20,7 +20,9 @@ from everthen.sources.online import ROWS_TAKEN, OnlineTable, Progress
 from everthen.sources.table import Transform
 
 _END_MARK = "materialized_to"
-_RUN_SCHEMA = "run_end bigint, run_start bigint, rows_read bigint, keys_inserted bigint, keys_updated bigint, keys_stored bigint"
+_RUN_SCHEMA = (
+    "run_end bigint, run_start bigint, rows_read bigint, keys_inserted bigint, keys_updated bigint, keys_stored bigint"
+)
 
 
 def recorded_end(online: OnlineTable) -> datetime | None:
@@ -109,7 +111,7 @@ def label_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> DataF
 
 
 def _window(online: OnlineTable, start: datetime | None, end: datetime, hook: Transform | None) -> DataFrame:
-    stored = scan(online.table.spark, online.view.source)
+    stored = scan(online.table.spark, online.view)
     return view_rows(hook(stored) if hook else stored, online.view, TimeRange.after(start, end))
 
 

@@ -67,7 +67,8 @@ class LogisticModel:
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """The intercept and each feature's weight as rows. There are none if nothing could be fitted."""
-        fitted = zip(["intercept", *self.feature_names], [self.intercept, *self.weights]) if self.saw_both_labels else []
+        terms = zip(["intercept", *self.feature_names], [self.intercept, *self.weights])
+        fitted = terms if self.saw_both_labels else []
         rows = [{"term": term, "weight": weight, "training_rows": self.training_rows} for term, weight in fitted]
         return records_frame(spark, rows, "term string, weight double, training_rows bigint")
 

@@ -107,10 +107,6 @@ class RetrievalJob(FeatureResult):
     def on_demand_views(self) -> Sequence[OnDemandView]:
         return self._selection.on_demand
 
-    @property
-    def feature_columns(self) -> list[str]:
-        return list(self._selection.columns)
-
     @cached_property
     def matches(self) -> DataFrame:
         """The entity rows with each view's `match_column`, which also tells when the match was dated."""
@@ -127,7 +123,8 @@ class RetrievalJob(FeatureResult):
         counts += [F.count(value).alias(f"filled {name}") for name, value in self._selection.values().items()]
         observed = Observation()
         with self._span():
-            ParquetTable(self._entities.sparkSession, path).replace(self._shape(self.matches.observe(observed, *counts)))
+            rows = self._shape(self.matches.observe(observed, *counts))
+            ParquetTable(rows.sparkSession, path).replace(rows)
 
         counted = observed.get
         report = []

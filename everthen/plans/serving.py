@@ -110,6 +110,8 @@ def assemble_features(
 
 def feature_cells(stored: DataFrame, view: FeatureView, times: Sequence[str]) -> DataFrame:
     """Stored rows in one layout for all views: a row per key and numeric feature, the key as text."""
-    cells = rows_of({"feature_name": F.lit(name), "value": F.col(name).cast("double")} for name in view.numeric_features)
+    cells = rows_of(
+        {"feature_name": F.lit(name), "value": F.col(name).cast("double")} for name in view.numeric_features
+    )
     entity_key = F.concat_ws("|", *(F.col(key).cast("string") for key in view.join_keys))
     return stored.select(F.lit(view.name).alias("view_name"), entity_key.alias("entity_key"), cells, *times)

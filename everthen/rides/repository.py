@@ -140,7 +140,7 @@ def stream(data_dir: str, name: str) -> StreamSource:
     return StreamSource(table_path(data_dir, name), _STREAM_SCHEMAS[name])
 
 
-def new_store(spark: SparkSession, *views: FeatureView) -> FeatureStore:
+def new_store(spark: SparkSession, *views: FeatureView | OnDemandView) -> FeatureStore:
     """A store in a new shared folder, with these views applied."""
     store = FeatureStore(spark, shared_folder(spark, "store"))
     store.apply(views)

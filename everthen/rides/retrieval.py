@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from everthen.definitions import EVENT_TIME
 from everthen.functions.times import moment
 from everthen.plans.references import full_name, match_column
-from everthen.plans.retrieval import retrieve, retrieve_lagged
+from everthen.plans.retrieval import as_of_join, retrieve, retrieve_lagged
 from everthen.rides import sql
 from everthen.rides.repository import DRIVER_FEATURES, NOW, driver_stats, repository, table
 from everthen.session import shared_folder, write_and_read
@@ -97,6 +97,28 @@ FROM ride_requests e {sql.join_as_of("rider_profiles", keys=("e.rider_id",))}
 """
 
 
+def asof_multi_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request with driver and zone features joined from frames, the driver's including pushed rows.
+
+    This shows what training would see once the pushed rows are merged, without writing a new source first.
+    """
+    views, history = repository(data_dir), table(spark, data_dir, "driver_hourly_stats")
+    with_pushed = history.unionByName(table(spark, data_dir, "driver_writes").select(*history.columns))
+    tables = [
+        (views.view("driver_hourly_stats"), with_pushed),
+        (views.view("zone_conditions"), table(spark, data_dir, "zone_conditions")),
+    ]
+    return as_of_join(requests(spark, data_dir, "driver_id", "zone_id"), tables)
+
+
+ASOF_MULTI_TABLE_SQL = f"""
+WITH with_pushed AS ({sql.union([sql.driver_rows(), sql.driver_rows("driver_writes")])})
+SELECT e.event_timestamp, e.request_id, e.driver_id, e.zone_id, {sql.DRIVER_FEATURES},
+    area.surge AS zone_conditions__surge, area.open_requests AS zone_conditions__open_requests
+FROM ride_requests e {sql.join_as_of(table="with_pushed")} {sql.join_as_of("zone_conditions", "area")}
+"""
+
+
 def retrieval_inferred_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every support ticket with its driver's conversion rate at `opened_at`, the table's only timestamp."""
     tickets = table(spark, data_dir, "support_tickets")

@@ -22,7 +22,8 @@ RETRIEVAL_SCAN_RANGES_SQL = sql.union(
     f"""
     SELECT '{view}' AS view_name, *, (SELECT count(*) FROM {view}) AS source_rows,
         (SELECT count(*) FROM {view} s
-         WHERE s.{source.time} <= entity_max AND (range_start IS NULL OR s.{source.time} >= range_start)) AS rows_in_range
+         WHERE s.{source.time} <= entity_max AND (range_start IS NULL OR s.{source.time} >= range_start)
+        ) AS rows_in_range
     FROM (SELECT min(event_timestamp) AS entity_min, max(event_timestamp) AS entity_max,
                  min(event_timestamp) - {source.max_age} AS range_start FROM ride_requests)
     """

@@ -93,6 +93,22 @@ LEFT JOIN {sql.newest_per_key("zone_conditions", "TIMESTAMP '2024-12-01'")} USIN
 """
 
 
+def online_on_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value every ride offer from the online table, by the same on-demand view that training uses."""
+    views = repository(data_dir)
+    store = new_store(spark, views.view("driver_hourly_stats"), views.on_demand_views["offer_value"])
+    store.online_write_batch("driver_hourly_stats", _deployed(spark, data_dir))
+    offers = table(spark, data_dir, "ride_requests").select("request_id", "driver_id", "fare_cents")
+    return store.get_online_features(["offer_value:expected_cents", "offer_value:success_rate"], offers).to_df()
+
+
+ONLINE_ON_DEMAND_FEATURES_SQL = """
+SELECT request_id, driver_id, fare_cents, fare_cents * conv_rate::DOUBLE AS expected_cents,
+    conv_rate::DOUBLE * acc_rate::DOUBLE AS success_rate
+FROM ride_requests LEFT JOIN online_drivers USING (driver_id)
+"""
+
+
 def online_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures on driver lookups: calls, keys, hits and the oldest row that was served."""
     lookups = _lookups(spark, data_dir, "requested_at")

@@ -112,7 +112,8 @@ FEATURE_DRIFT_SQL = sql.union(
         FROM driver_hourly_stats WHERE {name} BETWEEN 0 AND 1),
     counts AS (
         SELECT make_date(2024, cell // 8 + 1, 1) AS month_start,
-            (SELECT count(*) FROM binned WHERE its_month = make_date(2024, cell // 8 + 1, 1) AND its_bin = cell % 8) own,
+            (SELECT count(*) FROM binned
+             WHERE its_month = make_date(2024, cell // 8 + 1, 1) AND its_bin = cell % 8) own,
             (SELECT count(*) FROM binned WHERE year(its_month) = 2023 AND its_bin = cell % 8) base
         FROM range(96) cells(cell)),
     shares AS (

@@ -40,7 +40,9 @@ NOW = "TIMESTAMP '2025-01-01'"
 QUARTER_START = "TIMESTAMP '2024-10-01'"
 DRIVER_COLUMNS = "driver_id, event_timestamp, created, conv_rate, acc_rate, avg_daily_trips"
 NEWEST_FIRST = SOURCES["driver_hourly_stats"].newest_first
-DRIVER_FEATURES = ", ".join(f"f.{name} AS driver_hourly_stats__{name}" for name in SOURCES["driver_hourly_stats"].features)
+DRIVER_FEATURES = ", ".join(
+    f"f.{name} AS driver_hourly_stats__{name}" for name in SOURCES["driver_hourly_stats"].features
+)
 
 
 def union(statements) -> str:
@@ -70,6 +72,7 @@ def join_as_of(
     at: str = "e.event_timestamp",
     keys: tuple[str, ...] | None = None,
     where: str = "true",
+    table: str | None = None,
 ) -> str:
     """Joins that give the entity rows `e` their match in a view, under `alias`.
 
@@ -77,7 +80,7 @@ def join_as_of(
     """
     source = SOURCES[view]
     instant = ", ".join([*source.keys, source.time])
-    rows = f"FROM {view} WHERE {source.usable} AND ({where})"
+    rows = f"FROM {table or view} WHERE {source.usable} AND ({where})"
 
     def same_keys(other: str) -> str:
         ours = keys or [f"e.{key}" for key in source.keys]

@@ -26,7 +26,8 @@ from everthen.streaming.serving import StreamServing, WriteOutcomes
 def _messages_sql(view: str) -> str:
     """A view's messages with their times and features typed, and the `reason` to reject them, if any."""
     source = sql.SOURCES[view]
-    types = {"conv_rate": "FLOAT", "acc_rate": "FLOAT", "avg_daily_trips": "BIGINT", "pickups": "INT", "open_requests": "INT"}
+    types = {"conv_rate": "FLOAT", "acc_rate": "FLOAT", "avg_daily_trips": "BIGINT"}
+    types |= {"pickups": "INT", "open_requests": "INT"}
 
     def time(name: str) -> str:
         pattern = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)"

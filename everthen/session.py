@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_Item, _Result = TypeVar("_Item"), TypeVar("_Result")
+
+_CONCURRENT_JOBS = 8
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -60,6 +66,19 @@ def persisted(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def in_parallel(spark: SparkSession, work: Callable[[_Item], _Result], items: Iterable[_Item]) -> list[_Result]:
+    """Run independent Spark jobs side by side, so that the last tasks of one do not leave the cluster idle.
+
+    All of them run to their end before the first failure, if any, is raised.
+    """
+    items = list(items)
+    if len(items) <= 1:
+        return [work(item) for item in items]
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [job.result() for job in started]
+
+
 def write_and_read(frame: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet folder and return its rows, cut loose from how they were computed."""
     frame.write.parquet(path)

@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from everthen.definitions import CREATED, EVENT_TIME, FeatureView, FileSource
+from everthen.definitions import CREATED, EVENT_TIME, FeatureView
 from everthen.functions.columns import all_present, quoted, require_columns
 from everthen.functions.times import ALL_TIME, TimeRange, moment, utc_clock
 from everthen.sources.table import ParquetTable
 
 
-def scan(spark: SparkSession, source: FileSource) -> DataFrame:
-    """The source as it is stored."""
-    table = ParquetTable(spark, source.path)
-    return table.read() if table.snapshot().number else spark.read.parquet(str(source.path))
+def scan(spark: SparkSession, view: FeatureView) -> DataFrame:
+    """A view's source as it is stored. A folder that has no files yet has the declared columns and no rows."""
+    table = ParquetTable(spark, view.source.path)
+    if table.snapshot().number:
+        return table.read()
+    try:
+        return spark.read.parquet(table.path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(_declared_schema(view)).parquet(table.path)
+
+
+def _declared_schema(view: FeatureView) -> StructType:
+    times = dict.fromkeys(view.source.time_columns, TimestampNTZType())
+    columns = {**view.key_types, **times, **view.feature_types}
+    return StructType([StructField(view.source.stored_name(name), dtype) for name, dtype in columns.items()])
 
 
 def view_rows(stored: DataFrame, view: FeatureView, during: TimeRange = ALL_TIME) -> DataFrame:
@@ -26,8 +41,7 @@ def view_rows(stored: DataFrame, view: FeatureView, during: TimeRange = ALL_TIME
     source = view.source
     event_time = source.stored_name(source.event_timestamp_column)
     created = source.created_timestamp_column and source.stored_name(source.created_timestamp_column)
-    declared = [*map(source.stored_name, view.join_keys + view.feature_names), event_time, created]
-    require_columns(stored, filter(None, declared), f"the source rows of view {view.name}")
+    require_columns(stored, _declared_schema(view).names, f"the source rows of view {view.name}")
 
     if during != ALL_TIME:
         stored = stored.where(during.contains(F.col(quoted(event_time)), stored.schema[event_time].dataType))
@@ -47,7 +61,7 @@ def view_rows(stored: DataFrame, view: FeatureView, during: TimeRange = ALL_TIME
 
 def read_view(spark: SparkSession, view: FeatureView, during: TimeRange = ALL_TIME) -> DataFrame:
     """The rows of a view's source whose event time lies in a range. See `view_rows`."""
-    return view_rows(scan(spark, view.source), view, during)
+    return view_rows(scan(spark, view), view, during)
 
 
 def usable(rows: DataFrame, view: FeatureView) -> DataFrame:

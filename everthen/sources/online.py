@@ -127,13 +127,18 @@ class OnlineTable:
             progress(taken)
         return taken
 
-    def compact(self, as_of: datetime | None = None) -> None:
-        """Rewrite the table without superseded rows and, given a moment, without keys expired by then."""
+    def compact(self, as_of: datetime | None = None) -> int:
+        """Rewrite the table without superseded rows and, given a moment, without keys expired by then.
+
+        Returns the number of keys written. Rows that others upsert meanwhile are kept.
+        """
         before = self.table.existing()
         rows = self._merged(before, self.view.version_columns())
         if as_of:
             rows = rows.where(~is_expired(F.col(EVENT_TIME), moment(as_of), self.view.ttl))
-        self.table.commit(self.table.stage(rows), instead_of=before)
+        part = self.table.stage(rows)
+        self.table.commit(part, instead_of=before)
+        return part.rows
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         def typed(field: StructField):

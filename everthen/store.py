@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from typing import Any
@@ -15,6 +16,7 @@ from everthen.plans import materialization
 from everthen.plans.references import resolve
 from everthen.plans.retrieval import RetrievalJob, retrieve
 from everthen.plans.serving import OnlineResult, assemble_features, read_online
+from everthen.session import in_parallel
 from everthen.sources.entities import entity_frame, records_frame
 from everthen.sources.files import Folder
 from everthen.sources.offline import scan, view_rows
@@ -25,24 +27,38 @@ from everthen.tracing import Tracer
 
 # Custom validation at apply time. It gets a view and its source's rows, and raises to refuse the apply.
 Validator = Callable[[FeatureView, DataFrame], Any]
+# A custom deployment step. It gets a view's name and what became of its online table, as `apply` returns it.
+DeployHook = Callable[[str, str], Any]
 
 _POSITION = "_request_position"
 
 
 class FeatureStore:
-    """The online tables under one root folder, and the definitions that this process has applied.
+    """The online tables under one root folder, and the definitions that describe them.
 
-    Tables, recorded ends and stream progress are durable. Definitions are code: each process applies
-    them when it starts, which changes nothing if they are deployed already.
+    Tables, recorded ends and stream progress are durable. Definitions are code, which each process brings.
+
+    Args:
+        definitions: what is deployed already, for a process that uses the store without applying anything.
+        validators: run on every view before an apply changes anything.
+        deploy_hooks: run after each online table that an apply or a teardown has dealt with.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, *, validators: Iterable[Validator] = (), tracer: Tracer | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        definitions: Iterable[Definition] = (),
+        *,
+        validators: Iterable[Validator] = (),
+        deploy_hooks: Iterable[DeployHook] = (),
+        tracer: Tracer | None = None,
     ) -> None:
         self.spark = spark
-        self.repository = Repository()
+        self.repository = Repository(definitions)
         self._root = Folder(spark, root)
         self._validators = list(validators)
+        self._deploy_hooks = list(deploy_hooks)
         self._tracer = tracer or Tracer()
         self._tables: dict[str, ParquetTable] = {}
         self._ingestions: dict[str, StreamingQuery] = {}
@@ -104,9 +120,8 @@ class FeatureStore:
         progress: Progress | None = None,
     ) -> dict[str, int]:
         """Load event times after `start` up to `end` into the given or all online views. Returns rows read."""
-        return self._for_each(
-            views, lambda online: materialization.materialize(online, start, end, hook=hook, progress=progress)
-        )
+        load = functools.partial(materialization.materialize, start=start, end=end, hook=hook, progress=progress)
+        return self._for_each("materialize", views, load)
 
     def materialize_incremental(
         self,
@@ -118,8 +133,20 @@ class FeatureStore:
         log_run: bool = False,
     ) -> dict[str, int]:
         """Load each view from its own recorded end up to `end`, so a restart redoes only unfinished views."""
-        options = {"hook": hook, "progress": progress, "log_run": log_run}
-        return self._for_each(views, lambda online: materialization.materialize_incremental(online, end, **options))
+        load = functools.partial(
+            materialization.materialize_incremental, end=end, hook=hook, progress=progress, log_run=log_run
+        )
+        return self._for_each("materialize", views, load)
+
+    def catch_up(self, created_after: datetime, views: Iterable[FeatureView | str] | None = None) -> dict[str, int]:
+        """Load the rows created after a moment whose event time the incremental runs have already passed."""
+        return self._for_each("catch_up", views, lambda online: materialization.catch_up(online, created_after))
+
+    def compact(
+        self, as_of: datetime | None = None, views: Iterable[FeatureView | str] | None = None
+    ) -> dict[str, int]:
+        """Drop superseded rows and, given a moment, the keys expired by then. Returns the keys that remain."""
+        return self._for_each("compact", views, lambda online: online.compact(as_of))
 
     def online_write_batch(self, view: FeatureView | str, rows: Any, progress: Progress | None = None) -> int:
         """Upsert a frame or a list of dictionaries of keys, features, event time and optional created time."""
@@ -177,6 +204,12 @@ class FeatureStore:
             raise ValueError(f"no ingestion was launched for view {_name_of(view)}")
         return self._ingestions[_name_of(view)]
 
+    def await_ingestion(self) -> None:
+        """Wait until every ingestion that was launched has ended. The first one to fail raises its error."""
+        running = list(self._ingestions.values())
+        while running:
+            running = [job for job in running if not job.awaitTermination(1)]
+
     def quarantine(self, view: FeatureView | str) -> ParquetTable:
         """Where the view's ingestion sets unusable messages aside."""
         return ParquetTable(self.spark, f"{self._stream_folder(_name_of(view))}/quarantine")
@@ -192,7 +225,7 @@ class FeatureStore:
 
     def _validate(self, view: FeatureView) -> None:
         with self._tracer.span("validate", view.name):
-            stored = scan(self.spark, view.source)
+            stored = scan(self.spark, view)
             check_schema(view, stored.schema)
             if view.online:
                 OnlineTable(self._table(view.name), view).pending_change()
@@ -211,25 +244,38 @@ class FeatureStore:
                 self._ingestions[view.name] = ingest_messages(
                     view.stream_source, [online], self.quarantine(view), checkpoint, skip_other_views=True
                 )
+            self._announce(view.name, outcome)
             return outcome
 
     def _drop(self, name: str) -> list[str]:
         with self._tracer.span("drop", name):
             self._stop_ingestion(name)
-            return self._table(name).drop()
+            existed, left_over = self._table(name).exists(), self._table(name).drop()
+            if existed:
+                self._announce(name, "dropped")
+            return left_over
+
+    def _announce(self, name: str, outcome: str) -> None:
+        for hook in self._deploy_hooks:
+            hook(name, outcome)
 
     def _stop_ingestion(self, name: str) -> None:
         if name in self._ingestions:
             self._ingestions.pop(name).stop()
 
-    def _for_each(self, views: Iterable[FeatureView | str] | None, load: Callable[[OnlineTable], int]) -> dict[str, int]:
-        with self._tracer.span("materialize", failures_only=True):
-            tables = [self.online_table(view) for view in (self.repository.online_views if views is None else views)]
-        rows_read = {}
-        for online in tables:
-            with self._tracer.span("materialize", online.view.name):
-                rows_read[online.view.name] = load(online)
-        return rows_read
+    def _for_each(
+        self, operation: str, views: Iterable[FeatureView | str] | None, work: Callable[[OnlineTable], int]
+    ) -> dict[str, int]:
+        """Work on the views' tables side by side. One that fails does not keep the others from finishing."""
+        with self._tracer.span(operation, failures_only=True):
+            names = dict.fromkeys(map(_name_of, self.repository.online_views if views is None else views))
+            tables = [self.online_table(name) for name in names]
+
+        def traced(online: OnlineTable) -> int:
+            with self._tracer.span(operation, online.view.name):
+                return work(online)
+
+        return dict(zip(names, in_parallel(self.spark, traced, tables)))
 
     def _requests(self, rows: Any, columns: Sequence[str]) -> DataFrame:
         if not _is_records(rows):

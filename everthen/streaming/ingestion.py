@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from everthen.definitions import CREATED, EVENT_TIME, FeatureView, StreamSource
 from everthen.functions.times import TimeRange, utc_clock
-from everthen.session import persisted
+from everthen.session import in_parallel, persisted
 from everthen.sources.files import Folder
 from everthen.sources.offline import view_rows
 from everthen.sources.online import OnlineTable
@@ -55,10 +55,12 @@ def ingest_messages(
         messages = messages.where(F.col(VIEW_NAME).isin([view.name for view in views]))
 
     def take(decoded: DataFrame, marks: Marks) -> None:
+        def upsert(online: OnlineTable) -> int:
+            return online.upsert(accepted(decoded, online.view), marks=marks)
+
         with persisted(decoded):
             quarantine.append(rejected(decoded), marks)
-            for online in tables:
-                online.upsert(accepted(decoded, online.view), marks=marks)
+            in_parallel(decoded.sparkSession, upsert, tables)
 
     return for_each_batch(decode(messages, views), source, checkpoint, take)
 

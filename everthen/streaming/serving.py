@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 from everthen.definitions import EVENT_TIME, FeatureView, StreamSource
 from everthen.functions.columns import all_present, first_label, stack
-from everthen.functions.times import TimeRange, moment, utc_clock
+from everthen.functions.times import HOUR, TimeRange, datetime_from_micros, datetime_to_micros, moment, utc_clock
 from everthen.functions.versions import newest, precedence
 from everthen.operators.asof import NO_LAG, Timeline, attach_newest
 from everthen.operators.lookup import with_keys_in
 from everthen.operators.neighbours import with_newest_before
 from everthen.sources.offline import usable
+from everthen.sources.table import ParquetTable
 from everthen.streaming.batches import read_stream
 from everthen.streaming.restatement import RestatingJob
 
 _AT, _ROW, _HELD = "_at", "_row", "_held"
+_SUMMARIZED_TO = "summarized_to"
+_UNSUMMARIZED = HOUR
 
 
 def _as_entries(rows: DataFrame, view: FeatureView, received_at: Column, *others: str) -> DataFrame:
@@ -30,19 +33,56 @@ def _as_entries(rows: DataFrame, view: FeatureView, received_at: Column, *others
     return usable(rows, view).select(*others, *view.join_keys, received_at.alias(_AT), version.alias(_ROW))
 
 
-def _from_then_on(earlier: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The fresh entries, with all earlier ones of their keys that are not older than the oldest of them.
+class _HeldRowsJob(RestatingJob):
+    """A job whose results depend on the row that a key held at some moment.
 
-    What is older cannot change any more, and is folded into one row per key that was always there.
+    A batch can change nothing before its oldest entry, so all it needs of those times is each key's newest
+    row. A summary keeps these for all but the last hour. The cost of a batch therefore does not grow with
+    the history, unless it reaches back further than that and has to read the ledger itself.
     """
-    start = moment(TimeRange.spanned_by(fresh, _AT).start or datetime.min)
-    settled = earlier.where((F.col(_AT) < start) & F.isnotnull(_ROW))
-    held = newest(F.col(_ROW), fresh.schema[_ROW].dataType).alias(_ROW)
-    folded = with_keys_in(settled, fresh, keys).groupBy(*keys).agg(held, moment(None).alias(_AT))
-    return stack([fresh, with_keys_in(earlier.where(F.col(_AT) >= start), fresh, keys), folded])
 
+    def __init__(
+        self, spark: SparkSession, source: StreamSource, path: str, view: FeatureView, result_keys: Sequence[str]
+    ) -> None:
+        super().__init__(spark, source, path, result_keys)
+        self.summary = ParquetTable(spark, f"{path}/summary")
+        self._view = view
 
-class StreamServing(RestatingJob):
+    def _restate(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+        keys, span = self._view.join_keys, TimeRange.spanned_by(fresh, _AT)
+        if span.is_empty:
+            return self._compute(fresh)
+        start = span.start or datetime.min
+        held = self._newest_per_key(with_keys_in(self._rows_before(start, earlier, fresh), fresh, keys))
+        since = with_keys_in(earlier.where(F.col(_AT) >= moment(start)), fresh, keys)
+        return self._compute(self._entries(stack([fresh, since, held])))
+
+    def _rows_before(self, start: datetime, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+        """Rows among which is each key's newest before `start`. Brings the summary up to date on the way.
+
+        Adding a row to the summary twice changes nothing, so a batch that is run again does no harm.
+        """
+        at, summary = F.col(_AT), self.summary.snapshot()
+        until = datetime_from_micros(summary.marks.get(_SUMMARIZED_TO)) or datetime.min
+        if start < until:
+            self._summarize(fresh.where(at < moment(until)))
+            return earlier.where(at < moment(start))
+        rest = earlier.where((at >= moment(until)) & (at < moment(start)))
+        if start - until > 2 * _UNSUMMARIZED:
+            self._summarize(rest.where(at < moment(start - _UNSUMMARIZED)), start - _UNSUMMARIZED)
+        return stack([rest, self.summary.read(summary)]) if summary.schema else rest
+
+    def _summarize(self, entries: DataFrame, until: datetime | None = None) -> None:
+        marks = {_SUMMARIZED_TO: datetime_to_micros(until)} if until else None
+        self.summary.append(self._newest_per_key(entries), marks, self._newest_per_key)
+
+    def _newest_per_key(self, entries: DataFrame) -> DataFrame:
+        """One entry per key that has always been there."""
+        held = newest(F.col(_ROW), entries.schema[_ROW].dataType).alias(_ROW)
+        return entries.where(F.isnotnull(_ROW)).groupBy(*self._view.join_keys).agg(held, moment(None).alias(_AT))
+
+
+class StreamServing(_HeldRowsJob):
     """Answers every lookup with the newest row that its key had been sent by the time it was made.
 
     A write that turns up late corrects the answers it should have been part of.
@@ -64,8 +104,8 @@ class StreamServing(RestatingJob):
         received_at: str,
         asked_at: str,
     ) -> None:
-        super().__init__(initial.sparkSession, lookups, path, lookup_ids)
-        self._writes, self._initial, self._view = writes, initial, view
+        super().__init__(initial.sparkSession, lookups, path, view, lookup_ids)
+        self._writes, self._initial = writes, initial
         self._lookup_ids, self._received_at, self._asked_at = list(lookup_ids), received_at, asked_at
 
     def _stream(self) -> DataFrame:
@@ -86,11 +126,8 @@ class StreamServing(RestatingJob):
         served = [f"{_HELD}.{name}" for name in (EVENT_TIME, *self._view.feature_names)]
         return answered.select(*self._lookup_ids, *keys, F.isnotnull(_HELD).alias("found"), *served)
 
-    def _restate(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-        return self._compute(_from_then_on(earlier, fresh, self._view.join_keys))
 
-
-class WriteOutcomes(RestatingJob):
+class WriteOutcomes(_HeldRowsJob):
     """Tells for every write whether it 'inserted' its key, 'updated' it, or was 'ignored' as not newer.
 
     Writes take effect in order of arrival and, within one instant, of their numeric id. Rows that share
@@ -107,8 +144,8 @@ class WriteOutcomes(RestatingJob):
         write_id: str,
         received_at: str,
     ) -> None:
-        super().__init__(spark, source, path, [write_id])
-        self._view, self._write_id, self._received_at = view, write_id, received_at
+        super().__init__(spark, source, path, view, [write_id])
+        self._write_id, self._received_at = write_id, received_at
 
     def _stream(self) -> DataFrame:
         writes = super()._stream().where(all_present([self._write_id, self._received_at]))
@@ -124,6 +161,3 @@ class WriteOutcomes(RestatingJob):
         is_newer = precedence(row, dtype) > precedence(F.col(_HELD), dtype)
         outcome = first_label({"inserted": F.isnull(_HELD), "updated": is_newer}, "ignored").alias("outcome")
         return met.select(self._write_id, *keys, outcome, F.col(f"{_HELD}.{EVENT_TIME}").alias("held_timestamp"))
-
-    def _restate(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-        return self._compute(self._entries(_from_then_on(earlier, fresh, self._view.join_keys)))
