@@ -2,14 +2,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from everthen.operators.skew import HOT_KEY_ROWS
-from everthen.session import build_session
-from tests.odd_tables import write_odd_tables
+from everthen.session import build_session, configured
+from tests.odd_tables import write_empty_tables, write_odd_tables
 
 # With these, a few rows take the plans meant for large inputs: nothing is broadcast, and a key can be hot.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "10"}
@@ -33,19 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
     """Changes session settings for the length of one test."""
-    before: dict[str, str | None] = {}
-
-    def change(settings: Mapping[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
@@ -69,3 +59,10 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory, odd_dir: str) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder, like=Path(odd_dir))
+    return str(folder)

@@ -16,7 +16,8 @@ from typing import Any
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-TIME, LONG, INT, FLOAT, DOUBLE, TEXT = pa.timestamp("us"), pa.int64(), pa.int32(), pa.float32(), pa.float64(), pa.string()
+TIME, TEXT = pa.timestamp("us"), pa.string()
+LONG, INT, FLOAT, DOUBLE = pa.int64(), pa.int32(), pa.float32(), pa.float64()
 
 DRIVERS = [2**62 + 1] * 6 + [2**62, 1, 2, 3, 4, 5, 6, 7, 0, -1, None]
 ZONES = [70] * 3 + [1, 2, 3, 4, None]
@@ -106,7 +107,9 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
     columns = {"driver_id": LONG, "zone_id": LONG, **times, "pickups": INT, "avg_wait_min": DOUBLE}
     write("driver_zone_stats", columns, pick.with_repeats(rows))
 
-    rows = [[pick.choice(ZONES), *pick.times(pick.maybe_time()), *map(pick.choice, (RATES, COUNTS))] for _ in range(400)]
+    rows = [
+        [pick.choice(ZONES), *pick.times(pick.maybe_time()), *map(pick.choice, (RATES, COUNTS))] for _ in range(400)
+    ]
     columns = {"zone_id": LONG, "observed_at": TIME, "loaded_at": TIME, "surge": DOUBLE, "open_requests": INT}
     write("zone_conditions", columns, pick.with_repeats(rows))
 
@@ -122,7 +125,9 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
     columns |= {"device": pa.struct({"platform": TEXT, "app_build": INT})}
     write("rider_profiles", columns, pick.with_repeats(rows))
 
-    rows = [[pick.choice(PLATES), *pick.times(pick.maybe_time()), *map(pick.choice, (COUNTS, COUNTS))] for _ in range(90)]
+    rows = [
+        [pick.choice(PLATES), *pick.times(pick.maybe_time()), *map(pick.choice, (COUNTS, COUNTS))] for _ in range(90)
+    ]
     columns = {"plate": TEXT, "logged_at": TIME, "created": TIME, "odometer_km": LONG, "defects": INT}
     write("vehicle_checks", columns, pick.with_repeats(rows))
 

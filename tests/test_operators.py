@@ -50,7 +50,9 @@ def _with_last_position(probes: DataFrame, versions: DataFrame) -> DataFrame:
 def _history(seed: int) -> list[tuple]:
     pick = random.Random(seed)
     keys, created, values = [1, 1, 1, 2, 3, 4], [None, hour(0), hour(1)], [1.0, 2.0, math.nan, None]
-    return [(pick.choice(keys), hour(pick.randrange(60)), pick.choice(created), pick.choice(values)) for _ in range(400)]
+    return [
+        (pick.choice(keys), hour(pick.randrange(60)), pick.choice(created), pick.choice(values)) for _ in range(400)
+    ]
 
 
 @pytest.mark.parametrize(

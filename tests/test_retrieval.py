@@ -65,7 +65,9 @@ def _random_rows(seed: int) -> tuple[list[tuple], list[tuple]]:
         return pick.choice([1, 1, 1, 1, 2, 3, pick.randrange(40), None]), pick.choices(times, [6, 6, 3, 4, 1])[0]
 
     values = [1.0, 2.0, 3.0, -0.5, math.nan, None]
-    history = [(*key_and_time(), pick.choice([None, hour(pick.randrange(400))]), pick.choice(values)) for _ in range(700)]
+    history = [
+        (*key_and_time(), pick.choice([None, hour(pick.randrange(400))]), pick.choice(values)) for _ in range(700)
+    ]
     history = [row for row in history if not (row[1] and hour(250) < row[1] < hour(350))]
     asked = [key_and_time() for _ in range(500)]
     return history, [(number // 2, key, at and at + timedelta(hours=60)) for number, (key, at) in enumerate(asked)]
@@ -89,7 +91,8 @@ def test_random_rows_match_a_brute_force_search(spark, either_size, tmp_path, se
     history, asked = _random_rows(seed)
     view = view_over(deliver(tmp_path, history), ttl=ttl)
     result = retrieve(spark, [view], ["stats:v"], frame(spark, asked, ENTITY_SCHEMA)).to_df()
-    assert_rows(result, [(at, number, key, _value(brute_force.match(history, key, at, ttl))) for number, key, at in asked])
+    expected = [(at, number, key, _value(brute_force.match(history, key, at, ttl))) for number, key, at in asked]
+    assert_rows(result, expected)
 
 
 def test_without_hindsight_a_row_is_hidden_until_it_was_created(spark, either_size, tmp_path):
@@ -119,7 +122,8 @@ def test_each_lag_is_a_retrieval_of_its_own(spark, either_size, tmp_path):
 
 def test_frames_of_several_views_are_joined_at_once(spark, either_size):
     (first, asked), (second, _) = _random_rows(5), _random_rows(6)
-    tables = [(view_over("unread", "a", ttl=DAY), frame(spark, first)), (view_over("unread", "b"), frame(spark, second))]
+    views = [view_over("unread", "a", ttl=DAY), view_over("unread", "b")]
+    tables = [(view, frame(spark, rows)) for view, rows in zip(views, [first, second])]
     result = as_of_join(frame(spark, asked, ENTITY_SCHEMA), tables)
     assert result.columns == ["id", "k", "event_timestamp", "a__v", "b__v"]
     expected = [
@@ -146,7 +150,8 @@ def test_a_composite_key_needs_both_parts_and_may_differ_in_width(spark, either_
 
 
 def test_a_field_mapping_renames_keys_times_and_features(spark, tmp_path):
-    path = deliver(tmp_path, [(1, date(2024, 1, 1), 5.0, 6.0)], "account bigint, day date, `raw.value` double, v double")
+    schema = "account bigint, day date, `raw.value` double, v double"
+    path = deliver(tmp_path, [(1, date(2024, 1, 1), 5.0, 6.0)], schema)
     mapping = {"account": "k", "day": "event_timestamp", "raw.value": "v"}
     view = replace(view_over(path), source=FileSource(path, field_mapping=mapping))
     entities = frame(spark, [(1, 1, hour(0)), (2, 1, hour(-1))], ENTITY_SCHEMA)
@@ -247,7 +252,8 @@ def test_an_export_replaces_the_last_one_and_counts_its_own_rows(spark, view, tm
 def test_the_time_range_and_the_columns_reach_the_scan(spark, configure, tmp_path, dtype):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     path = deliver(tmp_path, [], f"k bigint, event_timestamp {dtype}, created {dtype}, v double, unwanted string")
-    view = replace(view_over(path, ttl=DAY), features=[Feature("v", T.DoubleType()), Feature("unwanted", T.StringType())])
+    features = [Feature("v", T.DoubleType()), Feature("unwanted", T.StringType())]
+    view = replace(view_over(path, ttl=DAY), features=features)
     entities = frame(spark, [(1, 1, hour(30)), (2, 1, hour(50))], ENTITY_SCHEMA)
     plan = physical_plan(retrieve(spark, [view], ["stats:v"], entities).to_df())
     assert re.search(r"GreaterThanOrEqual\(event_timestamp,2024-01-01[T ]06:00", plan)

@@ -2,25 +2,12 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
-
 import pytest
 
-from everthen import rides
+from everthen.rides.catalog import jobs
 from tests.compare import assert_matches_sql
 
-
-def _stated_jobs() -> list:
-    jobs = []
-    for found in pkgutil.iter_modules(rides.__path__):
-        module = importlib.import_module(f"{rides.__name__}.{found.name}")
-        for name in (name.removesuffix("_SQL").lower() for name in vars(module) if name.endswith("_SQL")):
-            jobs.append(pytest.param(getattr(module, name), getattr(module, f"{name.upper()}_SQL"), id=name))
-    return jobs
-
-
-JOBS = _stated_jobs()
+JOBS = [pytest.param(job.run, job.statement, id=name) for name, job in jobs().items() if job.statement]
 
 
 @pytest.mark.parametrize(("job", "statement"), JOBS)
@@ -33,3 +20,8 @@ def test_on_the_service_tables(spark, data_root, job, statement):
 def test_on_odd_rows_with_hot_keys_in_another_time_zone(spark, odd_dir, as_if_large, configure, job, statement):
     configure({"spark.sql.session.timeZone": "America/New_York"})
     assert_matches_sql(job(spark, odd_dir), statement, odd_dir)
+
+
+@pytest.mark.parametrize(("job", "statement"), JOBS)
+def test_on_empty_tables(spark, empty_dir, job, statement):
+    assert_matches_sql(job(spark, empty_dir), statement, empty_dir)

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from everthen import Entity, Feature, FeatureStore, FeatureView, FileSource, OnDemandView, SpanLog, Tracer
 from everthen.plans.materialization import catch_up, recorded_end, run_log
+from everthen.rides.retrieval_reports import operation_tracing
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.small_view import deliver, frame, hour, view_over
@@ -56,14 +57,16 @@ def _stop(rows):
 def test_from_apply_to_teardown(spark, tmp_path):
     now = datetime.now(timezone.utc)
     rows = [(1001, now - timedelta(hours=age), now, 0.5 / age) for age in (1, 2)]
-    path = deliver(tmp_path / "drivers", rows, "driver_id bigint, event_timestamp timestamp, created timestamp, rate float")
+    schema = "driver_id bigint, event_timestamp timestamp, created timestamp, rate float"
+    path = deliver(tmp_path / "drivers", rows, schema)
     source = FileSource(path, "event_timestamp", "created")
     view = FeatureView("drivers", ["driver_id"], [Feature("rate", T.FloatType())], source, ttl=timedelta(days=365))
     store = FeatureStore(spark, str(tmp_path / "store"))
 
     assert store.apply([Entity("driver_id", T.LongType()), view]) == {"drivers": "created"}
     assert store.materialize_incremental(now) == {"drivers": 2}
-    assert store.get_online_features(["drivers:rate"], [{"driver_id": 1001}]).to_dict() == {"driver_id": [1001], "rate": [0.5]}
+    served = store.get_online_features(["drivers:rate"], [{"driver_id": 1001}])
+    assert served.to_dict() == {"driver_id": [1001], "rate": [0.5]}
     entities = pd.DataFrame({"driver_id": [1001, 1002], "event_timestamp": [now, now]})
     history = store.get_historical_features(entities, ["drivers:rate"]).to_df()
     assert store.teardown() == store.teardown() == []
@@ -88,7 +91,10 @@ def test_applying_keeps_creates_and_drops_tables(open_store, view):
         ({"features": [Feature("w", T.DoubleType())]}, "column 'w' is missing"),
         ({"features": [Feature("v", T.FloatType())]}, "column 'v' is double, not float"),
         ({"name": "refused"}, "the team's own rule"),
-        ({"name": "stats", "entities": [Entity("v", T.DoubleType())], "features": [Feature("k", T.LongType())]}, "other keys"),
+        (
+            {"name": "stats", "entities": [Entity("v", T.DoubleType())], "features": [Feature("k", T.LongType())]},
+            "other keys",
+        ),
     ],
 )
 def test_one_unfit_view_stops_the_whole_apply(open_store, view, change, complaint):
@@ -137,11 +143,15 @@ def test_incremental_runs_resume_after_a_stop_and_are_logged_once(open_store, vi
     assert_rows(run_log(online), expected)
 
 
-def test_a_restart_redoes_only_the_unfinished_views(open_store, view):
-    views = [view, replace(view, name="second"), replace(view, name="offline", online=False)]
-    hooks = iter([lambda rows: rows, _stop])
+def test_a_restart_redoes_only_the_unfinished_views(open_store, view, tmp_path):
+    second = view_over(deliver(tmp_path / "second", HISTORY), "second")
+    views = [second, view, replace(view, name="offline", online=False)]
+
+    def stop_the_second(rows):
+        return _stop(rows) if second.source.path in rows.inputFiles()[0] else rows
+
     with pytest.raises(Exception, match="stop"):
-        open_store(*views).materialize_incremental(hour(20), hook=lambda rows: next(hooks)(rows))
+        open_store(*views).materialize_incremental(hour(20), hook=stop_the_second)
     assert open_store(*views).materialize_incremental(hour(20)) == {"stats": 0, "second": 6}
 
 
@@ -197,12 +207,15 @@ def test_a_list_of_keys_is_answered_in_its_order_with_misses(open_store, either_
         "event_timestamp": [hour(15), None, hour(20), None, hour(15)],
         "v": [4.0, None, None, None, 4.0],
     }
-    assert store.online_read(view, [{"k": 2}], requested_features=[]).to_df().columns == ["k", "found", "event_timestamp"]
+    without_features = store.online_read(view, [{"k": 2}], requested_features=[])
+    assert without_features.to_df().columns == ["k", "found", "event_timestamp"]
     assert store.online_read(view, []).to_dict()["found"] == []
 
 
 def test_an_on_demand_view_gives_the_same_online_as_in_history(open_store, view):
-    plus = OnDemandView("plus", ["stats:v", "x"], [Feature("sum", T.DoubleType())], lambda c: {"sum": c["stats:v"] + c["x"]})
+    plus = OnDemandView(
+        "plus", ["stats:v", "x"], [Feature("sum", T.DoubleType())], lambda c: {"sum": c["stats:v"] + c["x"]}
+    )
     store = open_store(view, plus)
     store.materialize_incremental(hour(20))
     entities = pd.DataFrame({"k": [2], "x": [10], "event_timestamp": [hour(20)]})
@@ -212,7 +225,11 @@ def test_an_on_demand_view_gives_the_same_online_as_in_history(open_store, view)
 
 @pytest.mark.parametrize(
     ("reference", "row", "complaint"),
-    [("stats:w", {"k": 1}, "unknown feature"), ("stats:v", {"id": 1}, "lack the columns"), ("cold:v", {"k": 1}, "not online")],
+    [
+        ("stats:w", {"k": 1}, "unknown feature"),
+        ("stats:v", {"id": 1}, "lack the columns"),
+        ("cold:v", {"k": 1}, "not online"),
+    ],
 )
 def test_unanswerable_online_reads_are_refused(open_store, view, reference, row, complaint):
     with pytest.raises(ValueError, match=complaint):
@@ -235,3 +252,9 @@ def test_every_operation_leaves_a_span_and_a_broken_receiver_harms_none(spark, o
         ("retrieve", "stats", "ok"),
     ]
     assert "stop" in stored[3].error and all(span.duration_seconds > 0 for span in stored)
+
+
+def test_the_traced_ride_job_has_one_span_per_operation(spark, odd_dir):
+    spans = operation_tracing(spark, odd_dir).select("operation", "view_name", "outcome", "error")
+    operations = ["validate", "apply", "materialize", "retrieve"]
+    assert_rows(spans, [(operation, "driver_hourly_stats", "ok", None) for operation in operations])

@@ -95,7 +95,8 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_replay(tmp_path, store, view):
 def test_a_stop_between_two_views_is_completed_by_the_restart(spark, monkeypatch, tmp_path, store):
     messages = [_message(1, 1, 1.0), _message(1, 2, 2.0, "other"), _message(1, 3, "bad")]
     source = StreamSource(deliver(tmp_path / "inbox", messages, MESSAGE_SCHEMA), MESSAGE_SCHEMA)
-    tables, quarantine = [store.online_table(name) for name in ("stats", "other")], ParquetTable(spark, tmp_path / "bad")
+    tables = [store.online_table(name) for name in ("stats", "other")]
+    quarantine = ParquetTable(spark, tmp_path / "bad")
 
     def run():
         ingest_messages(source, tables, quarantine, str(tmp_path / "checkpoint")).awaitTermination()
@@ -103,7 +104,8 @@ def test_a_stop_between_two_views_is_completed_by_the_restart(spark, monkeypatch
     with _stopping_at_commit(monkeypatch, tables[1].table.path):
         run()
     run()
-    assert [online.read(with_audit=True).select("v", "rows_taken").collect() for online in tables] == [[(1.0, 1)], [(2.0, 1)]]
+    stored = [online.read(with_audit=True).select("v", "rows_taken").collect() for online in tables]
+    assert stored == [[(1.0, 1)], [(2.0, 1)]]
     assert_rows(quarantine.read(), [(*messages[2], "bad_value")])
 
 
@@ -225,3 +227,24 @@ def test_late_writes_correct_the_answers_to_lookups(spark, either_size, odd_dir,
         asked_at="requested_at",
     )
     assert_matches_sql(_finished(job).read(), streams.STREAM_ONLINE_SERVING_SQL, odd_dir)
+
+
+def test_summarizing_old_writes_changes_no_outcome_even_if_older_ones_follow(spark, monkeypatch, tmp_path, view):
+    schema = f"id bigint, received timestamp_ntz, {ROW_SCHEMA}"
+    source = StreamSource(str(tmp_path / "inbox"), schema)
+    job = WriteOutcomes(spark, source, str(tmp_path / "job"), view, write_id="id", received_at="received")
+
+    def send(*writes: tuple[int, int, int]) -> None:
+        """Each write is the hour it was received, which is also its id, then its key and its event hour."""
+        deliver(tmp_path / "inbox", [(at, hour(at), key, hour(event), None, 1.0) for at, key, event in writes], schema)
+        job.start().awaitTermination()
+
+    send((10, 1, 5), (11, 2, 5))
+    with _stopping_at_commit(monkeypatch, job.ledger.path):
+        send((20, 1, 4))
+    send((12, 1, 3), (13, 2, 9))
+    send((30, 1, 6), (31, 2, 6))
+    assert job.summary.read().count() > 0
+    expected = [(10, "inserted", None), (12, "ignored", 5), (20, "ignored", 5), (30, "updated", 5)]
+    expected += [(11, "inserted", None), (13, "updated", 5), (31, "ignored", 9)]
+    assert_rows(job.read().drop("k"), [(number, outcome, held and hour(held)) for number, outcome, held in expected])

@@ -21,7 +21,7 @@ def _row(spark, number: int):
 
 
 def _failing(spark):
-    return spark.range(0, 8, 1, 4).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    return spark.range(0, 8, 1, 4).selectExpr("if(id < 7, id, raise_error('stop')) AS id")
 
 
 def test_a_failed_first_write_leaves_nothing_that_passes_for_a_table(spark, table):
