@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
-from everthen.definitions import EVENT_TIME
 from everthen.functions.columns import record
 
 
@@ -51,8 +50,3 @@ def newer_of(one: Column, other: Column, dtype: StructType) -> Column:
 def is_expired(event_time: Column, at: Column, max_age: timedelta | None) -> Column:
     """Whether a row is more than `max_age` old at a moment. One of exactly that age is still good."""
     return event_time < at - F.lit(max_age) if max_age else F.lit(False)
-
-
-def unless_expired(version: Column, at: Column, max_age: timedelta | None) -> Column:
-    """The version, or null if it is too old. If a key's newest version is, all its others are too."""
-    return F.when(~is_expired(version[EVENT_TIME], at, max_age), version) if max_age else version

@@ -21,7 +21,7 @@ from everthen.functions.times import (
     seconds,
     utc_clock,
 )
-from everthen.functions.versions import is_expired, unless_expired
+from everthen.functions.versions import is_expired
 from everthen.monitoring.features import PERCENTILE_ACCURACY
 from everthen.operators.asof import NO_LAG, Timeline
 from everthen.plans.retrieval import DatedEntities
@@ -58,7 +58,7 @@ def audit_matches(entities: DataFrame, view: FeatureView) -> DataFrame:
     later = usable(read_view(entities.sparkSession, view, TimeRange(dated.span.start, None)), view)
     later_keys = later.select(*view.join_keys).distinct()
     matched = dated.attach(
-        dated.timeline(dated.needed_rows(view, None), view, [], {"_last": NO_LAG}),
+        dated.timeline(dated.needed_rows(view, None), replace(view, ttl=None), [], {"_last": NO_LAG}),
         Timeline(later_keys, view.join_keys, moment(None), F.struct(F.lit(True)), {"_comes_later": NO_LAG}),
     )
     last, at = F.col("_last"), dated.at
@@ -111,10 +111,10 @@ def serving_skew(entities: DataFrame, view: FeatureView, feature: str) -> DataFr
     dated = DatedEntities(_keys_and_times(entities, view).where(F.isnotnull(EVENT_TIME)))
     rows = dated.needed_rows(view, None)
     as_known = dated.timeline(rows, view, [feature], {"_served": NO_LAG}, known_only=True)
-    nightly = replace(as_known, visible_from=next_midnight(as_known.visible_from))
+    nightly = replace(as_known, visible_from=next_midnight(as_known.visible_from), max_age=None)
     matched = dated.attach(dated.timeline(rows, view, [feature], {"_trained": NO_LAG}), nightly)
 
-    trained, served = unless_expired(F.col("_trained"), F.col(EVENT_TIME), view.ttl)[feature], F.col("_served")[feature]
+    trained, served = F.col("_trained")[feature], F.col("_served")[feature]
     return matched.groupBy(F.to_date(EVENT_TIME).alias("request_day")).agg(
         F.count("*").alias("requests"),
         F.count_if(~trained.eqNullSafe(served)).alias("differing"),
@@ -131,5 +131,4 @@ def _ages(entities: DataFrame, view: FeatureView) -> DataFrame:
     dated = DatedEntities(_keys_and_times(entities, view))
     versions = dated.timeline(dated.needed_rows(view, view.ttl), view, [], {"_last": NO_LAG})
     matched = dated.attach(replace(versions, version=F.struct(EVENT_TIME)))
-    matched_time = unless_expired(F.col("_last"), dated.at, view.ttl)[EVENT_TIME]
-    return matched.select(EVENT_TIME, micros_between(matched_time, dated.at).alias("age"))
+    return matched.select(EVENT_TIME, micros_between(F.col("_last")[EVENT_TIME], dated.at).alias("age"))

@@ -6,7 +6,8 @@ cost is that of a sort. Timelines that have the same keys share the shuffle and
 
 Inputs that are not small get two more steps:
 
-- Versions from before the first probe are reduced to one per key where they are scanned.
+- Versions from before the first probe are reduced to one per key where they are scanned, unless a
+  short maximum age leaves too few of them to be worth a scan of their own.
 - A hot key, which would still land in one task, is cut into time slices that are swept apart. Each
   slice is handed the newest version of the slices before it.
 """
@@ -14,7 +15,7 @@ Inputs that are not small get two more steps:
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import NamedTuple
@@ -22,10 +23,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from everthen.definitions import check_distinct
-from everthen.functions.columns import aliased, all_present, quoted, stack
+from everthen.definitions import EVENT_TIME, check_distinct
+from everthen.functions.columns import aliased, all_present, quoted, record, stack
 from everthen.functions.times import ALL_TIME, MICROSECOND, TimeRange, micros, moment
-from everthen.functions.versions import newest
+from everthen.functions.versions import is_expired, newest
 from everthen.operators.lookup import common_keys, prune_to_keys
 from everthen.operators.skew import SLICE, Slices, every_piece, is_small, plan_slices
 from everthen.session import in_parallel
@@ -45,7 +46,8 @@ class Timeline:
         visible_from: a time over `rows`, on the UTC clock. Null means that the row has always been there.
         version: a struct over `rows`. Of the visible versions the greatest wins.
         outputs: result column -> how long before its own time a probe looks.
-        finish: applied to each winner at once, so that what it drops is not carried through later joins.
+        max_age: a winner whose event time lies further than this before the time looked at is not served.
+        kept: the winner's fields to return, by default all. The others are not carried through later joins.
     """
 
     rows: DataFrame
@@ -53,7 +55,8 @@ class Timeline:
     visible_from: Column
     version: Column
     outputs: Mapping[str, timedelta]
-    finish: Callable[[Column], Column] | None = None
+    max_age: timedelta | None = None
+    kept: Sequence[str] | None = None
 
     @property
     def lags(self) -> list[timedelta]:
@@ -107,25 +110,22 @@ def _plan_sweep(probes: DataFrame, at: Column, timelines: Sequence[Timeline], sp
         return _Sweep(timelines, keys, None, [history.withColumn(SLICE, F.lit(0)) for history in histories])
 
     names = list(keys)
-    halves = [
-        _split(prune_to_keys(history, asked, names), span.reaching_back(max(timeline.lags)))
-        for timeline, history in zip(timelines, histories)
-    ]
+    halves = [_split(prune_to_keys(rows, asked, names), timeline, span) for timeline, rows in zip(timelines, histories)]
     slices = plan_slices([asked, *(recent for _, recent in halves)], names, micros(_AT))
-    placed = [
-        stack([_place_settled(settled, names, slices), _place_recent(recent, names, timeline.lags, slices)])
-        for timeline, (settled, recent) in zip(timelines, halves)
-    ]
+    placed = []
+    for timeline, (settled, recent) in zip(timelines, halves):
+        versions = _place_recent(recent, names, timeline.lags, slices)
+        placed.append(versions if settled is None else stack([versions, _place_settled(settled, names, slices)]))
     return _Sweep(timelines, keys, slices, placed)
 
 
-def _split(history: DataFrame, looked_at: TimeRange) -> tuple[DataFrame, DataFrame]:
-    """The versions that every probe sees, and those that only some do. Both filters reach the scan."""
-    at = F.col(_AT)
-    return (
-        history.where(at.isNull() | (at <= moment(looked_at.start))),
-        history.where(at.isNotNull() & TimeRange.after(looked_at.start, looked_at.end).contains(at)),
-    )
+def _split(history: DataFrame, timeline: Timeline, span: TimeRange) -> tuple[DataFrame | None, DataFrame]:
+    """The settled versions, which every probe sees, if they are worth taking apart; and the others."""
+    at, looked_at = F.col(_AT), span.reaching_back(max(timeline.lags))
+    start, end = looked_at.start, looked_at.end
+    if not (start and end) or (timeline.max_age and timeline.max_age <= end - start):
+        return None, history
+    return history.where(at.isNull() | (at <= moment(start))), history.where(TimeRange.after(start, end).contains(at))
 
 
 def _winner(versions: DataFrame, column: str = _VERSION) -> Column:
@@ -187,6 +187,11 @@ def _run_sweep(probes: DataFrame, at: Column, sweep: _Sweep) -> DataFrame:
         for name, lag in timeline.outputs.items():
             visible = in_order.rangeBetween(Window.unboundedPreceding, -(lag // MICROSECOND))
             found[name] = _winner(rows, column).over(visible)
-            finished[name] = timeline.finish(F.col(name)) if timeline.finish else F.col(name)
+            finished[name] = _served(F.col(name), at - F.lit(lag) if lag else at, timeline)
     swept = stack(frames).withColumn(_AT, order).withColumns(found)
     return swept.where(F.isnotnull(_PROBE)).select(f"{_PROBE}.*", *found).withColumns(finished)
+
+
+def _served(winner: Column, looked_at: Column, timeline: Timeline) -> Column:
+    is_good = winner.isNotNull() & ~is_expired(winner[EVENT_TIME], looked_at, timeline.max_age)
+    return F.when(is_good, record({name: winner[name] for name in timeline.kept}) if timeline.kept else winner)

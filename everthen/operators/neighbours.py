@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from everthen.functions.columns import stack
@@ -29,7 +29,7 @@ def latest_with_successor(rows: DataFrame, keys: Sequence[str], version: Sequenc
     time = version[0]
     rows = rows.select(*keys, *version).withColumn(_IS_MARKER, F.lit(False))
     groups = list(keys)
-    if slices := _time_slices(rows, keys, time):
+    if slices := _slices_unless_small(rows, keys, micros(time)):
         is_crowded = slices.is_crowded(micros(time))
         crowds = latest(rows.where(is_crowded), [*keys, time], [*version[1:], _IS_MARKER])
         rows = slices.assign(stack([rows.where(~is_crowded), crowds]), micros(time))
@@ -50,11 +50,11 @@ def with_newest_before(
 ) -> DataFrame:
     """Every row with, in `output`, the greatest `version` among the rows of its key that came before it.
 
-    Rows come in order of `time` and then of `number`, null first. A key must have each such pair once.
+    Rows come in order of the bigints `time` and `number`, null first. A key must have each such pair once.
     """
     winner = newest(F.col(version), rows.schema[version].dataType)
     placed, groups = rows.withColumn(_IS_MARKER, F.lit(False)), list(keys)
-    if slices := _time_slices(rows, keys, time):
+    if slices := _slices_unless_small(rows, keys, F.col(time)):
         placed = _assign_in_order(placed, slices, time, number)
         ends = placed.where(slices.hot.include_row()).groupBy(SLICE, *keys).agg(winner.alias(version))
         earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -66,13 +66,13 @@ def with_newest_before(
     return met.where(~F.col(_IS_MARKER)).select(*rows.columns, output)
 
 
-def _time_slices(rows: DataFrame, keys: Sequence[str], time: str) -> Slices | None:
-    return None if is_small(rows) else plan_slices([rows], keys, micros(time))
+def _slices_unless_small(rows: DataFrame, keys: Sequence[str], position: Column) -> Slices | None:
+    return None if is_small(rows) else plan_slices([rows], keys, position)
 
 
 def _assign_in_order(rows: DataFrame, by_time: Slices, time: str, number: str) -> DataFrame:
     """Add a `SLICE` that rises with time and number. A crowded instant is cut again, by number."""
-    placed, is_crowded = by_time.assign(rows, micros(time)), by_time.is_crowded(micros(time))
+    placed, is_crowded = by_time.assign(rows, F.col(time)), by_time.is_crowded(F.col(time))
     by_number = plan_slices([rows.where(is_crowded)], by_time.hot.keys, F.col(number)) if by_time.crowded else None
     if not by_number:
         return placed

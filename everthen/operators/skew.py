@@ -93,7 +93,9 @@ class Slices:
 
     def is_crowded(self, position: Column) -> Column:
         """Whether a row has a hot key and a crowded position."""
-        return self.hot.include_row() & position.isin(self.crowded) if self.crowded else F.lit(False)
+        if not self.crowded:
+            return F.lit(False)
+        return self.hot.include_row() & position.isin(self.crowded).eqNullSafe(True)
 
     def past_the_crowd(self, position: Column) -> Column:
         """`SLICE`, but with the rows of a crowded value dealt out to the slices that follow its cuts."""

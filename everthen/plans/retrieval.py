@@ -10,16 +10,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import timedelta
-from functools import cached_property, partial
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from everthen.definitions import CREATED, EVENT_TIME, Definition, FeatureView, OnDemandView, check_distinct
-from everthen.functions.columns import quoted, record, require_columns
+from everthen.functions.columns import quoted, require_columns
 from everthen.functions.times import TimeRange, utc_clock
-from everthen.functions.versions import is_expired, unless_expired
 from everthen.operators.asof import NO_LAG, Timeline, attach_newest
 from everthen.plans.references import Selection, match_column, resolve
 from everthen.plans.results import FeatureResult
@@ -52,14 +51,15 @@ class DatedEntities:
         outputs: Mapping[str, timedelta],
         known_only: bool = False,
     ) -> Timeline:
-        """A view's rows as versions that are visible from their event time.
+        """A view's rows as versions that are visible from their event time until they expire.
 
         With `known_only` a row also stays hidden until it was created, so that older rows serve meanwhile.
         """
         require_columns(self.rows, view.join_keys, "entity rows")
         visible_from = F.greatest(EVENT_TIME, CREATED) if known_only else F.col(EVENT_TIME)
         version = F.struct(*view.version_columns(features))
-        return Timeline(rows.where(F.isnotnull(EVENT_TIME)), view.join_keys, visible_from, version, outputs)
+        dated = rows.where(F.isnotnull(EVENT_TIME))
+        return Timeline(dated, view.join_keys, visible_from, version, outputs, view.ttl)
 
     def attach(self, *timelines: Timeline) -> DataFrame:
         """The entity rows with the outputs of the timelines. See `attach_newest`."""
@@ -78,15 +78,10 @@ class DatedEntities:
         """
         timelines = []
         for view, features, rows in histories:
-            kept = view.version_columns(features) if whole_versions else [EVENT_TIME, *features]
             found = self.timeline(rows, view, features, {match_column(view.name): NO_LAG}, known_only)
-            timelines.append(replace(found, finish=partial(self._unexpired_fields, view, kept)))
+            timelines.append(found if whole_versions else replace(found, kept=[EVENT_TIME, *features]))
         return self.attach(*timelines)
 
-    def _unexpired_fields(self, view: FeatureView, fields: Sequence[str], version: Column) -> Column:
-        is_good = version.isNotNull() & ~is_expired(version[EVENT_TIME], self.at, view.ttl)
-        return F.when(is_good, record({name: version[name] for name in fields}))
-
 
 class RetrievalJob(FeatureResult):
     """A checked request for historical features. No data is read until a result is asked for.
@@ -208,9 +203,5 @@ def retrieve_lagged(
     rows = dated.needed_rows(view, view.ttl and view.ttl + max(lags.values()))
     outputs = {f"_lag_{number}": lag for number, lag in enumerate(lags.values())}
     matched = dated.attach(dated.timeline(rows, view, features, outputs))
-    values = [
-        unless_expired(F.col(column), dated.at - F.lit(lag), view.ttl)[name].alias(f"{name}_{label}")
-        for column, (label, lag) in zip(outputs, lags.items())
-        for name in features
-    ]
+    values = [F.col(column)[name].alias(f"{name}_{label}") for column, label in zip(outputs, lags) for name in features]
     return matched.select(*map(quoted, entities.columns), *values)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from everthen.definitions import EVENT_TIME, FeatureView, check_distinct
 from everthen.functions.columns import first_label, quoted, require_columns, rows_of
 from everthen.functions.times import utc_clock
-from everthen.functions.versions import is_expired, unless_expired
+from everthen.functions.versions import is_expired
 from everthen.operators.lookup import lookup
 from everthen.plans.references import Selection, match_column
 from everthen.plans.results import FeatureResult
@@ -65,9 +65,9 @@ def read_unexpired(
     """
     features = view.select(features)
     check_distinct([*requests.columns, "status", EVENT_TIME, *features], "the result")
-    match, at = F.col(match_column(view.name)), utc_clock(requests, asked_at)
-    status = first_label({"missing": match.isNull(), "expired": is_expired(match[EVENT_TIME], at, view.ttl)}, "present")
-    served = unless_expired(match, at, view.ttl)
+    match = F.col(match_column(view.name))
+    expired = is_expired(match[EVENT_TIME], utc_clock(requests, asked_at), view.ttl)
+    status, served = first_label({"missing": match.isNull(), "expired": expired}, "present"), F.when(~expired, match)
     return attach_stored(requests, stored, view, features).select(
         *map(quoted, requests.columns),
         status.alias("status"),

@@ -35,7 +35,8 @@ def _declared_schema(view: FeatureView) -> StructType:
 def view_rows(stored: DataFrame, view: FeatureView, during: TimeRange = ALL_TIME) -> DataFrame:
     """Stored rows in the shape that all jobs work on: join keys, event time, created time, features.
 
-    The range is applied to the stored columns in their own types, so that it reaches the scan.
+    The range is applied to the stored columns in their own types, so that it reaches the scan. There it
+    skips date partitions, and row groups unless the time is a `timestamp_ntz`, which Spark cannot skip by.
     Repeats, nulls and the types of keys and features are left as they are.
     """
     source = view.source

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from everthen.definitions import CREATED, EVENT_TIME, FileSource, StreamSource
 from everthen.functions.columns import aliased, all_present
-from everthen.functions.times import HOUR, TimeRange, utc_clock
+from everthen.functions.times import HOUR, floor_to, from_micros, micros, utc_clock
 from everthen.operators.lookup import with_keys_in
-from everthen.streaming.restatement import RestatingJob
+from everthen.streaming.restatement import RestatingJob, bounds
 
 COPIES = "copies"
 _HOUR = "_hour"
@@ -45,7 +45,7 @@ class HourlyAggregates(RestatingJob):
 
     def _stream(self) -> DataFrame:
         rows = super()._stream().where(all_present([*self._keys, self._time]))
-        hour = F.window(utc_clock(rows, self._time), "1 hour").start
+        hour = floor_to(micros(utc_clock(rows, self._time)), HOUR)
         return rows.select(*self._keys, hour.alias(_HOUR), *aliased(self._inputs))
 
     def _entries(self, batch: DataFrame) -> DataFrame:
@@ -53,10 +53,13 @@ class HourlyAggregates(RestatingJob):
 
     def _compute(self, entries: DataFrame) -> DataFrame:
         hours = entries.groupBy(*self._keys, _HOUR).agg(*aliased(self._aggregates))
-        return hours.select(*self._keys, self._stamp(F.col(_HOUR)).alias(self._label), *self._aggregates)
+        return hours.select(*self._keys, self._stamp(from_micros(_HOUR)).alias(self._label), *self._aggregates)
 
     def _restate(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-        nearby = earlier.where(TimeRange.spanned_by(fresh, _HOUR).contains(F.col(_HOUR)))
+        hours = bounds(fresh, _HOUR)
+        if hours is None:
+            return self._compute(fresh)
+        nearby = earlier.where(F.col(_HOUR).between(*hours))
         return self._compute(with_keys_in(nearby, fresh, [*self._keys, _HOUR]).unionByName(fresh))
 
     def _stamp(self, hour_start: Column) -> Column:

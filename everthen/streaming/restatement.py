@@ -4,6 +4,8 @@ Spark's stateful operators would have to choose between a watermark, which drops
 that grows for ever in the executors, with all of a hot key's in one. These jobs keep what they have seen
 in a Parquet ledger instead. Each micro-batch recomputes, as an ordinary batch job, just the results that
 its rows can affect, and appends them with a later `created` time than any before.
+
+Ledgers hold times as microseconds, because Spark skips row groups by a bigint but not by a `timestamp_ntz`.
 """
 
 from __future__ import annotations
@@ -83,3 +85,9 @@ class RestatingJob(ABC):
     def _current(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in (*self._result_keys, CREATED)]
         return latest(rows, self._result_keys, [CREATED, *values]).select(*rows.columns)
+
+
+def bounds(entries: DataFrame, position: str) -> tuple[int, int] | None:
+    """The least and greatest of a bigint column, as literals that let a scan of the ledger skip row groups."""
+    least, greatest = entries.agg(F.min(position), F.max(position)).first()
+    return None if least is None else (least, greatest)

@@ -6,14 +6,13 @@ Only the rows' own times decide what came before what, never the order of files
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from everthen.definitions import EVENT_TIME, FeatureView, StreamSource
 from everthen.functions.columns import all_present, first_label, stack
-from everthen.functions.times import HOUR, TimeRange, datetime_from_micros, datetime_to_micros, moment, utc_clock
+from everthen.functions.times import HOUR, MICROSECOND, from_micros, micros, moment, utc_clock
 from everthen.functions.versions import newest, precedence
 from everthen.operators.asof import NO_LAG, Timeline, attach_newest
 from everthen.operators.lookup import with_keys_in
@@ -21,16 +20,16 @@ from everthen.operators.neighbours import with_newest_before
 from everthen.sources.offline import usable
 from everthen.sources.table import ParquetTable
 from everthen.streaming.batches import read_stream
-from everthen.streaming.restatement import RestatingJob
+from everthen.streaming.restatement import RestatingJob, bounds
 
 _AT, _ROW, _HELD = "_at", "_row", "_held"
 _SUMMARIZED_TO = "summarized_to"
-_UNSUMMARIZED = HOUR
+_UNSUMMARIZED = HOUR // MICROSECOND
 
 
 def _as_entries(rows: DataFrame, view: FeatureView, received_at: Column, *others: str) -> DataFrame:
     version = F.struct(*view.version_columns())
-    return usable(rows, view).select(*others, *view.join_keys, received_at.alias(_AT), version.alias(_ROW))
+    return usable(rows, view).select(*others, *view.join_keys, micros(received_at).alias(_AT), version.alias(_ROW))
 
 
 class _HeldRowsJob(RestatingJob):
@@ -49,37 +48,40 @@ class _HeldRowsJob(RestatingJob):
         self._view = view
 
     def _restate(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-        keys, span = self._view.join_keys, TimeRange.spanned_by(fresh, _AT)
-        if span.is_empty:
+        keys, times = self._view.join_keys, bounds(fresh, _AT)
+        if times is None:
             return self._compute(fresh)
-        start = span.start or datetime.min
-        held = self._newest_per_key(with_keys_in(self._rows_before(start, earlier, fresh), fresh, keys))
-        since = with_keys_in(earlier.where(F.col(_AT) >= moment(start)), fresh, keys)
+        start, _ = times
+        held = self._newest_per_key(with_keys_in(self._rows_before(start, earlier), fresh, keys))
+        since = with_keys_in(earlier.where(F.col(_AT) >= start), fresh, keys)
+        self._update_summary(start, earlier, fresh)
         return self._compute(self._entries(stack([fresh, since, held])))
 
-    def _rows_before(self, start: datetime, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-        """Rows among which is each key's newest before `start`. Brings the summary up to date on the way.
-
-        Adding a row to the summary twice changes nothing, so a batch that is run again does no harm.
-        """
-        at, summary = F.col(_AT), self.summary.snapshot()
-        until = datetime_from_micros(summary.marks.get(_SUMMARIZED_TO)) or datetime.min
-        if start < until:
-            self._summarize(fresh.where(at < moment(until)))
-            return earlier.where(at < moment(start))
-        rest = earlier.where((at >= moment(until)) & (at < moment(start)))
-        if start - until > 2 * _UNSUMMARIZED:
-            self._summarize(rest.where(at < moment(start - _UNSUMMARIZED)), start - _UNSUMMARIZED)
-        return stack([rest, self.summary.read(summary)]) if summary.schema else rest
-
-    def _summarize(self, entries: DataFrame, until: datetime | None = None) -> None:
-        marks = {_SUMMARIZED_TO: datetime_to_micros(until)} if until else None
-        self.summary.append(self._newest_per_key(entries), marks, self._newest_per_key)
+    def _rows_before(self, start: int, earlier: DataFrame) -> DataFrame:
+        """Rows among which is each key's newest before `start`."""
+        before, until = earlier.where(F.col(_AT) < start), self._summarized_to()
+        if until is None or start < until:
+            return before
+        return stack([self.summary.read(), before.where(F.col(_AT) >= until)])
+
+    def _update_summary(self, start: int, earlier: DataFrame, fresh: DataFrame) -> None:
+        """Adding a row to the summary twice changes nothing, so a batch that is run again does no harm."""
+        until, goal = self._summarized_to(), start - _UNSUMMARIZED
+        if until is not None and start < until:
+            self.summary.append(self._newest_per_key(fresh.where(F.col(_AT) < until)), reduce=self._newest_per_key)
+        elif until is None or goal - until > _UNSUMMARIZED:
+            aged = earlier if until is None else earlier.where(F.col(_AT) >= until)
+            winners = self._newest_per_key(aged.where(F.col(_AT) < goal))
+            self.summary.append(winners, {_SUMMARIZED_TO: goal}, self._newest_per_key)
+
+    def _summarized_to(self) -> int | None:
+        return self.summary.snapshot().marks.get(_SUMMARIZED_TO)
 
     def _newest_per_key(self, entries: DataFrame) -> DataFrame:
-        """One entry per key that has always been there."""
+        """One entry per key, without a time: it has always been there."""
         held = newest(F.col(_ROW), entries.schema[_ROW].dataType).alias(_ROW)
-        return entries.where(F.isnotnull(_ROW)).groupBy(*self._view.join_keys).agg(held, moment(None).alias(_AT))
+        writes = entries.where(F.isnotnull(_ROW))
+        return writes.groupBy(*self._view.join_keys).agg(held, F.lit(None).cast("bigint").alias(_AT))
 
 
 class StreamServing(_HeldRowsJob):
@@ -110,7 +112,8 @@ class StreamServing(_HeldRowsJob):
 
     def _stream(self) -> DataFrame:
         lookups, writes = super()._stream(), read_stream(self.spark, self._writes)
-        asked = lookups.select(*self._lookup_ids, *self._view.join_keys, utc_clock(lookups, self._asked_at).alias(_AT))
+        asked_at = micros(utc_clock(lookups, self._asked_at))
+        asked = lookups.select(*self._lookup_ids, *self._view.join_keys, asked_at.alias(_AT))
         received = writes.where(F.isnotnull(self._received_at))
         return stack([asked, _as_entries(received, self._view, utc_clock(writes, self._received_at))])
 
@@ -118,7 +121,7 @@ class StreamServing(_HeldRowsJob):
         return batch
 
     def _compute(self, entries: DataFrame) -> DataFrame:
-        keys, at = self._view.join_keys, F.col(_AT)
+        keys, at = self._view.join_keys, from_micros(_AT)
         rows = stack([_as_entries(self._initial, self._view, moment(None)), entries.where(F.isnotnull(_ROW))])
         lookups = entries.where(F.isnull(_ROW)).drop(_ROW)
         held = Timeline(rows, keys, at, F.col(_ROW), {_HELD: NO_LAG})

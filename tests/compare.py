@@ -62,6 +62,14 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(*(zip(*table.to_pydict().values()) for table in (result.toArrow(), expected)))
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows computing the frame takes from its files. Needs adaptive execution to be off."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain()

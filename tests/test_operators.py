@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import math
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from everthen.functions.columns import with_count_below
-from everthen.functions.times import from_micros
+from everthen.functions.times import ALL_TIME, HOUR, TimeRange, from_micros
 from everthen.operators.asof import NO_LAG, Timeline, attach_newest
 from everthen.operators.latest import latest
 from everthen.operators.lookup import lookup, with_keys_in
@@ -89,6 +90,29 @@ def test_the_bounds_below_a_value_are_counted_with_their_repeats(spark, bounds):
     assert_rows(with_count_below(rows, "n", F.col("x"), bounds), [*expected, (None, 0)])
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_slices_crowds_and_lags_change_no_match(spark, as_if_large, configure, seed):
+    pick = random.Random(seed)
+    configure({"spark.sql.shuffle.partitions": str(pick.choice([4, 16]))})
+    times = [*map(hour, range(60)), *[hour(pick.randrange(60))] * 20, *[datetime(9999, 1, 1)] * (seed % 2 * 9), None]
+    keys, lags = [1, 1, 1, 2, 2, 3, 4, None], {"now": NO_LAG, "earlier": pick.choice([1, 7]) * HOUR}
+    versions = [(pick.choice(keys), pick.choice(times), pick.random()) for _ in range(pick.choice([20, 400]))]
+    versions = [(key, time, value + (time - hour(0)) / HOUR / 9 if time else value) for key, time, value in versions]
+    probes = [(pick.choice(keys), pick.choice(times[15:])) for _ in range(300)]
+
+    asked = frame(spark, probes, "k bigint, at timestamp_ntz").repartition(5)
+    rows = frame(spark, versions, "k bigint, since timestamp_ntz, v double")
+    span = TimeRange.spanned_by(asked, "at") if seed % 4 < 3 else ALL_TIME
+    result = attach_newest(asked, F.col("at"), [Timeline(rows, ["k"], F.col("since"), F.struct("v"), lags)], span)
+
+    def greatest_visible(key, at, lag):
+        own = [row for row in versions if key is not None and at is not None and row[0] == key]
+        return max((value for _, since, value in own if since is None or since <= at - lag), default=None)
+
+    expected = [(key, at, *(greatest_visible(key, at, lag) for lag in lags.values())) for key, at in probes]
+    assert_rows(result.select("k", "at", "now.v", "earlier.v"), expected)
+
+
 def test_only_keys_beyond_a_fair_share_are_hot(spark, fixed_partitions):
     assert find_hot_keys(spark.range(ROWS).selectExpr("id % 500 AS k"), ["k"]) is None
     hot = find_hot_keys(_skewed(spark), ["k"])
@@ -122,7 +146,7 @@ def test_looking_back_along_a_hot_key_overloads_no_task(spark, fixed_partitions,
     rows = spark.range(0, ROWS, 1, 32).selectExpr(
         "if(id % 3 = 0, 0, 1 + id % 3000) AS k", f"if(id % 3 = 0, {hot_time}, id) AS at", "id", "struct(id) AS version"
     )
-    result = with_newest_before(rows.withColumn("at", from_micros("at")), ["k"], "at", "id", "version", "met")
+    result = with_newest_before(rows, ["k"], "at", "id", "version", "met")
     assert _largest_task_share(result) < 0.1
     previous = F.col("id") - F.when(F.col("k") == 0, 3).otherwise(3000)
     assert result.where(F.col("met.id").eqNullSafe(F.when(previous >= 0, previous))).count() == ROWS

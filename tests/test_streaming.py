@@ -25,7 +25,7 @@ from everthen.streaming.ingestion import ingest_messages, ingest_rows, log_messa
 from everthen.streaming.retrieval import retrieve_continuously
 from everthen.streaming.serving import StreamServing, WriteOutcomes
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_scanned
 from tests.small_view import ROW_SCHEMA, deliver, frame, hour, view_over
 
 MESSAGE_SCHEMA = "k bigint, view_name string, payload string"
@@ -248,3 +248,25 @@ def test_summarizing_old_writes_changes_no_outcome_even_if_older_ones_follow(spa
     expected = [(10, "inserted", None), (12, "ignored", 5), (20, "ignored", 5), (30, "updated", 5)]
     expected += [(11, "inserted", None), (13, "updated", 5), (31, "ignored", 9)]
     assert_rows(job.read().drop("k"), [(number, outcome, held and hour(held)) for number, outcome, held in expected])
+
+
+@pytest.mark.parametrize("kind", ["hourly", "outcomes"])
+def test_a_batch_that_is_on_time_does_not_read_the_old_ledger(spark, configure, monkeypatch, tmp_path, kind):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    source, path = replace(stream("unread", "driver_writes"), path=str(tmp_path / "inbox")), str(tmp_path / "job")
+    if kind == "hourly":
+        job = streams.ingestion_progress(spark, source, path)
+    else:
+        job = WriteOutcomes(spark, source, path, driver_stats("unread"), write_id="write_id", received_at="received_at")
+
+    def send(at: int, ids: range) -> None:
+        writes = [(number, 1, hour(at), 7, hour(at), None, 0.5, 0.5, 1) for number in ids]
+        deliver(tmp_path / "inbox", writes, source.schema)
+        job.start().awaitTermination()
+
+    send(1, range(1000))
+    send(10, range(1000, 1001))
+    restated = []
+    monkeypatch.setattr(job.results, "append", lambda rows, *others: restated.append(rows))
+    send(11, range(1001, 1002))
+    assert 0 < rows_scanned(*restated) < 50
