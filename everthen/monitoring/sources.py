@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -15,25 +16,36 @@ from everthen.functions.versions import is_expired, precedence, version_type
 from everthen.operators.lookup import lookup
 from everthen.operators.percentiles import exact_percentiles
 from everthen.operators.skew import find_hot_keys, is_small
+from everthen.sources.entities import records_frame
 from everthen.sources.offline import usable
 
+Sources = Sequence[tuple[FeatureView, DataFrame]]
+
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _HLL_BITS = 14
 _SKETCH_MERGERS = 256
 
 
-def freshness(rows: DataFrame, view: FeatureView, now: datetime) -> DataFrame:
-    """One row: the view's keys as of `now`, how many have expired, their exact median age and the newest time."""
-    known = usable(rows, view).where(F.col(EVENT_TIME) <= moment(now))
-    per_key = known.groupBy(*view.join_keys).agg(F.max(EVENT_TIME).alias(EVENT_TIME))
-    age = micros_between(F.col(EVENT_TIME), moment(now))
-    ages = per_key.select(F.lit(view.name).alias("view_name"), age.alias("age"))
-    median = exact_percentiles(ages, "view_name", "age", [50]).select("age")
-    return stack([per_key.select(EVENT_TIME), median]).agg(
-        F.lit(view.name).alias("view_name"),
+def freshness(sources: Sources, now: datetime) -> DataFrame:
+    """Per view: its keys as of `now`, how many have expired, their exact median age and the newest time."""
+
+    def key_ages(view: FeatureView, rows: DataFrame) -> DataFrame:
+        keys = usable(rows, view).where(F.col(EVENT_TIME) <= moment(now)).groupBy(*view.join_keys)
+        return keys.agg(F.max(EVENT_TIME).alias(EVENT_TIME)).select(
+            F.lit(view.name).alias("view_name"),
+            EVENT_TIME,
+            micros_between(F.col(EVENT_TIME), moment(now)).alias("age"),
+            is_expired(F.col(EVENT_TIME), moment(now), view.ttl).alias("is_expired"),
+        )
+
+    ages = stack(key_ages(view, rows) for view, rows in sources)
+    medians = exact_percentiles(ages, "view_name", "age", [50]).withColumnRenamed("age", "median")
+    even_without_keys = records_frame(ages.sparkSession, [{"view_name": view.name} for view, _ in sources])
+    views = stack([ages, medians, even_without_keys]).groupBy("view_name")
+    return views.agg(
         F.count(EVENT_TIME).alias("key_count"),
-        F.count_if(is_expired(F.col(EVENT_TIME), moment(now), view.ttl)).alias("expired_keys"),
-        seconds(F.max("age")).alias("median_age_seconds"),
+        F.count_if("is_expired").alias("expired_keys"),
+        seconds(F.max("median")).alias("median_age_seconds"),
         F.max(EVENT_TIME).alias("newest_ts"),
     )
 
@@ -80,17 +92,20 @@ def conflicts(rows: DataFrame, view: FeatureView) -> DataFrame:
     return found.withColumn("can_be_served", F.col(CREATED).eqNullSafe(F.col("_last_created"))).drop("_last_created")
 
 
-def estimate_key_counts(rows: DataFrame, view: FeatureView) -> DataFrame:
-    """Per month: its rows, and estimates of its distinct keys and of all keys up to and including it.
+def estimate_key_counts(sources: Sources) -> DataFrame:
+    """Per view and month: its rows, and estimates of its distinct keys and of all keys up to and including it.
 
-    The running count is a union of the months' sketches, so the source is read once.
+    The running count is a union of the months' sketches, so each source is read once.
     """
-    months = usable(rows, view).groupBy(month_start(EVENT_TIME).alias("month_start"))
-    sketch = F.hll_sketch_agg(F.xxhash64(*view.join_keys), _HLL_BITS)
-    months = months.agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
-    to_date = F.hll_union_agg("sketch").over(Window.orderBy("month_start"))
-    return months.select(
-        F.lit(view.name).alias("view_name"),
+
+    def sketches(view: FeatureView, rows: DataFrame) -> DataFrame:
+        months = usable(rows, view).groupBy(month_start(EVENT_TIME).alias("month_start"))
+        sketch = F.hll_sketch_agg(F.xxhash64(*view.join_keys), _HLL_BITS)
+        return months.agg(F.lit(view.name).alias("view_name"), F.count("*").alias("row_count"), sketch.alias("sketch"))
+
+    to_date = F.hll_union_agg("sketch").over(Window.partitionBy("view_name").orderBy("month_start"))
+    return stack(sketches(view, rows) for view, rows in sources).select(
+        "view_name",
         "month_start",
         "row_count",
         F.hll_sketch_estimate("sketch").alias("approx_keys"),

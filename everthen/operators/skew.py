@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from everthen.functions.columns import all_present, literal_array, stack, with_count_below
+from everthen.functions.columns import all_present, literal_array, quoted, stack, with_count_below
 from everthen.session import persisted
 
 SLICE = "_skew_slice"
@@ -25,7 +25,8 @@ HOT_KEY_ROWS = "spark.everthen.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 25_000
 _SAMPLES_PER_HOT_KEY = 125
 _SAMPLES_PER_PIECE = 100
-_PIECES_PER_SHARE = 8
+_PIECES_PER_SHARE = 4
+_ROWS_PER_EXTRA_ROW = 5
 _EXACT_IN_A_DOUBLE = 2**53
 _HASH, _POSITION = "_skew_hash", "_skew_position"
 
@@ -64,7 +65,7 @@ class HotKeys:
     sampled_rows: int
 
     def include_row(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        return _is_among(f"xxhash64({', '.join(map(quoted, self.keys))})", self.hashes)
 
 
 @dataclass(frozen=True)
@@ -77,14 +78,14 @@ class Slices:
     """
 
     hot: HotKeys
-    cuts: tuple[float, ...]
+    cuts: tuple[int, ...]
 
     @property
     def count(self) -> int:
         return len(self.cuts) + 1
 
     @property
-    def crowded(self) -> list[float]:
+    def crowded(self) -> list[int]:
         return [cut for cut, repeats in Counter(self.cuts).items() if repeats > 1 and abs(cut) < _EXACT_IN_A_DOUBLE]
 
     def assign(self, frame: DataFrame, position: Column) -> DataFrame:
@@ -125,10 +126,15 @@ def plan_slices(frames: Sequence[DataFrame], keys: Sequence[str], position: Colu
         if hot is None:
             return None
         rate = min(1.0, _SAMPLES_PER_PIECE * hot.pieces / hot.sampled_rows)
-        thinned = sample.where(F.col(_HASH).isin(*hot.hashes)).sample(rate, seed=1)
+        thinned = sample.where(_is_among(_HASH, hot.hashes)).sample(rate, seed=1)
         shares = literal_array([piece / hot.pieces for piece in range(1, hot.pieces)], "double")
         (cuts,) = thinned.agg(F.percentile_approx(_POSITION, shares, 10 * hot.pieces)).first()
-    return Slices(hot, tuple(map(float, cuts))) if cuts else None
+    return Slices(hot, tuple(cuts)) if cuts else None
+
+
+def _is_among(expression: str, values: Sequence[int]) -> Column:
+    """As SQL text, since `Column.isin` makes a call to the JVM for every value."""
+    return F.expr(f"{expression} IN ({', '.join(f'{value}L' for value in values)})")
 
 
 def _least_hot_rows(frame: DataFrame) -> int:
@@ -145,11 +151,13 @@ def _hot_keys_in(sample: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     rows = dict(sample.groupBy(_HASH).count().where(F.col("count") > share).collect())
     if not rows:
         return None
-    piece, total = share / _PIECES_PER_SHARE, sum(rows.values())
+    # Every slice costs one extra row per hot key, so slices stay large against the number of those keys.
+    piece = max(share / _PIECES_PER_SHARE, _ROWS_PER_EXTRA_ROW * len(rows) * _sample_rate(sample))
+    total = sum(rows.values())
     return HotKeys(
         keys=tuple(keys),
         hashes=tuple(sorted(rows)),
         pieces_of_largest=math.ceil(max(rows.values()) / piece),
-        pieces=math.ceil(total / piece),
+        pieces=max(2, math.ceil(total / piece)),
         sampled_rows=total,
     )

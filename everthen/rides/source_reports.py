@@ -65,7 +65,7 @@ FROM driver_hourly_stats WHERE reasons <> ''
 
 def view_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per view: how many entities it knows, how many of them have expired, and the median age of their values."""
-    return stack(freshness(read_view(spark, view), view, NOW) for view in repository(data_dir).views.values())
+    return freshness([(view, read_view(spark, view)) for view in repository(data_dir).views.values()], NOW)
 
 
 VIEW_FRESHNESS_SQL = sql.union(
@@ -161,7 +161,7 @@ QUALIFY variants > 1
 
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per online view and month, estimates of the keys touched and of the size its online table has reached."""
-    return stack(estimate_key_counts(read_view(spark, view), view) for view in repository(data_dir).online_views)
+    return estimate_key_counts([(view, read_view(spark, view)) for view in repository(data_dir).online_views])
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

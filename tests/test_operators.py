@@ -15,7 +15,7 @@ from everthen.operators.latest import latest
 from everthen.operators.lookup import lookup, with_keys_in
 from everthen.operators.neighbours import latest_with_successor, with_newest_before
 from everthen.operators.percentiles import exact_percentiles
-from everthen.operators.skew import find_hot_keys
+from everthen.operators.skew import SLICE, find_hot_keys, plan_slices
 from tests import brute_force
 from tests.compare import assert_rows, physical_plan
 from tests.small_view import frame, hour
@@ -119,6 +119,15 @@ def test_only_keys_beyond_a_fair_share_are_hot(spark, fixed_partitions):
     assert_rows(_skewed(spark).where(hot.include_row()).select("k").distinct(), [(0,)])
 
 
+def test_one_huge_and_many_hot_keys_get_small_slices_for_few_extra_rows(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "400"})
+    rows = spark.range(0, ROWS, 1, 4).selectExpr("if(id % 3 = 0, -1, id % 100) AS k", "id")
+    slices = plan_slices([rows], ["k"], F.col("id"))
+    (largest,) = slices.assign(rows, F.col("id")).groupBy("k", SLICE).count().agg(F.max("count")).first()
+    assert len(slices.hot.hashes) == 101 and largest < ROWS / 100
+    assert slices.count * len(slices.hot.hashes) < ROWS / 4
+
+
 def test_latest_keeps_the_newest_row_whole(spark):
     rows = _history(1)
     assert_rows(latest(frame(spark, rows), ["k"], VERSION), brute_force.newest_per_key(rows))
