@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,8 +18,10 @@ _HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _RFC_3339 = rf"\A(\d{{4}}-\d\d-\d\d[Tt]{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d+)?)(?:[Zz]|[+-]{_HOUR_AND_MINUTE})\z"
 
 
-def json_members(payload: Column, texts: Iterable[str], variants: Iterable[str]) -> Column:
-    """A struct with the named members, or null unless the payload is one complete JSON object.
+def with_json_members(
+    frame: DataFrame, name: str, payload: Column, texts: Iterable[str], variants: Iterable[str]
+) -> DataFrame:
+    """Add the column `name`: a struct of the given members, or null unless the payload is one complete JSON object.
 
     Spark stops reading at the end of the first value and would accept text after it. So the payload is
     read as the head of a list that must go on with a mark made from the payload's own hash.
@@ -28,8 +30,9 @@ def json_members(payload: Column, texts: Iterable[str], variants: Iterable[str])
     members = T.StructType([T.StructField(*field) for field in fields.items()]).add(_END_MARK, T.LongType())
     mark = F.xxhash64(payload)
     wrapped = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]"))
-    values = F.from_json(wrapped, T.ArrayType(members), _STRICT_JSON)
-    return F.get(values, F.when(F.get(values, 1)[_END_MARK] == mark, 0))
+    # Coming from a generator, the parsing is not copied into each term of a later filter.
+    parsed = frame.withColumn(name, F.explode(F.array(F.from_json(wrapped, T.ArrayType(members), _STRICT_JSON))))
+    return parsed.withColumn(name, F.when(F.get(name, 1)[_END_MARK] == mark, F.get(name, 0)))
 
 
 def is_given(member: Column) -> Column:

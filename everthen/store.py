@@ -8,9 +8,11 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from everthen.definitions import Definition, FeatureView, OnDemandView, Repository
+from everthen.functions.columns import all_of
 from everthen.monitoring.validation import check_schema
 from everthen.plans import materialization
 from everthen.plans.references import resolve
@@ -31,6 +33,7 @@ Validator = Callable[[FeatureView, DataFrame], Any]
 DeployHook = Callable[[str, str], Any]
 
 _POSITION = "_request_position"
+_MAX_KEYS_IN_FILTER = 1000
 
 
 class FeatureStore:
@@ -167,7 +170,8 @@ class FeatureStore:
         with self._tracer.span("read_online", _name_of(view), failures_only=True):
             online = self.online_table(view)
             requests = self._requests(entity_keys, online.view.join_keys)
-            rows = read_online(requests, online.read(requested_features), online.view, requested_features)
+            stored = self._stored_for(entity_keys, online.view, requested_features)
+            rows = read_online(requests, stored, online.view, requested_features)
             return OnlineResult(_in_request_order(rows), [online.view.name], self._tracer)
 
     def get_online_features(
@@ -177,7 +181,7 @@ class FeatureStore:
         with self._tracer.span("read_online", failures_only=True):
             selection = resolve(self.repository, features, full_feature_names)
             requests = self._requests(entity_rows, selection.entity_columns)
-            rows = assemble_features(requests, selection, lambda view, wanted: self.online_table(view).read(wanted))
+            rows = assemble_features(requests, selection, functools.partial(self._stored_for, entity_rows))
             return OnlineResult(_in_request_order(rows), [view.name for view, _ in selection.stored], self._tracer)
 
     def get_historical_features(
@@ -277,6 +281,13 @@ class FeatureStore:
 
         return dict(zip(names, in_parallel(self.spark, traced, tables)))
 
+    def _stored_for(self, asked: Any, view: FeatureView, features: Sequence[str] | None) -> DataFrame:
+        """A view's online rows. A short list of keys becomes a filter on the scan, which then skips row groups."""
+        stored = self.online_table(view).read(features)
+        if not _is_records(asked) or len(asked) > _MAX_KEYS_IN_FILTER:
+            return stored
+        return stored.where(all_of(F.col(key).isin([row.get(key) for row in asked]) for key in view.join_keys))
+
     def _requests(self, rows: Any, columns: Sequence[str]) -> DataFrame:
         if not _is_records(rows):
             return entity_frame(self.spark, rows)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from everthen.definitions import CREATED, EVENT_TIME, FeatureView
 from everthen.functions.columns import all_present, any_of, first_label, quoted, record, require_columns
-from everthen.functions.payloads import is_given, json_members, rfc3339_time, typed_value
+from everthen.functions.payloads import is_given, rfc3339_time, typed_value, with_json_members
 
 VIEW_NAME, PAYLOAD, REASON = "view_name", "payload", "reason"
 _MEMBERS, _TIMES = "_message_members", "_message_times"
@@ -50,7 +50,7 @@ def decode(messages: DataFrame, views: Sequence[FeatureView]) -> DataFrame:
         "bad_time": F.isnull(f"{_TIMES}.{EVENT_TIME}") | member[CREATED].isNotNull() & F.isnull(f"{_TIMES}.{CREATED}"),
         "bad_value": any_of(bad_value),
     }
-    parsed = messages.withColumn(_MEMBERS, json_members(F.col(PAYLOAD), times, features)).withColumns(typed)
+    parsed = with_json_members(messages, _MEMBERS, F.col(PAYLOAD), times, features).withColumns(typed)
     judged = parsed.withColumn(REASON, first_label(faults, None)).drop(_MEMBERS)
     return judged.withColumn(PAYLOAD, F.when(F.isnotnull(REASON), F.col(PAYLOAD)))
 

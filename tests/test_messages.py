@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 
 from everthen import Feature
 from everthen.streaming.messages import accepted, decode, rejected
-from tests.compare import assert_rows
-from tests.small_view import frame, view_over
+from tests.compare import assert_rows, physical_plan
+from tests.small_view import deliver, frame, view_over
 
 VIEW = replace(view_over("unread"), features=[Feature("rate", T.FloatType()), Feature("trips", T.IntegerType())])
 SCHEMA = "k bigint, view_name string, payload string"
@@ -71,6 +71,11 @@ def test_bad_payloads_are_kept_as_they_came_with_their_reason(spark, reason):
     assert_rows(accepted(decoded, VIEW), [])
 
 
+def test_filtering_decoded_messages_parses_no_payload_again(spark, tmp_path):
+    decoded = decode(spark.read.parquet(deliver(tmp_path, [], SCHEMA)), [VIEW])
+    assert [physical_plan(rows).count("from_json") for rows in (rejected(decoded), accepted(decoded, VIEW))] == [1, 1]
+
+
 def test_the_first_reason_that_applies_is_given(spark):
     cases = [(None, None, "{", "unknown_view"), (1, "Stats", _with('"rate": 1'), "unknown_view")]
     cases += [(None, "stats", "{", "null_key"), (1, "stats", '{"rate": true}', "bad_time")]

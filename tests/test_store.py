@@ -14,7 +14,7 @@ from everthen import Entity, Feature, FeatureStore, FeatureView, FileSource, OnD
 from everthen.plans.materialization import catch_up, recorded_end, run_log
 from everthen.rides.retrieval_reports import operation_tracing
 from tests import brute_force
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_scanned
 from tests.small_view import deliver, frame, hour, view_over
 
 HISTORY = [
@@ -212,6 +212,15 @@ def test_a_list_of_keys_is_answered_in_its_order_with_misses(open_store, either_
     assert store.online_read(view, []).to_dict()["found"] == []
 
 
+def test_reading_a_few_keys_skips_the_files_that_cannot_hold_them(spark, configure, open_store, view):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    store = open_store(view)
+    store.materialize_incremental(hour(20))
+    store.online_write_batch(view, frame(spark, [(key, hour(1), None, 0.0) for key in range(100, 1100)]))
+    result = store.get_online_features(["stats:v"], [{"k": 3}, {"k": 2}])
+    assert result.to_dict()["v"] == [4.0, 3.0] and rows_scanned(result.to_df()) < 20
+
+
 def test_an_on_demand_view_gives_the_same_online_as_in_history(open_store, view):
     plus = OnDemandView(
         "plus", ["stats:v", "x"], [Feature("sum", T.DoubleType())], lambda c: {"sum": c["stats:v"] + c["x"]}
