@@ -69,6 +69,16 @@ def test_a_third_of_the_probes_being_alike_overloads_no_task(spark, fixed_partit
     assert result.where(finds_itself).count() == ROWS
 
 
+def test_tasks_that_are_run_again_send_every_row_where_it_went_before(spark, fixed_partitions):
+    result = _with_last_position(_skewed(spark, hot_position="30000L").repartition(12), _skewed(spark))
+    placed = result.withColumn("task", F.spark_partition_id())
+    before = placed.collect()
+    # What Spark does on losing an executor: it forgets the shuffle files that the executor wrote.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(placed, before)
+
+
 def test_a_version_is_handed_on_through_slices_that_have_none(spark, fixed_partitions):
     versions, at = frame(spark, [(0, 10), (0, 50_000)], "k bigint, at bigint"), F.col("at")
     result = _with_last_position(_skewed(spark), versions)
