@@ -2,6 +2,7 @@
 
 from everthen.definitions import Entity, Feature, FeatureView, FileSource, OnDemandView, Repository, StreamSource
 from everthen.plans.retrieval import RetrievalJob, as_of_join, retrieve
+from everthen.sources.table import ParquetTable
 from everthen.store import FeatureStore
 from everthen.tracing import Span, SpanLog, Tracer
 
@@ -12,6 +13,7 @@ __all__ = [
     "FeatureView",
     "FileSource",
     "OnDemandView",
+    "ParquetTable",
     "Repository",
     "RetrievalJob",
     "Span",

@@ -81,7 +81,7 @@ class OnlineTable:
     def read(self, features: Sequence[str] | None = None, *, with_audit: bool = False) -> DataFrame:
         """One row per key: keys, event time, created time and the features. Later writes do not show in it."""
         audit = [ROWS_TAKEN, LAST_RECEIVED] if with_audit else []
-        rows = self._merged(self.table.existing(), self.view.version_columns(features))
+        rows = self._merged(self._deployed(), self.view.version_columns(features))
         return rows.select(*self.view.join_keys, EVENT_TIME, CREATED, *self.view.select(features), *audit)
 
     def upsert(
@@ -105,7 +105,7 @@ class OnlineTable:
         """
         required = [*self.view.join_keys, EVENT_TIME, *self.view.feature_names]
         require_columns(rows, required, f"the rows written to view {self.view.name}")
-        if self.table.existing().has_reached(marks):
+        if self._deployed().has_reached(marks):
             return 0
 
         has_created = CREATED in rows.columns and rows.schema[CREATED].dataType != NullType()
@@ -132,7 +132,7 @@ class OnlineTable:
 
         Returns the number of keys written. Rows that others upsert meanwhile are kept.
         """
-        before = self.table.existing()
+        before = self._deployed()
         rows = self._merged(before, self.view.version_columns())
         if as_of:
             rows = rows.where(~is_expired(F.col(EVENT_TIME), moment(as_of), self.view.ttl))
@@ -140,6 +140,13 @@ class OnlineTable:
         self.table.commit(part, instead_of=before)
         return part.rows
 
+    def _deployed(self) -> Snapshot:
+        """The table as it stands, provided it has the view's columns. Only `deploy` may change those."""
+        snapshot = self.table.existing()
+        if snapshot.schema.simpleString() != self.schema.simpleString():
+            raise ValueError(f"view {self.view.name} is deployed with other columns; apply its definition first")
+        return snapshot
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         def typed(field: StructField):
             fits = rows.schema[field.name].dataType == field.dataType

@@ -26,7 +26,8 @@ class ExpiryWatch:
 
     A spell is a session window whose gap is the maximum age, and a silence is what lies between two.
     There is no watermark, so a row of any age can still join two spells or start one between them. The
-    state is one row per spell: it grows with the number of alerts, not with the rows seen.
+    state is one row per spell: it grows with the number of alerts, not with the rows seen. Every batch
+    stores all spells anew, so a job that runs for long should `vacuum` its `spells` while it is stopped.
     """
 
     def __init__(self, spark: SparkSession, source: StreamSource, path: str, view: FeatureView) -> None:

@@ -118,6 +118,16 @@ def test_a_change_of_features_keeps_rows_and_the_recorded_end(open_store, tmp_pa
     assert_rows(store.online_table(new).read(), [(1, hour(1), None, None), (2, hour(9), None, "b")])
 
 
+def test_a_changed_view_cannot_touch_its_table_until_it_is_applied(open_store, view):
+    open_store(view).materialize_incremental(hour(20))
+    renamed = replace(view.source, field_mapping={"v": "w"})
+    store = open_store(definitions=[replace(view, features=[Feature("w", T.DoubleType())], source=renamed)])
+    for operation in (store.compact, store.online_table(view).read, lambda: store.materialize(None, hour(30))):
+        with pytest.raises(ValueError, match="apply its definition first"):
+            operation()
+    assert_rows(open_store(view).online_table(view).read(), _stored_until(hour(20)))
+
+
 def test_windows_leave_out_their_start_and_can_run_in_any_order(open_store, view):
     store = open_store(view)
     assert store.materialize(hour(10), hour(20)) == {"stats": 2}
