@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -12,6 +13,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from everthen.sources.files import Folder
+
 _Item, _Result = TypeVar("_Item"), TypeVar("_Result")
 
 _CONCURRENT_JOBS = 8
@@ -29,8 +32,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle deals its rows, before adaptive execution merges any of them."""
+    return spark._jconf.numShufflePartitions()
+
+
 def shared_folder(spark: SparkSession, label: str) -> str:
     """A new path under `spark.checkpoint.dir`, which all executors reach and which outlives them."""
+    return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -38,7 +50,7 @@ def shared_folder(spark: SparkSession, label: str) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="everthen-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
 
 
 @contextmanager
@@ -83,3 +95,19 @@ def write_and_read(frame: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet folder and return its rows, cut loose from how they were computed."""
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """Compute a frame once, into a new shared folder, where a lost executor cannot take it along."""
+    return write_and_read(frame, shared_folder(frame.sparkSession, label))
+
+
+@contextmanager
+def scratch(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `stored` for working data. What it wrote is removed when the block ends."""
+    root = Folder(spark, _shared_root(spark))
+    name, numbers = root.new_name(label), itertools.count()
+    try:
+        yield lambda frame: write_and_read(frame, root.path_of(f"{name}/{next(numbers)}"))
+    finally:
+        root.remove_if_own(name)
