@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import cycle, islice
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from everthen.llm.decontamination import find_leaks
+from everthen.llm.mixing import Recipe, mix_sources
 from everthen.llm.near_duplicates import copy_classes
+from everthen.llm.quality import KEEP_FROM, QualityModel
+from everthen.llm.sharding import document_size, shard_documents
 from everthen.llm.suffix_tree import SuffixTreeModel
+from everthen.llm.toxicity import ToxicityModel
+from everthen.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls, mine_rules
+from everthen.llm.vector_search import nearest_neighbours
+
+
+def _weights_in_turn(sources: Sequence[str | None]) -> list[int]:
+    return list(islice(cycle([3, 1, 2]), len(sources)))
+
+
+RECIPE = Recipe(_weights_in_turn, total_share=1.5, max_passes=2)
+SHARDS = 8
+TOXIC_FROM = 0.3
+SITE_RULES = (
+    SiteRule(ALLOW, "org", "/"),
+    SiteRule(BLOCK, "example.org", "/es/"),
+    SiteRule(BLOCK, "example.org", "/en/1"),
+    SiteRule(ALLOW, "com", "/fr/"),
+    SiteRule(BLOCK, "com", "/de/"),
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,11 +53,48 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of one and a half times the corpus, weighted by source."""
+    return mix_sources(table(spark, data_dir, "documents"), RECIPE).report()
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by the site rules or else by rules mined from pages labelled poor or toxic."""
+    pages, labels = table(spark, data_dir, "pages").select("page_id", "url"), table(spark, data_dir, "labels")
+    examples = pages.join(labels.selectExpr("doc_id AS page_id", "quality = 0 OR toxic = 1 AS unwanted"), "page_id")
+    return judge_urls(pages, mine_rules(examples), SITE_RULES)
+
+
+def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others that have the largest inner product with it."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of exact and near copies, and whether it is the one of them to keep."""
     return copy_classes(table(spark, data_dir, "documents")).drop("row_key")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good, by its text, by its metadata and by both, and whether to keep it."""
+    docs = table(spark, data_dir, "documents")
+    scores = QualityModel.fit(docs, table(spark, data_dir, "labels")).score(docs)
+    return scores.withColumn("keep", F.col("score") >= KEEP_FROM)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's chance of being toxic, learnt from three quarters of the labels.
+
+    `predicted` applies one threshold to all texts, and `flagged` the one calibrated for the text's language.
+    """
+    docs, held_out = table(spark, data_dir, "documents"), _held_out(folds=4)
+    labels = table(spark, data_dir, "labels").where(~held_out)
+    scores = ToxicityModel.fit(docs, labels).flag(docs, labels, default=TOXIC_FROM)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's log10 probability under a suffix tree learnt from six sevenths of the documents."""
     docs, held_out = table(spark, data_dir, "documents"), _held_out(folds=7)
@@ -41,5 +103,18 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in eight shards of nearly equal bytes, with a checksum of the text that arrived there."""
+    return shard_documents(table(spark, data_dir, "documents").select("doc_id", "text"), SHARDS).select(
+        "doc_id",
+        document_size().alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def _held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)

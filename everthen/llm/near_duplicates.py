@@ -15,12 +15,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from everthen.llm.arrays import Ragged, run_lengths, to_lists
 from everthen.llm.components import connected_components
 from everthen.llm.order_minhash import OrderMinHash, labelled
+from everthen.llm.rows import one_row_per_key
 from everthen.llm.words import per_text, text_chunks
 from everthen.session import scratch, stored
 
@@ -72,9 +73,7 @@ def copy_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(), tile_km
 def drop_copies(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """One row, with all its columns, of each class of `copy_classes`. Of repeated rows, too, just one stays."""
     kept = copy_classes(docs, method).where("keep").select("row_key")
-    rows = docs.select(F.struct("*").alias("row"), _row_key().alias("row_key")).join(kept, "row_key", "left_semi")
-    repeats = Window.partitionBy("row_key").orderBy(F.col("row").dropFields("text").cast("string"))
-    return rows.withColumn("nth", F.row_number().over(repeats)).where("nth = 1").select("row.*")
+    return one_row_per_key(docs, _row_key()).join(kept, "row_key").select("row.*")
 
 
 def _row_key() -> Column:
