@@ -10,12 +10,16 @@ from pyspark.sql import types as T
 
 from everthen.functions.times import micros
 
+# Without this session setting, Spark reads a member whose value repeats a key as if it were absent.
+PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON |= dict.fromkeys(["maxNumLen", "maxNestingDepth", "maxStringLen"], str(2**31 - 1))
 _END_MARK = "_end_mark"
 
-# The date-time grammar of RFC 3339, section 5.6, less the leap second, which a timestamp cannot hold.
+# The date-time grammar of RFC 3339, section 5.6.
 _HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_RFC_3339 = rf"\A(\d{{4}}-\d\d-\d\d[Tt]{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d+)?)(?:[Zz]|[+-]{_HOUR_AND_MINUTE})\z"
+_RFC_3339 = rf"\A(\d{{4}}-\d\d-\d\d[Tt]{_HOUR_AND_MINUTE}:(?:[0-5]\d|60)(?:\.\d+)?)(?:[Zz]|[+-]{_HOUR_AND_MINUTE})\z"
 
 
 def with_json_members(
@@ -41,10 +45,16 @@ def is_given(member: Column) -> Column:
 
 
 def rfc3339_time(text: Column) -> Column:
-    """An RFC 3339 text as a time on the UTC clock. The offset is read apart, as Spark's own stop at 18 hours."""
-    clock = F.replace(F.regexp_extract(text, _RFC_3339, 1), F.lit("t"), F.lit("T")).try_cast("timestamp_ntz")
-    offset = F.right(text, F.lit(6)).try_cast("interval hour to minute")
-    return F.when(text.endswith("Z") | text.endswith("z"), clock).otherwise(clock - offset)
+    """An RFC 3339 text as a time on the UTC clock. The offset is read apart, as Spark's own stop at 18 hours.
+
+    A leap second, which ends a UTC day and which no timestamp can hold, becomes that day's last microsecond.
+    """
+    written = F.replace(F.regexp_extract(text, _RFC_3339, 1), F.lit("t"), F.lit("T"))
+    is_leap = F.substring(text, 18, 2) == "60"
+    clock = F.when(is_leap, F.concat(F.left(written, F.lit(17)), F.lit("59.999999"))).otherwise(written)
+    offset = F.when(text.endswith("Z") | text.endswith("z"), "+00:00").otherwise(F.right(text, F.lit(6)))
+    time = clock.try_cast("timestamp_ntz") - offset.try_cast("interval hour to minute")
+    return F.when(~is_leap | time.cast("string").endswith("23:59:59.999999"), time)
 
 
 def _json_kind(dtype: T.DataType) -> str:

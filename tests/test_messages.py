@@ -17,6 +17,7 @@ from tests.small_view import deliver, frame, view_over
 VIEW = replace(view_over("unread"), features=[Feature("rate", T.FloatType()), Feature("trips", T.IntegerType())])
 SCHEMA = "k bigint, view_name string, payload string"
 NOON, AT_NOON = datetime(2024, 12, 1, 12), '"event_timestamp": "2024-12-01T12:00:00Z"'
+LEAP_SECOND = datetime(2016, 12, 31, 23, 59, 59, 999999)
 
 
 def _with(members: str) -> str:
@@ -39,6 +40,10 @@ GOOD = {
     _at("2024-12-01T17:30:00+05:30"): (NOON, None, None, None),
     _at("2024-11-30T13:00:00-23:00"): (NOON, None, None, None),
     _at("2024-12-01t12:00:00.1234567891z"): (NOON.replace(microsecond=123456), None, None, None),
+    _with(f'"rate": 0.5{"0" * 2000}, "other": {"9" * 2000}'): (NOON, None, 0.5, None),
+    _with(f'"other": {"[" * 2000}{"]" * 2000}'): (NOON, None, None, None),
+    _at("2016-12-31T23:59:60Z"): (LEAP_SECOND, None, None, None),
+    _at("2016-12-31T15:59:60.5-08:00"): (LEAP_SECOND, None, None, None),
     _at("2024-03-10T02:30:00Z"): (datetime(2024, 3, 10, 2, 30), None, None, None),
 }
 BAD = {
@@ -49,6 +54,7 @@ BAD = {
     + [_with('"created": 5'), _with('"created": {}'), _with('"created": ""'), '{"rate": "x"}']
     + [_at(time) for time in ("2024-12-01", "2024-12-01T12:00:00", "2024-12-01T12:00Z", "2024-12-01 12:00:00Z")]
     + [_at(time) for time in ("2023-02-29T00:00:00Z", "2024-13-01T00:00:00Z", "2024-12-01T24:00:00Z")]
+    + [_at(time) for time in ("2024-12-01T12:00:60Z", "2016-12-31T23:59:60+01:00", "2016-12-31T23:59:61Z")]
     + [_at(time) for time in (" 2024-12-01T12:00:00Z", "2024-12-01T12:00:00Z\n", "2024-12-01T12:00:00+0100")],
     "bad_value": [_with(f'"rate": {value}') for value in ('"0.5"', '"NaN"', '"Infinity"', '""', "true", "[1]", "{}")]
     + [_with(f'"trips": {value}') for value in ('"7"', "7.5", "7.0", "1e2", "2147483648", "9" * 50, "false", '"null"')],
