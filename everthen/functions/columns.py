@@ -31,6 +31,11 @@ def all_present(names: Iterable[str]) -> Column:
     return all_of(F.isnotnull(name) for name in names)
 
 
+def is_among(expression: str, values: Sequence[int]) -> Column:
+    """Whether a bigint is one of the values. As SQL text, since `Column.isin` calls the JVM for every value."""
+    return F.expr(f"{expression} IN ({', '.join(f'{value}L' for value in values)})") if values else F.lit(False)
+
+
 def finite(value: Column) -> Column:
     """The value as a double, with NaN and the infinities turned into null."""
     value = value.cast("double")

@@ -7,9 +7,11 @@ cost is that of a sort. Timelines that have the same keys share the shuffle and
 Inputs that are not small get two more steps:
 
 - Versions from before the first probe are reduced to one per key where they are scanned, unless a
-  short maximum age leaves too few of them to be worth a scan of their own.
+  short maximum age leaves too few of them to be worth it.
 - A hot key, which would still land in one task, is cut into time slices that are swept apart. Each
   slice is handed the newest version of the slices before it.
+
+One aggregation over one scan finds the winners for both steps.
 """
 
 from __future__ import annotations
@@ -28,13 +30,14 @@ from everthen.functions.columns import aliased, all_present, quoted, record, sta
 from everthen.functions.times import ALL_TIME, MICROSECOND, TimeRange, micros, moment
 from everthen.functions.versions import is_expired, newest
 from everthen.operators.lookup import common_keys, prune_to_keys
-from everthen.operators.skew import SLICE, Slices, every_piece, is_small, plan_slices
+from everthen.operators.skew import SLICE, Slices, is_small, plan_slices
 from everthen.session import in_parallel
 
 NO_LAG = timedelta(0)
 
 _AT, _PROBE, _VERSION = "_asof_at", "_asof_probe", "_asof_version"
 _LAG, _UNTIL = "_asof_lag", "_asof_until"
+_BEFORE_ALL_SLICES = -1
 
 
 @dataclass(frozen=True, eq=False)
@@ -110,64 +113,61 @@ def _plan_sweep(probes: DataFrame, at: Column, timelines: Sequence[Timeline], sp
         return _Sweep(timelines, keys, None, [history.withColumn(SLICE, F.lit(0)) for history in histories])
 
     names = list(keys)
-    halves = [_split(prune_to_keys(rows, asked, names), timeline, span) for timeline, rows in zip(timelines, histories)]
-    slices = plan_slices([asked, *(recent for _, recent in halves)], names, micros(_AT))
-    placed = []
-    for timeline, (settled, recent) in zip(timelines, halves):
-        versions = _place_recent(recent, names, timeline.lags, slices)
-        placed.append(versions if settled is None else stack([versions, _place_settled(settled, names, slices)]))
+    histories = [prune_to_keys(rows, asked, names) for rows in histories]
+    settled = [_is_settled(timeline, span) for timeline in timelines]
+    slices = plan_slices([asked, *(rows.where(~old) for rows, old in zip(histories, settled))], names, micros(_AT))
+    placed = [_place_versions(*each, names, slices) for each in zip(histories, settled, timelines)]
     return _Sweep(timelines, keys, slices, placed)
 
 
-def _split(history: DataFrame, timeline: Timeline, span: TimeRange) -> tuple[DataFrame | None, DataFrame]:
-    """The settled versions, which every probe sees, if they are worth taking apart; and the others."""
-    at, looked_at = F.col(_AT), span.reaching_back(max(timeline.lags))
+def _is_settled(timeline: Timeline, span: TimeRange) -> Column:
+    """Whether every probe sees a version. False throughout if such versions are not worth taking apart."""
+    looked_at = span.reaching_back(max(timeline.lags))
     start, end = looked_at.start, looked_at.end
     if not (start and end) or (timeline.max_age and timeline.max_age <= end - start):
-        return None, history
-    return history.where(at.isNull() | (at <= moment(start))), history.where(TimeRange.after(start, end).contains(at))
+        return F.lit(False)
+    return F.isnull(_AT) | (F.col(_AT) <= moment(start))
 
 
 def _winner(versions: DataFrame, column: str = _VERSION) -> Column:
     return newest(F.col(column), versions.schema[_VERSION].dataType)
 
 
-def _place_settled(settled: DataFrame, keys: Sequence[str], slices: Slices | None) -> DataFrame:
-    """One version per key, there from the beginning in each of the key's slices."""
-    winners = settled.groupBy(*keys).agg(moment(None).alias(_AT), _winner(settled).alias(_VERSION))
-    if not slices:
-        return winners.withColumn(SLICE, F.lit(0))
-    return winners.withColumn(SLICE, every_piece(F.when(slices.hot.include_row(), slices.count).otherwise(1)))
-
-
-def _place_recent(
-    recent: DataFrame, keys: Sequence[str], lags: Sequence[timedelta], slices: Slices | None
+def _place_versions(
+    history: DataFrame, is_settled: Column, timeline: Timeline, keys: Sequence[str], slices: Slices | None
 ) -> DataFrame:
-    """Every version in the slice in which it comes into view, and each slice's winner in the later ones."""
+    """Each recent version in the slice in which it comes into view, and in every slice the winner of all before."""
+    last = F.max(_AT).alias(_AT), _winner(history).alias(_VERSION)
     if not slices:
-        return recent.withColumn(SLICE, F.lit(0))
-    is_hot, seen_at = slices.hot.include_row(), micros(_AT) + F.col(_LAG)
+        winners = history.where(is_settled).groupBy(*keys).agg(*last)
+        return stack([history.where(~is_settled), winners]).withColumn(SLICE, F.lit(0))
+
+    is_hot, seen_at, lags = slices.hot.include_row(), micros(_AT) + F.col(_LAG), timeline.lags
     # Under each lag a hot key's version comes into view in another slice. Other keys have only one.
     its_lags = F.when(is_hot, F.lit([lag // MICROSECOND for lag in lags])).otherwise(F.lit([0]))
-    seen = recent.withColumn(_LAG, F.explode(its_lags) if any(lags) else F.lit(0))
-    seen = slices.assign(seen, seen_at)
+
+    def sliced(versions: DataFrame) -> DataFrame:
+        return slices.assign(versions.withColumn(_LAG, F.explode(its_lags) if any(lags) else F.lit(0)), seen_at)
 
     # One row per slice is all that a hot key ever brings together in one task.
-    ends = seen.where(is_hot).groupBy(SLICE, _LAG, *keys).agg(F.max(_AT).alias(_AT), _winner(seen).alias(_VERSION))
-    in_order = Window.partitionBy(*keys, _LAG).orderBy(SLICE)
-    running = {_VERSION: _winner(seen).over(in_order), _UNTIL: F.lead(SLICE, 1, slices.count - 1).over(in_order)}
+    its_slice = F.when(is_settled, _BEFORE_ALL_SLICES).otherwise(F.col(SLICE)).alias(SLICE)
+    ends = sliced(history.where(is_settled | is_hot)).groupBy(its_slice, _LAG, *keys).agg(*last)
+    in_order, last_slice = Window.partitionBy(*keys, _LAG).orderBy(SLICE), F.when(is_hot, slices.count - 1).otherwise(0)
+    running = {_VERSION: _winner(history).over(in_order), _UNTIL: F.coalesce(F.lead(SLICE).over(in_order), last_slice)}
     handed_on = (
         ends.withColumns(running)
         .where(F.col(SLICE) < F.col(_UNTIL))
         .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, _UNTIL)))
     )
     # The probes of a crowded instant move on to later slices, and so meet only its winner.
-    return stack([seen.where(~slices.is_crowded(seen_at)), handed_on]).select(*recent.columns, SLICE)
+    recent = sliced(history.where(~is_settled)).where(~slices.is_crowded(seen_at))
+    return stack([recent, handed_on]).select(*history.columns, SLICE)
 
 
 def _place_probes(probes: DataFrame, coordinates: Mapping[str, Column], slices: Slices | None) -> DataFrame:
-    """Probes with their slice. Their own columns are packed, to keep the version rows narrow."""
-    placed = probes.select(*aliased(coordinates), F.struct(*map(quoted, probes.columns)).alias(_PROBE))
+    """Probes with their slice. Their own columns are numbered but stay apart, so that Spark can prune them."""
+    carried = {f"{_PROBE}_{number}": F.col(quoted(name)) for number, name in enumerate(probes.columns)}
+    placed = probes.select(*aliased({**coordinates, **carried, _PROBE: F.lit(True)}))
     its_slice = F.lit(0)
     if slices:
         placed, its_slice = slices.assign(placed, micros(_AT)), slices.past_the_crowd(micros(_AT))
@@ -189,7 +189,8 @@ def _run_sweep(probes: DataFrame, at: Column, sweep: _Sweep) -> DataFrame:
             found[name] = _winner(rows, column).over(visible)
             finished[name] = _served(F.col(name), at - F.lit(lag) if lag else at, timeline)
     swept = stack(frames).withColumn(_AT, order).withColumns(found)
-    return swept.where(F.isnotnull(_PROBE)).select(f"{_PROBE}.*", *found).withColumns(finished)
+    carried = (f"{_PROBE}_{number} AS {quoted(name)}" for number, name in enumerate(probes.columns))
+    return swept.where(_PROBE).selectExpr(*carried, *map(quoted, found)).withColumns(finished)
 
 
 def _served(winner: Column, looked_at: Column, timeline: Timeline) -> Column:

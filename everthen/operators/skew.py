@@ -1,7 +1,7 @@
 """Finding the keys that would overload a task, and cutting their rows into even pieces.
 
 A key is hot if it has more rows than one shuffle partition's fair share. So there are fewer hot keys
-than partitions, and everything collected here is bounded by `spark.sql.shuffle.partitions` whatever
+than partitions, and everything collected here is bounded by the number of partitions whatever
 the data. The sample only decides how work is divided: results are the same for any sample.
 """
 
@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from everthen.functions.columns import all_present, literal_array, quoted, stack, with_count_below
-from everthen.session import persisted
+from everthen.functions.columns import all_present, is_among, literal_array, quoted, stack, with_count_below
+from everthen.session import persisted, shuffle_partitions
 
 SLICE = "_skew_slice"
 
@@ -65,7 +65,7 @@ class HotKeys:
     sampled_rows: int
 
     def include_row(self) -> Column:
-        return _is_among(f"xxhash64({', '.join(map(quoted, self.keys))})", self.hashes)
+        return is_among(f"xxhash64({', '.join(map(quoted, self.keys))})", self.hashes)
 
 
 @dataclass(frozen=True)
@@ -126,17 +126,12 @@ def plan_slices(frames: Sequence[DataFrame], keys: Sequence[str], position: Colu
         if hot is None:
             return None
         rate = min(1.0, _SAMPLES_PER_PIECE * hot.pieces / hot.sampled_rows)
-        thinned = sample.where(_is_among(_HASH, hot.hashes)).sample(rate, seed=1)
+        thinned = sample.where(is_among(_HASH, hot.hashes)).sample(rate, seed=1)
         shares = literal_array([piece / hot.pieces for piece in range(1, hot.pieces)], "double")
         (cuts,) = thinned.agg(F.percentile_approx(_POSITION, shares, 10 * hot.pieces)).first()
     return Slices(hot, tuple(cuts)) if cuts else None
 
 
-def _is_among(expression: str, values: Sequence[int]) -> Column:
-    """As SQL text, since `Column.isin` makes a call to the JVM for every value."""
-    return F.expr(f"{expression} IN ({', '.join(f'{value}L' for value in values)})")
-
-
 def _least_hot_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
@@ -146,7 +141,7 @@ def _sample_rate(frame: DataFrame) -> float:
 
 
 def _hot_keys_in(sample: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(sample.sparkSession)
     share = max(sample.count() / partitions, _least_hot_rows(sample) * _sample_rate(sample))
     rows = dict(sample.groupBy(_HASH).count().where(F.col("count") > share).collect())
     if not rows:

@@ -200,3 +200,10 @@ def test_exact_percentiles_equal_those_of_a_sorted_list(spark, either_size):
         for percent in (0, 50, 99, 100)
     ]
     assert_rows(exact_percentiles(rows, "name", "x", [0, 50, 99, 100]), expected)
+
+
+def test_a_fair_share_is_that_of_the_partitions_that_a_shuffle_really_has(spark, as_if_large, configure):
+    keys = spark.range(4000).selectExpr("if(id < 200, 0, id) AS k")
+    assert find_hot_keys(keys, ["k"]) is None
+    configure({"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "100"})
+    assert len(find_hot_keys(keys, ["k"]).hashes) == 1

@@ -277,3 +277,14 @@ def test_views_with_the_same_keys_share_one_shuffle_and_there_is_no_join(spark,
     entities = frame(spark, [(1, 1, hour(30))], ENTITY_SCHEMA)
     plan = physical_plan(retrieve(spark, views, ["stats:v", "other:v"], entities).to_df())
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_the_large_plan_scans_a_source_twice_and_no_unused_entity_column(spark, as_if_large, tmp_path):
+    view = view_over(deliver(tmp_path / "history", [(1, hour(at), None, float(at)) for at in range(300)]))
+    rows = [(1, hour(at), "text") for at in range(100, 300)]
+    schema = "k bigint, event_timestamp timestamp_ntz, body string"
+    entities = spark.read.parquet(deliver(tmp_path / "entities", rows, schema))
+    values = retrieve(spark, [view], ["stats:v"], entities).to_df().select("stats__v")
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(values))
+    assert sorted("v#" in columns for columns in scans) == [False, True, True] and "body" not in str(scans)
+    assert_rows(values, [(float(at),) for at in range(100, 300)])
