@@ -15,6 +15,9 @@ from everthen.sources.entities import records_frame
 
 # Estimated percentiles are off by at most 1 / this of the rows, in rank.
 PERCENTILE_ACCURACY = 1000
+SKETCH_MERGERS = 256
+# A KLL sketch of this size is off by about 0.07% of the rows, in rank.
+_SKETCH_SIZE = 4096
 
 
 def profile(rows: DataFrame, view: FeatureView) -> DataFrame:
@@ -38,17 +41,24 @@ def profile(rows: DataFrame, view: FeatureView) -> DataFrame:
 
 
 def estimate_quantiles(rows: DataFrame, view: FeatureView, percents: Sequence[int]) -> DataFrame:
-    """Per feature and percent, one of the finite values close to that rank, from one pass."""
-    shares = [percent / 100 for percent in percents]
-    summaries = []
-    for name in view.numeric_features:
-        value = finite(F.col(name))
-        quantiles = F.percentile_approx(value, shares, PERCENTILE_ACCURACY)
-        summaries.append(record({"feature_name": F.lit(name), "filled": F.count(value), "quantiles": quantiles}))
-    per_feature = rows.agg(F.array(*summaries).alias("all")).select(F.inline("all"))
+    """Per feature and percent, one of the finite values close to that rank, from one pass.
+
+    The tasks' KLL sketches are merged in two steps, so that no task has to take all of them.
+    """
+    names = view.numeric_features
+    values = [(finite(F.col(name)), name) for name in names]
+    sketches = rows.withColumn("_merger", F.pmod(F.spark_partition_id(), SKETCH_MERGERS)).groupBy("_merger")
+    sketches = sketches.agg(*(F.kll_sketch_agg_double(value, _SKETCH_SIZE).alias(name) for value, name in values))
+    merged = ({"feature_name": F.lit(name), "sketch": F.kll_merge_agg_double(name, _SKETCH_SIZE)} for name in names)
+    per_feature = sketches.agg(F.array(*map(record, merged)).alias("all")).select(F.inline("all"))
+    count = F.kll_sketch_get_n_double("sketch")
     per_percent = rows_of(
-        {"pct": F.lit(percent), "value_count": F.col("filled"), "approx_value": F.get("quantiles", index)}
-        for index, percent in enumerate(percents)
+        {
+            "pct": F.lit(percent),
+            "value_count": count,
+            "approx_value": F.when(count > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100))),
+        }
+        for percent in percents
     )
     return per_feature.select(F.lit(view.name).alias("view_name"), "feature_name", per_percent)
 

@@ -13,6 +13,7 @@ from everthen.definitions import CREATED, EVENT_TIME, FeatureView
 from everthen.functions.columns import all_present, stack
 from everthen.functions.times import MICROSECOND, micros_between, moment, month_start, seconds
 from everthen.functions.versions import is_expired, precedence, version_type
+from everthen.monitoring.features import SKETCH_MERGERS
 from everthen.operators.lookup import lookup
 from everthen.operators.percentiles import exact_percentiles
 from everthen.operators.skew import find_hot_keys, is_small
@@ -23,7 +24,6 @@ Sources = Sequence[tuple[FeatureView, DataFrame]]
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _HLL_BITS = 14
-_SKETCH_MERGERS = 256
 
 
 def freshness(sources: Sources, now: datetime) -> DataFrame:
@@ -120,7 +120,7 @@ def estimate_hot_keys(rows: DataFrame, key: str, share: float, error: float) ->
     that is more than twice `error` below it. The tasks' sketches are merged in two steps.
     """
     tracked = math.ceil(3 / error)
-    groups = rows.where(F.isnotnull(key)).withColumn("_merger", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)))
+    groups = rows.where(F.isnotnull(key)).withColumn("_merger", F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS)))
     sketches = groups.groupBy("_merger").agg(
         F.call_function("approx_top_k_accumulate", F.col(key), F.lit(tracked)).alias("sketch"),
         F.count("*").alias("total_rows"),
