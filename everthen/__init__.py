@@ -3,7 +3,7 @@
 from everthen.definitions import Entity, Feature, FeatureView, FileSource, OnDemandView, Repository, StreamSource
 from everthen.plans.retrieval import RetrievalJob, as_of_join, retrieve
 from everthen.sources.table import ParquetTable
-from everthen.store import FeatureStore
+from everthen.store import FeatureStore, ViewRefused
 from everthen.tracing import Span, SpanLog, Tracer
 
 __all__ = [
@@ -20,6 +20,7 @@ __all__ = [
     "SpanLog",
     "StreamSource",
     "Tracer",
+    "ViewRefused",
     "as_of_join",
     "retrieve",
 ]

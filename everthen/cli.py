@@ -22,8 +22,7 @@ from everthen.functions.columns import stack
 from everthen.monitoring.validation import validate_source
 from everthen.plans.results import FeatureResult
 from everthen.session import build_session
-from everthen.sources.table import ParquetTable
-from everthen.store import FeatureStore
+from everthen.store import FeatureStore, project_folder
 
 Command = Callable[[FeatureStore, argparse.Namespace], Any]
 
@@ -68,32 +67,32 @@ def _compact(store: FeatureStore, options: argparse.Namespace) -> dict[str, int]
     return store.compact(options.as_of, options.views)
 
 
-def _retrieve(store: FeatureStore, options: argparse.Namespace) -> list[str]:
+def _retrieve(store: FeatureStore, options: argparse.Namespace) -> dict[str, int]:
     """Write a training set: Parquet entity rows with the features that were current at their times."""
     entities = store.spark.read.parquet(options.entities)
-    return _exported(store, store.get_historical_features(entities, options.features), options.output)
+    return _exported(store.get_historical_features(entities, options.features), options.output)
 
 
-def _read_online(store: FeatureStore, options: argparse.Namespace) -> list[str]:
+def _read_online(store: FeatureStore, options: argparse.Namespace) -> dict[str, int]:
     """Write Parquet entity rows with the features that the online tables hold now."""
     entities = store.spark.read.parquet(options.entities)
-    return _exported(store, store.get_online_features(options.features, entities), options.output)
+    return _exported(store.get_online_features(options.features, entities), options.output)
 
 
 def _teardown(store: FeatureStore, options: argparse.Namespace) -> list[str]:
-    """Drop all online tables, and list the folders that nothing uses any more."""
+    """Drop all online tables, and list the folders of earlier runs, which are now free to be deleted."""
     return store.teardown()
 
 
-def _exported(store: FeatureStore, result: FeatureResult, output: str) -> list[str]:
-    result.export(output)
-    return ParquetTable(store.spark, output).folders()
+def _exported(result: FeatureResult, output: str) -> dict[str, int]:
+    return {output: result.export(output).count()}
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="everthen", description=__doc__)
     parser.add_argument("--definitions", required=True, help="the Python file that declares the views")
     parser.add_argument("--store", required=True, help="the shared folder that holds the online tables")
+    parser.add_argument("--project", help="one of several projects that share the store's folder")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command) -> argparse.ArgumentParser:
@@ -129,6 +128,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("everthen").setLevel(logging.INFO)
-    store = load_store(build_session(), options.definitions, options.store)
+    store = load_store(build_session(), options.definitions, project_folder(options.store, options.project))
     print(json.dumps(options.run(store, options), default=str), flush=True)
     store.await_ingestion()

@@ -18,7 +18,7 @@ EVENT_TIME = "event_timestamp"
 CREATED = "created"
 
 
-def _check_name(kind: str, name: str) -> None:
+def check_name(kind: str, name: str) -> None:
     """Names become column and folder names, so they must be plain identifiers."""
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
         raise ValueError(f"{kind} name {name!r} must start with a letter and hold only letters, digits and '_'")
@@ -35,7 +35,7 @@ class Entity:
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "join_key", self.join_key or self.name)
-        _check_name("join key", self.join_key)
+        check_name("join key", self.join_key)
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class Feature:
     dtype: DataType
 
     def __post_init__(self) -> None:
-        _check_name("feature", self.name)
+        check_name("feature", self.name)
 
 
 @dataclass(frozen=True)
@@ -120,7 +120,7 @@ class FeatureView:
     stream_source: StreamSource | None = None
 
     def __post_init__(self) -> None:
-        _check_name("view", self.name)
+        check_name("view", self.name)
         if not self.entities or not self.features:
             raise ValueError(f"view {self.name} needs at least one entity and one feature")
         if self.ttl is not None and self.ttl < timedelta(0):
@@ -190,7 +190,7 @@ class OnDemandView:
     transform: Callable[[Mapping[str, Column]], Mapping[str, Column]]
 
     def __post_init__(self) -> None:
-        _check_name("view", self.name)
+        check_name("view", self.name)
         check_distinct(self.feature_names, f"view {self.name}")
 
     @property

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from everthen.definitions import CREATED, EVENT_TIME, FeatureView
 from everthen.functions.columns import all_present, any_of
 from everthen.functions.times import TIME_TYPES
-from everthen.session import write_and_read
+from everthen.sources.exports import EVENT_DATE, export, export_by_date
 from everthen.sources.offline import scan, view_rows
 
 
@@ -70,12 +70,12 @@ def count_unusable(rows: DataFrame, view: FeatureView) -> DataFrame:
 
 
 def sort_out_rows(rows: DataFrame, rules: Mapping[str, Column], clean_path: str, quarantine_path: str) -> SortedRows:
-    """Write the rows that break no rule to one new folder and the others, with `reasons`, to another.
+    """Write the rows that break no rule to a source divided by day, and the others, with `reasons`, beside it.
 
     Args:
         rules: name -> the condition under which a row breaks the rule. Null breaks nothing.
     """
     offends = F.coalesce(any_of(rules.values()), F.lit(False))
     reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
-    offending = write_and_read(rows.where(offends).withColumn("reasons", reasons), quarantine_path)
-    return SortedRows(write_and_read(rows.where(~offends), clean_path), offending)
+    offending = export(rows.where(offends).withColumn("reasons", reasons), quarantine_path)
+    return SortedRows(export_by_date(rows.where(~offends), clean_path).drop(EVENT_DATE), offending)

@@ -27,7 +27,7 @@ _RUN_SCHEMA = (
 
 def recorded_end(online: OnlineTable) -> datetime | None:
     """The end of the last incremental run that finished."""
-    return datetime_from_micros(online.table.snapshot().marks.get(_END_MARK))
+    return datetime_from_micros(online.table.contents().marks.get(_END_MARK))
 
 
 def materialize(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -12,11 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from everthen.functions.columns import all_present
-from everthen.session import shared_folder, write_and_read
+from everthen.session import scratch
 from everthen.sources.entities import records_frame
-from everthen.sources.table import ParquetTable
-
-_log = logging.getLogger(__name__)
+from everthen.sources.exports import export
 
 _MODEL_SCHEMA = (
     "references array<string>, valid_range array<double>, fallbacks array<double>, "
@@ -73,11 +70,11 @@ class LogisticModel:
         return records_frame(spark, rows, "term string, weight double, training_rows bigint")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        ParquetTable(spark, path).replace(records_frame(spark, [asdict(self)], _MODEL_SCHEMA))
+        export(records_frame(spark, [asdict(self)], _MODEL_SCHEMA), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LogisticModel:
-        return cls(**ParquetTable(spark, path).read().first().asDict())
+        return cls(**spark.read.parquet(path).first().asDict())
 
 
 def fit_logistic(
@@ -100,15 +97,15 @@ def fit_logistic(
         F.col(label).cast("double").alias(_LABEL), *(_usable(name, valid_range).alias(name) for name in names)
     )
     # The fit takes several passes, and the retrieval behind the frame should run only once.
-    rows = rows if impute else rows.where(all_present(names))
-    rows = write_and_read(rows, shared_folder(frame.sparkSession, "fit"))
-    means = [F.coalesce(F.avg(name), F.lit(0.0)) for name in names]
-    total, positives, *means = rows.agg(F.count("*"), F.count_if(F.col(_LABEL) == 1), *means).first()
-
-    terms = [math.log((positives + 1) / (total - positives + 1))] + [0.0] * len(names)
-    if 0 < positives < total:
-        inputs = [F.lit(1.0), *(F.coalesce(name, F.lit(mean)) for name, mean in zip(names, means))]
-        terms = _minimize_loss(rows, inputs, np.array(terms), np.array([0.0] + [ridge] * len(names))).tolist()
+    with scratch(frame.sparkSession, "fit") as keep:
+        rows = keep(rows if impute else rows.where(all_present(names)))
+        means = [F.coalesce(F.avg(name), F.lit(0.0)) for name in names]
+        total, positives, *means = rows.agg(F.count("*"), F.count_if(F.col(_LABEL) == 1), *means).first()
+
+        terms = [math.log((positives + 1) / (total - positives + 1))] + [0.0] * len(names)
+        if 0 < positives < total:
+            inputs = [F.lit(1.0), *(F.coalesce(name, F.lit(mean)) for name, mean in zip(names, means))]
+            terms = _minimize_loss(rows, inputs, np.array(terms), np.array([0.0] + [ridge] * len(names))).tolist()
     return LogisticModel(
         references=list(references),
         valid_range=[float(bound) for bound in valid_range],
@@ -139,8 +136,7 @@ def _minimize_loss(rows: DataFrame, inputs: Sequence[Column], terms: np.ndarray,
         step = np.linalg.lstsq(curvature + np.diag(2 * ridges), -gradient, rcond=1e-12)[0]
         if -gradient @ step < _TOLERANCE:
             return terms + step
-    _log.warning("The logistic fit has not converged after %d passes.", _MAX_PASSES)
-    return terms
+    raise ArithmeticError(f"the logistic fit has not converged after {_MAX_PASSES} passes; try a larger ridge")
 
 
 def _loss_and_derivatives(

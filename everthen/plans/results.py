@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from everthen.sources.table import ParquetTable
+from everthen.sources.exports import export
 from everthen.tracing import Tracer
 
 
@@ -39,17 +39,17 @@ class FeatureResult(ABC):
         return self._tracer.span(self._operation, *self._view_names)
 
     def to_df(self) -> DataFrame:
-        return self._frame
+        """The lazy frame. Its span covers the planning, with the jobs that measure the inputs."""
+        with self._span():
+            return self._frame
 
     def to_pandas_on_spark(self):
-        return self._frame.pandas_api()
+        return self.to_df().pandas_api()
 
     def export(self, path: str) -> DataFrame:
-        """Store the rows as a `ParquetTable`, in place of any earlier export, and return them as stored."""
+        """Write the rows as a plain Parquet folder, in place of any earlier export, and return them as stored."""
         with self._span():
-            table = ParquetTable(self._frame.sparkSession, path)
-            table.replace(self._frame)
-        return table.read()
+            return export(self._frame, path)
 
     def to_arrow(self) -> pa.Table:
         with self._span():

@@ -23,8 +23,8 @@ from everthen.operators.asof import NO_LAG, Timeline, attach_newest
 from everthen.plans.references import Selection, match_column, resolve
 from everthen.plans.results import FeatureResult
 from everthen.sources.entities import entity_frame, event_time_column, records_frame
+from everthen.sources.exports import export
 from everthen.sources.offline import read_view, view_rows
-from everthen.sources.table import ParquetTable
 from everthen.tracing import Tracer
 
 _METRICS_SCHEMA = "feature_name string, entity_rows bigint, matched_rows bigint, null_values bigint, null_rate double"
@@ -118,8 +118,7 @@ class RetrievalJob(FeatureResult):
         counts += [F.count(value).alias(f"filled {name}") for name, value in self._selection.values().items()]
         observed = Observation()
         with self._span():
-            rows = self._shape(self.matches.observe(observed, *counts))
-            ParquetTable(rows.sparkSession, path).replace(rows)
+            export(self._shape(self.matches.observe(observed, *counts)), path)
 
         counted = observed.get
         report = []

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from everthen.definitions import EVENT_TIME, FeatureView, check_distinct
@@ -77,9 +77,10 @@ def read_unexpired(
 
 
 def read_requested(requests: DataFrame, stored: DataFrame, view: FeatureView, references: str) -> DataFrame:
-    """One row per request and numeric feature that the request's own list of references asks for.
+    """One row per request and feature that the request's own list of references asks for.
 
     A null list asks for all of the view's features. References to anything else are ignored.
+    `feature_cells` describes the columns that hold the values.
     """
     match, asked = F.col(match_column(view.name)), F.col(quoted(references))
     others = [quoted(name) for name in requests.columns if name != references]
@@ -87,13 +88,13 @@ def read_requested(requests: DataFrame, stored: DataFrame, view: FeatureView, re
         {
             "feature_name": F.lit(name),
             "found": match.isNotNull(),
-            "value": match[name].cast("double"),
+            **_cell(view, name, match[name]),
             EVENT_TIME: match[EVENT_TIME],
             "_wanted": asked.isNull() | F.array_contains(asked, f"{view.name}:{name}"),
         }
-        for name in view.numeric_features
+        for name in view.feature_names
     )
-    answered = attach_stored(requests, stored, view, view.numeric_features)
+    answered = attach_stored(requests, stored, view, view.feature_names)
     return answered.select(*others, per_feature).where("_wanted").drop("_wanted")
 
 
@@ -109,9 +110,17 @@ def assemble_features(
 
 
 def feature_cells(stored: DataFrame, view: FeatureView, times: Sequence[str]) -> DataFrame:
-    """Stored rows in one layout for all views: a row per key and numeric feature, the key as text."""
-    cells = rows_of(
-        {"feature_name": F.lit(name), "value": F.col(name).cast("double")} for name in view.numeric_features
-    )
+    """Stored rows in one layout for all views: a row per key and feature, the key as text.
+
+    A number is in `value`. A view that has other features also gets the column `value_text` for those.
+    """
+    cells = rows_of({"feature_name": F.lit(name), **_cell(view, name, F.col(name))} for name in view.feature_names)
     entity_key = F.concat_ws("|", *(F.col(key).cast("string") for key in view.join_keys))
     return stored.select(F.lit(view.name).alias("view_name"), entity_key.alias("entity_key"), cells, *times)
+
+
+def _cell(view: FeatureView, name: str, value: Column) -> dict[str, Column]:
+    number, text = (value, F.lit(None)) if name in view.numeric_features else (F.lit(None), value)
+    if len(view.numeric_features) == len(view.feature_names):
+        return {"value": number.cast("double")}
+    return {"value": number.cast("double"), "value_text": text.cast("string")}

@@ -1,4 +1,8 @@
-"""Training sets that are too long to write in one go, or that must follow data arriving later."""
+"""Training sets that are too long to write in one go, or that must follow data arriving later.
+
+Both kinds are plain Parquet with one folder per calendar month, `month_label=yyyy-MM`, and `month_label=none` for
+entity rows without a time. What the library notes beside these is hidden from Parquet readers.
+"""
 
 from __future__ import annotations
 
@@ -10,28 +14,32 @@ from pyspark.sql import functions as F
 
 from everthen.definitions import CREATED, EVENT_TIME, Definition, FeatureView
 from everthen.functions.columns import all_present, any_of, first_label, quoted, stack
-from everthen.functions.times import MICROSECOND, TimeRange, datetime_to_micros, from_micros, micros, moment, utc_clock
-from everthen.functions.versions import newer_of, precedence
+from everthen.functions.times import MICROSECOND, TimeRange, datetime_to_micros, moment, utc_clock
+from everthen.functions.versions import precedence, version_type
+from everthen.operators.lookup import common_keys, lookup
 from everthen.plans.references import match_column, resolve
 from everthen.plans.retrieval import DatedEntities, retrieve
+from everthen.session import scratch
 from everthen.sources.entities import event_time_column
+from everthen.sources.exports import export_partitions
 from everthen.sources.files import Folder
-from everthen.sources.offline import read_view
+from everthen.sources.offline import read_view, usable
 from everthen.sources.table import ParquetTable
 
 MONTH = "month_label"
 _NO_MONTH = "none"
-_ENTITY_MARK = "_entity_rows"
-_CHANGE = "change_kind"
+_CHANGE, _CHANGED_IN = "change_kind", "changed_in_refresh"
+_REFRESHES, _REACH = "refreshes", "arrived_by"
+_VIEW, _KEY, _HELD, _SUSPECT = "_view", "_view_key", "_held", "_suspect"
 
-_SourceFilter = Callable[[FeatureView], Column]
+_Keep = Callable[[DataFrame], DataFrame]
 
 
 class MonthlyBackfill:
-    """Writes a retrieval as one Parquet folder per calendar month, and can be stopped at any point.
+    """Writes a retrieval month by month, and can be stopped at any point.
 
-    A month counts once the manifest lists it. Whatever a stopped pass left behind is listed nowhere,
-    and the next run writes those months afresh.
+    A month's folder appears whole, and the month is finished once the manifest lists it. The next run
+    replaces the folders that a stopped pass had not listed yet.
 
     Args:
         statistics: further manifest columns, as aggregates over a month's written rows.
@@ -52,11 +60,11 @@ class MonthlyBackfill:
         self._entities, self._event_time = entities, event_time_column(entities)
         self._statistics = statistics or {}
         self._folder = Folder(self._spark, path)
-        self._manifest = ParquetTable(self._spark, self._folder.path_of("manifest"))
+        self._manifest = ParquetTable(self._spark, self._folder.path_of("_manifest"))
 
     def pending_months(self) -> list[str]:
         """The unfinished months as 'yyyy-MM', oldest first, then 'none' for entity rows without a time."""
-        months = self._entities.select(self._month_label()).distinct()
+        months = self._entities.select(_month_label(self._entities, self._event_time)).distinct()
         if self._manifest.exists():
             months = months.join(self._manifest.read(), MONTH, "left_anti")
         return sorted(month for (month,) in months.collect())
@@ -75,25 +83,25 @@ class MonthlyBackfill:
         return self.manifest()
 
     def write_months(self, months: Sequence[str]) -> None:
-        """One pass: retrieve some of the pending months, write them, and only then list them."""
-        entities = self._entities.where(any_of(map(self._in_month, months)))
+        """One pass: retrieve some of the pending months, put their folders in place, and only then list them."""
+        _stored_months(self._folder)
+        entities = self._entities.where(_in_months(self._entities, self._event_time, months))
         matches = retrieve(self._spark, self._definitions, self._references, entities).matches
         found = [match_column(view.name) for view, _ in self._selection.stored]
         oldest = F.array_min(F.array(*(f"{match}.{EVENT_TIME}" for match in found)))
-        extras = {"_matched": all_present(found), "_oldest_match": oldest, MONTH: self._month_label()}
+        extras = {"_matched": all_present(found), "_oldest": oldest, MONTH: _month_label(entities, self._event_time)}
         columns = dict.fromkeys([self._event_time, *entities.columns, *extras])
-        rows = self._selection.project(matches.withColumns(extras), list(columns))
-
-        name = self._folder.new_name("months/pass")
-        rows.write.partitionBy(MONTH).parquet(self._folder.path_of(name))
-        written = self._spark.read.schema(rows.schema).parquet(self._folder.path_of(name))
-        entries = written.groupBy(MONTH).agg(
-            F.count("*").alias("row_count"),
-            F.count_if("_matched").alias("matched_rows"),
-            F.min("_oldest_match").alias("oldest_feature_ts"),
-            *(statistic.alias(column) for column, statistic in self._statistics.items()),
-        )
-        self._manifest.append(entries.withColumn("folder", F.concat(F.lit(f"{name}/{MONTH}="), MONTH)))
+
+        with scratch(self._spark, "backfill") as keep:
+            rows = keep(self._selection.project(matches.withColumns(extras), list(columns)))
+            export_partitions(rows.drop("_matched", "_oldest"), self._folder, MONTH)
+            entries = rows.groupBy(MONTH).agg(
+                F.count("*").alias("row_count"),
+                F.count_if("_matched").alias("matched_rows"),
+                F.min("_oldest").alias("oldest_feature_ts"),
+                *(statistic.alias(column) for column, statistic in self._statistics.items()),
+            )
+            self._manifest.append(entries.withColumn("folder", F.concat(F.lit(f"{MONTH}="), MONTH)))
 
     def manifest(self) -> DataFrame:
         """Per finished month: its rows, those that matched in every view, the oldest match and its folder."""
@@ -104,32 +112,15 @@ class MonthlyBackfill:
         folders = [self._folder.path_of(folder) for (folder,) in self.manifest().select("folder").collect()]
         if not folders:
             return retrieve(self._spark, self._definitions, self._references, self._entities.limit(0)).to_df()
-        return self._spark.read.parquet(*folders).drop("_matched", "_oldest_match")
-
-    def _month_label(self) -> Column:
-        day = F.to_date(utc_clock(self._entities, self._event_time))
-        return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit(_NO_MONTH)).alias(MONTH)
-
-    def _in_month(self, label: str) -> Column:
-        """A plain range on the stored column rather than a test of the label, so that it reaches the scan."""
-        time = F.col(quoted(self._event_time))
-        if label == _NO_MONTH:
-            return time.isNull()
-        try:
-            start = datetime.strptime(label, "%Y-%m")
-            following = datetime(start.year + start.month // 12, start.month % 12 + 1, 1)
-        except ValueError:
-            return self._month_label() == label
-        month = TimeRange(start, following - MICROSECOND)
-        return month.contains(time, self._entities.schema[self._event_time].dataType)
+        return self._spark.read.parquet(*folders)
 
 
 class TrainingSet:
     """A stored retrieval that is brought up to date as entity rows, late rows and corrections arrive.
 
-    Each row is stored with the versions it matched. A refresh therefore joins stored rows only with the
-    source rows created since the last one and keeps whichever match is newer; just the new entity rows
-    are joined with whole sources. A source row without a created time counts as there from the start.
+    What is new is told by checksums and not by times, so it does not matter how a row is dated. Each source is
+    summed up by key, and the entity rows by month. A refresh retrieves only the new entity rows and the stored
+    ones of keys whose sum has changed, and rewrites only the months in which a row comes out differently.
     """
 
     def __init__(
@@ -137,80 +128,152 @@ class TrainingSet:
     ) -> None:
         self._spark = spark
         self._selection = resolve(definitions, references, full_feature_names=True)
-        self._table = ParquetTable(spark, path)
+        self._folder = Folder(spark, path)
+        self._checksums = ParquetTable(spark, self._folder.path_of("_checksums"))
+        self._layout = ParquetTable(spark, self._folder.path_of("_layout"))
 
     def refresh(self, entities: DataFrame, arrival_column: str, arrived_by: datetime | None = None) -> None:
         """Take in what has arrived since the last refresh. The first one builds the set; a retry does nothing.
 
         Args:
-            entities: all entity rows so far. `arrival_column`, never null, says when each one came.
-            arrived_by: leave out what came after this moment. By default nothing is left out, and the next
-                refresh goes on from each input's latest arrival. Give it if rows can be dated in the future.
+            entities: all entity rows so far.
+            arrived_by: leave out the entity rows whose `arrival_column`, and the source rows whose created time,
+                is after this moment. A set that has been brought further than that stays as it is.
         """
         self._selection.check(entities)
-        event_time, arrival = event_time_column(entities), utc_clock(entities, arrival_column)
-        before = self._table.snapshot()
-        cutoffs = self._cutoffs(entities.select(arrival.alias(CREATED)), arrived_by)
-        advanced = {name: cutoff for name, cutoff in cutoffs.items() if not before.has_reached({name: cutoff})}
-        if not advanced:
+        before, event_time = self._checksums.contents(), event_time_column(entities)
+        reach = datetime_to_micros(arrived_by or datetime.max)
+        if before.has_reached({_REACH: reach + 1}):
             return
+        entities = entities.where(_has_arrived(utc_clock(entities, arrival_column), arrived_by))
+        columns = dict.fromkeys([event_time, *entities.columns])
+        entities = entities.select(*map(quoted, columns), _month_label(entities, event_time))
+        number, stored_months = before.marks.get(_REFRESHES, 0) + 1, _stored_months(self._folder)
+
+        with scratch(self._spark, "refresh") as keep:
+            sums = keep(self._summed_up(entities, arrived_by))
+            earlier = self._checksums.read(before) if before.schema else sums.limit(0)
+            changed = keep(sums.union(earlier).groupBy(*sums.columns).count().where("count = 1"))
+            months = _months_of(changed) | (_months_of(sums) - stored_months)
+            if before.schema and not months and changed.isEmpty():
+                return
+            if stored_months:
+                self._merge(entities.where(F.col(MONTH).isin(months)), changed, arrived_by, number, keep)
+            else:
+                stamp = {_CHANGE: F.lit("inserted"), _CHANGED_IN: F.lit(number)}
+                rows = self._retrieved(entities, arrived_by).withColumns(stamp)
+                self._layout.create(rows.schema)
+                export_partitions(rows, self._folder, MONTH)
+            # The checksums come last. Until then a retry sees the same changes, and finishes the remaining months.
+            marks = {_REFRESHES: number} | ({} if before.has_reached({_REACH: reach}) else {_REACH: reach})
+            self._checksums.commit(self._checksums.stage(sums), instead_of=before.schema and before, marks=marks)
 
-        def has_arrived(name: str, time: Column) -> Column:
-            return time <= from_micros(F.lit({**before.marks, **advanced}[name]))
+    def read(self) -> DataFrame:
+        """The training rows, and in `change_kind` whether the last refresh inserted, updated or left each."""
+        is_recent = F.col(_CHANGED_IN) >= self._checksums.existing().marks[_REFRESHES]
+        rows = self._stored().withColumn(_CHANGE, F.when(is_recent, F.col(_CHANGE)).otherwise("same"))
+        return rows.drop(MONTH, _CHANGED_IN)
 
-        def is_new(name: str, time: Column) -> Column:
-            is_since = time > from_micros(F.lit(before.marks[name])) if name in before.marks else F.lit(True)
-            return is_since & has_arrived(name, time)
+    def _stored(self) -> DataFrame:
+        return self._spark.read.schema(self._layout.existing().schema).parquet(self._folder.path)
 
-        created = F.col(CREATED)
-        new_entities = entities.where(is_new(_ENTITY_MARK, arrival))
-        rows = self._matched(new_entities, event_time, lambda view: created.isNull() | has_arrived(view.name, created))
-        rows = rows.withColumn(_CHANGE, F.lit("inserted"))
-        if before.schema:
-            stored = self._corrected(self._table.read(before), event_time, lambda view: is_new(view.name, created))
-            rows = stack([stored, rows])
-        self._table.commit(self._table.stage(rows), instead_of=before if before.schema else None, marks=advanced)
+    def _summed_up(self, entities: DataFrame, arrived_by: datetime | None) -> DataFrame:
+        sums = [entities.groupBy(MONTH).agg(_checksum(entities))]
+        for view, features in self._selection.stored:
+            rows = usable(read_view(self._spark, view), view).where(_has_arrived(F.col(CREATED), arrived_by))
+            rows = rows.select(*view.join_keys, *view.version_columns(features))
+            by_key = rows.groupBy(F.lit(view.name).alias(_VIEW), self._key_hash(view, entities).alias(_KEY))
+            sums.append(by_key.agg(_checksum(rows)))
+        return stack(sums)
 
-    def read(self) -> DataFrame:
-        """The training rows, and in `change_kind` whether the last refresh inserted, updated or left each."""
-        stored = self._table.read()
-        working = [_CHANGE, *(match_column(view.name) for view, _ in self._selection.stored)]
-        own = [name for name in stored.columns if name not in working]
-        columns = list(dict.fromkeys([event_time_column(stored), *own]))
-        rows = self._selection.project(stored, [*columns, _CHANGE])
-        return rows.select(*map(quoted, columns), *self._selection.columns, _CHANGE)
-
-    def _cutoffs(self, entity_arrivals: DataFrame, arrived_by: datetime | None) -> dict[str, int]:
-        """How far to take in the entity rows and each source. Each has its own, as one may be ahead of another."""
-        views = [view for view, _ in self._selection.stored]
-        names = [_ENTITY_MARK, *(view.name for view in views)]
-        if arrived_by:
-            return dict.fromkeys(names, datetime_to_micros(arrived_by))
-        inputs = [entity_arrivals, *(read_view(self._spark, view) for view in views)]
-        arrivals = stack(rows.select(F.col(CREATED).alias(name)) for name, rows in zip(names, inputs))
-        last = arrivals.agg(*(micros(F.coalesce(F.max(name), moment(datetime.min))) for name in names)).first()
-        return dict(zip(names, last))
-
-    def _matched(self, entities: DataFrame, event_time: str, takes: _SourceFilter) -> DataFrame:
-        dated = DatedEntities(entities, event_time)
+    def _key_hash(self, view: FeatureView, entities: DataFrame) -> Column:
+        return F.xxhash64(*common_keys([entities, read_view(self._spark, view)], view.join_keys).values())
+
+    def _retrieved(self, entities: DataFrame, arrived_by: datetime | None) -> DataFrame:
+        dated, has_arrived = DatedEntities(entities, entities.columns[0]), _has_arrived(F.col(CREATED), arrived_by)
         histories = [
-            (view, features, dated.needed_rows(view, view.ttl).where(takes(view)))
+            (view, features, dated.needed_rows(view, view.ttl).where(has_arrived))
             for view, features in self._selection.stored
         ]
-        return dated.matches(histories, whole_versions=True)
+        return self._selection.project(dated.matches(histories), entities.columns)
 
-    def _corrected(self, stored: DataFrame, event_time: str, is_late: _SourceFilter) -> DataFrame:
-        def held_column(view: FeatureView) -> str:
-            return f"_held{match_column(view.name)}"
+    def _merge(
+        self, entities: DataFrame, changed: DataFrame, arrived_by: datetime | None, number: int, keep: _Keep
+    ) -> None:
+        """Add those of the entity rows that are not stored yet, and correct the stored rows of changed keys."""
+        stored, features = self._stored(), list(self._selection.columns)
+        new = _surplus(entities, stored.where(F.col(MONTH).isin(_months_of(changed))))
+        flagged = stored.withColumn(_SUSPECT, F.lit(False))
+        for view, _ in self._selection.stored:
+            keys = keep(changed.where(F.col(_VIEW) == view.name).select(_KEY, _VIEW).distinct())
+            flagged = lookup(flagged.withColumn(_KEY, self._key_hash(view, entities)), keys, [_KEY])
+            flagged = flagged.withColumn(_SUSPECT, F.col(_SUSPECT) | F.isnotnull(_VIEW)).drop(_KEY, _VIEW)
 
-        renames = {match_column(view.name): held_column(view) for view, _ in self._selection.stored}
-        challenged = self._matched(stored.drop(_CHANGE).withColumnsRenamed(renames), event_time, is_late)
-        winners, changes = {}, []
-        for view, features in self._selection.stored:
-            held, late = F.col(held_column(view)), F.col(match_column(view.name))
-            dtype = stored.schema[match_column(view.name)].dataType
-            winner = winners[match_column(view.name)] = newer_of(held, late, dtype)
-            now, then = precedence(winner, dtype), precedence(held, dtype)
-            changes += [~now[name].eqNullSafe(then[name]) for name in features]
-        change = first_label({"updated": any_of(changes)}, "same")
-        return challenged.withColumns({**winners, _CHANGE: change}).drop(*renames.values())
+        values = precedence(F.struct(*features), version_type(stored, features))
+        suspects = flagged.where(_SUSPECT).withColumn(_HELD, values).drop(*features)
+        redone = self._retrieved(keep(stack([new, suspects])), arrived_by)
+        kind = first_label({"inserted": F.isnull(_HELD), "updated": values != F.col(_HELD)}, None)
+        stamp = {_CHANGE: F.coalesce(kind, _CHANGE), _CHANGED_IN: F.nvl2(kind, F.lit(number), F.col(_CHANGED_IN))}
+        redone = keep(redone.withColumns(stamp))
+        rows = stack([flagged.where(~F.col(_SUSPECT)), redone]).drop(_SUSPECT, _HELD)
+        touched = _months_of(redone.where(F.col(_CHANGED_IN) == number))
+        export_partitions(rows.where(F.col(MONTH).isin(touched)), self._folder, MONTH)
+
+
+def _has_arrived(time: Column, by: datetime | None) -> Column:
+    return time.isNull() | (time <= moment(by)) if by else F.lit(True)
+
+
+def _whole_row(rows: DataFrame) -> Column:
+    return precedence(F.struct(*map(quoted, rows.columns)), rows.schema)
+
+
+def _checksum(rows: DataFrame) -> Column:
+    """An aggregate that changes when any row is added, repeated, edited or removed. A hash alone would skip nulls."""
+    nulls = F.array(*(F.isnull(quoted(name)) for name in rows.columns))
+    return F.sum(F.xxhash64(_whole_row(rows), nulls).cast("decimal(19)")).alias("checksum")
+
+
+def _surplus(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Like `exceptAll`, which cannot compare maps."""
+    row = F.struct(*map(quoted, rows.columns)).alias("row")
+    signed = stack(
+        side.select(_whole_row(rows).alias("compared"), row, F.lit(sign).alias("sign"))
+        for side, sign in ((rows, 1), (known, -1))
+    )
+    counted = signed.groupBy("compared").agg(F.any_value("row").alias("row"), F.sum("sign").alias("copies"))
+    return counted.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
+def _stored_months(folder: Folder) -> set[str]:
+    """The months that have a folder. Anything else that a Parquet reader would see there is refused."""
+    names = [name for name in folder.children() if not name.startswith(("_", "."))]
+    if foreign := [name for name in names if not name.startswith(f"{MONTH}=")]:
+        raise FileExistsError(f"{folder.path} holds something other than a training set: {foreign[0]}")
+    return {name.removeprefix(f"{MONTH}=") for name in names}
+
+
+def _months_of(rows: DataFrame) -> set[str]:
+    return {month for (month,) in rows.select(MONTH).dropna().distinct().collect()}
+
+
+def _month_label(entities: DataFrame, event_time: str) -> Column:
+    day = F.to_date(utc_clock(entities, event_time))
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit(_NO_MONTH)).alias(MONTH)
+
+
+def _in_months(entities: DataFrame, event_time: str, labels: Iterable[str]) -> Column:
+    """Plain ranges on the stored column rather than a test of the label, so that they reach the scan."""
+    time = F.col(quoted(event_time))
+
+    def in_month(label: str) -> Column:
+        if label == _NO_MONTH:
+            return time.isNull()
+        try:
+            start = datetime.strptime(label, "%Y-%m")
+            following = datetime(start.year + start.month // 12, start.month % 12 + 1, 1)
+        except ValueError:
+            return _month_label(entities, event_time) == label
+        return TimeRange(start, following - MICROSECOND).contains(time, entities.schema[event_time].dataType)
+
+    return any_of(map(in_month, labels))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from everthen.definitions import CREATED, EVENT_TIME
+from everthen.definitions import CREATED, EVENT_TIME, FileSource
 from everthen.plans.histories import deduplicate, merge, retain, snapshots, validity_intervals
-from everthen.plans.retrieval import DatedEntities
+from everthen.plans.references import match_column
+from everthen.plans.retrieval import DatedEntities, retrieve
 from everthen.rides import sql
-from everthen.rides.repository import NOW, driver_stats, table
-from everthen.session import shared_folder, write_and_read
+from everthen.rides.repository import DRIVER_FEATURES, NOW, driver_stats, table
+from everthen.session import shared_folder
+from everthen.sources.exports import EVENT_DATE, export_by_date
 from everthen.sources.offline import read_view
 
 _ONE_ROW_PER_HOUR = sql.newest_drivers(sql.driver_rows(), per="driver_id, event_timestamp")
@@ -77,7 +81,8 @@ QUALIFY row_number() OVER (PARTITION BY snapshot_at, driver_id ORDER BY {sql.NEW
 def source_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a smaller source that answers every retrieval from July 2024 on as the whole one would."""
     view = driver_stats(data_dir)
-    return write_and_read(retain(read_view(spark, view), view, datetime(2024, 7, 1)), shared_folder(spark, "retained"))
+    retained = retain(read_view(spark, view), view, datetime(2024, 7, 1))
+    return export_by_date(retained, shared_folder(spark, "retained")).drop(EVENT_DATE)
 
 
 SOURCE_RETENTION_SQL = f"""
@@ -92,7 +97,7 @@ def offline_source_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a source that also has the rows pushed online, so that training sees what was served."""
     view = driver_stats(data_dir)
     merged = merge(read_view(spark, view), table(spark, data_dir, "driver_writes"), view)
-    return write_and_read(merged, shared_folder(spark, "merged"))
+    return export_by_date(merged, shared_folder(spark, "merged")).drop(EVENT_DATE)
 
 
 OFFLINE_SOURCE_MERGE_SQL = f"""
@@ -102,3 +107,32 @@ SELECT merged.*, CASE
 FROM {sql.newest_drivers(sql.driver_rows(), sql.driver_rows("driver_writes"), per="driver_id, event_timestamp")} merged
 LEFT JOIN {_ONE_ROW_PER_HOUR} was ON was.driver_id = merged.driver_id AND was.event_timestamp = merged.event_timestamp
 """
+
+
+def source_partition_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the history as a folder per day, retrieve from it, and tell which days are needed and whom they serve."""
+    view, path = driver_stats(data_dir), shared_folder(spark, "by-date")
+    stored = export_by_date(read_view(spark, view), path)
+    view = replace(view, source=FileSource(path, EVENT_TIME, CREATED, date_partition_column=EVENT_DATE))
+    entities = table(spark, data_dir, "ride_requests").select(EVENT_TIME, *view.join_keys)
+    matches = retrieve(spark, [view], DRIVER_FEATURES[:1], entities).matches
+    served = matches.groupBy(F.to_date(f"{match_column(view.name)}.{EVENT_TIME}").alias(EVENT_DATE)).count()
+    needed = DatedEntities(entities).span.reaching_back(view.ttl).touches(F.col(EVENT_DATE))
+    days = stored.groupBy(EVENT_DATE).agg(F.count("*").alias("row_count"))
+    return days.join(served, EVENT_DATE, "left").select(
+        F.coalesce(F.col(EVENT_DATE).cast("string"), F.lit("none")).alias("date_label"),
+        "row_count",
+        F.coalesce(needed, F.lit(False)).alias("needed"),
+        F.coalesce("count", F.lit(0)).alias("requests_served"),
+    )
+
+
+SOURCE_PARTITION_BY_DATE_SQL = f"""
+WITH days AS (SELECT event_timestamp::DATE AS day, count(*) AS row_count FROM driver_hourly_stats GROUP BY ALL),
+served AS (SELECT f.event_timestamp::DATE AS day, count(*) AS n FROM ride_requests e {sql.join_as_of()} GROUP BY ALL)
+SELECT coalesce(day::VARCHAR, 'none') AS date_label, row_count,
+    coalesce(day BETWEEN (SELECT (min(event_timestamp) - INTERVAL 365 DAY)::DATE FROM ride_requests)
+        AND (SELECT max(event_timestamp)::DATE FROM ride_requests), false) AS needed,
+    coalesce(n, 0) AS requests_served
+FROM days LEFT JOIN served USING (day)
+"""

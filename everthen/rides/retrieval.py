@@ -13,7 +13,7 @@ from everthen.plans.references import full_name, match_column
 from everthen.plans.retrieval import as_of_join, retrieve, retrieve_lagged
 from everthen.rides import sql
 from everthen.rides.repository import DRIVER_FEATURES, NOW, driver_stats, repository, table
-from everthen.session import shared_folder, write_and_read
+from everthen.session import stored
 
 
 def requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -71,6 +71,17 @@ FROM ride_requests e {sql.join_as_of("driver_zone_stats")}
 """
 
 
+def asof_zoned_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every partner booking, whose time is an instant, with its driver's statistics, whose times are UTC."""
+    return retrieve(spark, repository(data_dir), DRIVER_FEATURES, table(spark, data_dir, "partner_bookings")).to_df()
+
+
+ASOF_ZONED_TIMES_SQL = f"""
+SELECT e.event_timestamp, e.* EXCLUDE (event_timestamp, utc), {sql.DRIVER_FEATURES}
+FROM (SELECT *, make_timestamp(epoch_us(event_timestamp)) AS utc FROM partner_bookings) e {sql.join_as_of(at="e.utc")}
+"""
+
+
 def asof_field_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with its rider's record, from account snapshots whose columns the view renames."""
     references = ["rider_profiles:lifetime_rides", "rider_profiles:stars"]
@@ -135,7 +146,7 @@ def retrieval_at_fixed_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """A batch scoring frame: every pair of driver and zone seen in a request, with its features as of now."""
     pairs = table(spark, data_dir, "ride_requests").select("driver_id", "zone_id").dropna().distinct()
     references = ["driver_hourly_stats:conv_rate", "driver_hourly_stats:acc_rate", "driver_zone_stats:pickups"]
-    entities = write_and_read(pairs, shared_folder(spark, "pairs")).withColumn(EVENT_TIME, moment(NOW))
+    entities = stored(pairs, "pairs").withColumn(EVENT_TIME, moment(NOW))
     return retrieve(spark, repository(data_dir), references, entities, full_feature_names=False).to_df()
 
 
@@ -208,7 +219,7 @@ def retrieval_chained_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     views = repository(data_dir)
     homes = retrieve(spark, views, ["rider_profiles:home_zone_id"], requests(spark, data_dir, "rider_id")).to_df()
     homes = homes.withColumnRenamed("rider_profiles__home_zone_id", "zone_id")
-    surges = retrieve(spark, views, ["zone_conditions:surge"], write_and_read(homes, shared_folder(spark, "homes")))
+    surges = retrieve(spark, views, ["zone_conditions:surge"], stored(homes, "homes"))
     return surges.to_df().withColumnsRenamed({"zone_id": "home_zone_id", "zone_conditions__surge": "home_surge"})
 
 

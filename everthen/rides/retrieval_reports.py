@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from dataclasses import replace
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from everthen.monitoring import retrievals
+from everthen.plans.references import full_name
+from everthen.plans.retrieval import retrieve
 from everthen.rides import sql
 from everthen.rides.repository import DRIVER_FEATURES, NOW, driver_stats, repository, table
 from everthen.rides.retrieval import requests
 from everthen.session import shared_folder
+from everthen.sources.entities import records_frame
 from everthen.store import FeatureStore
 from everthen.tracing import SpanLog, Tracer
 
@@ -99,3 +107,35 @@ def operation_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
         job = store.get_historical_features(table(spark, data_dir, "ride_requests"), DRIVER_FEATURES)
         job.export(f"{folder}/training-set")
     return spans.read()
+
+
+def trace_retrieval_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored spans of a retrieval that fails and of one that is taken as a frame. One never asked for has none."""
+    folder, entities = shared_folder(spark, "traced"), table(spark, data_dir, "ride_requests")
+    hourly = driver_stats(data_dir)
+    lost = replace(hourly, name="lost_stats", source=replace(hourly.source, path=f"{folder}/lost"))
+    wanted = {"driver_hourly_stats": "conv_rate", "zone_conditions": "surge"}
+    features = {"broken": {"lost_stats": "conv_rate"}, "training": wanted, "unused": wanted}
+
+    with SpanLog(spark, f"{folder}/spans") as spans:
+        jobs = {}
+        for name, of_job in features.items():
+            references, tracer = list(map(":".join, of_job.items())), Tracer([spans], trace_id=name)
+            jobs[name] = retrieve(spark, [*repository(data_dir), lost], references, entities, tracer=tracer)
+        with suppress(AnalysisException):
+            jobs["broken"].to_df()
+        frame = jobs["training"].to_df()
+
+    rows, *filled = frame.agg(F.count("*"), *(F.count(full_name(*feature)) for feature in wanted.items())).first()
+    counts = [{"view_name": view, "frame_rows": rows, "value_count": count} for view, count in zip(wanted, filled)]
+    delivered = records_frame(spark, counts, "view_name string, frame_rows bigint, value_count bigint")
+    traced = spans.read().join(delivered.withColumn("trace_id", F.lit("training")), ["trace_id", "view_name"], "left")
+    return traced.selectExpr(
+        "trace_id AS job_name",
+        "view_name",
+        "outcome",
+        "error AS error_message",
+        "1000 * duration_seconds AS duration_ms",
+        "frame_rows",
+        "value_count",
+    )

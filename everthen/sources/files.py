@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-import threading
+import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-# Where a rename would replace an existing file, as on a local disk, this keeps threads from racing.
-_RENAME_LOCK = threading.Lock()
+# Here a rename is a copy that may replace its target, while a new file appears whole and can be made exclusively.
+_OBJECT_STORES = ("s3", "s3a", "gs")
+# The paths that this process made up for what it wrote. Nothing else is ever deleted.
+_MADE: set[str] = set()
 
 
 class Folder:
@@ -17,8 +20,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._made: set[str] = set()
+        self._fs = self._entry("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}" if name else self.path
@@ -34,6 +36,14 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._entry(name)))
 
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._fs.globStatus(self._entry(pattern)))
+
+    def measure(self, name: str) -> tuple[int, int]:
+        """How many files lie at or below a name, and their bytes."""
+        summary = self._fs.getContentSummary(self._entry(name))
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))
         try:
@@ -42,33 +52,48 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
-        """Make a file appear whole or not at all. False, with nothing changed, if it exists already."""
-        draft = self.new_name(f"{name}.draft")
-        stream = self._fs.create(self._entry(draft), False)
+        """Make a file appear whole or not at all. Of several processes that try, all but one get False."""
+        scheme, draft = self._fs.getUri().getScheme(), self.new_name(f"{name}.draft")
         try:
-            stream.write(text.encode())
+            self._write(name if scheme in _OBJECT_STORES else draft, text)
+            if scheme == "file":
+                # A local rename would replace the file of a faster writer. A link fails instead.
+                os.link(*(self._fs.makeQualified(self._entry(each)).toUri().getPath() for each in (draft, name)))
+            elif scheme not in _OBJECT_STORES:
+                self.rename(draft, name)
+        except (OSError, Py4JJavaError):
+            if not self.exists(name):
+                raise
+            return False
         finally:
-            stream.close()
-        with _RENAME_LOCK:
-            created = not self.exists(name) and self._fs.rename(self._entry(draft), self._entry(name))
-        self.remove_if_own(draft)
-        if not created and not self.exists(name):
-            raise OSError(f"could not create {self.path_of(name)}")
-        return created
+            self.remove_if_own(draft)
+        return True
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free."""
+        if self.exists(new_name) or not self._fs.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"could not rename {self.path_of(name)} to {new_name}")
 
     def new_name(self, prefix: str) -> str:
-        """A name that no one else has, for something this object's owner is about to write."""
+        """A name that no one else has, for something this process is about to write."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._made.add(name)
+        _MADE.add(self.path_of(name))
         return name
 
     def remove_if_own(self, name: str) -> bool:
-        """Remove an entry, but only one that got its name from this object. Nothing else is ever deleted."""
-        if name not in self._made:
+        """Remove an entry, but only one that got its name from `new_name` in this process."""
+        if self.path_of(name) not in _MADE:
             return False
         self._fs.delete(self._entry(name), True)
-        self._made.discard(name)
+        _MADE.discard(self.path_of(name))
         return True
 
+    def _write(self, name: str, text: str) -> None:
+        stream = self._fs.create(self._entry(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def _entry(self, name: str):
-        return self._hadoop_path(self.path_of(name))
+        return self._hadoop_path(f"{self.path}/{name}")

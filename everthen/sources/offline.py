@@ -16,7 +16,7 @@ from everthen.sources.table import ParquetTable
 def scan(spark: SparkSession, view: FeatureView) -> DataFrame:
     """A view's source as it is stored. A folder that has no files yet has the declared columns and no rows."""
     table = ParquetTable(spark, view.source.path)
-    if table.snapshot().number:
+    if table.contents().number:
         return table.read()
     try:
         return spark.read.parquet(table.path)

@@ -8,6 +8,7 @@ who wrote first, late rows, retries and concurrent writers need no coordination
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from datetime import datetime
 from typing import Any
 
@@ -21,7 +22,7 @@ from everthen.functions.times import moment, utc_clock
 from everthen.functions.versions import is_expired
 from everthen.operators.latest import latest
 from everthen.sources.offline import usable
-from everthen.sources.table import Marks, ParquetTable, Snapshot
+from everthen.sources.table import ConcurrentChange, Contents, Marks, ParquetTable
 
 # Kept with every key: how many rows were written for it, and the latest time that a writer gave for one.
 ROWS_TAKEN = "rows_taken"
@@ -37,12 +38,12 @@ def stored_keys(schema: StructType) -> StructType:
 
 def count_keys(table: ParquetTable) -> int | None:
     """The keys that an online table holds, or None if there is no table. This needs no view definition."""
-    snapshot = table.snapshot()
-    if snapshot.schema is None:
+    contents = table.contents()
+    if contents.schema is None:
         return None
-    if len(snapshot.parts) <= 1:
-        return sum(snapshot.parts.values())
-    return table.read(snapshot).select(*stored_keys(snapshot.schema).names).distinct().count()
+    if len(contents.parts) <= 1:
+        return sum(contents.parts.values())
+    return table.read(contents).select(*stored_keys(contents.schema).names).distinct().count()
 
 
 class OnlineTable:
@@ -59,7 +60,7 @@ class OnlineTable:
 
     def pending_change(self) -> str:
         """What `deploy` would do: 'created', 'kept' or 'changed'. Stored rows cannot follow a change of keys."""
-        stored = self.table.snapshot().schema
+        stored = self.table.contents().schema
         if stored is None:
             return "created"
         if stored_keys(stored).simpleString() != stored_keys(self.schema).simpleString():
@@ -121,7 +122,9 @@ class OnlineTable:
         note = describe(self.table.read_part(part)) if describe else None
         if not self.table.commit(part, marks=marks, note=note, may_create=False):
             return 0
-        self.table.merge_small_parts(self._reduced)
+        if self.table.contents().is_fragmented:
+            with suppress(ConcurrentChange):
+                self.compact()
         taken = observed.get[ROWS_TAKEN] or 0
         if progress:
             progress(taken)
@@ -130,7 +133,8 @@ class OnlineTable:
     def compact(self, as_of: datetime | None = None) -> int:
         """Rewrite the table without superseded rows and, given a moment, without keys expired by then.
 
-        Returns the number of keys written. Rows that others upsert meanwhile are kept.
+        Returns the number of keys written. Rows that others upsert meanwhile are kept. The folders that this
+        process had written are removed, so a frame that was read before has to be read again.
         """
         before = self._deployed()
         rows = self._merged(before, self.view.version_columns())
@@ -140,12 +144,12 @@ class OnlineTable:
         self.table.commit(part, instead_of=before)
         return part.rows
 
-    def _deployed(self) -> Snapshot:
+    def _deployed(self) -> Contents:
         """The table as it stands, provided it has the view's columns. Only `deploy` may change those."""
-        snapshot = self.table.existing()
-        if snapshot.schema.simpleString() != self.schema.simpleString():
+        contents = self.table.existing()
+        if contents.schema.simpleString() != self.schema.simpleString():
             raise ValueError(f"view {self.view.name} is deployed with other columns; apply its definition first")
-        return snapshot
+        return contents
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         def typed(field: StructField):
@@ -158,7 +162,7 @@ class OnlineTable:
         audit = {ROWS_TAKEN: F.sum(ROWS_TAKEN), LAST_RECEIVED: F.max(LAST_RECEIVED)}
         return latest(rows, self.view.join_keys, version or self.view.version_columns(), audit)
 
-    def _merged(self, snapshot: Snapshot, version: Sequence[str]) -> DataFrame:
+    def _merged(self, contents: Contents, version: Sequence[str]) -> DataFrame:
         """A part never holds a key twice, so a table of one part is read without a shuffle."""
-        rows = self.table.read(snapshot)
-        return self._reduced(rows, version) if len(snapshot.parts) > 1 else rows
+        rows = self.table.read(contents)
+        return self._reduced(rows, version) if len(contents.parts) > 1 else rows

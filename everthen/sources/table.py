@@ -1,18 +1,16 @@
-"""Parquet output that survives stops and retries.
+"""Parquet output to which a retried write adds nothing twice.
 
-Spark's own overwrite deletes the old rows before the new ones exist, and its append doubles rows when a
-job is retried. Here every write goes to a folder of its own, and a small numbered commit file then
-lists the folders that count. A write that stopped halfway is listed nowhere, and a reader keeps the
-folders it started with.
+Every write goes to a folder of its own, and counts once a small numbered marker names that folder. The marker
+also says how far its writer has come, so rows and progress are recorded together or not at all.
 
     <path>/data/part-<id>/      plain Parquet, never changed
-    <path>/commits/<n>.json     schema, parts and marks
+    <path>/commits/<n>.json     the marker of the n-th write
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -22,12 +20,11 @@ from pyspark.sql.types import StructType
 
 from everthen.sources.files import Folder
 
-# Writer -> how far it has come, such as a stream's batch number. A mark is committed together with the
-# rows it stands for, and a write whose marks the table has reached already is a repeat and is skipped.
+# Writer -> how far it has come, such as a stream's batch number. A write whose marks are reached is a repeat.
 Marks = Mapping[str, int]
 Transform = Callable[[DataFrame], DataFrame]
 
-_MAX_PARTS = 16
+_MANY_PARTS = 16
 
 
 class ConcurrentChange(RuntimeError):
@@ -44,8 +41,8 @@ class Part:
 
 
 @dataclass(frozen=True)
-class Snapshot:
-    """A table as of one commit. `parts` gives each folder's rows; `schema` is None if there is no table."""
+class Contents:
+    """What the first `number` markers add up to. `parts` has each folder's rows. No `schema` means no table."""
 
     number: int = 0
     created_in: int = 0
@@ -56,6 +53,11 @@ class Snapshot:
     def has_reached(self, marks: Marks | None) -> bool:
         return any(writer in self.marks and self.marks[writer] >= at for writer, at in (marks or {}).items())
 
+    @property
+    def is_fragmented(self) -> bool:
+        """Whether the table has doubled in many writes, so that rewriting it costs no more than they did."""
+        return len(self.parts) > _MANY_PARTS and sum(self.parts.values()) >= 2 * max(self.parts.values())
+
 
 class ParquetTable:
     """Parquet folders whose changes take effect whole, once, or not at all."""
@@ -63,70 +65,57 @@ class ParquetTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._last_seen = Snapshot()
+        self._last_seen = Contents()
 
     @property
     def path(self) -> str:
         return self._folder.path
 
-    def snapshot(self) -> Snapshot:
-        """The latest commit. Numbers have no gaps, so it is found by probing, without listing them all."""
+    def contents(self) -> Contents:
         seen = self._last_seen
-        number, step = seen.number, 1
-        while step:
-            found = self._folder.exists(_commit_name(number + step))
-            number, step = (number + step, step * 2) if found else (number, step // 2)
-        if number > seen.number:
-            stored = json.loads(self._folder.read_text(_commit_name(number)))
-            schema = stored["schema"] and StructType.fromJson(stored["schema"])
-            seen = self._last_seen = Snapshot(number, stored["created_in"], schema, stored["parts"], stored["marks"])
+        while self._folder.exists(name := _marker_name(seen.number + 1)):
+            marker = json.loads(self._folder.read_text(name))
+            before = seen if marker["created_in"] == seen.created_in else Contents()
+            kept = {part: rows for part, rows in before.parts.items() if part not in marker["replaces"]}
+            schema, marks = marker["schema"] and StructType.fromJson(marker["schema"]), before.marks | marker["marks"]
+            seen = Contents(seen.number + 1, marker["created_in"], schema, kept | marker["adds"], marks)
+        self._last_seen = seen
         return seen
 
     def exists(self) -> bool:
-        return self.snapshot().schema is not None
+        return self.contents().schema is not None
 
-    def existing(self) -> Snapshot:
-        snapshot = self.snapshot()
-        if snapshot.schema is None:
+    def existing(self) -> Contents:
+        contents = self.contents()
+        if contents.schema is None:
             raise FileNotFoundError(f"there is no finished table at {self.path}")
-        return snapshot
-
-    def folders(self) -> list[str]:
-        """The plain Parquet folders that make up the table now, for readers outside this library."""
-        return [self._folder.path_of(name) for name in self.existing().parts]
+        return contents
 
-    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
-        snapshot = snapshot or self.existing()
-        return self._read(list(snapshot.parts), snapshot.schema)
+    def read(self, contents: Contents | None = None) -> DataFrame:
+        contents = contents or self.existing()
+        return self._read(contents.parts, contents.schema)
 
     def read_part(self, part: Part) -> DataFrame:
         return self._read([part.name], part.schema)
 
     def read_notes(self, schema: str) -> DataFrame:
-        """The notes that writers have left with their commits since the table was created."""
+        """The notes that writers have left in their markers since the table was created."""
         created_in = self.existing().created_in
-        commits = self.spark.read.schema(f"created_in bigint, note struct<{schema}>").option("pathGlobFilter", "*.json")
-        commits = commits.json(self._folder.path_of("commits"))
-        return commits.where((F.col("created_in") == created_in) & F.isnotnull("note")).select("note.*")
+        markers = self.spark.read.schema(f"created_in bigint, note struct<{schema}>").option("pathGlobFilter", "*.json")
+        markers = markers.json(self._folder.path_of("commits"))
+        return markers.where((F.col("created_in") == created_in) & F.isnotnull("note")).select("note.*")
 
     def create(self, schema: StructType) -> None:
         """Make an empty table unless there is one."""
-        while (now := self.snapshot()).schema is None:
-            self._try_commit(Snapshot(now.number + 1, now.number + 1, schema))
+        if not self.exists():
+            self.commit(Part("", 0, schema))
 
     def append(self, frame: DataFrame, marks: Marks | None = None, reduce: Transform | None = None) -> None:
-        """Add rows, unless `marks` show this to be a repeat. See `merge_small_parts` for `reduce`."""
-        if not self.snapshot().has_reached(marks):
+        """Add rows, unless `marks` show this to be a repeat. Given `reduce`, a fragmented table is rewritten by it."""
+        if not self.contents().has_reached(marks):
             self.commit(self.stage(frame), marks=marks)
-            self.merge_small_parts(reduce)
-
-    def replace(self, frame: DataFrame, marks: Marks | None = None) -> None:
-        """Start the table over with these rows and marks. Until they are all written, the old ones stand."""
-        part = self.stage(frame)
-        while True:
-            number = self.snapshot().number + 1
-            if self._try_commit(Snapshot(number, number, part.schema, {part.name: part.rows}, marks or {})):
-                return
+        if reduce and (now := self.contents()).is_fragmented:
+            self.commit(self.stage(reduce(self.read(now))), instead_of=now)
 
     def stage(self, frame: DataFrame) -> Part:
         name, written = self._folder.new_name("data/part"), Observation()
@@ -137,7 +126,7 @@ class ParquetTable:
         self,
         part: Part,
         *,
-        instead_of: Snapshot | None = None,
+        instead_of: Contents | None = None,
         marks: Marks | None = None,
         note: Mapping[str, Any] | None = None,
         may_create: bool = True,
@@ -145,71 +134,40 @@ class ParquetTable:
         """Make a staged part count. False if `marks` show that it is a repeat.
 
         Args:
-            instead_of: the parts that this one was made from and now stands for. Parts that others
-                have appended since then stay.
+            instead_of: the parts that this one was made from and now stands for. Those that this process wrote
+                are removed. Parts that others have appended since then stay.
         """
         replaced = instead_of.parts if instead_of else {}
-        while True:
-            now = self.snapshot()
-            if now.has_reached(marks):
-                return False
+        while not (now := self.contents()).has_reached(marks):
             if now.schema is None and (instead_of or not may_create):
                 raise ConcurrentChange(f"{self.path} was dropped")
             if not replaced.keys() <= now.parts.keys():
                 raise ConcurrentChange(f"{self.path} was rewritten by another job")
-            kept = {name: rows for name, rows in now.parts.items() if name not in replaced}
-            if now.schema and (kept or not instead_of) and now.schema.simpleString() != part.schema.simpleString():
+            replaces_all = instead_of and len(replaced) == len(now.parts)
+            if now.schema and not replaces_all and now.schema.simpleString() != part.schema.simpleString():
                 raise ConcurrentChange(f"{self.path} has the columns {now.schema.simpleString()}")
-            parts = {**kept, part.name: part.rows} if part.rows else kept
-            created_in = now.created_in if now.schema else now.number + 1
-            changed = Snapshot(now.number + 1, created_in, part.schema, parts, {**now.marks, **(marks or {})})
-            if self._try_commit(changed, note):
+            marker = {"created_in": now.created_in or now.number + 1, "schema": part.schema.jsonValue(), "note": note}
+            marker |= {"adds": {part.name: part.rows} if part.rows else {}, "replaces": replaced, "marks": marks or {}}
+            if self._folder.create_text(_marker_name(now.number + 1), json.dumps(marker)):
+                for name in replaced if part.rows else [*replaced, part.name]:
+                    self._folder.remove_if_own(name)
                 return True
-
-    def merge_small_parts(self, reduce: Transform | None = None) -> None:
-        """Once there are many parts, rewrite the smaller half as one, leaving the bulk of the table alone.
-
-        Args:
-            reduce: drops rows that other rows of the same parts have superseded.
-        """
-        now = self.snapshot()
-        if len(now.parts) > _MAX_PARTS:
-            smaller = dict(sorted(now.parts.items(), key=lambda part: part[1])[: len(now.parts) // 2])
-            rows = self._read(list(smaller), now.schema)
-            merged = self.stage(reduce(rows) if reduce else rows)
-            try:
-                self.commit(merged, instead_of=Snapshot(parts=smaller))
-            except ConcurrentChange:
-                self._folder.remove_if_own(merged.name)
+        return False
 
     def drop(self) -> list[str]:
-        """End the table, with its marks, and `vacuum`. Dropping a table that is not there is harmless."""
-        while (now := self.snapshot()).schema is not None:
-            self._try_commit(Snapshot(now.number + 1))
-        return self.vacuum()
+        """End the table, with its marks, and remove the folders that this process wrote. Repeating it is harmless.
 
-    def vacuum(self) -> list[str]:
-        """Delete the folders that this object wrote and that no longer count. Nothing may be using them.
-
-        Returns the unused folders that other runs wrote. Those are for the storage's owner to delete.
+        Returns the folders that other runs wrote. Nothing uses them any more; they are for their owner to delete.
         """
-        live = self.snapshot().parts
-        unused = [name for child in self._folder.children("data") if (name := f"data/{child}") not in live]
+        ended = {"created_in": 0, "schema": None, "adds": {}, "replaces": {}, "marks": {}}
+        while (now := self.contents()).schema is not None:
+            self._folder.create_text(_marker_name(now.number + 1), json.dumps(ended))
+        unused = [f"data/{child}" for child in self._folder.children("data")]
         return [self._folder.path_of(name) for name in unused if not self._folder.remove_if_own(name)]
 
-    def _read(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+    def _read(self, parts: Iterable[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self._folder.path_of, parts))
 
-    def _try_commit(self, snapshot: Snapshot, note: Mapping[str, Any] | None = None) -> bool:
-        stored = {
-            "created_in": snapshot.created_in,
-            "schema": snapshot.schema and snapshot.schema.jsonValue(),
-            "parts": dict(snapshot.parts),
-            "marks": dict(snapshot.marks),
-            "note": note,
-        }
-        return self._folder.create_text(_commit_name(snapshot.number), json.dumps(stored))
-
 
-def _commit_name(number: int) -> str:
+def _marker_name(number: int) -> str:
     return f"commits/{number:012d}.json"

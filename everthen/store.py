@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from typing import Any
@@ -10,9 +11,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegralType
 
-from everthen.definitions import Definition, FeatureView, OnDemandView, Repository
-from everthen.functions.columns import all_of
+from everthen.definitions import Definition, FeatureView, OnDemandView, Repository, check_name
 from everthen.monitoring.validation import check_schema
 from everthen.plans import materialization
 from everthen.plans.references import resolve
@@ -32,8 +33,23 @@ Validator = Callable[[FeatureView, DataFrame], Any]
 # A custom deployment step. It gets a view's name and what became of its online table, as `apply` returns it.
 DeployHook = Callable[[str, str], Any]
 
+_log = logging.getLogger(__name__)
 _POSITION = "_request_position"
-_MAX_KEYS_IN_FILTER = 1000
+
+
+class ViewRefused(ValueError):
+    """A validator raised for the view `view_name`. Its error is the cause of this one."""
+
+    def __init__(self, view_name: str, reason: Exception) -> None:
+        super().__init__(f"view {view_name} was refused: {reason}")
+        self.view_name = view_name
+
+
+def project_folder(root: str, project: str | None) -> str:
+    if project is None:
+        return root
+    check_name("project", project)
+    return f"{str(root).rstrip('/')}/projects/{project}"
 
 
 class FeatureStore:
@@ -43,8 +59,10 @@ class FeatureStore:
 
     Args:
         definitions: what is deployed already, for a process that uses the store without applying anything.
+        project: keeps these tables apart from those of other projects under the same root.
         validators: run on every view before an apply changes anything.
-        deploy_hooks: run after each online table that an apply or a teardown has dealt with.
+        deploy_hooks: run for each online table that an apply or a teardown has dealt with, once the store
+            knows the new definitions.
     """
 
     def __init__(
@@ -53,13 +71,14 @@ class FeatureStore:
         root: str,
         definitions: Iterable[Definition] = (),
         *,
+        project: str | None = None,
         validators: Iterable[Validator] = (),
         deploy_hooks: Iterable[DeployHook] = (),
         tracer: Tracer | None = None,
     ) -> None:
         self.spark = spark
         self.repository = Repository(definitions)
-        self._root = Folder(spark, root)
+        self._root = Folder(spark, project_folder(root, project))
         self._validators = list(validators)
         self._deploy_hooks = list(deploy_hooks)
         self._tracer = tracer or Tracer()
@@ -96,17 +115,21 @@ class FeatureStore:
         outcomes = {}
         for name in sorted(unwanted - set(online)):
             if self._table(name).exists():
-                self._drop(name)
+                if left_over := self._drop(name):
+                    _log.warning("Earlier runs left these folders of view %s, now unused: %s", name, left_over)
                 outcomes[name] = "dropped"
         for name, view in online.items():
             outcomes[name] = self._deploy(view)
         self.repository = repository
+        for name in online:
+            with self._tracer.span("apply", name, failures_only=True):
+                self._announce(name, outcomes[name])
         return outcomes
 
     def teardown(self) -> list[str]:
         """Stop all ingestion and drop every online table with its recorded end. Sources are not touched.
 
-        Data that this object wrote is deleted. Returns the folders that earlier runs wrote: nothing uses
+        Data that this process wrote is deleted. Returns the folders that earlier runs wrote: nothing uses
         them any more, and they are left for the storage's owner to delete.
         """
         left_over = [folder for name in self._root.children("online") for folder in self._drop(name)]
@@ -151,14 +174,19 @@ class FeatureStore:
         """Drop superseded rows and, given a moment, the keys expired by then. Returns the keys that remain."""
         return self._for_each("compact", views, lambda online: online.compact(as_of))
 
-    def online_write_batch(self, view: FeatureView | str, rows: Any, progress: Progress | None = None) -> int:
-        """Upsert a frame or a list of dictionaries of keys, features, event time and optional created time."""
+    def online_write_batch(
+        self, view: FeatureView | str, rows: Any, progress: Progress | None = None, batch_id: int | str | None = None
+    ) -> int:
+        """Upsert a frame or a list of dictionaries of keys, features, event time and optional created time.
+
+        A batch whose `batch_id` the table has taken before is a retry, and is skipped.
+        """
         with self._tracer.span("write_online", _name_of(view)):
             online = self.online_table(view)
             if _is_records(rows) and not rows:
                 return 0
             batch = records_frame(self.spark, rows) if _is_records(rows) else entity_frame(self.spark, rows)
-            return online.upsert(batch, progress=progress)
+            return online.upsert(batch, marks=None if batch_id is None else {f"batch {batch_id}": 0}, progress=progress)
 
     def online_read(
         self, view: FeatureView | str, entity_keys: Any, requested_features: Sequence[str] | None = None
@@ -234,7 +262,10 @@ class FeatureStore:
             if view.online:
                 OnlineTable(self._table(view.name), view).pending_change()
             for validator in self._validators:
-                validator(view, view_rows(stored, view))
+                try:
+                    validator(view, view_rows(stored, view))
+                except Exception as reason:
+                    raise ViewRefused(view.name, reason) from reason
 
     def _deploy(self, view: FeatureView) -> str:
         with self._tracer.span("apply", view.name):
@@ -248,7 +279,6 @@ class FeatureStore:
                 self._ingestions[view.name] = ingest_messages(
                     view.stream_source, [online], self.quarantine(view), checkpoint, skip_other_views=True
                 )
-            self._announce(view.name, outcome)
             return outcome
 
     def _drop(self, name: str) -> list[str]:
@@ -282,11 +312,13 @@ class FeatureStore:
         return dict(zip(names, in_parallel(self.spark, traced, tables)))
 
     def _stored_for(self, asked: Any, view: FeatureView, features: Sequence[str] | None) -> DataFrame:
-        """A view's online rows. A short list of keys becomes a filter on the scan, which then skips row groups."""
+        """A view's online rows. The range of a list's integer keys becomes a filter by which the scan skips files."""
         stored = self.online_table(view).read(features)
-        if not _is_records(asked) or len(asked) > _MAX_KEYS_IN_FILTER:
-            return stored
-        return stored.where(all_of(F.col(key).isin([row.get(key) for row in asked]) for key in view.join_keys))
+        for key, dtype in view.key_types.items() if _is_records(asked) else ():
+            values = [row[key] for row in asked if row.get(key) is not None]
+            if isinstance(dtype, IntegralType) and values and all(type(value) is int for value in values):
+                stored = stored.where(F.col(key).between(min(values), max(values)))
+        return stored
 
     def _requests(self, rows: Any, columns: Sequence[str]) -> DataFrame:
         if not _is_records(rows):

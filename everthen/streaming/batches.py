@@ -23,11 +23,7 @@ def read_stream(spark: SparkSession, source: StreamSource) -> DataFrame:
 
 
 def for_each_batch(
-    stream: DataFrame,
-    source: StreamSource,
-    checkpoint: str,
-    take: Callable[[DataFrame, Marks], None],
-    output_mode: str = "append",
+    stream: DataFrame, source: StreamSource, checkpoint: str, take: Callable[[DataFrame, Marks], None]
 ) -> StreamingQuery:
     """Start a job that calls `take` with every micro-batch and the marks to commit its writes under.
 
@@ -40,7 +36,7 @@ def for_each_batch(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         take(batch, {f"stream {query_id or checkpoint}": number})
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(take_marked)
+    writer = stream.writeStream.foreachBatch(take_marked)
     writer = writer.option("checkpointLocation", str(checkpoint))
     if source.interval is None:
         return writer.trigger(availableNow=True).start()

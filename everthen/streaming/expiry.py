@@ -9,25 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from everthen.definitions import EVENT_TIME, FeatureView, StreamSource
-from everthen.functions.times import MICROSECOND, moment
+from everthen.functions.times import floor_to, micros, moment
 from everthen.functions.versions import is_expired
-from everthen.session import configured
 from everthen.sources.offline import usable, view_rows
-from everthen.sources.table import ParquetTable
+from everthen.sources.table import Marks, ParquetTable
 from everthen.streaming.batches import for_each_batch, read_stream
 
-# Each task joins its own rows into sessions before the shuffle, so that a hot key sends only a few.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 _FIRST, _LAST, _RESUMED = "first_observed_at", "last_observed_at", "resumed_at"
 
 
 class ExpiryWatch:
     """Follows a stream of a view's source rows, and keeps the spells in which each key had valid values.
 
-    A spell is a session window whose gap is the maximum age, and a silence is what lies between two.
-    There is no watermark, so a row of any age can still join two spells or start one between them. The
-    state is one row per spell: it grows with the number of alerts, not with the rows seen. Every batch
-    stores all spells anew, so a job that runs for long should `vacuum` its `spells` while it is stopped.
+    A spell is a run of observations that lie at most the maximum age apart, and a silence is what lies between
+    two. A batch adds only its own spells and reads none of the others. Spells that touch are joined when they
+    are read, and for good once their table has doubled. So there is no watermark and no state in the executors,
+    and a row of any age can still join two spells or start one between them.
     """
 
     def __init__(self, spark: SparkSession, source: StreamSource, path: str, view: FeatureView) -> None:
@@ -37,21 +34,28 @@ class ExpiryWatch:
         self._source, self._view, self._checkpoint = source, view, f"{path}/checkpoint"
 
     def start(self) -> StreamingQuery:
-        spark, view = self.spells.spark, self._view
-        rows = usable(view_rows(read_stream(spark, self._source), view), view)
-        session = F.session_window(EVENT_TIME, f"{view.ttl // MICROSECOND} microseconds")
-        spells = rows.groupBy(*view.join_keys, session).agg(
-            F.min(EVENT_TIME).alias(_FIRST), F.max(EVENT_TIME).alias(_LAST)
-        )
-        spells = spells.select(*view.join_keys, _FIRST, _LAST)
-        with configured(spark, _MERGE_BEFORE_SHUFFLE):
-            return for_each_batch(spells, self._source, self._checkpoint, self.spells.replace, output_mode="complete")
+        rows = usable(view_rows(read_stream(self.spells.spark, self._source), self._view), self._view)
+        rows = rows.select(*self._view.join_keys, EVENT_TIME)
+        return for_each_batch(rows, self._source, self._checkpoint, self._take)
 
     def alerts(self, now: datetime) -> DataFrame:
         """Per silence as of `now`: the last time before it, when values ran out, and when they resumed, if ever."""
         keys, max_age = self._view.join_keys, self._view.ttl
-        # Spells lie more than the maximum age apart, so even a hot key has few.
         resumed = F.lead(_FIRST).over(Window.partitionBy(*keys).orderBy(_FIRST))
-        spells = self.spells.read().where(F.col(_FIRST) <= moment(now)).withColumn(_RESUMED, resumed)
+        spells = self._joined(self.spells.read().where(F.col(_FIRST) <= moment(now))).withColumn(_RESUMED, resumed)
         silences = spells.where(is_expired(F.col(_LAST), F.coalesce(_RESUMED, moment(now)), max_age))
         return silences.select(*keys, _LAST, (F.col(_LAST) + F.lit(max_age)).alias("expired_after"), _RESUMED)
+
+    def _take(self, batch: DataFrame, marks: Marks) -> None:
+        """A period as long as the maximum age holds no silence, so even a hot key leaves one row per period."""
+        periods = batch.groupBy(*self._view.join_keys, floor_to(micros(EVENT_TIME), self._view.ttl).alias("_period"))
+        spells = periods.agg(F.min(EVENT_TIME).alias(_FIRST), F.max(EVENT_TIME).alias(_LAST))
+        self.spells.append(self._joined(spells), marks, self._joined)
+
+    def _joined(self, spells: DataFrame) -> DataFrame:
+        keys = self._view.join_keys
+        in_order = Window.partitionBy(*keys).orderBy(_FIRST)
+        seen_until = F.max(_LAST).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        marked = spells.withColumn("_resumes", is_expired(seen_until, F.col(_FIRST), self._view.ttl))
+        numbered = marked.withColumn("_spell", F.count_if("_resumes").over(in_order)).groupBy(*keys, "_spell")
+        return numbered.agg(F.min(_FIRST).alias(_FIRST), F.max(_LAST).alias(_LAST)).drop("_spell")

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from everthen.definitions import CREATED, EVENT_TIME, FileSource, StreamSource
-from everthen.functions.columns import aliased, all_present
+from everthen.functions.columns import aliased, all_present, is_among
 from everthen.functions.times import HOUR, floor_to, from_micros, micros, utc_clock
 from everthen.operators.lookup import with_keys_in
-from everthen.streaming.restatement import RestatingJob, bounds
+from everthen.streaming.restatement import RestatingJob
 
 COPIES = "copies"
 _HOUR = "_hour"
@@ -49,18 +49,16 @@ class HourlyAggregates(RestatingJob):
         return rows.select(*self._keys, hour.alias(_HOUR), *aliased(self._inputs))
 
     def _entries(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*batch.columns).agg(F.count("*").alias(COPIES))
+        return batch.groupBy(*batch.columns).agg(F.count("*").alias(COPIES)).sortWithinPartitions(_HOUR)
 
     def _compute(self, entries: DataFrame) -> DataFrame:
         hours = entries.groupBy(*self._keys, _HOUR).agg(*aliased(self._aggregates))
         return hours.select(*self._keys, self._stamp(from_micros(_HOUR)).alias(self._label), *self._aggregates)
 
     def _restate(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-        hours = bounds(fresh, _HOUR)
-        if hours is None:
-            return self._compute(fresh)
-        nearby = earlier.where(F.col(_HOUR).between(*hours))
-        return self._compute(with_keys_in(nearby, fresh, [*self._keys, _HOUR]).unionByName(fresh))
+        """The scan skips all but the batch's own hours, so one late row costs its hour and not the time since."""
+        touched = earlier.where(is_among(_HOUR, [hour for (hour,) in fresh.select(_HOUR).distinct().collect()]))
+        return self._compute(with_keys_in(touched, fresh, [*self._keys, _HOUR]).unionByName(fresh))
 
     def _stamp(self, hour_start: Column) -> Column:
         return hour_start

@@ -6,15 +6,17 @@ so there is no watermark, and neither arrival order nor the cutting into batches
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from everthen.definitions import CREATED, EVENT_TIME, FeatureView, StreamSource
+from everthen.functions.columns import quoted
+from everthen.functions.payloads import PARSER_SETTINGS
 from everthen.functions.times import TimeRange, utc_clock
-from everthen.session import in_parallel, persisted
+from everthen.session import configured, in_parallel, persisted
 from everthen.sources.files import Folder
 from everthen.sources.offline import view_rows
 from everthen.sources.online import OnlineTable
@@ -62,15 +64,18 @@ def ingest_messages(
             quarantine.append(rejected(decoded), marks)
             in_parallel(decoded.sparkSession, upsert, tables)
 
-    return for_each_batch(decode(messages, views), source, checkpoint, take)
+    return _for_each_decoded(messages, views, source, checkpoint, take)
 
 
 def quarantine_messages(
     source: StreamSource, views: Sequence[FeatureView], quarantine: ParquetTable, checkpoint: str
 ) -> StreamingQuery:
     """Only check raw messages, and keep the rejected ones for repair."""
-    decoded = decode(read_stream(quarantine.spark, source), views)
-    return for_each_batch(decoded, source, checkpoint, lambda batch, marks: quarantine.append(rejected(batch), marks))
+
+    def take(decoded: DataFrame, marks: Marks) -> None:
+        quarantine.append(rejected(decoded), marks)
+
+    return _for_each_decoded(read_stream(quarantine.spark, source), views, source, checkpoint, take)
 
 
 def log_messages(spark: SparkSession, source: StreamSource, view: FeatureView, checkpoint: str) -> StreamingQuery:
@@ -78,24 +83,37 @@ def log_messages(spark: SparkSession, source: StreamSource, view: FeatureView, c
 
     A batch adds only the rows that the folder lacks. That covers content resent at any later time and
     a batch that is run again after part of it was written, and it needs no state that grows. With a
-    date partition column, only the days that the batch spans are read for the comparison.
+    date partition column, only the days that the batch has rows on are read for the comparison.
     """
     folder = Folder(spark, view.source.path)
     messages = read_stream(spark, source).where(F.col(VIEW_NAME) == view.name)
 
     def take(decoded: DataFrame, marks: Marks) -> None:
         with persisted(_as_stored(accepted(decoded, view), view)) as arrived:
-            rows = view_rows(arrived, view).distinct()
+            rows, day = view_rows(arrived, view).distinct(), view.source.date_partition_column
             if folder.exists():
                 stored = decoded.sparkSession.read.schema(arrived.schema).parquet(folder.path)
+                if day:
+                    days = [text for (text,) in arrived.select(F.col(quoted(day)).cast("string")).distinct().collect()]
+                    stored = stored.where(F.col(quoted(day)).cast("string").isin(days))
                 span = TimeRange.spanned_by(view_rows(arrived, view), EVENT_TIME)
                 rows = rows.subtract(view_rows(stored, view, span))
-            day = view.source.date_partition_column
             new = _as_stored(rows, view)
             writer = new.hint("rebalance", day).write.partitionBy(day) if day else new.write
             writer.parquet(folder.path, mode="append")
 
-    return for_each_batch(decode(messages, [view]), source, checkpoint, take)
+    return _for_each_decoded(messages, [view], source, checkpoint, take)
+
+
+def _for_each_decoded(
+    messages: DataFrame,
+    views: Sequence[FeatureView],
+    source: StreamSource,
+    checkpoint: str,
+    take: Callable[[DataFrame, Marks], None],
+) -> StreamingQuery:
+    with configured(messages.sparkSession, PARSER_SETTINGS):
+        return for_each_batch(decode(messages, views), source, checkpoint, take)
 
 
 def _as_stored(rows: DataFrame, view: FeatureView) -> DataFrame:

@@ -46,10 +46,10 @@ class RestatingJob(ABC):
         return for_each_batch(self._stream(), self.source, self._checkpoint, self._take)
 
     def read(self) -> DataFrame:
-        """The results as they stand, each in its latest statement."""
-        snapshot = self.results.existing()
-        rows = self.results.read(snapshot)
-        return (self._current(rows) if len(snapshot.parts) > 1 else rows).drop(CREATED)
+        """The results as they stand, each in its latest statement. No part holds a result twice."""
+        contents = self.results.existing()
+        rows = self.results.read(contents)
+        return (self._current(rows) if len(contents.parts) > 1 else rows).drop(CREATED)
 
     def _stream(self) -> DataFrame:
         return read_stream(self.spark, self.source)
@@ -68,26 +68,19 @@ class RestatingJob(ABC):
 
     def _take(self, batch: DataFrame, marks: Marks) -> None:
         """The ledger is committed last. Until it is, a replay starts from the same entries as the first try."""
-        known = self.ledger.snapshot()
+        known = self.ledger.contents()
         if known.has_reached(marks):
             return
         part = self.ledger.stage(self._entries(batch))
         fresh = self.ledger.read_part(part)
         results = self._restate(self.ledger.read(known), fresh) if known.parts else self._compute(fresh)
 
-        last_created = self.results.snapshot().marks.get(_CREATED_MARK, 0)
+        last_created = self.results.contents().marks.get(_CREATED_MARK, 0)
         created = max(datetime_to_micros(datetime.now(timezone.utc)), last_created + 1)
         stamped = results.withColumn(CREATED, from_micros(F.lit(created)))
-        self.results.append(stamped, {**marks, _CREATED_MARK: created}, self._current)
+        self.results.append(self._current(stamped), {**marks, _CREATED_MARK: created}, self._current)
         self.ledger.commit(part, marks=marks)
-        self.ledger.merge_small_parts()
 
     def _current(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in (*self._result_keys, CREATED)]
         return latest(rows, self._result_keys, [CREATED, *values]).select(*rows.columns)
-
-
-def bounds(entries: DataFrame, position: str) -> tuple[int, int] | None:
-    """The least and greatest of a bigint column, as literals that let a scan of the ledger skip row groups."""
-    least, greatest = entries.agg(F.min(position), F.max(position)).first()
-    return None if least is None else (least, greatest)

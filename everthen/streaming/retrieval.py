@@ -5,10 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from everthen.definitions import Definition, StreamSource
-from everthen.plans.retrieval import retrieve
+from everthen.definitions import EVENT_TIME, Definition, FeatureView, StreamSource
+from everthen.functions.columns import is_among
+from everthen.operators.buckets import BUCKET, BUCKETS, buckets_of, key_bucket
+from everthen.plans.references import resolve
+from everthen.plans.retrieval import DatedEntities
+from everthen.session import write_and_read
+from everthen.sources.entities import event_time_column
+from everthen.sources.files import Folder
+from everthen.sources.offline import read_view, usable
 from everthen.sources.table import Marks, ParquetTable
 from everthen.streaming.batches import for_each_batch, read_stream
 
@@ -22,14 +30,46 @@ def retrieve_continuously(
 ) -> StreamingQuery:
     """Append each entity row to `output` exactly once, with its point-in-time features.
 
-    Every micro-batch is a batch retrieval, and so reads only the times, and for a small batch only the
-    keys, that it needs. A row gets what the sources hold when it arrives.
+    A row gets what the sources hold when it arrives. A source that stays the same from one batch to the next is
+    copied once, clustered by key, under the checkpoint. Later batches read only their own keys' share of it.
     """
-    definitions = list(definitions)
     entities = read_stream(output.spark, source)
-    retrieve(output.spark, definitions, references, entities)
+    selection, event_time = resolve(definitions, references, full_feature_names=True), event_time_column(entities)
+    selection.check(entities)
+    histories = [(_History(view, Folder(output.spark, checkpoint)), features) for view, features in selection.stored]
 
     def take(batch: DataFrame, marks: Marks) -> None:
-        output.append(retrieve(batch.sparkSession, definitions, references, batch).to_df(), marks)
+        dated = DatedEntities(batch, event_time)
+        matches = dated.matches([(history.view, features, history.rows_for(dated)) for history, features in histories])
+        output.append(selection.project(matches, list(dict.fromkeys([event_time, *batch.columns]))), marks)
 
     return for_each_batch(entities, source, checkpoint, take)
+
+
+class _History:
+    """A view's source, and the clustered copy of it for as long as the source's files are the same."""
+
+    def __init__(self, view: FeatureView, folder: Folder) -> None:
+        self.view, self._folder = view, folder
+        self._files: set[str] | None = None
+        self._copy: DataFrame | None = None
+        self._name = ""
+
+    def rows_for(self, dated: DatedEntities) -> DataFrame:
+        view, keys = self.view, self.view.join_keys
+        whole = usable(read_view(dated.rows.sparkSession, view), view)
+        if (files := set(whole.inputFiles())) != self._files:
+            self._folder.remove_if_own(self._name)
+            self._files, self._copy = files, None
+            return dated.needed_rows(view, view.ttl)
+
+        typed = dated.rows.select(*(F.col(key).try_cast(whole.schema[key].dataType).alias(key) for key in keys))
+        buckets = buckets_of(typed, keys)
+        if len(buckets) > BUCKETS / 2:
+            return dated.needed_rows(view, view.ttl)
+        if self._copy is None:
+            self._name = self._folder.new_name(f"clustered/{view.name}")
+            clustered = whole.withColumn(BUCKET, key_bucket(keys)).orderBy(BUCKET, EVENT_TIME)
+            self._copy = write_and_read(clustered, self._folder.path_of(self._name))
+        in_reach = dated.span.reaching_back(view.ttl).contains(F.col(EVENT_TIME))
+        return self._copy.where(is_among(BUCKET, buckets) & in_reach).drop(BUCKET)

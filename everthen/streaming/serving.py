@@ -11,18 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from everthen.definitions import EVENT_TIME, FeatureView, StreamSource
-from everthen.functions.columns import all_present, first_label, stack
+from everthen.functions.columns import all_present, first_label, is_among, stack
 from everthen.functions.times import HOUR, MICROSECOND, from_micros, micros, moment, utc_clock
 from everthen.functions.versions import newest, precedence
 from everthen.operators.asof import NO_LAG, Timeline, attach_newest
-from everthen.operators.lookup import with_keys_in
+from everthen.operators.buckets import BUCKET, buckets_of, sorted_by_bucket
+from everthen.operators.lookup import lookup
 from everthen.operators.neighbours import with_newest_before
 from everthen.sources.offline import usable
 from everthen.sources.table import ParquetTable
 from everthen.streaming.batches import read_stream
-from everthen.streaming.restatement import RestatingJob, bounds
+from everthen.streaming.restatement import RestatingJob
 
-_AT, _ROW, _HELD = "_at", "_row", "_held"
+_AT, _ROW, _HELD, _START, _SUMMED_UP = "_at", "_row", "_held", "_start", "_summed_up"
 _SUMMARIZED_TO = "summarized_to"
 _UNSUMMARIZED = HOUR // MICROSECOND
 
@@ -32,12 +33,16 @@ def _as_entries(rows: DataFrame, view: FeatureView, received_at: Column, *others
     return usable(rows, view).select(*others, *view.join_keys, micros(received_at).alias(_AT), version.alias(_ROW))
 
 
+def _is_before(time: Column) -> Column:
+    return F.isnull(_AT) | (F.col(_AT) < time)
+
+
 class _HeldRowsJob(RestatingJob):
     """A job whose results depend on the row that a key held at some moment.
 
-    A batch can change nothing before its oldest entry, so all it needs of those times is each key's newest
-    row. A summary keeps these for all but the last hour. The cost of a batch therefore does not grow with
-    the history, unless it reaches back further than that and has to read the ledger itself.
+    A batch can change nothing for a key before its oldest entry for that key, so all it needs of those times
+    is the key's newest row. A summary keeps these for all but the last hour. Only for the keys with entries
+    older than that is the ledger itself read, by their buckets. So a late row costs its own key's history.
     """
 
     def __init__(
@@ -47,41 +52,49 @@ class _HeldRowsJob(RestatingJob):
         self.summary = ParquetTable(spark, f"{path}/summary")
         self._view = view
 
+    def _without_copies(self, entries: DataFrame) -> DataFrame:
+        return entries
+
+    def _entries(self, batch: DataFrame) -> DataFrame:
+        return sorted_by_bucket(self._without_copies(batch), self._view.join_keys)
+
     def _restate(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-        keys, times = self._view.join_keys, bounds(fresh, _AT)
-        if times is None:
+        keys, until = self._view.join_keys, self._update_summary(earlier, fresh)
+        if until is None:
             return self._compute(fresh)
-        start, _ = times
-        held = self._newest_per_key(with_keys_in(self._rows_before(start, earlier), fresh, keys))
-        since = with_keys_in(earlier.where(F.col(_AT) >= start), fresh, keys)
-        self._update_summary(start, earlier, fresh)
-        return self._compute(self._entries(stack([fresh, since, held])))
-
-    def _rows_before(self, start: int, earlier: DataFrame) -> DataFrame:
-        """Rows among which is each key's newest before `start`."""
-        before, until = earlier.where(F.col(_AT) < start), self._summarized_to()
-        if until is None or start < until:
-            return before
-        return stack([self.summary.read(), before.where(F.col(_AT) >= until)])
-
-    def _update_summary(self, start: int, earlier: DataFrame, fresh: DataFrame) -> None:
-        """Adding a row to the summary twice changes nothing, so a batch that is run again does no harm."""
-        until, goal = self._summarized_to(), start - _UNSUMMARIZED
-        if until is not None and start < until:
-            self.summary.append(self._newest_per_key(fresh.where(F.col(_AT) < until)), reduce=self._newest_per_key)
-        elif until is None or goal - until > _UNSUMMARIZED:
-            aged = earlier if until is None else earlier.where(F.col(_AT) >= until)
-            winners = self._newest_per_key(aged.where(F.col(_AT) < goal))
-            self.summary.append(winners, {_SUMMARIZED_TO: goal}, self._newest_per_key)
-
-    def _summarized_to(self) -> int | None:
-        return self.summary.snapshot().marks.get(_SUMMARIZED_TO)
+        is_old, start = _is_before(F.lit(until)), F.col(_START)
+        summary = self.summary.read().where(is_among(BUCKET, buckets_of(fresh, keys)))
+        of_late_keys = earlier.where(is_old & is_among(BUCKET, buckets_of(fresh.where(F.col(_AT) < until), keys)))
+        known = stack([earlier.where(F.col(_AT) >= until), of_late_keys, summary.withColumn(_SUMMED_UP, F.lit(True))])
+        known = lookup(known, fresh.groupBy(*keys).agg(F.min(_AT).alias(_START)), keys)
+        # For a late key the summary may hold a row from after its start, so the ledger speaks for it instead.
+        known = known.where((start >= until) | (start.isNotNull() & F.isnull(_SUMMED_UP)))
+        held, since = self._newest_per_key(known.where(_is_before(start))), known.where(F.col(_AT) >= start)
+        return self._compute(self._without_copies(stack([fresh, since, held]).select(*fresh.columns)))
+
+    def _update_summary(self, earlier: DataFrame, fresh: DataFrame) -> int | None:
+        """Make the summary cover all entries before some time, and return that. Doing so twice does no harm.
+
+        It follows the batch's median, which neither a late row can hold back nor a misdated one send ahead.
+        """
+        until = self.summary.contents().marks.get(_SUMMARIZED_TO)
+        oldest, median = fresh.agg(F.min(_AT), F.percentile_approx(_AT, 0.5)).first()
+        if median is None:
+            return None
+        goal, reduce = median - _UNSUMMARIZED, self._newest_per_key
+        if until is None or goal - until > _UNSUMMARIZED:
+            aged = stack([earlier if until is None else earlier.where(F.col(_AT) >= until), fresh])
+            self.summary.append(reduce(aged.where(_is_before(F.lit(goal)))), {_SUMMARIZED_TO: goal}, reduce)
+            return goal
+        if oldest < until:
+            self.summary.append(reduce(fresh.where(F.col(_AT) < until)), reduce=reduce)
+        return until
 
     def _newest_per_key(self, entries: DataFrame) -> DataFrame:
         """One entry per key, without a time: it has always been there."""
-        held = newest(F.col(_ROW), entries.schema[_ROW].dataType).alias(_ROW)
+        keys, held = self._view.join_keys, newest(F.col(_ROW), entries.schema[_ROW].dataType).alias(_ROW)
         writes = entries.where(F.isnotnull(_ROW))
-        return writes.groupBy(*self._view.join_keys).agg(held, F.lit(None).cast("bigint").alias(_AT))
+        return sorted_by_bucket(writes.groupBy(*keys).agg(held, F.lit(None).cast("bigint").alias(_AT)), keys)
 
 
 class StreamServing(_HeldRowsJob):
@@ -118,12 +131,13 @@ class StreamServing(_HeldRowsJob):
         return stack([asked, _as_entries(received, self._view, utc_clock(writes, self._received_at))])
 
     def _entries(self, batch: DataFrame) -> DataFrame:
-        return batch
+        """The initial rows join the ledger with the first batch, as writes that have always been there."""
+        initial = _as_entries(self._initial, self._view, moment(None))
+        return super()._entries(stack([batch, initial.limit(0) if self.ledger.exists() else initial]))
 
     def _compute(self, entries: DataFrame) -> DataFrame:
         keys, at = self._view.join_keys, from_micros(_AT)
-        rows = stack([_as_entries(self._initial, self._view, moment(None)), entries.where(F.isnotnull(_ROW))])
-        lookups = entries.where(F.isnull(_ROW)).drop(_ROW)
+        rows, lookups = entries.where(F.isnotnull(_ROW)), entries.where(F.isnull(_ROW)).drop(_ROW)
         held = Timeline(rows, keys, at, F.col(_ROW), {_HELD: NO_LAG})
         answered = attach_newest(lookups, at, [held])
         served = [f"{_HELD}.{name}" for name in (EVENT_TIME, *self._view.feature_names)]
@@ -154,9 +168,9 @@ class WriteOutcomes(_HeldRowsJob):
         writes = super()._stream().where(all_present([self._write_id, self._received_at]))
         return _as_entries(writes, self._view, utc_clock(writes, self._received_at), self._write_id)
 
-    def _entries(self, batch: DataFrame) -> DataFrame:
-        one_copy = newest(F.col(_ROW), batch.schema[_ROW].dataType).alias(_ROW)
-        return batch.groupBy(self._write_id, *self._view.join_keys, _AT).agg(one_copy)
+    def _without_copies(self, entries: DataFrame) -> DataFrame:
+        one_copy = newest(F.col(_ROW), entries.schema[_ROW].dataType).alias(_ROW)
+        return entries.groupBy(self._write_id, *self._view.join_keys, _AT).agg(one_copy)
 
     def _compute(self, entries: DataFrame) -> DataFrame:
         keys, row, dtype = self._view.join_keys, F.col(_ROW), entries.schema[_ROW].dataType

@@ -41,8 +41,8 @@ class Span:
 class Tracer:
     """Times operations and passes each finished span to the Python log and to the receivers."""
 
-    def __init__(self, receivers: Iterable[Callable[[Span], Any]] = ()) -> None:
-        self.trace_id = uuid.uuid4().hex
+    def __init__(self, receivers: Iterable[Callable[[Span], Any]] = (), trace_id: str | None = None) -> None:
+        self.trace_id = trace_id or uuid.uuid4().hex
         self._receivers = list(receivers)
 
     @contextmanager

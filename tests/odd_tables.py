@@ -171,6 +171,10 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
     columns = {"lookup_id": LONG, "pos": INT, "requested_at": TIME, "driver_id": LONG, "zone_id": LONG}
     write("online_lookups", columns | {"feature_refs": pa.list_(TEXT)}, rows)
 
+    rows = [[number, pick.choice(DRIVERS), pick.maybe_time(), pick.choice([-300, 0, 330])] for number in range(200)]
+    columns = {"booking_id": LONG, "driver_id": LONG, "event_timestamp": pa.timestamp("us", "UTC")}
+    write("partner_bookings", columns | {"utc_offset_min": INT}, rows)
+
 
 def write_empty_tables(folder: Path, like: Path) -> None:
     for path in like.glob("*.parquet"):

@@ -62,7 +62,7 @@ def test_a_store_is_run_from_apply_to_teardown(spark, tmp_path, printed_by):
     assert_rows(spark.read.parquet(*retrieved), [(hour(2), 1, 1.0), (hour(2), 2, 3.0)])
 
     assert run("compact", "--as-of", "2024-01-01T12:00") == {"stats": 1}
-    assert run("teardown")
+    assert run("teardown") == [] and not list((tmp_path / "store").rglob("*.parquet"))
     with pytest.raises(FileNotFoundError, match="no finished table"):
         run("materialize-incremental", "2024-01-03")
 

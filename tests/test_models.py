@@ -8,6 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
+from everthen.plans import models
 from everthen.plans.models import LogisticModel, fit_logistic
 from everthen.rides import sql, training
 from tests.compare import assert_rows, duckdb_over
@@ -111,3 +112,10 @@ def test_separable_labels_and_a_constant_feature_give_a_model_that_can_be_saved(
     assert LogisticModel.load(spark, str(tmp_path / "model")) == model and model.references == REFERENCES
     for label, probability in rows.select("label", model.probability()).collect():
         assert 0 < probability < 1 and probability == pytest.approx(float(label), abs=1e-6)
+
+
+def test_a_fit_that_has_not_converged_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(models, "_MAX_PASSES", 1)
+    rows = frame(spark, [(0.1, False), (0.4, True), (0.6, False), (0.9, True)], "rate double, done boolean")
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_logistic(rows, ["stats:rate"], "done", valid_range=(0, 1))

@@ -12,9 +12,11 @@ from pyspark.sql import types as T
 
 from everthen import Entity, Feature, FeatureStore, FeatureView, FileSource, OnDemandView, SpanLog, Tracer
 from everthen.plans.materialization import catch_up, recorded_end, run_log
-from everthen.rides.retrieval_reports import operation_tracing
+from everthen.plans.serving import feature_cells, read_requested
+from everthen.rides import sql
+from everthen.rides.retrieval_reports import operation_tracing, trace_retrieval_frames
 from tests import brute_force
-from tests.compare import assert_rows, rows_scanned
+from tests.compare import assert_rows, duckdb_over, rows_scanned
 from tests.small_view import deliver, frame, hour, view_over
 
 HISTORY = [
@@ -50,6 +52,10 @@ def _stored_until(end: datetime) -> list[tuple]:
     return brute_force.newest_per_key(row for row in HISTORY if row[1] and row[1] <= end)
 
 
+def _bytes_of_rows(folder: str | Path) -> int:
+    return sum(path.stat().st_size for path in Path(folder).rglob("*.parquet"))
+
+
 def _stop(rows):
     return rows.where(F.raise_error("stop").cast("boolean"))
 
@@ -202,8 +208,10 @@ def test_compaction_changes_no_answer_but_for_expired_keys(open_store, view):
     for end in (10, 20):
         store.materialize_incremental(hour(end))
     online = store.online_table(view)
-    online.compact(as_of=hour(39))
-    assert len(online.table.folders()) == 1 and recorded_end(online) == hour(20)
+    before = _bytes_of_rows(online.table.path)
+    open_store(view).compact(as_of=hour(39))
+    assert len(online.table.contents().parts) == 1 and recorded_end(online) == hour(20)
+    assert _bytes_of_rows(online.table.path) < before
     assert_rows(online.read(), [row for row in _stored_until(hour(20)) if row[0] != 2])
 
 
@@ -277,3 +285,55 @@ def test_the_traced_ride_job_has_one_span_per_operation(spark, odd_dir):
     spans = operation_tracing(spark, odd_dir).select("operation", "view_name", "outcome", "error")
     operations = ["validate", "apply", "materialize", "retrieve"]
     assert_rows(spans, [(operation, "driver_hourly_stats", "ok", None) for operation in operations])
+
+
+def test_asking_for_a_frame_leaves_spans_also_on_failure(spark, odd_dir):
+    statement = f"""SELECT count(*), count(f.conv_rate), count(z.surge)
+        FROM ride_requests e {sql.join_as_of()} {sql.join_as_of("zone_conditions", "z")}"""
+    with duckdb_over(odd_dir) as connection:
+        ((rows, rates, surges),) = connection.sql(statement).fetchall()
+    spans = trace_retrieval_frames(spark, odd_dir).where("duration_ms >= 0").drop("duration_ms")
+    assert_rows(
+        spans.withColumn("error_message", F.col("error_message").contains("PATH_NOT_FOUND")),
+        [
+            ("broken", "lost_stats", "error", True, None, None),
+            ("training", "driver_hourly_stats", "ok", None, rows, rates),
+            ("training", "zone_conditions", "ok", None, rows, surges),
+        ],
+    )
+
+
+def test_a_newly_opened_store_frees_its_own_project_and_nothing_else(open_store, tmp_path, view):
+    for project in ("live", "trial"):
+        open_store(view, project=project).materialize_incremental(hour(20))
+    foreign = tmp_path / "store/projects/trial/online/stats/notes"
+    foreign.write_text("keep")
+    assert open_store(project="trial").teardown() == []
+    assert _bytes_of_rows(tmp_path / "store/projects/trial") == 0 and foreign.exists()
+    assert_rows(open_store(view, project="live").online_table(view).read(), _stored_until(hour(20)))
+
+
+def test_a_batch_that_is_retried_under_its_id_changes_nothing(spark, open_store, view):
+    taken = [open_store(view).online_write_batch(view, frame(spark, HISTORY), batch_id=batch) for batch in (7, 7, 3)]
+    assert taken == [6, 0, 6]
+    stored = open_store(view).online_table(view).read(with_audit=True)
+    assert_rows(stored.select("k", "rows_taken"), [(1, 8), (2, 2), (3, 2)])
+
+
+@pytest.mark.parametrize("keys", [1, 1000, 1001])
+def test_a_list_of_time_keys_is_answered_alike_at_any_length_in_any_zone(open_store, configure, tmp_path, keys):
+    configure({"spark.sql.session.timeZone": "America/New_York"})
+    schema = "k timestamp_ntz, event_timestamp timestamp_ntz, created timestamp_ntz, v double"
+    view = view_over(deliver(tmp_path / "slots", [(hour(0), hour(1), None, 1.0)], schema))
+    store = open_store(replace(view, entities=[Entity("k", T.TimestampNTZType())]))
+    store.materialize_incremental(hour(2))
+    found = store.online_read("stats", [{"k": hour(number)} for number in range(keys)]).to_dict()["found"]
+    assert found == [True] + [False] * (keys - 1)
+
+
+def test_features_that_are_no_numbers_are_served_as_text(spark, view):
+    view = replace(view, features=[Feature("v", T.DoubleType()), Feature("tier", T.StringType())])
+    stored = frame(spark, [(1, hour(1), 0.5, "gold")], "k bigint, event_timestamp timestamp_ntz, v double, tier string")
+    requests = frame(spark, [(1, ["stats:tier"])], "k bigint, wanted array<string>")
+    assert_rows(read_requested(requests, stored, view, "wanted"), [(1, "tier", True, None, "gold", hour(1))])
+    assert_rows(feature_cells(stored, view, []), [("stats", "1", "v", 0.5, None), ("stats", "1", "tier", None, "gold")])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
@@ -78,9 +79,9 @@ def test_rows_are_taken_once_through_a_replay_a_restart_and_an_idle_start(monkey
         run()
     deliver(inbox, SECOND)
     run()
-    commits = online.table.snapshot().number
+    commits = online.table.contents().number
     run()
-    assert online.table.snapshot().number == commits
+    assert online.table.contents().number == commits
     assert_rows(online.read(), brute_force.newest_per_key(FIRST + SECOND))
     assert_rows(online.read(with_audit=True).select("k", "rows_taken"), [(1, 3), (2, 2), (3, 1)])
 
@@ -270,3 +271,99 @@ def test_a_batch_that_is_on_time_does_not_read_the_old_ledger(spark, configure,
     monkeypatch.setattr(job.results, "append", lambda rows, *others: restated.append(rows))
     send(11, range(1001, 1002))
     assert 0 < rows_scanned(*restated) < 50
+
+
+@pytest.mark.parametrize("kind", ["hourly", "outcomes"])
+def test_one_very_late_row_does_not_make_a_batch_read_the_time_since(spark, configure, monkeypatch, tmp_path, kind):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    source, path = replace(stream("unread", "driver_writes"), path=str(tmp_path / "inbox")), str(tmp_path / "job")
+    if kind == "hourly":
+        job = streams.ingestion_progress(spark, source, path)
+    else:
+        job = WriteOutcomes(spark, source, path, driver_stats("unread"), write_id="write_id", received_at="received_at")
+
+    def send(*writes: tuple[int, int, int]) -> None:
+        rows = [(number, 1, hour(at), key, hour(at), None, 0.5, 0.5, 1) for number, at, key in writes]
+        deliver(tmp_path / "inbox", rows, source.schema)
+        job.start().awaitTermination()
+
+    send(*((number, 100 + number % 10, 7) for number in range(1000)))
+    send((1000, 200, 7))
+    restated = []
+    monkeypatch.setattr(job.results, "append", lambda rows, *others: restated.append(rows))
+    send((1001, 201, 7), (1002, 201, 7), (1003, 1, 8))
+    assert 0 < rows_scanned(*restated) < 50 and restated[0].count() <= 3
+
+
+def test_a_lookup_that_is_delivered_twice_is_answered_once(spark, tmp_path, view):
+    asked, sent = "id bigint, k bigint, at timestamp_ntz", f"{ROW_SCHEMA}, at timestamp_ntz"
+    job = StreamServing(
+        StreamSource(deliver(tmp_path / "writes", [], sent), sent),
+        StreamSource(deliver(tmp_path / "lookups", [(1, 1, hour(9))] * 2, asked), asked),
+        frame(spark, FIRST),
+        str(tmp_path / "job"),
+        view,
+        lookup_ids=["id"],
+        received_at="at",
+        asked_at="at",
+    )
+    job.start().awaitTermination()
+    assert_rows(job.read(), [(1, 1, True, hour(5), 1.0)])
+
+
+def test_a_batch_of_the_expiry_watch_writes_only_its_own_spells(spark, tmp_path, view):
+    source = StreamSource(str(tmp_path / "inbox"), ROW_SCHEMA)
+    job = ExpiryWatch(spark, source, str(tmp_path / "job"), replace(view, ttl=timedelta(hours=2)))
+    for times in (range(0, 400, 4), [2]):
+        deliver(tmp_path / "inbox", [(1, hour(at), None, 0.0) for at in times])
+        job.start().awaitTermination()
+    assert list(job.spells.contents().parts.values()) == [100, 1]
+    assert job.alerts(hour(396)).count() == 98
+
+
+def test_later_batches_of_a_streamed_retrieval_read_only_their_keys(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    view = view_over(deliver(tmp_path / "history", [(key, hour(1), None, float(key)) for key in range(8000)]))
+    schema, output, scanned = "k int, event_timestamp timestamp_ntz", ParquetTable(spark, tmp_path / "enriched"), []
+
+    def append(rows, marks) -> None:
+        scanned.append(rows_scanned(rows))
+        ParquetTable.append(output, rows, marks)
+
+    monkeypatch.setattr(output, "append", append)
+    source = StreamSource(deliver(tmp_path / "inbox", [(1, hour(2))], schema), schema, interval=timedelta(seconds=0.2))
+    job = retrieve_continuously(source, [view], ["stats:v"], output, str(tmp_path / "checkpoint"))
+    for key, corrections in ((2, []), (3, [(3, hour(2), None, -3.0)])):
+        job.processAllAvailable()
+        if corrections:
+            deliver(tmp_path / "history", corrections)
+        deliver(tmp_path / "inbox", [(key, hour(2))], schema)
+    job.processAllAvailable()
+    job.stop()
+    assert scanned[1] < scanned[0] / 4
+    assert_rows(output.read().drop("event_timestamp"), [(1, 1.0), (2, 2.0), (3, -3.0)])
+
+
+def test_a_feature_given_as_an_object_with_a_repeated_key_overwrites_nothing(spark, tmp_path, store, view):
+    spoilt = (1, "stats", _message(1, 2, 0.0)[2].replace("0.0", '{"a": 1, "a": 2}'))
+    source = StreamSource(deliver(tmp_path / "inbox", [_message(1, 1, 1.0), spoilt], MESSAGE_SCHEMA), MESSAGE_SCHEMA)
+    online, quarantine = store.online_table(view), ParquetTable(spark, tmp_path / "bad")
+    ingest_messages(source, [online], quarantine, str(tmp_path / "checkpoint")).awaitTermination()
+    assert_rows(online.read(), [(1, hour(1), None, 1.0)])
+    assert_rows(quarantine.read(), [(*spoilt, "bad_value")])
+
+
+def test_a_stream_and_materializations_write_one_table_side_by_side(spark, tmp_path, store, view):
+    for row in SECOND:
+        source = StreamSource(deliver(tmp_path / "inbox", [row]), ROW_SCHEMA, max_files_per_batch=1)
+
+    def materialize(end: int) -> None:
+        FeatureStore(spark, str(tmp_path / "store"), [view]).materialize(None, hour(end))
+
+    job = ingest_rows(source, store.online_table(view), str(tmp_path / "checkpoint"))
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(materialize, range(5, 9)))
+    job.awaitTermination()
+    stored = store.online_table(view).read(with_audit=True)
+    assert_rows(stored.select(stored.columns[:4]), brute_force.newest_per_key(FIRST + SECOND))
+    assert_rows(stored.select("k", "rows_taken"), [(1, 9), (2, 5), (3, 1)])

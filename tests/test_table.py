@@ -4,10 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
-from everthen.session import shared_folder
-from everthen.sources.table import ConcurrentChange, ParquetTable
+from everthen.session import scratch, shared_folder
+from everthen.sources import exports, files
+from everthen.sources.exports import export
+from everthen.sources.table import ConcurrentChange, ParquetTable, Part
 from tests.compare import assert_rows
 
 
@@ -26,25 +27,49 @@ def _failing(spark):
 
 def test_a_failed_first_write_leaves_nothing_that_passes_for_a_table(spark, table):
     with pytest.raises(Exception, match="stop"):
-        table.replace(_failing(spark))
+        table.append(_failing(spark))
     with pytest.raises(FileNotFoundError, match="no finished table"):
         table.read()
 
 
+def _start_a_later_run(monkeypatch) -> None:
+    monkeypatch.setattr(files, "_MADE", set())
+    monkeypatch.setattr(exports, "_EXPORTED", set())
+
+
 def test_a_failed_write_leaves_the_earlier_rows(spark, table):
-    table.replace(_row(spark, 1))
-    for write in (table.replace, table.append):
-        with pytest.raises(Exception, match="stop"):
-            write(_failing(spark))
+    table.append(_row(spark, 1))
+    with pytest.raises(Exception, match="stop"):
+        table.append(_failing(spark))
     assert_rows(ParquetTable(spark, table.path).read(), [(1,)])
 
 
-def test_a_reader_keeps_the_rows_it_started_with(spark, table):
-    table.replace(_row(spark, 1))
-    before = table.read()
-    table.replace(before.select((F.col("id") + 1).alias("id")))
-    assert_rows(before, [(1,)])
-    assert_rows(spark.read.parquet(*table.folders()), [(2,)])
+def test_an_export_is_plain_parquet_that_appears_and_is_replaced_whole(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    for expected in ([], ["rows"]):
+        with pytest.raises(Exception, match="stop"):
+            export(_failing(spark), path)
+        assert [entry.name for entry in tmp_path.iterdir()] == expected
+        first = export(_row(spark, 1), path)
+    export(first.selectExpr("id + 1 AS id"), path)
+    assert_rows(spark.read.parquet(path), [(2,)])
+    assert [entry.name for entry in tmp_path.iterdir()] == ["rows"]
+
+
+def test_an_export_deletes_nothing_that_others_or_earlier_runs_wrote(spark, monkeypatch, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    (tmp_path / "theirs" / "notes").write_text("keep")
+    for taken in ("theirs", "theirs/notes"):
+        with pytest.raises(FileExistsError, match="other than an earlier export"):
+            export(_row(spark, 1), str(tmp_path / taken))
+
+    path = tmp_path / "rows"
+    export(_row(spark, 1), str(path))
+    (path / "_notes").write_text("keep")
+    export(_row(spark, 2), str(path))
+    _start_a_later_run(monkeypatch)
+    assert_rows(export(_row(spark, 3), str(path)), [(3,)])
+    assert len(list(tmp_path.glob("_replaced-*/*.parquet"))) == len(list(tmp_path.rglob("*notes"))) == 2
 
 
 def test_a_write_whose_mark_is_reached_is_skipped(spark, table):
@@ -53,16 +78,26 @@ def test_a_write_whose_mark_is_reached_is_skipped(spark, table):
     assert_rows(table.read(), [(0,), (0,), (1,)])
 
 
-def test_concurrent_appends_all_count_and_small_parts_are_merged(spark, table):
-    with ThreadPoolExecutor(4) as pool:
-        list(pool.map(lambda number: ParquetTable(spark, table.path).append(_row(spark, number)), range(20)))
-    assert_rows(table.read(), [(number,) for number in range(20)])
-    assert len(table.folders()) <= 16
+def test_writers_that_share_no_lock_lose_no_commit(spark, table):
+    def commit(number: int) -> bool:
+        return writers[number % 6].commit(Part(f"data/{number}", 1, schema))
+
+    writers, schema = [ParquetTable(spark, table.path) for _ in range(6)], _row(spark, 0).schema
+    with ThreadPoolExecutor(6) as pool:
+        assert all(pool.map(commit, range(60)))
+    assert len(table.contents().parts) == 60
+
+
+def test_a_table_that_has_doubled_in_many_writes_is_rewritten_as_one_folder(spark, table):
+    for number in range(17):
+        table.append(_row(spark, number % 5), reduce=lambda rows: rows.distinct())
+    assert_rows(table.read(), [(number,) for number in range(5)])
+    assert len(list(Path(table.path, "data").iterdir())) == 1
 
 
 def test_a_rewrite_keeps_what_was_appended_meanwhile_but_cannot_undo_another_rewrite(spark, table):
     table.append(_row(spark, 1))
-    before = table.snapshot()
+    before = table.contents()
     first, second = table.stage(_row(spark, 10)), table.stage(_row(spark, 20))
     table.append(_row(spark, 2))
     table.commit(first, instead_of=before)
@@ -77,12 +112,20 @@ def test_rows_with_other_columns_cannot_be_appended(spark, table):
         table.append(_row(spark, 2).toDF("other"))
 
 
-def test_dropping_deletes_own_folders_and_only_names_the_others(spark, table):
-    ParquetTable(spark, table.path).append(_row(spark, 1))
-    (earlier_run,) = table.folders()
-    table.append(_row(spark, 2))
-    assert table.drop() == table.drop() == [earlier_run]
-    assert not table.exists() and list(Path(table.path, "data").iterdir()) == [Path(earlier_run)]
+def test_dropping_deletes_the_folders_of_this_run_and_only_names_the_others(spark, monkeypatch, table):
+    table.append(_row(spark, 1))
+    (earlier_run,) = Path(table.path, "data").iterdir()
+    _start_a_later_run(monkeypatch)
+    ParquetTable(spark, table.path).append(_row(spark, 2))
+    assert table.drop() == table.drop() == [str(earlier_run)]
+    assert not table.exists() and list(Path(table.path, "data").iterdir()) == [earlier_run]
+
+
+def test_working_data_is_removed_when_its_block_ends(spark):
+    with scratch(spark, "job") as keep:
+        (written,) = keep(_row(spark, 1)).inputFiles()
+        assert files.Folder(spark, written).exists()
+    assert not files.Folder(spark, written).exists()
 
 
 def test_working_folders_lie_under_the_configured_one(spark):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from everthen import retrieve
+from everthen import ParquetTable, retrieve
 from everthen.plans.training_sets import MonthlyBackfill, TrainingSet
 from tests.compare import assert_rows
 from tests.small_view import deliver, frame, hour, view_over
@@ -35,7 +35,8 @@ def test_a_stopped_backfill_skips_finished_months_and_replaces_the_unfinished_on
     assert_rows(manifest.drop("checked", "folder"), [*expected, ("none", 1, 0, None)])
     assert_rows(manifest.where("month_label = '2024-01'"), january)
     assert_rows(resumed.run(), manifest)
-    assert_rows(resumed.read(), retrieve(spark, [view], ["stats:v"], entities).to_df())
+    for rows in (resumed.read(), spark.read.parquet(str(tmp_path / "set")).drop("month_label")):
+        assert_rows(rows, retrieve(spark, [view], ["stats:v"], entities).to_df())
 
 
 def test_a_refresh_takes_in_corrections_and_a_retry_adds_nothing(spark, either_size, tmp_path):
@@ -61,3 +62,36 @@ def test_a_source_that_is_ahead_of_the_entity_rows_hides_none_of_them(spark, tmp
     training_set.refresh(frame(spark, entities, ARRIVALS), "arrived")
     expected = [(hour(5), 1.0, "same"), (hour(6), 2.0, "updated"), (hour(200), 2.0, "updated")]
     assert_rows(training_set.read().drop("k", "arrived"), expected)
+
+
+def test_a_refresh_equals_a_retrieval_however_the_rows_are_dated(spark, tmp_path):
+    history = [(1, hour(1), hour(1), 1.0), (2, hour(1), hour(1), 1.0), (9, hour(1), hour(600_000), 1.0)]
+    view = view_over(deliver(tmp_path / "history", history))
+    training_set = TrainingSet(spark, [view], ["stats:v"], str(tmp_path / "set"))
+    entities = [(hour(5), 1, hour(5)), (hour(5), 2, hour(5))]
+    training_set.refresh(frame(spark, entities, ARRIVALS), "arrived")
+
+    deliver(tmp_path / "history", [(1, hour(1), hour(7), 2.0), (2, hour(2), None, 3.0)])
+    entities = frame(spark, [*entities, entities[0], (None, 1, None)], ARRIVALS)
+    training_set.refresh(entities, "arrived")
+    assert_rows(training_set.read().drop("change_kind"), retrieve(spark, [view], ["stats:v"], entities).to_df())
+    assert_rows(training_set.read().select("change_kind"), [("updated",), ("inserted",)] * 2)
+
+
+def test_a_correction_rewrites_only_its_month_even_if_the_refresh_is_stopped(spark, monkeypatch, tmp_path):
+    view = view_over(deliver(tmp_path / "history", [(1, hour(at), None, 1.0) for at in (0, FEBRUARY, MARCH)]))
+    entities = frame(spark, [(hour(at), key, hour(at)) for at in (0, FEBRUARY, MARCH) for key in (1, 2)], ARRIVALS)
+    training_set = TrainingSet(spark, [view], ["stats:v"], str(tmp_path / "set"))
+    training_set.refresh(entities, "arrived")
+    before = set((tmp_path / "set").glob("month*/*.parquet"))
+
+    deliver(tmp_path / "history", [(1, hour(FEBRUARY), hour(MARCH), 2.0)])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(ParquetTable, "commit", lambda *arguments, **options: 1 / 0)
+        training_set.refresh(entities, "arrived")
+    training_set.refresh(entities, "arrived")
+    rewritten = before ^ set((tmp_path / "set").glob("month*/*.parquet"))
+    assert {path.parent.name for path in rewritten} == {"month_label=2024-02"}
+    assert training_set.read().count() == spark.read.parquet(str(tmp_path / "set")).count() == 6
+    changed = training_set.read().where("change_kind <> 'same'").drop("arrived")
+    assert_rows(changed, [(hour(FEBRUARY), 1, 2.0, "updated")])
