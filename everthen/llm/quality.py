@@ -1,9 +1,10 @@
 """A quality classifier co-trained on two views of a document: its text, and the metadata of its page.
 
 Each view has a classifier of its own. In every round each of them goes through all unlabelled documents and labels
-those it is surest of for the other, as in Blum and Mitchell, "Combining labeled and unlabeled data with
+some that it is sure of for the other, as in Blum and Mitchell, "Combining labeled and unlabeled data with
 co-training" (1998). Both are calibrated on real labels that they were not fitted to. So a view that knows little
-is sure of little, teaches little, and counts for little when the two are multiplied into one score.
+is sure of little, teaches little, and counts for little when the two are multiplied into one score. A lesson that
+makes the other view worse on those labels is not taken.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ _KIND_OF_BYTE = np.array(
     np.uint8,
 )
 _FOLDS = 5
+# Log losses on all real labels that lie closer together than this may differ by chance.
+_CHANCE_NATS = 2.0
 
 
 @dataclass(frozen=True)
@@ -66,7 +69,7 @@ class ContentView:
 
     @classmethod
     def fit(cls, features: np.ndarray, good: np.ndarray) -> ContentView:
-        return cls(*_logistic_regression(features, good, penalty=0.1))
+        return cls(*_logistic_regression(features, good, penalty=1.0))
 
     def logits(self, features: np.ndarray) -> np.ndarray:
         return features @ self.weights + self.bias
@@ -127,13 +130,16 @@ class QualityModel:
             sample = sample.limit(training.max_labelled).toArrow()
             share = _share_good(_labels(sample))
 
-            taught = dict.fromkeys(_VIEWS, sample.schema.empty_table())
-            views = {name: _calibrated(name, sample, taught[name]) for name in _VIEWS}
+            alone = {name: _calibrated(name, sample, sample.schema.empty_table()) for name in _VIEWS}
+            views, taught = {name: view for name, (view, _) in alone.items()}, dict.fromkeys(_VIEWS, 0)
             for done in range(training.rounds):
                 budget = (done + 1) * training.per_round
-                taught = _exchange(features.where("label IS NULL"), views, budget, share, training.confidence)
-                views = {name: _calibrated(name, sample, taught[name]) for name in _VIEWS}
-        return cls(views, _log_odds(share), {name: len(rows) for name, rows in taught.items()}, training.metadata)
+                lessons = _exchange(features.where("label IS NULL"), views, budget, share, training.confidence)
+                for name, lesson in lessons.items():
+                    view, loss = _calibrated(name, sample, lesson)
+                    if loss <= alone[name][1] + _CHANCE_NATS:
+                        views[name], taught[name] = view, len(lesson)
+        return cls(views, _log_odds(share), taught, training.metadata)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of `docs`: `doc_id` and the chances `content_score`, `metadata_score` and `score` of quality.
@@ -183,40 +189,50 @@ def _features(metadata: Sequence[str]) -> list[Column]:
 def _exchange(
     unlabelled: DataFrame, views: dict[str, View], budget: int, share_good: float, confidence: float
 ) -> dict[str, pa.Table]:
-    """For each view, the documents that the other is surest of. They are chosen anew, so an early error can heal."""
+    """For each view, documents that the other is sure of. They are chosen anew, so an early error can heal.
+
+    The choice among these is pseudorandom, since the very surest are unusual in other ways too, such as in length.
+    """
     picks = []
     for pupil, teacher in zip(views, reversed(views)):
         for label, share, sign in ((True, share_good, 1), (False, 1 - share_good, -1)):
-            sure = unlabelled.withColumn("sureness", sign * views[teacher].logit(F.col(teacher)))
-            sure = sure.where(F.col("sureness") >= _log_odds(confidence))
-            surest = sure.orderBy(F.desc("sureness"), "draw", "metadata").limit(math.ceil(budget * share))
-            picks.append(surest.withColumns({"label": F.lit(label), "pupil": F.lit(pupil)}))
+            sure = unlabelled.where(sign * views[teacher].logit(F.col(teacher)) >= _log_odds(confidence))
+            drawn = sure.orderBy("draw", "metadata").limit(math.ceil(budget * share))
+            picks.append(drawn.withColumns({"label": F.lit(label), "pupil": F.lit(pupil)}))
     picked = stack(picks).toArrow()
     return {name: picked.filter(picked["pupil"].to_numpy() == name) for name in views}
 
 
-def _calibrated(name: str, labelled: pa.Table, taught: pa.Table) -> View:
-    """Fit a view, and scale it so that its logits fit the real labels of folds left out in turn (Platt 1999)."""
+def _calibrated(name: str, labelled: pa.Table, taught: pa.Table) -> tuple[View, float]:
+    """Fit a view, and scale it so that its logits fit the real labels of folds left out in turn (Platt 1999).
+
+    Also returns its log loss on those folds. A view that beats guessing by no more than chance says nothing.
+    """
     kind, good = _VIEWS[name], _labels(labelled)
-    ignorant = kind(np.zeros(kind.width), _log_odds(_share_good(good)))
-    if len(good) < _FOLDS or good.all() or not good.any():
-        return ignorant
+    prior = _log_odds(_share_good(good))
+    guessing = kind(np.zeros(kind.width), prior), _log_loss(np.full(len(good), prior), good)
+    texts, text_number = np.unique_inverse(labelled["draw"].to_numpy())
+    if len(texts) < _FOLDS:
+        return guessing
     values = [rows[name].combine_chunks().flatten().to_numpy() for rows in (labelled, taught)]
     targets = np.r_[good, _labels(taught)]
     features = np.concatenate(values).reshape(len(targets), -1)
-    folds = np.full(len(targets), -1)
-    folds[np.argsort(good, kind="stable")] = np.arange(len(good)) % _FOLDS
-    unseen = np.empty(len(targets))
+    folds, unseen = np.r_[text_number % _FOLDS, np.full(len(taught), -1)], np.empty(len(good))
     for fold in range(_FOLDS):
         left_out = folds == fold
-        unseen[left_out] = kind.fit(features[~left_out], targets[~left_out]).logits(features[left_out])
+        unseen[left_out[: len(good)]] = kind.fit(features[~left_out], targets[~left_out]).logits(features[left_out])
 
     softened = np.where(good, 1 - 1 / (good.sum() + 2), 1 / ((~good).sum() + 2))
-    (slope,), shift = _logistic_regression(unseen[: len(good), None], softened, penalty=0.01)
-    if slope < 0:
-        return ignorant
+    (slope,), shift = _logistic_regression(unseen[:, None], softened, penalty=0.01)
+    loss = _log_loss(slope * unseen + shift, good)
+    if slope < 0 or loss > guessing[1] - _CHANCE_NATS:
+        return guessing
     view = kind.fit(features, targets)
-    return kind(slope * view.weights, slope * view.bias + shift)
+    return kind(slope * view.weights, slope * view.bias + shift), loss
+
+
+def _log_loss(logits: np.ndarray, targets: np.ndarray) -> float:
+    return float((np.logaddexp(0, logits) - targets * logits).sum())
 
 
 def _logistic_regression(features: np.ndarray, targets: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
@@ -225,8 +241,7 @@ def _logistic_regression(features: np.ndarray, targets: np.ndarray, penalty: flo
     design = np.c_[(features - mean) / spread, np.ones(len(features))]
 
     def loss(weights: np.ndarray) -> float:
-        logits = design @ weights
-        return (np.logaddexp(0, logits) - targets * logits).sum() + penalty * weights @ weights / 2
+        return _log_loss(design @ weights, targets) + penalty * weights @ weights / 2
 
     weights = np.zeros(design.shape[1])
     while True:
