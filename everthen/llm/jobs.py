@@ -15,7 +15,7 @@ from everthen.llm.quality import KEEP_FROM, QualityModel
 from everthen.llm.sharding import document_size, shard_documents
 from everthen.llm.suffix_tree import SuffixTreeModel
 from everthen.llm.toxicity import ToxicityModel
-from everthen.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls, mine_rules
+from everthen.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls, mine_rules, url_path
 from everthen.llm.vector_search import nearest_neighbours
 
 
@@ -59,9 +59,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL, by the site rules or else by rules mined from pages labelled poor or toxic."""
+    """Allow or block every page's URL, by the site rules or else by rules mined from pages labelled poor or toxic.
+
+    A page takes the labels of the document that it shows, whose id is the last number in its path.
+    """
     pages, labels = table(spark, data_dir, "pages").select("page_id", "url"), table(spark, data_dir, "labels")
-    examples = pages.join(labels.selectExpr("doc_id AS page_id", "quality = 0 OR toxic = 1 AS unwanted"), "page_id")
+    shown = F.regexp_extract(url_path("url"), r"(?<!\d)(\d++)\D*+$", 1).try_cast("bigint")
+    labels = labels.selectExpr("doc_id", "quality = 0 OR toxic = 1 AS unwanted")
+    examples = pages.withColumn("doc_id", shown).join(labels, "doc_id")
     return judge_urls(pages, mine_rules(examples), SITE_RULES)
 
 
@@ -73,7 +78,7 @@ def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of exact and near copies, and whether it is the one of them to keep."""
-    return copy_classes(table(spark, data_dir, "documents")).drop("row_key")
+    return copy_classes(table(spark, data_dir, "documents")).drop("rows", "row_key")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
