@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from everthen.llm.arrays import Ragged, run_lengths, to_lists
+from everthen.llm.bloom import might_be_among
 from everthen.llm.components import connected_components
 from everthen.llm.order_minhash import OrderMinHash, labelled
 from everthen.llm.rows import one_row_per_key
@@ -36,7 +37,7 @@ _CHUNK_BYTES = 4 << 20
 
 
 def copy_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(), tile_kmers: int = _TILE_KMERS) -> DataFrame:
-    """One row per document: `doc_id`, `class_id`, `class_size`, `keep` and `row_key`.
+    """One row per document: `doc_id`, `class_id`, `class_size`, `keep`, its number of `rows` and its `row_key`.
 
     A class is everything that chains of near copies connect. Its id is its least `doc_id`, and that document is the
     one to keep. `row_key` is `xxhash64(doc_id, text)`, by which the result can be joined back.
@@ -61,19 +62,22 @@ def copy_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(), tile_km
     with scratch(docs.sparkSession, "copies") as keep:
         described = keep(described)
         roots = _roots(docs, described, method, tile_kmers, keep)
-        rows = keep(_with_root(described.select("doc_id", "row_key", "node").distinct(), roots))
+        rows = keep(_with_root(described.groupBy("doc_id", "row_key", "node").agg(F.count("*").alias("rows")), roots))
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("first")
         classes = keep(rows.groupBy("root").agg(first, F.count("*").alias("class_size")))
         result = rows.join(classes, "root").selectExpr(
-            "doc_id", "first.doc_id AS class_id", "class_size", "row_key = first.row_key AS keep", "row_key"
+            "doc_id", "first.doc_id AS class_id", "class_size", "row_key = first.row_key AS keep", "rows", "row_key"
         )
         return stored(result, "copy-classes")
 
 
 def drop_copies(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """One row, with all its columns, of each class of `copy_classes`. Of repeated rows, too, just one stays."""
-    kept = copy_classes(docs, method).where("keep").select("row_key")
-    return one_row_per_key(docs, _row_key()).join(kept, "row_key").select("row.*")
+    classes = copy_classes(docs, method)
+    # Rows that surely stay as they are, which is most of them, are not shuffled.
+    in_doubt = might_be_among(classes.where("NOT keep OR rows > 1").select("row_key"), _row_key())
+    decided = one_row_per_key(docs.where(in_doubt), _row_key()).join(classes.where("NOT keep"), "row_key", "left_anti")
+    return docs.where(~in_doubt).union(decided.select("row.*"))
 
 
 def _row_key() -> Column:
@@ -90,14 +94,15 @@ def _roots(docs: DataFrame, described: DataFrame, method: OrderMinHash, tile_kme
     buckets = sketches.groupBy("sketch").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     buckets = keep(buckets.where("leader < last").drop("last"))
     holders = described.groupBy("node").agg(F.min("row_key").alias("row_key"), F.min("kmers").alias("kmers"))
-    members = keep(sketches.join(buckets, "sketch").select("leader", "node").distinct().join(holders, "node"))
+    members = sketches.where(might_be_among(buckets.select("sketch"), "sketch")).join(buckets, "sketch")
+    members = keep(members.select("leader", "node").distinct().join(holders, "node"))
     texts = docs.select(_row_key().alias("row_key"), F.make_valid_utf8("text").alias("text"))
-    texts = keep(texts.join(members.select("row_key", "node").distinct(), "row_key").drop("row_key"))
+    texts = keep(texts.where(might_be_among(members.select("row_key"), "row_key")).dropDuplicates(["row_key"]))
 
     sizes = keep(members.groupBy("leader").agg(_tiles_for(F.lit(True), tile_kmers).alias("tiles")))
-    members = members.drop("row_key").join(sizes, "leader")
+    members = members.join(sizes, "leader")
     own_tiles = F.when(F.col("node") == F.col("leader"), _below("tiles")).otherwise(F.array(_dealt_to("tiles")))
-    tiles = members.select("leader", F.explode(own_tiles).alias("tile"), "node", F.col("node").alias("root"))
+    tiles = members.select("leader", F.explode(own_tiles).alias("tile"), "row_key", F.col("node").alias("root"))
     roots = connected_components(keep(_links(tiles, texts, method)), keep)
     if sizes.where("tiles > 1").isEmpty():
         return roots
@@ -128,7 +133,7 @@ def _links(tiles: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFram
         firsts = roots[method.classes(tile["text"].combine_chunks(), roots)]
         return pa.table({"node": roots[roots != firsts], "other": firsts[roots != firsts]})
 
-    return tiles.join(texts, "node").groupBy("leader", "tile").applyInArrow(link, "node bigint, other bigint")
+    return tiles.join(texts, "row_key").groupBy("leader", "tile").applyInArrow(link, "node bigint, other bigint")
 
 
 def _tiles_across(members: DataFrame, tile_kmers: int, keep: Keep) -> DataFrame:
@@ -142,12 +147,13 @@ def _tiles_across(members: DataFrame, tile_kmers: int, keep: Keep) -> DataFrame:
     own_column = F.transform(_below("rows"), lambda row: row * F.col("columns") + _dealt_to("columns"))
     own_row = F.transform(_below("columns"), lambda column: _dealt_to("rows") * F.col("columns") + column)
     tile = F.explode(F.when(outside, F.array_union(own_column, own_row)).otherwise(own_column))
-    return members.join(keep(grids.where("rows > 0")), "leader").select("leader", tile.alias("tile"), "node", "root")
+    unsettled = members.join(keep(grids.where("rows > 0")), "leader")
+    return unsettled.select("leader", tile.alias("tile"), "row_key", "root")
 
 
 def _loners(members: DataFrame, texts: DataFrame, method: OrderMinHash, tile_kmers: int) -> DataFrame:
     """The nodes with so many k-mers that occur in no other class that no text of another class can be near them."""
-    nodes = members.select("node", "root", "kmers").distinct()
+    nodes = members.select("node", "row_key", "root", "kmers").distinct()
     parts = nodes.agg(_tiles_for(F.lit(True), tile_kmers)).first()[0]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +177,7 @@ def _loners(members: DataFrame, texts: DataFrame, method: OrderMinHash, tile_kme
         private = owners.take(order[np.repeat(least == most, holders.counts)]).drop_null()
         return pa.table(private.value_counts().flatten(), names=["node", "private"])
 
-    dealt = nodes.join(texts, "node").mapInArrow(
+    dealt = nodes.join(texts, "row_key").mapInArrow(
         deal, "part bigint, kmers array<bigint>, nodes array<bigint>, roots array<bigint>"
     )
     private = dealt.groupBy("part").applyInArrow(count_private, "node bigint, private bigint")

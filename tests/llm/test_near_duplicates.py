@@ -80,7 +80,7 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, tile_kmers):
     ]
     random.Random(0).shuffle(texts)
     expected = brute_force_classes(texts)
-    found = copy_classes(documents(spark, texts), tile_kmers=tile_kmers).drop("row_key")
+    found = copy_classes(documents(spark, texts), tile_kmers=tile_kmers).drop("rows", "row_key")
     assert_rows(found, [(doc, first, expected.count(first), doc == first) for doc, first in enumerate(expected)])
 
 
