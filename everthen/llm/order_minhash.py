@@ -7,6 +7,7 @@ Kingsford, "Locality-sensitive hashing for the edit distance" (2019).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,8 @@ from everthen.llm.arrays import GOLDEN, Ragged, mix, odd_multipliers, ranks, run
 from everthen.llm.words import Words, shingles
 
 _PARITY_BITS_PER_KMER = 8
+_NARROW_BAND = 2048
+_CELLS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -124,25 +127,18 @@ def aligns(one: np.ndarray, other: np.ndarray, allowed: int) -> bool:
 
     Only the diagonals that so few edits can reach are computed. A column of this band is held as two bit masks, of
     the cells that are one more and one less than the cell above (Myers 1999, in the banded form of Hyyrö 2003).
+    Long sequences are first tried in a narrower band, which is enough for most near copies.
     """
-    columns, rows = sorted((one.tolist(), other.tolist()), key=len)
+    columns, rows = sorted((one, other), key=len)
     gap = len(rows) - len(columns)
     if gap > allowed:
         return False
+    if not len(columns) or (allowed > _NARROW_BAND and aligns(columns, rows, allowed // 8)):
+        return True
     reach = (allowed - gap) // 2
-    width = gap + 2 * reach + 1
-    band, goal = (1 << width) - 1, 1 << (reach + gap)
+    band, goal = (1 << (gap + 2 * reach + 1)) - 1, 1 << (reach + gap)
     rising, falling, distance = band >> reach << reach, (1 << reach) - 1, gap
-    # Symbol -> the last row in which it was seen, and its rows as a mask of the band that ends in that row.
-    seen: dict[int, tuple[int, int]] = {}
-    for lowest in range(len(rows) + reach):
-        if lowest < len(rows):
-            row, mask = seen.get(rows[lowest], (0, 0))
-            seen[rows[lowest]] = lowest, mask >> (lowest - row) | 1 << (width - 1)
-        if lowest < reach + gap:
-            continue
-        row, mask = seen.get(columns[lowest - reach - gap], (0, 0))
-        equal = mask >> (lowest - row)
+    for equal in _matches_in_band(columns, rows, reach):
         level = ((((equal & rising) + rising) ^ rising) | equal | falling) & band
         distance += not level & goal
         if distance > allowed:
@@ -152,6 +148,18 @@ def aligns(one: np.ndarray, other: np.ndarray, allowed: int) -> bool:
     return True
 
 
+def _matches_in_band(columns: np.ndarray, rows: np.ndarray, reach: int) -> Iterator[int]:
+    """For each column, a mask of the rows in its band that have the same symbol."""
+    width, margin = len(rows) - len(columns) + 2 * reach + 1, np.full(reach, np.iinfo(rows.dtype).max, rows.dtype)
+    bands = np.lib.stride_tricks.sliding_window_view(np.concatenate([margin, rows, margin]), width)
+    step = 1 + _CELLS_AT_ONCE // width
+    for start in range(0, len(columns), step):
+        equal = bands[start : start + step] == columns[start : start + step, None]
+        masks = np.packbits(equal, axis=1, bitorder="little")
+        packed, size = masks.tobytes(), masks.shape[1]
+        yield from [int.from_bytes(packed[at : at + size], "little") for at in range(0, len(packed), size)]
+
+
 def _parities(kmers: Ragged) -> np.ndarray:
     """Each text's k-mers folded into a row of bits. One edit flips at most two, which bounds distances from below."""
     words = 1 + _PARITY_BITS_PER_KMER * len(kmers.values) // (64 * len(kmers.counts))
