@@ -7,6 +7,7 @@ from everthen.llm.jobs import table
 from everthen.session import stored
 from tests.compare import assert_rows
 from tests.llm.corpora import DOCUMENTS, odd_documents, spaced_words
+from tests.llm.test_sharding import assert_gapless
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, data_root):
@@ -33,7 +34,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_root):
     assert abs(words_after - 1.5 * words_before) < 20 and max(Counter(row.text for row in mixed).values()) == 2
     assert all(row.n_chars == len(row.text) for row in mixed)
     assert_rows([row[:5] for row in sharded], [row[:5] for row in mixed])
-    assert {row.shard for row in sharded} == set(range(8))
+    # The very long odd text outweighs several shards, which therefore stay empty.
+    assert {0, 7} <= {row.shard for row in sharded} <= set(range(8))
+    assert_gapless(sharded)
 
 
 def test_empty_tables(spark, data_root, tmp_path):
