@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from everthen.session import stored
+
 _SIDES = ("chosen", "rejected")
 
 
@@ -47,7 +49,7 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
 ) -> DataFrame:
     """Split each pair of conversations into the turns that both begin with and the rest of each.
 
@@ -60,11 +62,11 @@ def format_preferences(
 
     Turns are compared by role and text, in the order of their numbers. A null number counts as 0, and turns with the
     same number are ordered by role and text. A repeated row counts once, a null text is empty and a null role is the
-    template's unknown one. Rows without a `conv_id` are left out. Equal conversations are all prompt, and one without
-    a partner is all completion. Texts are never cut, other columns are ignored, and no rows give no rows.
+    template's unknown one. Rows without a `conv_id` or a known side are left out. Equal conversations are all prompt,
+    and one without a partner is all completion. Texts are never cut, other columns are ignored, and no rows give none.
 
     Args:
-        chosen, rejected: `conv_id`, `turn`, `role` and `text`.
+        turns: `conv_id`, a `side` that is 'chosen' or 'rejected', `turn`, `role` and `text`.
     """
     turn = F.struct(
         F.coalesce("turn", F.lit(0)).alias("number"),
@@ -72,18 +74,17 @@ def format_preferences(
         F.coalesce("text", F.lit("")).alias("text"),
     )
     part = F.expr(f"greatest(turn, 0) div {turns_per_part}").alias("part")
-    one, other = (rows.select("conv_id", part, turn.alias(side)) for side, rows in zip(_SIDES, (chosen, rejected)))
-    turns = one.unionByName(other, allowMissingColumns=True).where("conv_id IS NOT NULL")
-    parts = turns.groupBy("conv_id", "part").agg(*(F.sort_array(F.collect_set(side)).alias(side) for side in _SIDES))
-
-    alike = F.zip_with(*_SIDES, lambda ours, theirs: ours.role.eqNullSafe(theirs.role) & (ours.text == theirs.text))
-    common = F.array_position(F.array_append(alike, False), False).cast("int") - 1
-    # Only a later part can come after the fork, so only those are joined with their conversation's first fork.
-    later = parts.where("part > 0")
-    forked = parts.where(F.array_contains(alike, False))
-    later = later.join(forked.groupBy("conv_id").agg(F.min("part").alias("fork")), "conv_id", "left")
-    parts = parts.where("part = 0").unionByName(later, allowMissingColumns=True)
-    parts = parts.withColumn("prompt_turns", F.when(F.col("fork") < F.col("part"), 0).otherwise(common))
+    sides = (F.when(F.col("side") == side, turn).alias(side) for side in _SIDES)
+    turns = turns.where(F.isnotnull("conv_id") & F.col("side").isin(*_SIDES)).select("conv_id", part, *sides)
+    parts = _with_common_turns(turns)
+    # A part that follows its conversation's fork has no share in the prompt. Only long conversations have such parts.
+    long = stored(turns.where("part > 0").select("conv_id").distinct(), "long-conversations")
+    if not long.isEmpty():
+        forked = _with_common_turns(turns.join(long, "conv_id"))
+        forked = forked.where(F.col("prompt_turns") < F.greatest(*map(F.size, _SIDES)))
+        forks = stored(forked.groupBy("conv_id").agg(F.min("part").alias("fork")), "forks")
+        in_prompt = F.when(F.col("fork") < F.col("part"), 0).otherwise(F.col("prompt_turns"))
+        parts = parts.join(forks, "conv_id", "left").withColumn("prompt_turns", in_prompt)
 
     shared = F.col("prompt_turns")
     rest = {side: F.slice(side, shared + 1, F.size(side)) for side in _SIDES}
@@ -96,3 +97,10 @@ def format_preferences(
         *(template.loss_spans(turns).alias(f"{side}_loss") for side, turns in rest.items()),
     )
     return formatted.withColumn("trainable", (F.size("chosen_loss") > 0) & (F.size("rejected_loss") > 0))
+
+
+def _with_common_turns(turns: DataFrame) -> DataFrame:
+    """Per conversation and part, the turns of both sides in order, and how many they both begin with."""
+    parts = turns.groupBy("conv_id", "part").agg(*(F.sort_array(F.collect_set(side)).alias(side) for side in _SIDES))
+    alike = F.zip_with(*_SIDES, lambda ours, theirs: ours.role.eqNullSafe(theirs.role) & (ours.text == theirs.text))
+    return parts.withColumn("prompt_turns", F.array_position(F.array_append(alike, False), False).cast("int") - 1)
