@@ -8,13 +8,14 @@ of the text before it that is in the tree. See Ron, Singer and Tishby, "The powe
 The number of candidates is bounded by their least frequency, so the tree itself goes to every task. The counts of
 what follows each context grow with the corpus and never leave the cluster. They are sharded by the following word,
 which puts a word's counts under a context and under all of its suffixes in one place. Tasks exchange counts and
-questions as compressed arrays, one per chunk of text and shard, in which no word or pair occurs twice.
+questions as compressed arrays, one per chunk of text and shard, in which no word or pair occurs twice. The shard
+of a very frequent word gets a long array from every chunk, so those are dealt out to several pieces.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -28,8 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from everthen.functions.columns import stack
 from everthen.llm.arrays import (
-    GOLDEN,
     Ragged,
     find,
     mix,
@@ -41,14 +42,15 @@ from everthen.llm.arrays import (
     unpack_ascending,
 )
 from everthen.llm.words import Words, text_chunks
+from everthen.operators.skew import every_piece
 from everthen.session import scratch, shuffle_partitions, stored
 
 _END = np.uint64(1)
 _CHUNK_BYTES = 8 << 20
-_TOKENS_PER_SHARD = 2_000_000
+_MERGED_AT_ONCE = 8
 _NODE = 0xFFFFFFFF
 _TALLIES = "context bigint, parent bigint, depth int, count bigint"
-_COUNTS = "shard bigint, words binary, pairs binary, counts binary"
+_COUNTS = "shard bigint, size bigint, words binary, pairs binary, counts binary, piece bigint"
 
 
 @dataclass(frozen=True)
@@ -82,10 +84,11 @@ class SuffixTreeModel:
     tree: Tree
     counts: DataFrame
     shards: int
+    shard_tokens: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, growth: Growth = Growth()) -> SuffixTreeModel:
-        """Learn from every whole `text` in two passes.
+    def fit(cls, docs: DataFrame, growth: Growth = Growth(), shard_tokens: int = 2_000_000) -> SuffixTreeModel:
+        """Learn from every whole `text` in two passes. A shard holds the counts of about `shard_tokens` tokens.
 
         A null text is empty, and so is just an end. A repeated row counts each time, and other columns are ignored.
         Without rows the model knows no token, and its one class of unknown tokens has probability 1.
@@ -96,16 +99,20 @@ class SuffixTreeModel:
             tallies = keep(tallies.groupBy("context", "parent", "depth").agg(F.sum("count").alias("count")))
             tokens = tallies.where("depth = 0").agg(F.sum("count")).first()[0] or 0
             frequent = tallies.where((F.col("depth") > 0) & (F.col("count") >= tokens * growth.min_share / 2))
-            tree = Tree.of_candidates(frequent.toArrow().to_pandas(), growth.discount)
-
-            shards = max(shuffle_partitions(docs.sparkSession), math.ceil(tokens / _TOKENS_PER_SHARD))
-            counts = texts.mapInArrow(lambda batches: _count_pairs(batches, tree, shards), _COUNTS)
-            counts = keep(counts.groupBy("shard").applyInArrow(_merge_counts, _COUNTS))
+            frequent = frequent.toArrow().to_pandas()
+            tree = Tree.of_candidates(frequent, growth.discount)
+
+            shards = max(shuffle_partitions(docs.sparkSession), math.ceil(tokens / shard_tokens))
+            # How often a shard's most frequent word can occur decides its pieces.
+            words, most = frequent[frequent["depth"] == 1], np.full(shards, int(tokens * growth.min_share))
+            np.maximum.at(most, _shard_of(words["context"].to_numpy(), shards), words["count"].to_numpy())
+            pieces = 1 + most // shard_tokens
+            counts = _merged(texts.mapInArrow(lambda batches: _count_pairs(batches, tree, pieces), _COUNTS), keep)
             tree = tree.with_totals(*_sum_by_node(counts, tree.totals_in, len(tree.nodes), 2))
             (divergences,) = _sum_by_node(counts, tree.divergences_in, len(tree.nodes), 1)
             tree = tree.pruned(divergences, growth)
             retained = counts.mapInArrow(lambda batches: _retained_counts(batches, tree), _COUNTS)
-            return cls(tree, stored(retained, "suffix-tree-counts"), shards)
+            return cls(tree, stored(retained, "suffix-tree-counts"), shards, shard_tokens)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of `docs`, whatever its id: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
@@ -116,17 +123,13 @@ class SuffixTreeModel:
         """
         tree, shards, id_type = self.tree, self.shards, docs.schema["doc_id"].dataType.simpleString()
         asked = StructType.fromDDL(
-            f"chunk bigint, shard bigint, words binary, pairs binary, ids array<{id_type}>, layout binary"
+            f"chunk bigint, shard bigint, size bigint, words binary, pairs binary, ids array<{id_type}>, layout binary"
         )
         schema = to_arrow_schema(asked)
         # Once written, questions and layouts agree on their chunks even if a task has to run again.
         questions = docs.select("doc_id", "text").mapInArrow(lambda batches: _ask(batches, tree, shards, schema), asked)
         questions = stored(questions, "suffix-tree-questions")
-        by_shard = questions.where("shard IS NOT NULL").select("chunk", "shard", "words", "pairs").groupBy("shard")
-        answers = by_shard.cogroup(self.counts.groupBy("shard")).applyInArrow(
-            lambda wanted, known: _answer(wanted, known, tree),
-            "chunk bigint, shard bigint, word_counts binary, pairs_per_word binary, lifts binary",
-        )
+        answers = self._answers(questions.where("shard IS NOT NULL").drop("ids", "layout"))
         layouts = questions.where("shard IS NULL").selectExpr("chunk AS chunk", "ids", "layout")
         return (
             layouts.groupBy("chunk")
@@ -137,6 +140,19 @@ class SuffixTreeModel:
             )
         )
 
+    def _answers(self, questions: DataFrame) -> DataFrame:
+        """A shard that is asked more than one task should answer is copied, and its questions are dealt out."""
+        pieces = questions.groupBy("shard").agg(F.ceil(F.sum("size") / (2 * self.shard_tokens)).alias("pieces"))
+        busy, pieces = stored(pieces.where("pieces > 1"), "suffix-tree-busy"), F.coalesce("pieces", F.lit(1))
+        dealt = questions.join(busy, "shard", "left").withColumn("piece", F.pmod(F.xxhash64("chunk"), pieces))
+        copied = self.counts.join(busy, "shard", "left").withColumn("piece", every_piece(pieces))
+        wanted, known = (side.drop("pieces").groupBy("shard", "piece") for side in (dealt, copied))
+        tree = self.tree
+        return wanted.cogroup(known).applyInArrow(
+            lambda questions, shard: _answer(questions, shard, tree),
+            "chunk bigint, shard bigint, word_counts binary, pairs_per_word binary, lifts binary",
+        )
+
 
 class Pairs(NamedTuple):
     """Distinct pairs of a word and a node before it, in ascending order, and how often each occurred.
@@ -154,12 +170,13 @@ class Pairs(NamedTuple):
         return cls(unpack_ascending(row["words"]).view(np.uint64), unpack_ascending(row["pairs"]), counts)
 
     def to_row(self, shard: int) -> dict:
-        row = {"shard": shard, "words": pack_ascending(self.words), "pairs": pack_ascending(self.pairs)}
-        return row if self.counts is None else {**row, "counts": pack(self.counts)}
+        row = {"shard": shard, "size": len(self.pairs)}
+        row |= {"words": pack_ascending(self.words), "pairs": pack_ascending(self.pairs)}
+        return row if self.counts is None else row | {"counts": pack(self.counts), "piece": 0}
 
     def to_rows(self, shards: int) -> Iterator[dict]:
-        """One row for each shard that has any of the words. A shard is a range of hashes."""
-        shard_of = ((self.words >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+        """One row for each shard that has any of the words."""
+        shard_of = _shard_of(self.words, shards)
         bounds = np.r_[0, np.cumsum(run_lengths(shard_of))]
         cuts = np.searchsorted(self.pairs, bounds << 32)
         for first, last, start, end in zip(bounds, bounds[1:], cuts, cuts[1:]):
@@ -257,7 +274,7 @@ class Tree:
 
 
 class _Contexts:
-    """The hashes of the contexts before some tokens, starting from the empty context before all of them."""
+    """The hashes of the contexts before some tokens. The empty context is 0, and one of one token is that token."""
 
     def __init__(self, tokens: Ragged) -> None:
         self._tokens, self._words_before, self._depth = tokens.values, ranks(tokens.counts), 0
@@ -271,7 +288,12 @@ class _Contexts:
         """Go one token further back. The end of the previous text stands for the start, and nothing lies before it."""
         self.restrict(self._words_before[self.positions] >= self._depth)
         self._depth += 1
-        self.parents, self.hashes = self.hashes, mix(self.hashes * GOLDEN + self._tokens[self.positions - self._depth])
+        self.parents, self.hashes = self.hashes, mix(self.hashes) + self._tokens[self.positions - self._depth]
+
+
+def _shard_of(words: np.ndarray, shards: int) -> np.ndarray:
+    """A shard is a range of word hashes."""
+    return ((words.view(np.uint64) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
 def _tokens(chunk: pa.RecordBatch) -> Ragged:
@@ -302,12 +324,30 @@ def _tally_contexts(batches: Iterator[pa.RecordBatch], growth: Growth) -> Iterat
             contexts.lengthen()
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], tree: Tree, shards: int) -> Iterator[pa.RecordBatch]:
+def _count_pairs(batches: Iterator[pa.RecordBatch], tree: Tree, pieces: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Per chunk and shard, the counts of every word after each of its contexts.
+
+    The piece depends only on the task, so one that is run again sends every count where it went before.
+    """
+    task = TaskContext.get().partitionId()
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         tokens = _tokens(chunk)
         places, words = pd.factorize(tokens.values, sort=True)
         pairs = np.concatenate([places[positions] << 32 | nodes for positions, nodes in tree.walk(tokens)])
-        yield pa.RecordBatch.from_pylist(list(Pairs(words, *np.unique_counts(pairs)).to_rows(shards)))
+        rows = Pairs(words, *np.unique_counts(pairs)).to_rows(len(pieces))
+        yield pa.RecordBatch.from_pylist([row | {"piece": task % pieces[row["shard"]]} for row in rows])
+
+
+def _merged(counts: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row per shard. A shard in several pieces is merged a few of them at a time."""
+    finished = []
+    while True:
+        counts = keep(counts.groupBy("shard", "piece").applyInArrow(_merge_counts, _COUNTS))
+        unfinished = keep(counts.where("piece > 0").select("shard").distinct())
+        if unfinished.isEmpty():
+            return stack([*finished, counts])
+        finished.append(counts.join(unfinished, "shard", "left_anti"))
+        counts = counts.join(unfinished, "shard").withColumn("piece", F.expr(f"piece div {_MERGED_AT_ONCE}"))
 
 
 def _merge_counts(shard: pa.Table) -> pa.Table:
@@ -317,10 +357,11 @@ def _merge_counts(shard: pa.Table) -> pa.Table:
     pairs = np.concatenate([new[part.pairs >> 32] << 32 | part.pairs & _NODE for new, part in zip(moved, parts)])
     pairs, kinds = np.unique_inverse(pairs)
     counts = np.bincount(kinds, np.concatenate([part.counts for part in parts])).astype(np.int64)
-    return pa.Table.from_pylist([Pairs(words, pairs, counts).to_row(shard["shard"][0].as_py())])
+    merged = Pairs(words, pairs, counts).to_row(shard["shard"][0].as_py())
+    return pa.Table.from_pylist([merged | {"piece": shard["piece"][0].as_py()}])
 
 
-def _sum_by_node(counts: DataFrame, measure, nodes: int, amounts: int) -> np.ndarray:
+def _sum_by_node(counts: DataFrame, measure: Callable[[Pairs], tuple], nodes: int, amounts: int) -> np.ndarray:
     """Add up, over all shards, the amounts that `measure` returns after the node that each belongs to."""
     names = [f"amount_{number}" for number in range(amounts)]
 

@@ -69,11 +69,12 @@ def chained(seed: int) -> str:
     return " ".join(words)
 
 
-def test_scores_equal_those_of_the_plain_model(spark):
+@pytest.mark.parametrize("shard_tokens", [2_000_000, 150], ids=["whole shards", "hot shards in pieces"])
+def test_scores_equal_those_of_the_plain_model(spark, shard_tokens):
     growth, texts = Growth(max_depth=3, min_share=0.004), [chained(seed) for seed in range(400)]
-    plain, docs = PlainTree(texts[:300], growth), documents(spark, texts).repartition(3)
+    plain, docs = PlainTree(texts[:300], growth), documents(spark, texts).repartition(12)
     assert {(b"a", b"b"), (b"d", b"b"), (None,)} <= plain.retained and (b"a", b"a", b"b") not in plain.retained
-    model = SuffixTreeModel.fit(docs.where("doc_id < 300"), growth)
+    model = SuffixTreeModel.fit(docs.where("doc_id < 300"), growth, shard_tokens)
     assert model.tree.nodes["retained"].sum() == len(plain.retained) + 1
     assert sorted(map(tuple, model.score(docs).collect())) == [(n, *plain.score(text)) for n, text in enumerate(texts)]
     for context in plain.retained:
