@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-_LEAF_POINTS = 64
+_LEAF_POINTS = 128
 _ROUNDING = 1e-9
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from everthen.llm.arrays import ranks, run_lengths
 from everthen.llm.kd_tree import KdTree, squared_distances
 
-_RING_GROWTH = 1.6
+_RING_GROWTH = 2.5
 _PAIRS_AT_ONCE = 1024
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
