@@ -109,6 +109,8 @@ class FeatureView:
         ttl: the greatest age at which a row may be used, inclusive. None or zero is unlimited.
         online: whether the store keeps a table of the latest row per key.
         stream_source: raw messages that the store ingests into that table once the view is applied.
+        hot_keys: all keys that have a large share of the rows, each as join key -> value, if they are known. This
+            spares large retrievals the pass that finds them. Their rows should be spread fairly evenly over time.
     """
 
     name: str
@@ -118,6 +120,7 @@ class FeatureView:
     ttl: timedelta | None = None
     online: bool = True
     stream_source: StreamSource | None = None
+    hot_keys: Sequence[Mapping[str, object]] | None = None
 
     def __post_init__(self) -> None:
         check_name("view", self.name)

@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 
 from everthen.definitions import EVENT_TIME, check_distinct
 from everthen.functions.columns import aliased, all_present, quoted, record, stack
-from everthen.functions.times import ALL_TIME, MICROSECOND, TimeRange, micros, moment
+from everthen.functions.times import ALL_TIME, MICROSECOND, TimeRange, datetime_to_micros, micros, moment
 from everthen.functions.versions import is_expired, newest
 from everthen.operators.lookup import common_keys, prune_to_keys
-from everthen.operators.skew import SLICE, Slices, is_small, plan_slices
+from everthen.operators.skew import SLICE, Slices, even_slices, is_small, plan_slices
 from everthen.session import in_parallel
+from everthen.sources.entities import records_frame
 
 NO_LAG = timedelta(0)
 
@@ -51,6 +52,7 @@ class Timeline:
         outputs: result column -> how long before its own time a probe looks.
         max_age: a winner whose event time lies further than this before the time looked at is not served.
         kept: the winner's fields to return, by default all. The others are not carried through later joins.
+        hot_keys: the keys to cut into slices, if they are known. Otherwise a sample finds them.
     """
 
     rows: DataFrame
@@ -60,6 +62,7 @@ class Timeline:
     outputs: Mapping[str, timedelta]
     max_age: timedelta | None = None
     kept: Sequence[str] | None = None
+    hot_keys: Sequence[Mapping[str, object]] | None = None
 
     @property
     def lags(self) -> list[timedelta]:
@@ -115,11 +118,24 @@ def _plan_sweep(probes: DataFrame, at: Column, timelines: Sequence[Timeline], sp
     names = list(keys)
     histories = [prune_to_keys(rows, asked, names) for rows in histories]
     settled = [_is_settled(timeline, span) for timeline in timelines]
-    slices = plan_slices([asked, *(rows.where(~old) for rows, old in zip(histories, settled))], names, micros(_AT))
+    if span.start and span.end and all(timeline.hot_keys is not None for timeline in timelines):
+        slices = _declared_slices(asked.drop(_AT), timelines, span)
+    else:
+        slices = plan_slices([asked, *(rows.where(~old) for rows, old in zip(histories, settled))], names, micros(_AT))
     placed = [_place_versions(*each, names, slices) for each in zip(histories, settled, timelines)]
     return _Sweep(timelines, keys, slices, placed)
 
 
+def _declared_slices(keys: DataFrame, timelines: Sequence[Timeline], span: TimeRange) -> Slices | None:
+    """Slices for the timelines' own lists of hot keys, which are given the names and types of `keys`."""
+    declared = [key for timeline in timelines for key in timeline.hot_keys]
+    if not declared:
+        return None
+    listed = records_frame(keys.sparkSession, declared)
+    typed = (F.col(name).cast(like.dataType).alias(like.name) for name, like in zip(timelines[0].keys, keys.schema))
+    return even_slices(listed.select(*typed), datetime_to_micros(span.start), datetime_to_micros(span.end))
+
+
 def _is_settled(timeline: Timeline, span: TimeRange) -> Column:
     """Whether every probe sees a version. False throughout if such versions are not worth taking apart."""
     looked_at = span.reaching_back(max(timeline.lags))

@@ -132,6 +132,16 @@ def plan_slices(frames: Sequence[DataFrame], keys: Sequence[str], position: Colu
     return Slices(hot, tuple(cuts)) if cuts else None
 
 
+def even_slices(hot_keys: DataFrame, start: int, end: int) -> Slices:
+    """Slices of equal length from `start` to `end` for a short list of keys that are known to be hot."""
+    hashes = tuple(value for (value,) in hot_keys.select(F.xxhash64(*hot_keys.columns)).collect())
+    pieces = _PIECES_PER_SHARE * shuffle_partitions(hot_keys.sparkSession)
+    cuts = {start + (end - start) * piece // pieces for piece in range(1, pieces)}
+    # A span of one instant is as crowded as can be.
+    cuts = [start] * (pieces - 1) if start == end else sorted(cuts)
+    return Slices(HotKeys(tuple(hot_keys.columns), hashes, pieces, pieces, sampled_rows=0), tuple(cuts))
+
+
 def _least_hot_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 

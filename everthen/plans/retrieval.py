@@ -59,7 +59,7 @@ class DatedEntities:
         visible_from = F.greatest(EVENT_TIME, CREATED) if known_only else F.col(EVENT_TIME)
         version = F.struct(*view.version_columns(features))
         dated = rows.where(F.isnotnull(EVENT_TIME))
-        return Timeline(dated, view.join_keys, visible_from, version, outputs, view.ttl)
+        return Timeline(dated, view.join_keys, visible_from, version, outputs, view.ttl, hot_keys=view.hot_keys)
 
     def attach(self, *timelines: Timeline) -> DataFrame:
         """The entity rows with the outputs of the timelines. See `attach_newest`."""

@@ -288,3 +288,13 @@ def test_the_large_plan_scans_a_source_twice_and_no_unused_entity_column(spark,
     scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(values))
     assert sorted("v#" in columns for columns in scans) == [False, True, True] and "body" not in str(scans)
     assert_rows(values, [(float(at),) for at in range(100, 300)])
+
+
+@pytest.mark.parametrize("hot_keys", [[], [{"k": 1}, {"k": 9}]])
+@pytest.mark.parametrize("times", [range(100, 300), [150] * 200], ids=["spread", "one instant"])
+def test_declared_hot_keys_take_the_place_of_the_sample(spark, as_if_large, monkeypatch, tmp_path, hot_keys, times):
+    monkeypatch.delattr("everthen.operators.asof.plan_slices")
+    history = deliver(tmp_path / "history", [(1, hour(at), None, float(at)) for at in range(0, 300, 30)])
+    entities = frame(spark, [(1, hour(at)) for at in times], "k int, event_timestamp timestamp_ntz")
+    values = retrieve(spark, [view_over(history, hot_keys=hot_keys)], ["stats:v"], entities).to_df().select("stats__v")
+    assert_rows(values, [(at - at % 30.0,) for at in times])

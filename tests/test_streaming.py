@@ -367,3 +367,18 @@ def test_a_stream_and_materializations_write_one_table_side_by_side(spark, tmp_p
     stored = store.online_table(view).read(with_audit=True)
     assert_rows(stored.select(stored.columns[:4]), brute_force.newest_per_key(FIRST + SECOND))
     assert_rows(stored.select("k", "rows_taken"), [(1, 9), (2, 5), (3, 1)])
+
+
+def test_a_late_message_does_not_make_the_log_read_the_days_since(spark, tmp_path):
+    source = FileSource(str(tmp_path / "log"), "event_timestamp", "created", date_partition_column="day")
+    view = replace(view_over("unread"), source=source)
+
+    def send(*hours: int) -> None:
+        inbox = deliver(tmp_path / "inbox", [_message(1, at, 1.0) for at in hours], MESSAGE_SCHEMA)
+        log_messages(spark, StreamSource(inbox, MESSAGE_SCHEMA), view, str(tmp_path / "checkpoint")).awaitTermination()
+
+    send(1, 25, 49)
+    # A file that is made up to be unreadable, on the day between those of the next batch.
+    (tmp_path / "log" / "day=2024-01-02" / "zz.parquet").write_text("not Parquet")
+    send(1, 2, 50)
+    assert spark.read.parquet(*(str(tmp_path / f"log/day=2024-01-0{day}") for day in (1, 3))).count() == 4
