@@ -6,7 +6,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +22,8 @@ _MODEL_SCHEMA = (
 )
 # Beyond this a double could no longer tell the probability from 1.
 _MAX_LOG_ODDS = 30.0
-# The fit ends with the first step that promises to lower the mean loss by less than this.
-_TOLERANCE = 1e-13
-_MAX_PASSES = 60
+_TOLERANCE = 1e-12
+_MAX_PASSES = 500
 _LABEL = "_label"
 
 
@@ -104,8 +104,8 @@ def fit_logistic(
 
         terms = [math.log((positives + 1) / (total - positives + 1))] + [0.0] * len(names)
         if 0 < positives < total:
-            inputs = [F.lit(1.0), *(F.coalesce(name, F.lit(mean)) for name, mean in zip(names, means))]
-            terms = _minimize_loss(rows, inputs, np.array(terms), np.array([0.0] + [ridge] * len(names))).tolist()
+            inputs = F.array(*(F.coalesce(name, F.lit(mean)) for name, mean in zip(names, means)))
+            terms = _minimize_loss(rows, inputs, ridge)
     return LogisticModel(
         references=list(references),
         valid_range=[float(bound) for bound in valid_range],
@@ -117,42 +117,13 @@ def fit_logistic(
     )
 
 
-def _minimize_loss(rows: DataFrame, inputs: Sequence[Column], terms: np.ndarray, ridges: np.ndarray) -> np.ndarray:
-    """Newton's method with one aggregation per step. A step that makes the loss worse is halved.
-
-    It takes about five passes over the rows where a gradient method takes dozens. The sums grow with
-    the square of the number of features, so it suits models with tens of them, not thousands.
-    """
-    step, least_loss = np.zeros_like(terms), math.inf
-    for _ in range(_MAX_PASSES):
-        tried = terms + step
-        loss, gradient, curvature = _loss_and_derivatives(rows, inputs, tried)
-        loss, gradient = loss + ridges @ tried**2, gradient + 2 * ridges * tried
-        if loss > least_loss + _TOLERANCE:
-            step /= 2
-            continue
-        terms, least_loss = tried, loss
-        # Least squares also copes with features that are constant or copies of each other.
-        step = np.linalg.lstsq(curvature + np.diag(2 * ridges), -gradient, rcond=1e-12)[0]
-        if -gradient @ step < _TOLERANCE:
-            return terms + step
-    raise ArithmeticError(f"the logistic fit has not converged after {_MAX_PASSES} passes; try a larger ridge")
-
-
-def _loss_and_derivatives(
-    rows: DataFrame, inputs: Sequence[Column], terms: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The mean log loss under these terms, its gradient and its matrix of second derivatives."""
-    log_odds, probability, label = F.col("_log_odds"), F.col("_probability"), F.col(_LABEL)
-    scored = rows.withColumn("_log_odds", sum(value * term for value, term in zip(inputs, terms.tolist())))
-    scored = scored.withColumn("_probability", 1 / (1 + F.exp(-log_odds)))
-    variance = probability * (1 - probability)
-    loss, gradient, curvature = scored.agg(
-        F.avg(F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds))) - label * log_odds),
-        F.array(*(F.avg((probability - label) * value) for value in inputs)),
-        F.array(*(F.array(*(F.avg(variance * one * other) for other in inputs)) for one in inputs)),
-    ).first()
-    return loss, np.array(gradient), np.array(curvature)
+def _minimize_loss(rows: DataFrame, inputs: Column, ridge: float) -> list[float]:
+    """The intercept and the weights."""
+    solver = LogisticRegression(regParam=2 * ridge, standardization=False, tol=_TOLERANCE, maxIter=_MAX_PASSES)
+    fitted = solver.fit(rows.select(F.col(_LABEL).alias("label"), array_to_vector(inputs).alias("features")))
+    if fitted.summary.totalIterations >= _MAX_PASSES:
+        raise ArithmeticError(f"the logistic fit has not converged after {_MAX_PASSES} passes; try a larger ridge")
+    return [fitted.intercept, *fitted.coefficients.toArray().tolist()]
 
 
 def _bare_names(references: Sequence[str]) -> list[str]:

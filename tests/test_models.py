@@ -4,8 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from everthen.plans import models
@@ -33,12 +31,15 @@ def _stated(spark, data_dir: str, statement: str) -> DataFrame:
         return spark.createDataFrame(connection.sql(statement).to_arrow_table())
 
 
-def _mllib_terms(rows: DataFrame, ridge: float = 0.0) -> list[float]:
-    """The second opinion: intercept and weights from Spark's own solver."""
-    vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows.coalesce(1))
-    solver = LogisticRegression(regParam=2 * ridge, standardization=False, tol=1e-12, maxIter=200)
-    fitted = solver.fit(vectors.withColumn("label", vectors.label.cast("double")))
-    return [fitted.intercept, *fitted.coefficients]
+def _newton_terms(rows: DataFrame, ridge: float = 0.0) -> list[float]:
+    """The second opinion: intercept and weights from Newton's method in NumPy."""
+    labels, *columns = rows.select("label", "a", "b").toPandas().to_numpy(float).T
+    inputs, terms, penalty = np.column_stack([np.ones(len(labels)), *columns]), np.zeros(3), np.diag([0, 2, 2]) * ridge
+    for _ in range(30):
+        chances = _probability(terms, *columns)
+        curvature = (inputs.T * chances * (1 - chances)) @ inputs / len(labels) + penalty
+        terms -= np.linalg.solve(curvature, inputs.T @ (chances - labels) / len(labels) + penalty @ terms)
+    return terms.tolist()
 
 
 def _probability(terms: list[float], a, b):
@@ -53,7 +54,7 @@ def test_the_fitted_weights_are_those_of_another_solver(spark, data_dir):
     rows = _stated(spark, data_dir, TRAINING_ROWS)
     fitted = training.fit_completion_weights(spark, data_dir).collect()
     assert [row.term for row in fitted] == ["intercept", "conv_rate", "acc_rate"]
-    assert [row.weight for row in fitted] == pytest.approx(_mllib_terms(rows, ridge=0.0005), abs=1e-5)
+    assert [row.weight for row in fitted] == pytest.approx(_newton_terms(rows, ridge=0.0005), abs=1e-5)
     assert {row.training_rows for row in fitted} == {rows.count()}
 
 
@@ -65,7 +66,7 @@ def test_later_requests_are_predicted_as_well_as_by_a_plain_regression(spark, da
     )
     means = earlier.toPandas()[["a", "b"]].mean().to_dict()
     held_out = later.fillna(means).toPandas()
-    plain = _probability(_mllib_terms(earlier.fillna(means)), held_out.a, held_out.b)
+    plain = _probability(_newton_terms(earlier.fillna(means)), held_out.a, held_out.b)
 
     scored = training.train_completion_model(spark, data_dir).dropna(subset="completed").toPandas()
     loss = _log_loss(scored.completed, scored.probability)
@@ -82,7 +83,7 @@ def test_every_later_request_gets_a_probability(spark, odd_dir):
 
 
 def test_lookups_are_scored_exactly_where_their_online_rates_are_usable(spark, data_dir):
-    terms = _mllib_terms(_stated(spark, data_dir, TRAINING_ROWS))
+    terms = _newton_terms(_stated(spark, data_dir, TRAINING_ROWS))
     served = f"SELECT lookup_id, pos, {RATES} FROM online_lookups LEFT JOIN online_drivers f USING (driver_id)"
     expected = {
         (lookup_id, pos): None if None in (a, b) else pytest.approx(_probability(terms, a, b), abs=1e-5)
