@@ -130,6 +130,7 @@ class SuffixTreeModel:
         questions = docs.select("doc_id", "text").mapInArrow(lambda batches: _ask(batches, tree, shards, schema), asked)
         questions = stored(questions, "suffix-tree-questions")
         answers = self._answers(questions.where("shard IS NOT NULL").drop("ids", "layout"))
+        # Under a new alias, Spark can tell this side's `chunk` from that of the answers.
         layouts = questions.where("shard IS NULL").selectExpr("chunk AS chunk", "ids", "layout")
         return (
             layouts.groupBy("chunk")

@@ -19,6 +19,8 @@ _LETTER_OR_DIGIT = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256
 
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _CHUNK_BYTES = 1 << 20
+# What a row weighs besides its text. This bounds how many empty texts a chunk holds.
+_ROW_BYTES = 32
 
 
 class Words:
@@ -102,4 +104,4 @@ def text_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
 
 
 def _sizes(texts: pa.Array) -> np.ndarray:
-    return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
+    return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
