@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from everthen.functions.columns import literal_array, stack
 from everthen.llm.arrays import GOLDEN, Ragged, to_lists
-from everthen.llm.rows import label_per_document
+from everthen.llm.rows import draw_sample, label_per_document
 from everthen.llm.words import Words, per_text, shingles
 from everthen.session import scratch
 
@@ -37,6 +37,7 @@ _KIND_OF_BYTE = np.array(
     np.uint8,
 )
 _FOLDS = 5
+_DRAW_ORDER = ("draw", "metadata", "label")
 # Log losses on all real labels that lie closer together than this may differ by chance.
 _CHANCE_NATS = 2.0
 
@@ -126,8 +127,8 @@ class QualityModel:
             features = keep(features).where("content IS NOT NULL")
             features = features.join(label_per_document(labels, "quality"), "doc_id", "left").drop("doc_id")
             features = keep(features.distinct())
-            sample = features.where("label IS NOT NULL").orderBy("draw", "metadata", "label")
-            sample = sample.limit(training.max_labelled).toArrow()
+            labelled = features.where("label IS NOT NULL")
+            sample = draw_sample(labelled, labelled.count(), training.max_labelled, *_DRAW_ORDER).toArrow()
             share = _share_good(_labels(sample))
 
             alone = {name: _calibrated(name, sample, sample.schema.empty_table()) for name in _VIEWS}
@@ -193,12 +194,16 @@ def _exchange(
 
     The choice among these is pseudorandom, since the very surest are unusual in other ways too, such as in length.
     """
+    sure = {
+        (pupil, label): sign * views[teacher].logit(F.col(teacher)) >= _log_odds(confidence)
+        for pupil, teacher in zip(views, reversed(views))
+        for label, sign in ((True, 1), (False, -1))
+    }
     picks = []
-    for pupil, teacher in zip(views, reversed(views)):
-        for label, share, sign in ((True, share_good, 1), (False, 1 - share_good, -1)):
-            sure = unlabelled.where(sign * views[teacher].logit(F.col(teacher)) >= _log_odds(confidence))
-            drawn = sure.orderBy("draw", "metadata").limit(math.ceil(budget * share))
-            picks.append(drawn.withColumns({"label": F.lit(label), "pupil": F.lit(pupil)}))
+    for (pupil, label), available in zip(sure, unlabelled.agg(*map(F.count_if, sure.values())).first()):
+        wanted = math.ceil(budget * (share_good if label else 1 - share_good))
+        drawn = draw_sample(unlabelled.where(sure[pupil, label]), available, wanted, *_DRAW_ORDER)
+        picks.append(drawn.withColumns({"label": F.lit(label), "pupil": F.lit(pupil)}))
     picked = stack(picks).toArrow()
     return {name: picked.filter(picked["pupil"].to_numpy() == name) for name in views}
 

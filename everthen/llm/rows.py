@@ -1,4 +1,4 @@
-"""Telling documents apart when ids may be null or repeated, and attaching labels to them."""
+"""Telling documents apart when ids may be null or repeated, labelling them and drawing samples."""
 
 from __future__ import annotations
 
@@ -22,3 +22,13 @@ def label_per_document(labels: DataFrame, column: str) -> DataFrame:
     agreed = labels.where("doc_id IS NOT NULL").groupBy("doc_id")
     agreed = agreed.agg(F.min(label).alias("label"), F.max(label).alias("other"))
     return agreed.where("label = other").drop("other")
+
+
+def draw_sample(rows: DataFrame, available: int, wanted: int, draw: Column | str, *ties: str) -> DataFrame:
+    """Up to `wanted` of the `available` rows: those with the least of the 64-bit hash `draw`.
+
+    A plain limit would gather that many rows from every task, so the larger hashes are ruled out first.
+    """
+    share = (2 * wanted + 100) / max(available, 1)
+    draw = F.col(draw) if isinstance(draw, str) else draw
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *ties).limit(wanted)

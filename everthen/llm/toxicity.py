@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from everthen.llm.arrays import Ragged
-from everthen.llm.rows import label_per_document
+from everthen.llm.rows import draw_sample, label_per_document
 from everthen.llm.text_cnn import Architecture, TextCnn
 from everthen.llm.words import per_text, text_chunks
 from everthen.session import scratch, stored
@@ -43,14 +43,15 @@ class ToxicityModel:
             labels: `doc_id` and `toxic`, 1 or 0.
             max_documents, max_bytes: the bounds on the sample, which consists of whole texts.
         """
-        drawn = label_per_document(labels, "toxic").join(docs, "doc_id", "left_semi")
-        drawn = drawn.orderBy(F.xxhash64("doc_id")).limit(max_documents)
+        labelled = label_per_document(labels, "toxic").join(docs, "doc_id", "left_semi")
+        drawn = draw_sample(labelled, labelled.count(), max_documents, F.xxhash64("doc_id"))
         examples = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
         examples = examples.join(F.broadcast(drawn), "doc_id").select("text", "label").distinct()
         with scratch(docs.sparkSession, "toxicity") as keep:
             examples = examples.withColumns({"draw": F.xxhash64("text", "label"), "size": F.octet_length("text") + 1})
             examples = keep(examples.withColumn("calibrates", _calibrates()).where(F.col("size") <= max_bytes))
-            draws, sizes = (each.to_numpy() for each in _first(examples.select("draw", "size"), max_documents).columns)
+            in_order = examples.select("draw", "size").orderBy("draw").limit(max_documents).toArrow()
+            draws, sizes = (column.to_numpy() for column in in_order.columns)
             last = int(draws[np.cumsum(sizes) <= max_bytes].max(initial=-(2**63)))
             sample = examples.where(F.col("draw") <= last).toArrow().sort_by("draw")
 
@@ -100,7 +101,3 @@ def calibrate(examples: DataFrame, default: float, min_examples: int) -> DataFra
 def _calibrates() -> Column:
     """Decided by the text, so that no copy of a training text is used to judge the network."""
     return F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), 5) == 0
-
-
-def _first(examples: DataFrame, count: int) -> pa.Table:
-    return examples.orderBy("draw").limit(count).toArrow()
