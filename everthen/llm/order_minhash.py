@@ -73,7 +73,14 @@ class OrderMinHash:
             known: texts with the same value here are known to be connected.
         """
         kmers = self.kmers(texts)
-        sequences, parities = kmers.split(), _parities(labelled(kmers))
+        distinct = labelled(kmers)
+        sequences, sets, parities = kmers.split(), distinct.split(), _parities(distinct)
+
+        def are_near(one: int, other: int, allowed: int) -> bool:
+            shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
+            unshared = max(kmers.counts[one], kmers.counts[other]) - shared
+            return unshared <= allowed and aligns(sequences[one], sequences[other], allowed)
+
         first_of = np.arange(len(texts))
         waiting = first_of.copy()
         while len(waiting) > 1:
@@ -84,13 +91,13 @@ class OrderMinHash:
                 frontier.extend(waiting[joined])
                 waiting, member = waiting[~joined], frontier.pop()
                 allowed = self.allowed_edits(np.maximum(kmers.counts[waiting], kmers.counts[member]))
-                alike = np.flatnonzero(np.abs(kmers.counts[waiting] - kmers.counts[member]) <= allowed)
+                gaps = np.abs(kmers.counts[waiting] - kmers.counts[member])
+                alike = np.flatnonzero(gaps <= allowed)
                 differing = np.bitwise_count(parities[waiting[alike]] ^ parities[member]).sum(axis=1)
                 joined = np.zeros(len(waiting), bool)
-                for place in alike[differing <= 2 * allowed[alike]]:
-                    other = waiting[place]
-                    if not joined[place] and aligns(sequences[member], sequences[other], int(allowed[place])):
-                        joined |= known[waiting] == known[other]
+                for place in alike[differing + gaps[alike] <= 2 * allowed[alike]]:
+                    if not joined[place] and are_near(member, waiting[place], int(allowed[place])):
+                        joined |= known[waiting] == known[waiting[place]]
         return first_of
 
     def _sketch(self, kmers: Ragged) -> np.ndarray:
@@ -161,7 +168,7 @@ def _matches_in_band(columns: np.ndarray, rows: np.ndarray, reach: int) -> Itera
 
 
 def _parities(kmers: Ragged) -> np.ndarray:
-    """Each text's k-mers folded into a row of bits. One edit flips at most two, which bounds distances from below."""
+    """Each text's k-mers folded into a row of bits. A substitution flips at most two, and any other edit one."""
     words = 1 + _PARITY_BITS_PER_KMER * len(kmers.values) // (64 * len(kmers.counts))
     parities = np.zeros(len(kmers.counts) * words, np.uint64)
     cells = kmers.owners() * words + ((kmers.values >> np.uint64(6)) % np.uint64(words)).astype(np.int64)
