@@ -16,6 +16,7 @@ PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRICT_JSON |= dict.fromkeys(["maxNumLen", "maxNestingDepth", "maxStringLen"], str(2**31 - 1))
 _END_MARK = "_end_mark"
+_MINUTES = "interval hour to minute"
 
 # The date-time grammar of RFC 3339, section 5.6.
 _HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
@@ -50,11 +51,11 @@ def rfc3339_time(text: Column) -> Column:
     A leap second, which ends a UTC day and which no timestamp can hold, becomes that day's last microsecond.
     """
     written = F.replace(F.regexp_extract(text, _RFC_3339, 1), F.lit("t"), F.lit("T"))
-    is_leap = F.substring(text, 18, 2) == "60"
-    clock = F.when(is_leap, F.concat(F.left(written, F.lit(17)), F.lit("59.999999"))).otherwise(written)
-    offset = F.when(text.endswith("Z") | text.endswith("z"), "+00:00").otherwise(F.right(text, F.lit(6)))
-    time = clock.try_cast("timestamp_ntz") - offset.try_cast("interval hour to minute")
-    return F.when(~is_leap | time.cast("string").endswith("23:59:59.999999"), time)
+    clock = F.regexp_replace(written, ":60.*", ":59.999999").try_cast("timestamp_ntz")
+    given = F.right(text, F.lit(6)).try_cast(_MINUTES)
+    offset = F.when(text.endswith("Z") | text.endswith("z"), F.lit("0:00").cast(_MINUTES)).otherwise(given)
+    minute_of_day = F.pmod((F.substring(text, 12, 5).try_cast(_MINUTES) - offset).cast("int"), 24 * 60)
+    return F.when((F.substring(text, 18, 2) != "60") | (minute_of_day == 24 * 60 - 1), clock - offset)
 
 
 def _json_kind(dtype: T.DataType) -> str:
