@@ -312,9 +312,15 @@ def _tally_contexts(batches: Iterator[pa.RecordBatch], growth: Growth) -> Iterat
 
     What is not reported adds up to less than half that share, so every candidate shows with the other half.
     """
+    has_spare = False
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         contexts = _Contexts(_tokens(chunk))
         least = len(contexts.positions) * growth.min_share / 2
+        # A full chunk saves up one count, so that a small last one need not report every context that it sees once.
+        if least >= 3 and not has_spare:
+            least, has_spare = least - 1, True
+        elif least <= 1 and has_spare:
+            least, has_spare = least + 1, False
         for depth in range(growth.max_depth + 1):
             kinds, hashes = pd.factorize(contexts.hashes.view(np.int64))
             counts, parents = np.bincount(kinds), np.empty(len(hashes), np.int64)

@@ -105,3 +105,12 @@ def test_the_job_beats_the_base_on_held_out_texts(spark, data_root):
         assert (row.n_tokens, row.n_known, row.base_score) == plain.score(texts[row.doc_id])[:3]
         assert row.train_tokens == plain.totals[()]
     assert sum(row.score > row.base_score for row in rows if row.held_out) > 0.8 * len(held_out)
+
+
+def test_the_tree_does_not_depend_on_how_a_task_cuts_its_chunks(spark, monkeypatch):
+    docs, growth = documents(spark, [chained(seed) for seed in range(300)]), Growth(max_depth=3, min_share=0.004)
+    trees = []
+    for chunk_bytes in (1 << 20, 12_000):
+        monkeypatch.setattr("everthen.llm.suffix_tree._CHUNK_BYTES", chunk_bytes)
+        trees.append(SuffixTreeModel.fit(docs, growth).tree.nodes.query("retained")["tokens"].to_dict())
+    assert trees[0] == trees[1]
