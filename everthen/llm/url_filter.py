@@ -11,9 +11,9 @@ from __future__ import annotations
 import math
 import string
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import batched, combinations
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,6 +25,8 @@ from everthen.session import scratch
 
 ALLOW, BLOCK = "allow", "block"
 
+_ROWS_AT_ONCE = 10_000
+
 
 class SiteRule(NamedTuple):
     """A verdict for a host and all its subdomains, on the paths that start with `path`."""
@@ -52,8 +54,8 @@ class Mining:
         min_count: the least number of them, which matters when labels are few.
         min_confidence: the least share with the verdict among the labelled URLs that have the tokens.
         rule_tokens: the most tokens in a rule.
-        basket_tokens: FP-growth lists every subset of a frequent basket, so a URL with more frequent tokens than
-            this proposes rules from its most telling ones. Support and confidence are counted on whole URLs.
+        basket_tokens: FP-growth lists every subset of a frequent basket, so the tokens of a URL with more frequent
+            ones than this are combined level by level instead. The rules are the same for any value.
     """
 
     min_support: float = 0.002
@@ -97,11 +99,14 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> list[TokenRule
     examples = examples.where("unwanted IS NOT NULL").select(url_tokens("url").alias("tokens"), verdict)
     with scratch(examples.sparkSession, "url-rules") as keep:
         examples = keep(examples.withColumn("example", F.monotonically_increasing_id()))
-        totals = Counter(dict(examples.groupBy("verdict").count().collect()))
-        least = max(mining.min_count, math.ceil(mining.min_support * totals.total()), 1)
-        if totals.total() < least:
+        total = examples.count()
+        least = max(mining.min_count, math.ceil(mining.min_support * total), 1)
+        if total < least:
             return []
-        proposed = _frequent_with_a_label(examples, totals, least, mining, keep)
+        baskets = _baskets(examples, least, keep)
+        fits = F.size("tokens") <= mining.basket_tokens
+        proposed = _frequent_with_a_label(baskets.where(fits), least, mining)
+        proposed = sorted(proposed | _combined_by_level(baskets, baskets.where(~fits), least, mining))
         matches = examples.select(F.explode(_matching(proposed, F.col("tokens"))).alias("number"), "verdict")
         counts = matches.groupBy("number", "verdict").count().collect()
 
@@ -190,22 +195,65 @@ def _part(url: Column | str, pattern: str) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), pattern, 1)
 
 
-def _frequent_with_a_label(
-    examples: DataFrame, totals: Counter, least: int, mining: Mining, keep: Callable[[DataFrame], DataFrame]
-) -> list[tuple[str, ...]]:
+def _baskets(examples: DataFrame, least: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each example's `verdict` and, in order, those of its `tokens` that at least `least` examples have."""
+    occurrences = examples.select("example", "verdict", F.explode("tokens").alias("token"))
+    frequent = keep(occurrences.groupBy("token").count().where(F.col("count") >= least))
+    baskets = occurrences.join(frequent, "token", "left_semi").groupBy("example", "verdict")
+    return keep(baskets.agg(F.sort_array(F.collect_list("token")).alias("tokens")).drop("example"))
+
+
+def _frequent_with_a_label(baskets: DataFrame, least: int, mining: Mining) -> set[tuple[str, ...]]:
     """The token combinations that FP-growth finds at least `least` times with one verdict.
 
     A basket has a bounded number of small subsets, so their number is at most that over the least support.
     """
-    occurrences = examples.select("example", "verdict", F.explode_outer("tokens").alias("token"))
-    excess = F.count_if(F.col("verdict") == BLOCK) - F.count("*") * totals[BLOCK] / totals.total()
-    frequent = occurrences.groupBy("token").agg(F.count("*").alias("urls"), (excess**2 / F.count("*")).alias("telling"))
-    in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("urls"), F.struct("telling", "token"))), asc=False)
-    baskets = occurrences.join(keep(frequent.where(F.col("urls") >= least)), "token", "left")
-    baskets = baskets.groupBy("example", "verdict").agg(F.slice(in_order.token, 1, mining.basket_tokens).alias("items"))
-    baskets = keep(baskets.select(F.array_append("items", F.col("verdict")).alias("items")))
-
-    itemsets = FPGrowth(minSupport=(least - 0.5) / totals.total()).fit(baskets).freqItemsets
+    total = baskets.count()
+    if total < least:
+        return set()
+    items = baskets.select(F.array_append("tokens", F.col("verdict")).alias("items"))
+    itemsets = FPGrowth(minSupport=(least - 0.5) / total).fit(items).freqItemsets
     tokens = F.array_sort(F.array_except("items", F.lit([ALLOW, BLOCK])))
     with_label = itemsets.where((F.size(tokens) < F.size("items")) & F.size(tokens).between(1, mining.rule_tokens))
-    return sorted({tuple(found) for (found,) in with_label.select(tokens).collect()})
+    return {tuple(found) for (found,) in with_label.select(tokens).collect()}
+
+
+def _combined_by_level(baskets: DataFrame, long: DataFrame, least: int, mining: Mining) -> set[tuple[str, ...]]:
+    """The combinations of tokens of `long` baskets that have enough support in all `baskets` and may be needed.
+
+    A combination is no better than a part that matches the same URLs, or one whose URLs all have one verdict. Neither
+    is any that contains it, so tokens that always come together add nothing however many they are.
+    """
+    tokens = {token for (token,) in long.select(F.explode("tokens")).distinct().collect()}
+    blocked = F.count_if(F.col("verdict") == BLOCK).alias("blocked")
+    baskets = baskets.groupBy("tokens").agg(blocked, F.count("*").alias("urls"))
+    found, undecided = set(), {(): 2**63 - 1}
+    for size in range(1, mining.rule_tokens + 1):
+        if not tokens:
+            break
+        counted = _one_token_longer(baskets, undecided, tokens, size).groupBy("tokens", "urls_of_part")
+        counted = counted.agg(F.sum("blocked").alias("blocked"), F.sum("urls").alias("urls"))
+        level = counted.where(f"greatest(blocked, urls - blocked) >= {least} AND urls < urls_of_part").collect()
+        found |= {tuple(row.tokens) for row in level}
+        undecided = {tuple(row.tokens): row.urls for row in level if 0 < row.blocked < row.urls}
+        tokens = set().union(*undecided)
+    return found
+
+
+def _one_token_longer(
+    baskets: DataFrame, parts: Mapping[tuple[str, ...], int], tokens: set[str], size: int
+) -> DataFrame:
+    """Each basket's combinations of `size` tokens that consist of `parts`, with the fewest URLs that any part has."""
+
+    def within(basket: dict) -> Iterator[dict]:
+        has = [token for token in basket["tokens"] if token in tokens]
+        for part in filter(parts.get, combinations(has, size - 1)):
+            for longer in ((*part, token) for token in has if not part or token > part[-1]):
+                if fewest := min(parts.get(each, 0) for each in combinations(longer, size - 1)):
+                    yield basket | {"tokens": longer, "urls_of_part": fewest}
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for basket in batch.to_pylist() for row in within(basket))
+        return map(pa.RecordBatch.from_pylist, map(list, batched(rows, _ROWS_AT_ONCE)))
+
+    return baskets.mapInArrow(extend, "tokens array<string>, blocked bigint, urls bigint, urls_of_part bigint")

@@ -6,6 +6,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from everthen.llm.jobs import SITE_RULES, url_verdicts
 from everthen.llm.sql import FITTING_SITE_RULES_SQL
 from everthen.llm.url_filter import Mining, TokenRule, judge_urls, mine_rules, url_tokens
@@ -25,10 +27,8 @@ def labelled_urls(spark, seed: int):
     return spark.createDataFrame(rows, EXAMPLES).coalesce(2)
 
 
-def test_rules_equal_those_of_counting_every_combination_and_hold_on_new_urls(spark):
-    examples = labelled_urls(spark, 1)
-    rules = mine_rules(examples, Mining(min_support=0.05, min_confidence=0.9))
-
+def rules_by_counting(examples):
+    """Those with a support of 30 and a confidence of 0.9, from every combination of up to three tokens."""
     counts = Counter(
         (tokens, verdict)
         for found, unwanted in examples.select(url_tokens("url"), "unwanted").collect()
@@ -37,13 +37,18 @@ def test_rules_equal_those_of_counting_every_combination_and_hold_on_new_urls(sp
         for verdict in ("block" if unwanted else "allow", None)
     )
     strong = {key: n / counts[key[0], None] for key, n in counts.items() if key[1] and n >= 30}
-    expected = [
+    return [
         (tokens, verdict, counts[tokens, verdict], share)
         for (tokens, verdict), share in strong.items()
         if share >= 0.9
         and not any({*part} < {*tokens} and same == verdict and s >= share for (part, same), s in strong.items())
     ]
-    assert_rows(rules, expected)
+
+
+def test_rules_equal_those_of_counting_every_combination_and_hold_on_new_urls(spark):
+    examples = labelled_urls(spark, 1)
+    rules = mine_rules(examples, Mining(min_support=0.05, min_confidence=0.9))
+    assert_rows(rules, rules_by_counting(examples))
     assert [rule.tokens for rule in rules if rule.verdict == "block"] == [("host:free", "path:prize")]
 
     unseen = labelled_urls(spark, 2)
@@ -52,6 +57,19 @@ def test_rules_equal_those_of_counting_every_combination_and_hold_on_new_urls(sp
     assert_rows(judged.selectExpr("page_id", "verdict = 'block'"), unseen.drop("url"))
 
 
+@pytest.mark.parametrize("basket_tokens", [0, 12], ids=["all long", "half of them long"])
+def test_long_urls_lose_no_rule_whose_tokens_tell_nothing_alone(spark, basket_tokens):
+    chance, rows = random.Random(3), []
+    for page in range(600):
+        telling = [word for word in ("one", "two", "three") if chance.random() < 0.5]
+        path = "/".join(telling + chance.sample("abcdefghijklmnop", 14 if page % 2 else 2))
+        rows.append((page, f"http://site.test/{path}", len(telling) % 2 == 1))
+    examples = spark.createDataFrame(rows, EXAMPLES).coalesce(2)
+    rules = mine_rules(examples, Mining(min_support=0.05, min_confidence=0.9, basket_tokens=basket_tokens))
+    assert ("path:one", "path:three", "path:two") in [rule.tokens for rule in rules]
+    assert_rows(rules, rules_by_counting(examples))
+
+
 def test_site_rules_come_first_and_the_longest_wins(spark):
     cases = [
         ("https://WWW.Example.ORG/es/x?y#z", "www.example.org", "/es/x", "example.org/es/", "block"),
@@ -76,7 +94,7 @@ def test_a_repeated_url_of_many_tokens_does_not_blow_up(spark):
     url = "http://a.test/" + "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
     rows = [(1, url, True)] * 20 + [(None, None, False)] * 20 + [(2, url, None)] * 50
     rules = mine_rules(with_clashing_columns(spark.createDataFrame(rows, EXAMPLES)))
-    assert rules and all(rule[1:] == ("block", 20, 1.0) for rule in rules)
+    assert len(rules) == 66 and all(rule[1:] == ("block", 20, 1.0) for rule in rules)
 
 
 def test_no_rows(spark):
