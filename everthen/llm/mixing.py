@@ -89,7 +89,8 @@ class Mix:
     def blocks(self, separator: str = "\n\n") -> DataFrame:
         """Per slot: `shard`, `slot`, `source`, `words`, `doc_ids` and `text`, with `separator` between documents."""
         span = F.struct("first_word", "words", "shard", "slot", "offset")
-        wanted = self._with_rows(self.spans.groupBy("row_key").agg(F.collect_list(span).alias("spans")))
+        # Repeated rows differ in their start, so a list is never longer than one document's passes and blocks.
+        wanted = self._with_rows(self.spans.groupBy("row_key", "start").agg(F.collect_list(span).alias("spans")))
         pieces = wanted.select("row.doc_id", "row.source", F.inline(F.arrays_zip("spans", _pieces().alias("text"))))
         in_order = F.array_sort(F.collect_list(F.struct("spans.offset", "doc_id", "text")))
         return pieces.groupBy("spans.shard", "spans.slot", "source").agg(

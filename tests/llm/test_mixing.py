@@ -72,6 +72,13 @@ def test_two_whole_passes_return_odd_rows_unchanged(spark):
     assert_rows(mixed.documents().select(docs.columns[:5]), [row for row in ODD_ROWS if spaced_words(row[1])] * 2)
 
 
+def test_blocks_take_every_copy_of_a_repeated_row(spark):
+    docs = documents(spark, TEXTS[:30]).withColumn("copy", F.explode(F.expr("sequence(0, if(doc_id = 3, 14, 0))")))
+    blocks = mix_sources(docs, Recipe(lambda sources: [1] * len(sources), block_words=16)).blocks().collect()
+    expected = Counter(" ".join(TEXTS[:30] + [TEXTS[3]] * 14).split())
+    assert Counter(word for block in blocks for word in block.text.split()) == expected
+
+
 def test_no_rows(spark):
     mixed = mix_sources(documents(spark, []), RECIPE)
     assert mixed.report().isEmpty() and mixed.blocks().isEmpty() and mixed.documents().isEmpty()
