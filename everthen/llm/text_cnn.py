@@ -2,11 +2,13 @@
 
 A word's vector is the sum of several rows of one table: two for the word, so that a single hash collision confuses
 nothing, and one for its stem, so that unseen forms of a known word are recognized. Filters of several widths slide
-over the whole text, the greatest response of each is kept, and a logistic unit weighs these.
+over the whole text, the greatest responses of each are kept, and a logistic unit weighs these. Keeping a few maxima
+(Kalchbrenner, Grefenstette and Blunsom, 2014) tells one doubtful word in a long text from several.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,17 +25,24 @@ _GRID = 1 / 128
 
 @dataclass(frozen=True)
 class Architecture:
-    """The shape of the network, and how it is trained."""
+    """The shape of the network, and how it is trained.
+
+    Attributes:
+        maxima: how many of a filter's greatest distinct responses are pooled.
+        word_dropout: a word that the training texts use this often is hidden from half of the steps that meet it.
+    """
 
     buckets: int = 1 << 19
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    maxima: int = 3
     epochs: int = 3
     min_steps: int = 400
     batch_size: int = 32
     learning_rate: float = 0.01
     embedding_rate: float = 4.0
+    word_dropout: float = 4.0
     seed: int = 0
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -58,7 +67,9 @@ class TextCnn:
         self.embeddings = random.standard_normal((shape.buckets, shape.dimensions), np.float32) * np.float32(0.01)
         self.embeddings[0] = 0
         self.filter_bias = np.zeros(len(widths), np.float32)
-        self.output = random.normal(0, 0.1, len(widths))
+        # Later maxima count only once the labels call for it. Otherwise weak signs would add up in long texts.
+        self.output = np.zeros((shape.maxima, len(widths)))
+        self.output[0] = random.normal(0, 0.1, len(widths))
         self.output_bias = np.zeros(1)
 
     @classmethod
@@ -72,9 +83,13 @@ class TextCnn:
 
         steps = max(shape.min_steps, shape.epochs * len(fitting) // shape.batch_size) if len(fitting) else 0
         adam, least_loss, best = _Adam(network._dense(), shape.learning_rate), np.inf, []
+        # The rarer a row, the more often it is hidden, as new texts have rare words that training never saw.
+        uses = np.bincount(texts.take(fitting).values.ravel(), minlength=shape.buckets)
+        hiding = (shape.word_dropout / (shape.word_dropout + np.maximum(uses, 1))).astype(np.float32)
         for step in range(1, steps + 1):
-            batch = random.choice(fitting, shape.batch_size)
-            gradients, rows, row_gradients = network.gradients(texts.take(batch), labels[batch])
+            shown, answers = _with_a_long_negative(texts, labels, random.choice(fitting, shape.batch_size))
+            shown.values[random.random((len(shown.values), 1), np.float32) < hiding[shown.values]] = 0
+            gradients, rows, row_gradients = network.gradients(shown, answers)
             adam.step(gradients)
             np.subtract.at(network.embeddings, rows, np.float32(shape.embedding_rate) * row_gradients)
             network.embeddings[0] = 0
@@ -93,7 +108,7 @@ class TextCnn:
         pooled = []
         for rows in batches_of(texts.counts, _WORDS_AT_ONCE):
             some = texts.take(np.r_[rows])
-            pooled.append(np.maximum.reduceat(self._responses(self._vectors(some)), some.starts(), axis=1).T)
+            pooled.append(np.stack(list(self._maxima(self._responses(self._vectors(some)), some)), axis=1))
         return self._read_out(np.concatenate(pooled))[1]
 
     def loss(self, texts: Ragged, labels: np.ndarray) -> float:
@@ -103,17 +118,19 @@ class TextCnn:
     def gradients(self, texts: Ragged, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Of the loss: by the dense weights, and the embedding rows that it depends on with the gradient of each."""
         vectors, starts = self._vectors(texts), texts.starts()
-        responses = self._responses(vectors)
-        peaks = starts[:, None] + [of_text.argmax(axis=1) for of_text in np.split(responses, starts[1:], axis=1)]
-        hidden, logits = self._read_out(responses[np.arange(len(responses)), peaks])
+        responses, pooled, peaks = self._responses(vectors), [], []
+        for greatest in self._maxima(responses, texts):
+            pooled.append(greatest)
+            peaks.append(starts[:, None] + [each.argmax(axis=1) for each in np.split(responses, starts[1:], axis=1)])
+        hidden, logits = self._read_out(np.stack(pooled, axis=1))
 
         errors = (_sigmoid(logits) - labels) / len(labels)
-        by_peak = (errors[:, None] * self.output * (hidden > 0)).astype(np.float32)
-        windows = peaks + np.arange(len(self.filters))[:, None, None]
+        by_peak = np.concatenate(errors[:, None, None] * self.output * (hidden > 0)).astype(np.float32)
+        windows = np.concatenate(np.stack(peaks, axis=1)) + np.arange(len(self.filters))[:, None, None]
         by_filter = np.einsum("tf,otfd->ofd", by_peak, vectors[windows]) * self._inside
         by_word = by_peak[None, :, :, None] * self.filters[:, None]
         in_text = windows < len(texts.values)
-        dense = [by_filter, by_peak.sum(axis=0), errors @ hidden, errors.sum(keepdims=True)]
+        dense = [by_filter, by_peak.sum(axis=0), np.tensordot(errors, hidden, 1), errors.sum(keepdims=True)]
         return dense, texts.values[windows[in_text]], by_word[in_text][:, None]
 
     def _dense(self) -> list[np.ndarray]:
@@ -133,21 +150,39 @@ class TextCnn:
             responses += self.filters[offset] @ vectors[offset : offset + words].T
         return responses
 
+    def _maxima(self, responses: np.ndarray, texts: Ragged) -> Iterator[np.ndarray]:
+        """By text and filter, the greatest distinct responses in turn. Each is struck out before the next is sought."""
+        greatest = None
+        for _ in range(self.shape.maxima):
+            if greatest is not None:
+                responses[responses == np.repeat(greatest, texts.counts, axis=1)] = -np.inf
+            greatest = np.maximum.reduceat(responses, texts.starts(), axis=1)
+            yield greatest.T
+
     def _read_out(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.ascontiguousarray(np.maximum(pooled + self.filter_bias, 0))
-        return hidden, (hidden * self.output).sum(axis=1) + self.output_bias
+        return hidden, (hidden * self.output).sum(axis=2).sum(axis=1) + self.output_bias
 
     def _start_from_counts(self, texts: Ragged, labels: np.ndarray) -> None:
         """Let the first dimension start as the evidence that a row marks positive texts, and one filter read it.
 
-        Max pooling passes a gradient to one window per filter. From a random start it would seldom be the one word
+        Max pooling passes a gradient to a few windows per filter. From a random start they would seldom hold the word
         in thousands that matters, and the network would learn the training texts by heart instead.
         """
         self.embeddings[1:, 0] += 4 * _evidence(texts, labels, self.shape.buckets)[1:]
-        self.filters[0, 0, 0], self.output[0] = 1, 1
+        self.filters[0, 0, 0], self.output[0, 0] = 1, 1
         self.output_bias[0] = np.log((labels.sum() + 1) / ((~labels).sum() + 9))
 
 
+def _with_a_long_negative(texts: Ragged, labels: np.ndarray, batch: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """A batch, and its negative texts once more as one. Maxima grow with length, which must not count as a sign."""
+    negatives = batch[~labels[batch]]
+    rows = np.r_[batch, negatives]
+    firsts = np.arange(len(batch) + bool(len(negatives)))
+    taken = texts.take(rows)
+    return Ragged(taken.values, np.add.reduceat(taken.counts, firsts)), labels[rows[firsts]]
+
+
 def _evidence(texts: Ragged, labels: np.ndarray, buckets: int) -> np.ndarray:
     """For each table row, from 0 to 1, how surely the texts that have it are positive because of it."""
     seen, in_positives = np.zeros((2, buckets)), []

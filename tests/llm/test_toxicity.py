@@ -19,11 +19,14 @@ def test_gradients_match_finite_differences():
     shape, chance = Architecture(buckets=64, dimensions=3, filters_per_width=2), np.random.default_rng(0)
     network = TextCnn(shape, chance)
     network.embeddings[1:] = chance.normal(size=(63, 3))
+    # Without a bias, the response to padding lies on the rectifier's corner, where there is no gradient.
+    network.filter_bias[:] = 0.1
     texts, labels = shape.encode(pa.array([prose(seed, 9) for seed in range(4)])), np.array([True, False, True, False])
-    (by_filter, *_), rows, by_row = network.gradients(texts, labels)
+    (by_filter, by_bias, by_output, _), rows, by_row = network.gradients(texts, labels)
     by_embedding = np.zeros((64, 3))
     np.add.at(by_embedding, rows, by_row)
-    for weights, gradient in ((network.filters[0], by_filter[0]), (network.embeddings[1:], by_embedding[1:])):
+    tried = network.filters[0], network.embeddings[1:], network.filter_bias, network.output
+    for weights, gradient in zip(tried, (by_filter[0], by_embedding[1:], by_bias, by_output)):
         direction = chance.normal(size=weights.shape) / 2000
         before = network.loss(texts, labels)
         weights += direction
@@ -41,6 +44,19 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
     assert np.mean((network.chances(texts[2000:]).to_numpy() > 0.5) == labels[2000:]) > 0.95
 
 
+def test_several_doubtful_words_far_apart_weigh_more_than_one():
+    doubtful = "zorp blat quix snerg flum drob".split()
+
+    def text(seed: int) -> str:
+        words = np.random.default_rng(seed).choice(doubtful, 3 if seed % 2 else 1, replace=False)
+        return " ".join(f"{prose(9 * seed + n, 30 // len(words))} {word}" for n, word in enumerate(words))
+
+    shape, labels = Architecture(buckets=1 << 16), np.arange(2400) % 2 == 1
+    texts = pa.array(map(text, range(2400)))
+    network = TextCnn.trained(shape.encode(texts[:2000]), labels[:2000], np.arange(2000) % 5 == 0, shape)
+    assert np.mean((network.chances(texts[2000:]).to_numpy() > 0.5) == labels[2000:]) > 0.95
+
+
 def test_the_last_word_of_a_long_text_counts_and_odd_rows_get_scores(spark):
     texts = [f"{prose(doc, 30)} {'zorp' * (doc % 4 == 0)} {prose(-doc, 9)}" for doc in range(300)]
     given = [*((doc, int(doc % 4 == 0)) for doc in range(300)), (0, 1), (1, 1), (2, None), (None, 1)]
@@ -79,4 +95,4 @@ def test_held_out_precision_and_recall_of_the_job(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     rows = toxicity_scores(spark, data_dir).where("held_out").join(table(spark, data_dir, "labels"), "doc_id").collect()
     hits = sum(row.predicted * row.toxic for row in rows)
-    assert hits > 0.85 * sum(row.toxic for row in rows) and hits > 0.85 * sum(row.predicted for row in rows)
+    assert hits > 0.85 * sum(row.toxic for row in rows) and hits > 0.93 * sum(row.predicted for row in rows)
