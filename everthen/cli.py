@@ -70,7 +70,8 @@ def _compact(store: FeatureStore, options: argparse.Namespace) -> dict[str, int]
 def _retrieve(store: FeatureStore, options: argparse.Namespace) -> dict[str, int]:
     """Write a training set: Parquet entity rows with the features that were current at their times."""
     entities = store.spark.read.parquet(options.entities)
-    return _exported(store.get_historical_features(entities, options.features), options.output)
+    job = store.get_historical_features(entities, options.features, wide_rows=options.wide_rows)
+    return _exported(job, options.output)
 
 
 def _read_online(store: FeatureStore, options: argparse.Namespace) -> dict[str, int]:
@@ -119,6 +120,8 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("entities", help="a Parquet file or folder")
         added.add_argument("output", help="the folder to write to; a rerun supersedes what it held")
         added.add_argument("features", nargs="+", metavar="view:feature")
+        if command is _retrieve:
+            added.add_argument("--wide-rows", action="store_true", help="shuffle the entity rows once at most")
     add(_teardown)
     return parser
 

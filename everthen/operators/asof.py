@@ -12,6 +12,9 @@ Inputs that are not small get two more steps:
   slice is handed the newest version of the slices before it.
 
 One aggregation over one scan finds the winners for both steps.
+
+Each further set of keys is another shuffle of the probes. Wide probes can be spared these: their distinct keys and
+times make the round alone, and the probes are joined to the outcome once.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from everthen.definitions import EVENT_TIME, check_distinct
 from everthen.functions.columns import aliased, all_present, quoted, record, stack
 from everthen.functions.times import ALL_TIME, MICROSECOND, TimeRange, datetime_to_micros, micros, moment
 from everthen.functions.versions import is_expired, newest
-from everthen.operators.lookup import common_keys, prune_to_keys
+from everthen.operators.lookup import common_keys, lookup, prune_to_keys
 from everthen.operators.skew import SLICE, Slices, even_slices, is_small, plan_slices
 from everthen.session import in_parallel
 from everthen.sources.entities import records_frame
@@ -37,7 +40,7 @@ from everthen.sources.entities import records_frame
 NO_LAG = timedelta(0)
 
 _AT, _PROBE, _VERSION = "_asof_at", "_asof_probe", "_asof_version"
-_LAG, _UNTIL = "_asof_lag", "_asof_until"
+_LAG, _UNTIL, _QUESTION = "_asof_lag", "_asof_until", "_asof_question"
 _BEFORE_ALL_SLICES = -1
 
 
@@ -70,7 +73,7 @@ class Timeline:
 
 
 def attach_newest(
-    probes: DataFrame, at: Column, timelines: Sequence[Timeline], span: TimeRange = ALL_TIME
+    probes: DataFrame, at: Column, timelines: Sequence[Timeline], span: TimeRange = ALL_TIME, wide: bool = False
 ) -> DataFrame:
     """Every probe row, exactly once, with one column per output of each timeline.
 
@@ -80,6 +83,7 @@ def attach_newest(
     Args:
         at: the probes' time, on the UTC clock.
         span: a range that holds all those times. The narrower it is, the less is shuffled.
+        wide: whether the probes' other columns outweigh their keys by far. This changes the plan, not the rows.
     """
     outputs = [name for timeline in timelines for name in timeline.outputs]
     check_distinct([*probes.columns, *outputs], "the point-in-time join")
@@ -89,6 +93,8 @@ def attach_newest(
 
     # Sizes and hot keys are judged on the original probes, so that no join has to run to plan the next.
     sweeps = in_parallel(probes.sparkSession, lambda group: _plan_sweep(probes, at, group, span), by_keys.values())
+    if wide and len(sweeps) > 1:
+        return _sweep_keys_alone(probes, at, sweeps, outputs)
     for sweep in sweeps:
         probes = _run_sweep(probes, at, sweep)
     return probes
@@ -209,6 +215,16 @@ def _run_sweep(probes: DataFrame, at: Column, sweep: _Sweep) -> DataFrame:
     return swept.where(_PROBE).selectExpr(*carried, *map(quoted, found)).withColumns(finished)
 
 
+def _sweep_keys_alone(probes: DataFrame, at: Column, sweeps: Sequence[_Sweep], outputs: Sequence[str]) -> DataFrame:
+    """Keys and time are joined as one struct, in which nulls are equal: a probe that lacks one key has the others."""
+    keys = sorted({key for sweep in sweeps for key in sweep.timelines[0].keys})
+    probes = probes.withColumn(_QUESTION, F.struct(at.alias(_AT), *keys))
+    answers = probes.select(f"{_QUESTION}.*").distinct()
+    for sweep in sweeps:
+        answers = _run_sweep(answers, F.col(_AT), sweep)
+    return lookup(probes, answers.select(F.struct(_AT, *keys).alias(_QUESTION), *outputs), [_QUESTION]).drop(_QUESTION)
+
+
 def _served(winner: Column, looked_at: Column, timeline: Timeline) -> Column:
     is_good = winner.isNotNull() & ~is_expired(winner[EVENT_TIME], looked_at, timeline.max_age)
     return F.when(is_good, record({name: winner[name] for name in timeline.kept}) if timeline.kept else winner)

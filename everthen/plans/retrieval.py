@@ -33,9 +33,10 @@ _METRICS_SCHEMA = "feature_name string, entity_rows bigint, matched_rows bigint,
 class DatedEntities:
     """Entity rows and the span of their times, which takes one pass to find and bounds every source scan."""
 
-    def __init__(self, rows: DataFrame, event_time: str | None = None) -> None:
+    def __init__(self, rows: DataFrame, event_time: str | None = None, wide: bool = False) -> None:
         event_time = event_time_column(rows, event_time)
         self.rows = rows
+        self.wide = wide
         self.at = utc_clock(rows, event_time)
         self.span = TimeRange.spanned_by(rows, event_time)
 
@@ -63,7 +64,7 @@ class DatedEntities:
 
     def attach(self, *timelines: Timeline) -> DataFrame:
         """The entity rows with the outputs of the timelines. See `attach_newest`."""
-        return attach_newest(self.rows, self.at, timelines, self.span)
+        return attach_newest(self.rows, self.at, timelines, self.span, self.wide)
 
     def matches(
         self,
@@ -90,13 +91,14 @@ class RetrievalJob(FeatureResult):
     """
 
     def __init__(
-        self, entities: DataFrame, event_time: str, selection: Selection, known_only: bool, tracer: Tracer
+        self, entities: DataFrame, event_time: str, selection: Selection, known_only: bool, wide: bool, tracer: Tracer
     ) -> None:
         super().__init__("retrieve", [view.name for view, _ in selection.stored], tracer)
         self.event_timestamp_column = event_time
         self._entities = entities
         self._selection = selection
         self._known_only = known_only
+        self._wide = wide
 
     @property
     def on_demand_views(self) -> Sequence[OnDemandView]:
@@ -105,7 +107,7 @@ class RetrievalJob(FeatureResult):
     @cached_property
     def matches(self) -> DataFrame:
         """The entity rows with each view's `match_column`, which also tells when the match was dated."""
-        dated = DatedEntities(self._entities, self.event_timestamp_column)
+        dated = DatedEntities(self._entities, self.event_timestamp_column, self._wide)
         histories = [(view, features, dated.needed_rows(view, view.ttl)) for view, features in self._selection.stored]
         return dated.matches(histories, known_only=self._known_only)
 
@@ -152,6 +154,7 @@ def retrieve(
     full_feature_names: bool = True,
     event_timestamp_column: str | None = None,
     known_only: bool = False,
+    wide_rows: bool = False,
     tracer: Tracer | None = None,
 ) -> RetrievalJob:
     """Check a request for historical features and return the job that will compute it.
@@ -162,12 +165,14 @@ def retrieve(
             It is read more than once, so it must give the same rows each time.
         full_feature_names: name the columns `view__feature` rather than `feature`.
         known_only: use only source rows that had been created by each entity row's time.
+        wide_rows: the entity rows carry long texts or vectors. They are then shuffled once at most, and not once
+            for each set of join keys among the views. The result is the same.
     """
     entities = entity_frame(spark, entity_rows)
     event_time = event_time_column(entities, event_timestamp_column)
     selection = resolve(definitions, references, full_feature_names)
     selection.check(entities)
-    return RetrievalJob(entities, event_time, selection, known_only, tracer or Tracer())
+    return RetrievalJob(entities, event_time, selection, known_only, wide_rows, tracer or Tracer())
 
 
 def as_of_join(

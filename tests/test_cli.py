@@ -60,6 +60,7 @@ def test_a_store_is_run_from_apply_to_teardown(spark, tmp_path, printed_by):
     assert_rows(spark.read.parquet(*served), [(hour(2), 1, 2.0), (hour(2), 2, 3.0)])
     retrieved = run("retrieve", entities, str(tmp_path / "training"), "stats:v")
     assert_rows(spark.read.parquet(*retrieved), [(hour(2), 1, 1.0), (hour(2), 2, 3.0)])
+    assert run("retrieve", "--wide-rows", entities, str(tmp_path / "training"), "stats:v") == retrieved
 
     assert run("compact", "--as-of", "2024-01-01T12:00") == {"stats": 1}
     assert run("teardown") == [] and not list((tmp_path / "store").rglob("*.parquet"))

@@ -16,7 +16,7 @@ from everthen import Entity, Feature, FeatureView, FileSource, OnDemandView, as_
 from everthen.plans.retrieval import retrieve_lagged
 from tests import brute_force
 from tests.compare import assert_rows, physical_plan
-from tests.small_view import KEY, deliver, frame, hour, view_over
+from tests.small_view import KEY, ROW_SCHEMA, deliver, frame, hour, view_over
 
 ENTITY_SCHEMA = "id int, k bigint, event_timestamp timestamp_ntz"
 DAY = timedelta(days=1)
@@ -149,6 +149,25 @@ def test_a_composite_key_needs_both_parts_and_may_differ_in_width(spark, either_
     assert_rows(retrieve(spark, [view], ["pairs:v"], entities).to_df().select(*entities.columns, "pairs__v"), asked)
 
 
+def test_wide_rows_get_the_same_features_and_are_shuffled_once_at_most(spark, either_size, tmp_path, capsys):
+    history, asked = _random_rows(5)
+    near = view_over(deliver(tmp_path / "near", history), "near")
+    elsewhere = deliver(tmp_path / "far", history, ROW_SCHEMA.replace("k bigint", "j bigint"))
+    far = replace(view_over(elsewhere, "far", ttl=DAY), entities=[Entity("other", T.LongType(), join_key="j")])
+    others = "int(nullif(id % 4, 0)) AS j", "map(id, 'long text') AS `a.body`"
+    frame(spark, asked * 2, ENTITY_SCHEMA).selectExpr("*", *others).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+
+    usual, wide = (retrieve(spark, [near, far], ["near:v", "far:v"], rows, wide_rows=w).to_df() for w in (False, True))
+    wide.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    # A sweep numbers the columns that it carries: here the time, two keys and one match.
+    assert shuffled and not any("_asof_probe_4" in columns for columns in shuffled)
+    assert sum("a.body" in columns for columns in shuffled) <= 1
+    assert wide.schema.simpleString() == usual.schema.simpleString()
+    assert_rows(*(each.withColumn("a.body", F.to_json("`a.body`")) for each in (wide, usual)))
+
+
 def test_a_field_mapping_renames_keys_times_and_features(spark, tmp_path):
     schema = "account bigint, day date, `raw.value` double, v double"
     path = deliver(tmp_path, [(1, date(2024, 1, 1), 5.0, 6.0)], schema)
