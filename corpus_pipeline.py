@@ -1,8 +1,8 @@
 """From raw documents to training shards: filter by quality, deduplicate, decontaminate, mix and shard.
 
 A stage takes the session, the documents that the stage before kept, and the folder of tables. All but the last
-return the columns that they were given. Null and empty texts go at the first stage, and repeated rows at the
-second. Each operator's docstring says what becomes of such rows when its stage runs alone.
+return the columns that they were given. Every stage reads texts whole however long they are, carries further
+columns along whatever their names, takes null ids and metadata, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -20,27 +20,43 @@ from everthen.session import scratch, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the co-trained quality classifier accepts."""
+    """The documents that the co-trained quality classifier accepts.
+
+    Null texts and those without words go. Repeated rows stay or go together, and a score at the threshold stays.
+    """
     return QualityModel.fit(docs, table(spark, sf_dir, "labels")).filter(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of exact and near copies."""
+    """The document with the least id of each group of exact and near copies.
+
+    Null and empty texts are one group. Of repeated rows one stays. A null id comes last, and a hash of the text
+    decides between equal ids.
+    """
     return drop_copies(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that contain no benchmark item."""
+    """The documents that contain no benchmark item.
+
+    Null and empty texts stay. Repeated rows stay or go together, and a containment at the threshold goes.
+    """
     return decontaminate(docs, table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it. Where it takes only some of its blocks, the text is those."""
+    """Each document as often as the mix takes it. Where it takes only some of its blocks, the text is those.
+
+    Null texts and those without words are in no block, and go. Each repeated row counts, and null is a source too.
+    """
     return mix_sources(docs, RECIPE).documents().withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row with its `shard` and its `slot` there."""
+    """Every row with its `shard` and its `slot` there, which replace any columns of these names.
+
+    A null text weighs as much as an empty one. Equal texts and repeated rows lie side by side.
+    """
     return shard_documents(docs, SHARDS)
 
 

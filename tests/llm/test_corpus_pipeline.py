@@ -2,11 +2,13 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from everthen.llm.jobs import table
 from everthen.session import stored
 from tests.compare import assert_rows
-from tests.llm.corpora import DOCUMENTS, odd_documents, spaced_words
+from tests.llm.corpora import DOCUMENTS, ODD_ROWS, odd_documents, spaced_words
 from tests.llm.test_sharding import assert_gapless
 
 
@@ -39,6 +41,34 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_root):
     assert_gapless(sharded)
 
 
+@pytest.mark.parametrize(
+    ("stage", "gone"),
+    [("quality", {0, 1, 2}), ("near_dedup", {1, 6}), ("decontamination", {8}), ("sharding", set())],
+)
+def test_a_stage_alone_on_odd_rows(spark, tmp_path, stage, gone):
+    tables = {
+        "labels": spark.createDataFrame([(None, 1), (6, None)], "doc_id bigint, quality int"),
+        "benchmark": spark.createDataFrame([(None, ODD_ROWS[8][1]), (1, None)], "item_id bigint, text string"),
+    }
+    for name, rows in tables.items():
+        rows.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    docs = odd_documents(spark)
+    kept = stored(dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path)), "test")
+    assert kept.columns == docs.columns + ["shard", "slot"] * (stage == "sharding")
+    expected = [(*row, "mine") for place, row in enumerate(ODD_ROWS) if place not in gone]
+    assert_rows(kept.select(docs.columns[:6]), expected)
+
+
+def test_mixing_alone_on_odd_rows(spark, tmp_path):
+    docs = odd_documents(spark)
+    mixed = stored(corpus_pipeline.mix_to_weights(spark, docs, str(tmp_path)), "test")
+    assert mixed.columns == docs.columns
+    sizes = [len(spaced_words(row.text)) for row in mixed.collect()]
+    assert min(sizes) > 0 and abs(sum(sizes) - 1.5 * sum(len(spaced_words(row[1])) for row in ODD_ROWS)) <= 1
+    # Beside the very long text the other sources are so small that they give all they may.
+    assert_rows(mixed.where("NOT source <=> 'a'").select("doc_id"), [(doc,) for doc in (4, 5, 6, None, -(2**63))] * 2)
+
+
 def test_empty_tables(spark, data_root, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         table(spark, str(data_root / "sf0.001"), name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
