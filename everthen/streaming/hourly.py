@@ -49,7 +49,10 @@ class HourlyAggregates(RestatingJob):
         return rows.select(*self._keys, hour.alias(_HOUR), *aliased(self._inputs))
 
     def _entries(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*batch.columns).agg(F.count("*").alias(COPIES)).sortWithinPartitions(_HOUR)
+        return self._in_ledger_order(batch.groupBy(*batch.columns).agg(F.count("*").alias(COPIES)))
+
+    def _in_ledger_order(self, entries: DataFrame) -> DataFrame:
+        return entries.sortWithinPartitions(_HOUR)
 
     def _compute(self, entries: DataFrame) -> DataFrame:
         hours = entries.groupBy(*self._keys, _HOUR).agg(*aliased(self._aggregates))

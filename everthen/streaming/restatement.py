@@ -6,12 +6,14 @@ in a Parquet ledger instead. Each micro-batch recomputes, as an ordinary batch j
 its rows can affect, and appends them with a later `created` time than any before.
 
 Ledgers hold times as microseconds, because Spark skips row groups by a bigint but not by a `timestamp_ntz`.
+The folders of small batches are gathered, so that the files which a batch opens grow with the rows, not the batches.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,9 @@ from everthen.sources.table import Marks, ParquetTable
 from everthen.streaming.batches import for_each_batch, read_stream
 
 _CREATED_MARK = "last_created"
+# Together these bound the rows that one task gathers after a batch.
+_SMALL_PART_ROWS = 100_000
+_PARTS_AT_ONCE = 16
 
 
 class RestatingJob(ABC):
@@ -58,6 +63,10 @@ class RestatingJob(ABC):
     def _entries(self, batch: DataFrame) -> DataFrame:
         """What the ledger must keep of a micro-batch."""
 
+    @abstractmethod
+    def _in_ledger_order(self, entries: DataFrame) -> DataFrame:
+        """Entries sorted so that `_restate` can skip most of them."""
+
     @abstractmethod
     def _compute(self, entries: DataFrame) -> DataFrame:
         """The results that follow from a complete set of ledger entries."""
@@ -80,6 +89,15 @@ class RestatingJob(ABC):
         stamped = results.withColumn(CREATED, from_micros(F.lit(created)))
         self.results.append(self._current(stamped), {**marks, _CREATED_MARK: created}, self._current)
         self.ledger.commit(part, marks=marks)
+        self._gather_small_parts()
+
+    def _gather_small_parts(self) -> None:
+        known = self.ledger.contents()
+        small = [(name, rows) for name, rows in known.parts.items() if rows < _SMALL_PART_ROWS]
+        if len(small) >= _PARTS_AT_ONCE:
+            oldest = replace(known, parts=dict(small[:_PARTS_AT_ONCE]))
+            gathered = self._in_ledger_order(self.ledger.read(oldest).coalesce(1))
+            self.ledger.commit(self.ledger.stage(gathered), instead_of=oldest)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in (*self._result_keys, CREATED)]

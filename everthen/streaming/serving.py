@@ -56,7 +56,10 @@ class _HeldRowsJob(RestatingJob):
         return entries
 
     def _entries(self, batch: DataFrame) -> DataFrame:
-        return sorted_by_bucket(self._without_copies(batch), self._view.join_keys)
+        return self._in_ledger_order(self._without_copies(batch))
+
+    def _in_ledger_order(self, entries: DataFrame) -> DataFrame:
+        return sorted_by_bucket(entries, self._view.join_keys)
 
     def _restate(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
         keys, until = self._view.join_keys, self._update_summary(earlier, fresh)

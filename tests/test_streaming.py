@@ -21,6 +21,7 @@ from everthen.rides import streams
 from everthen.rides.repository import NOW, driver_stats, repository, stream, table
 from everthen.sources.offline import read_view
 from everthen.sources.table import ParquetTable
+from everthen.streaming import restatement
 from everthen.streaming.expiry import ExpiryWatch
 from everthen.streaming.ingestion import ingest_messages, ingest_rows, log_messages
 from everthen.streaming.retrieval import retrieve_continuously
@@ -230,6 +231,19 @@ def test_late_writes_correct_the_answers_to_lookups(spark, either_size, odd_dir,
     assert_matches_sql(_finished(job).read(), streams.STREAM_ONLINE_SERVING_SQL, odd_dir)
 
 
+@pytest.mark.parametrize("kind", ["hourly", "outcomes"])
+def test_small_batches_end_up_in_one_ledger_file(spark, monkeypatch, odd_dir, tmp_path, in_random_pieces, kind):
+    monkeypatch.setattr(restatement, "_PARTS_AT_ONCE", 2)
+    writes, path = in_random_pieces("driver_writes"), str(tmp_path / "job")
+    if kind == "hourly":
+        job, statement = streams.ingestion_progress(spark, writes, path), streams.STREAM_INGEST_METRICS_SQL
+    else:
+        job = WriteOutcomes(spark, writes, path, driver_stats(odd_dir), write_id="write_id", received_at="received_at")
+        statement = streams.STREAM_WRITE_OUTCOMES_SQL
+    assert_matches_sql(_finished(job).read(), statement, odd_dir)
+    assert len(list(Path(job.ledger.path).rglob("*.parquet"))) == 1
+
+
 def test_summarizing_old_writes_changes_no_outcome_even_if_older_ones_follow(spark, monkeypatch, tmp_path, view):
     schema = f"id bigint, received timestamp_ntz, {ROW_SCHEMA}"
     source = StreamSource(str(tmp_path / "inbox"), schema)
