@@ -5,11 +5,16 @@ tokens, and its parent is the context without its oldest token. Frequent context
 stays if what follows it diverges enough from what follows its parent. A token is predicted by the longest suffix
 of the text before it that is in the tree. See Ron, Singer and Tishby, "The power of amnesia" (1996).
 
-The number of candidates is bounded by their least frequency, so the tree itself goes to every task. The counts of
-what follows each context grow with the corpus and never leave the cluster. They are sharded by the following word,
+The commonest contexts are bounded in number. They form the trunk, which goes to every task. The counts of
+what follows each of them grow with the corpus and never leave the cluster. They are sharded by the following word,
 which puts a word's counts under a context and under all of its suffixes in one place. Tasks exchange counts and
 questions as compressed arrays, one per chunk of text and shard, in which no word or pair occurs twice. The shard
 of a very frequent word gets a long array from every chunk, so those are dealt out to several pieces.
+
+All other candidates lie on branches, which stay in the cluster however many there are. A branch is a context just
+off the trunk with all longer ones that end in it, and is sharded by that context's hash. It has few occurrences, or
+it would be in the trunk, so one task grows and prunes it whole. The same rules hold on trunk and branches. What
+is sent to the branches outweighs the texts, so it goes in waves, and each frees its disk before the next.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from everthen.functions.columns import stack
@@ -38,12 +43,13 @@ from everthen.llm.arrays import (
     pack_ascending,
     ranks,
     run_lengths,
+    spans,
     unpack,
     unpack_ascending,
 )
 from everthen.llm.words import Words, text_chunks
 from everthen.operators.skew import every_piece
-from everthen.session import scratch, shuffle_partitions, stored
+from everthen.session import configured, scratch, shuffle_partitions, stored
 
 _END = np.uint64(1)
 _CHUNK_BYTES = 8 << 20
@@ -51,6 +57,14 @@ _MERGED_AT_ONCE = 8
 _NODE = 0xFFFFFFFF
 _TALLIES = "context bigint, parent bigint, depth int, count bigint"
 _COUNTS = "shard bigint, size bigint, words binary, pairs binary, counts binary, piece bigint"
+_QUESTIONS = "chunk bigint, shard bigint, size bigint, words binary, pairs binary"
+_BRANCHES = pa.schema(
+    {"shard": pa.int64(), "contexts": pa.list_(pa.int64())}
+    | dict.fromkeys(["parents", "forks", "worth", "words", "pairs", "counts"], pa.binary())
+)
+_SIEVE_BITS = 20
+_GROWING_WAVES, _SCORING_WAVES = 2, 3
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -59,8 +73,9 @@ class Growth:
 
     Attributes:
         max_depth: the most tokens in a context.
-        min_share: the least share of all tokens that a candidate precedes. A depth has at most its inverse of them.
-        min_count: the least number of tokens that a candidate precedes, which matters in a small corpus.
+        min_share: a context before this share of all tokens is in the trunk. It decides where a context is held,
+            never whether it stays. A depth of the trunk has at most twice its inverse of them.
+        min_count: the least number of tokens that a candidate precedes, whatever the size of the corpus.
         min_divergence: a context's count times its Kullback-Leibler divergence from its parent, in nats, above which
             it stays. Each occurrence is left out of its own estimate, so that sparse counts cannot fake divergence.
         discount: what is taken off each count and handed to the parent's distribution. The root adds one instead.
@@ -79,22 +94,24 @@ class Growth:
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted model: the tree, and the sharded counts of the words that follow its contexts."""
+    """A fitted model: the trunk, the sharded counts of the words that follow its contexts, and the branches."""
 
     tree: Tree
     counts: DataFrame
+    branches: DataFrame
+    growth: Growth
     shards: int
     shard_tokens: int
 
     @classmethod
     def fit(cls, docs: DataFrame, growth: Growth = Growth(), shard_tokens: int = 2_000_000) -> SuffixTreeModel:
-        """Learn from every whole `text` in two passes. A shard holds the counts of about `shard_tokens` tokens.
+        """Learn from every whole `text`. A shard holds the counts of about `shard_tokens` tokens.
 
         A null text is empty, and so is just an end. A repeated row counts each time, and other columns are ignored.
         Without rows the model knows no token, and its one class of unknown tokens has probability 1.
         """
         texts = docs.select("text")
-        with scratch(docs.sparkSession, "suffix-tree") as keep:
+        with configured(docs.sparkSession, _FREE_SHUFFLES), scratch(docs.sparkSession, "suffix-tree") as keep:
             tallies = texts.mapInArrow(lambda batches: _tally_contexts(batches, growth), _TALLIES)
             tallies = keep(tallies.groupBy("context", "parent", "depth").agg(F.sum("count").alias("count")))
             tokens = tallies.where("depth = 0").agg(F.sum("count")).first()[0] or 0
@@ -110,9 +127,12 @@ class SuffixTreeModel:
             counts = _merged(texts.mapInArrow(lambda batches: _count_pairs(batches, tree, pieces), _COUNTS), keep)
             tree = tree.with_totals(*_sum_by_node(counts, tree.totals_in, len(tree.nodes), 2))
             (divergences,) = _sum_by_node(counts, tree.divergences_in, len(tree.nodes), 1)
-            tree = tree.pruned(divergences, growth)
+            branches = _branches(texts, tree, counts, growth, shards, shard_tokens, keep)
+            branches = stored(branches, "suffix-tree-branches")
+            (gains,) = _sum_by_node(branches, Branches.gains, len(tree.nodes), 1, Branches.from_row)
+            tree = tree.pruned(divergences + gains, growth)
             retained = counts.mapInArrow(lambda batches: _retained_counts(batches, tree), _COUNTS)
-            return cls(tree, stored(retained, "suffix-tree-counts"), shards, shard_tokens)
+            return cls(tree, stored(retained, "suffix-tree-counts"), branches, growth, shards, shard_tokens)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of `docs`, whatever its id: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
@@ -121,15 +141,37 @@ class SuffixTreeModel:
         of `log10((c + 1) / (N + V + 1))` for a token seen c times among N, of which V differ. `n_known` counts the
         tokens with c > 0. A null text is empty and has one token. Other columns are ignored.
         """
-        tree, shards, id_type = self.tree, self.shards, docs.schema["doc_id"].dataType.simpleString()
+        spark, sieve, scores = docs.sparkSession, _sieve(self.branches), []
+        waves = _SCORING_WAVES if self.tree.tokens > self.shard_tokens else 1
+        for wave in range(waves):
+            texts = docs.select("doc_id", "text").where(F.pmod(F.xxhash64("text"), waves) == wave)
+            with configured(spark, _FREE_SHUFFLES), scratch(spark, "suffix-tree-questions") as keep:
+                scores.append(stored(self._scores(texts, sieve, keep), "suffix-tree-scores"))
+        return stack(scores)
+
+    def _scores(self, texts: DataFrame, sieve: np.ndarray, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        tree, shards, id_type = self.tree, self.shards, texts.schema["doc_id"].dataType.simpleString()
         asked = StructType.fromDDL(
-            f"chunk bigint, shard bigint, size bigint, words binary, pairs binary, ids array<{id_type}>, layout binary"
+            f"{_QUESTIONS}, slots binary, tails array<binary>, ids array<{id_type}>, layout binary"
         )
-        schema = to_arrow_schema(asked)
+        schema, growth = to_arrow_schema(asked), self.growth
         # Once written, questions and layouts agree on their chunks even if a task has to run again.
-        questions = docs.select("doc_id", "text").mapInArrow(lambda batches: _ask(batches, tree, shards, schema), asked)
-        questions = stored(questions, "suffix-tree-questions")
-        answers = self._answers(questions.where("shard IS NOT NULL").drop("ids", "layout"))
+        questions = keep(texts.mapInArrow(lambda batches: _ask(batches, tree, growth, sieve, shards, schema), asked))
+        from_trunk = _answers(
+            questions.where("pairs IS NOT NULL").select("chunk", "shard", "size", "words", "pairs"),
+            self.counts,
+            self.shard_tokens,
+            lambda wanted, shard: _answer(wanted, shard, tree),
+            "chunk bigint, shard bigint, word_counts binary, pairs_per_word binary, lifts binary",
+        )
+        from_branches = _answers(
+            questions.where("slots IS NOT NULL").select("chunk", "shard", "size", "slots", "tails"),
+            self.branches,
+            self.shard_tokens,
+            lambda wanted, shard: _answer_tails(wanted, shard, tree),
+            "chunk bigint, slots binary, own binary, inherited binary",
+        )
+        answers = from_trunk.unionByName(from_branches, allowMissingColumns=True)
         # Under a new alias, Spark can tell this side's `chunk` from that of the answers.
         layouts = questions.where("shard IS NULL").selectExpr("chunk AS chunk", "ids", "layout")
         return (
@@ -141,19 +183,6 @@ class SuffixTreeModel:
             )
         )
 
-    def _answers(self, questions: DataFrame) -> DataFrame:
-        """A shard that is asked more than one task should answer is copied, and its questions are dealt out."""
-        pieces = questions.groupBy("shard").agg(F.ceil(F.sum("size") / (2 * self.shard_tokens)).alias("pieces"))
-        busy, pieces = stored(pieces.where("pieces > 1"), "suffix-tree-busy"), F.coalesce("pieces", F.lit(1))
-        dealt = questions.join(busy, "shard", "left").withColumn("piece", F.pmod(F.xxhash64("chunk"), pieces))
-        copied = self.counts.join(busy, "shard", "left").withColumn("piece", every_piece(pieces))
-        wanted, known = (side.drop("pieces").groupBy("shard", "piece") for side in (dealt, copied))
-        tree = self.tree
-        return wanted.cogroup(known).applyInArrow(
-            lambda questions, shard: _answer(questions, shard, tree),
-            "chunk bigint, shard bigint, word_counts binary, pairs_per_word binary, lifts binary",
-        )
-
 
 class Pairs(NamedTuple):
     """Distinct pairs of a word and a node before it, in ascending order, and how often each occurred.
@@ -193,7 +222,7 @@ class Pairs(NamedTuple):
 
 @dataclass(frozen=True)
 class Tree:
-    """The contexts and their totals. Nodes are numbered by row, and the root is 0.
+    """The contexts of the trunk and their totals. Nodes are numbered by row, and the root is 0.
 
     Attributes:
         nodes: by context hash, `parent`, `depth`, `retained`, and how many `tokens` of how many `kinds` followed it.
@@ -219,6 +248,15 @@ class Tree:
         """The root's denominator: all tokens, one more of each kind, and one that is unknown."""
         return self.tokens + int(self.nodes["kinds"].iloc[0]) + 1
 
+    @property
+    def hashes(self) -> np.ndarray:
+        return self.nodes.index.to_numpy().view(np.uint64)
+
+    @property
+    def number_type(self) -> np.dtype:
+        """The narrowest type that holds the number of any node."""
+        return np.min_scalar_type(len(self.nodes))
+
     def walk(self, tokens: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """From the root down, the tokens whose context of that depth is retained, and its node."""
         contexts, retained = _Contexts(tokens), self._column("retained")
@@ -261,7 +299,7 @@ class Tree:
     def pruned(self, divergences: np.ndarray, growth: Growth) -> Tree:
         """Retain the frequent contexts that diverge enough, by themselves or together with longer ones."""
         parents, depths = self._column("parent"), self._column("depth")
-        frequent = self._column("tokens") >= max(growth.min_count, growth.min_share * self.tokens)
+        frequent = self._column("tokens") >= growth.min_count
         worth = np.where(frequent, divergences - growth.min_divergence, -np.inf)
         for depth in range(growth.max_depth, 1, -1):
             np.add.at(worth, parents[depths == depth], np.maximum(worth[depths == depth], 0))
@@ -274,6 +312,177 @@ class Tree:
         return self.nodes[name].to_numpy()
 
 
+class Tails(NamedTuple):
+    """Tokens whose contexts leave the trunk: the node where each does, and the tokens before that, nearest first."""
+
+    words: np.ndarray
+    forks: np.ndarray
+    older: Ragged
+
+    @classmethod
+    def from_rows(cls, rows: Iterable[dict], tree: Tree) -> Tails:
+        parts, small = [], tree.number_type
+        for row in rows:
+            forks, reach, codes, rare = map(np.frombuffer, row["tails"], (small, np.uint16, small, np.uint64))
+            tokens = tree.hashes.take(codes)
+            tokens[np.flatnonzero(codes == 0)] = rare
+            parts.append((tokens[: len(forks)], forks.astype(np.int64), tokens[len(forks) :], reach.astype(np.int64)))
+        words, forks, *older = map(np.concatenate, zip(*parts))
+        return cls(words, forks, Ragged(*older))
+
+    def walk(self, tree: Tree, number: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """From the trunk outwards, the tails whose context `number` gives a node other than -1, and that node."""
+        tails, hashes, starts = np.arange(len(self.forks)), tree.hashes[self.forks], self.older.starts()
+        for step in range(self.older.counts.max()):
+            longer = self.older.counts[tails] > step
+            tails = tails[longer]
+            hashes = mix(hashes[longer]) + self.older.values[starts[tails] + step]
+            nodes = number(hashes.view(np.int64))
+            tails, hashes = tails[nodes >= 0], hashes[nodes >= 0]
+            yield tails, nodes[nodes >= 0]
+
+
+class Branches(NamedTuple):
+    """The branches of one shard. Nodes are numbered by their place in `contexts`.
+
+    Attributes:
+        parents: each node's parent, or -1 if that is in the trunk.
+        forks: the node of the trunk from which each node's branch grows.
+        worth: by how much each node diverges more than it must, together with longer ones. 0 until pruned.
+        known: the counts of the words after the nodes.
+    """
+
+    contexts: np.ndarray
+    parents: np.ndarray
+    forks: np.ndarray
+    worth: np.ndarray
+    known: Pairs
+
+    @classmethod
+    def grown(cls, tails: Tails, tree: Tree, min_count: int) -> Branches:
+        """Every context that `min_count` of the tails have."""
+        contexts, parents, forks, followers, at = [], [], [], [], []
+
+        def number(hashes: np.ndarray) -> np.ndarray:
+            kinds, distinct = pd.factorize(hashes)
+            frequent, first = np.bincount(kinds) >= min_count, sum(map(len, contexts))
+            contexts.append(distinct[frequent])
+            return np.where(frequent, first + np.cumsum(frequent) - 1, -1)[kinds]
+
+        states = np.full(len(tails.forks), -1)
+        for these, nodes in tails.walk(tree, number):
+            examples = np.empty(len(contexts[-1]), np.int64)
+            examples[nodes - sum(map(len, parents))] = these
+            parents.append(states[examples])
+            forks.append(tails.forks[examples])
+            followers.append(tails.words[these])
+            at.append(nodes)
+            states[these] = nodes
+        places, words = pd.factorize(np.concatenate(followers), sort=True)
+        known = Pairs(words, *np.unique_counts(places << 32 | np.concatenate(at)))
+        return cls(*map(np.concatenate, (contexts, parents, forks)), np.zeros(sum(map(len, contexts))), known)
+
+    @classmethod
+    def from_row(cls, row: dict) -> Branches:
+        parents, forks, worth = (unpack(row[name]) for name in ("parents", "forks", "worth"))
+        return cls(np.array(row["contexts"], np.int64), parents, forks, worth.view(np.float64), Pairs.from_row(row))
+
+    def to_table(self, shard: int) -> pa.Table:
+        """One row, or none without nodes."""
+        row = {name: pack(getattr(self, name)) for name in ("parents", "forks", "worth")}
+        row |= self.known.to_row(shard) | {"contexts": self.contexts}
+        return pa.Table.from_pylist([row] if len(self.contexts) else [], _BRANCHES)
+
+    def at_forks(self) -> tuple[Pairs, np.ndarray]:
+        """The distinct pairs of a word and the fork of a node before it, and which of them each known pair has."""
+        words, pairs, _ = self.known
+        distinct, kinds = np.unique_inverse(pairs >> 32 << 32 | self.forks[pairs & _NODE])
+        return Pairs(words, distinct, None), kinds
+
+    def smoothing(self, discount: float, left_out: int = 0) -> Callable[[np.ndarray, np.ndarray], tuple]:
+        """For words and nodes, `own` and `inherited`: the probability is `own + inherited * that after the fork`."""
+        tokens, kinds = np.bincount(self.known.pairs & _NODE, self.known.counts), np.bincount(self.known.pairs & _NODE)
+
+        def smooth(places: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            own, inherited, these = np.zeros(len(nodes)), np.ones(len(nodes)), np.arange(len(nodes))
+            while len(these := these[nodes >= 0]):
+                nodes = nodes[nodes >= 0]
+                counts = self.known.count_of(places[these], nodes) - left_out
+                weights = inherited[these] / (tokens[nodes] - left_out)
+                own[these] += weights * np.maximum(counts - discount, 0)
+                inherited[these] = weights * discount * (kinds[nodes] - left_out * (counts == 0))
+                nodes = self.parents[nodes]
+            return own, inherited
+
+        return smooth
+
+    def pruned(self, after_fork: np.ndarray, growth: Growth) -> Branches:
+        """The nodes that stay if their fork does, given each pair's left-out probability after its fork."""
+        words, pairs, counts = self.known
+        places, nodes, smooth = pairs >> 32, pairs & _NODE, self.smoothing(growth.discount, 1)
+        both = (smooth(places, at) for at in (nodes, self.parents[nodes]))
+        after_node, after_parent = (own + inherited * after_fork for own, inherited in both)
+        worth = np.bincount(nodes, counts * np.log(after_node / after_parent)) - growth.min_divergence
+        levels = [self.parents < 0]
+        while levels[-1].any():
+            levels.append(levels[-1][self.parents] & ~levels[0])
+        for level in levels[:0:-1]:
+            np.add.at(worth, self.parents[level], np.maximum(worth[level], 0))
+        retained = worth > 0
+        for level in levels[1:]:
+            retained[level] &= retained[self.parents[level]]
+        numbers, kept = np.r_[np.cumsum(retained) - 1, -1], retained[nodes]
+        used, places = np.unique_inverse(places[kept])
+        known = Pairs(words[used], places << 32 | numbers[nodes[kept]], counts[kept])
+        columns = self.contexts, numbers[self.parents], self.forks, worth
+        return Branches(*(column[retained] for column in columns), known)
+
+    def gains(self) -> tuple[np.ndarray, ...]:
+        """What each branch adds to the worth of its fork."""
+        return self.forks[self.parents < 0], self.worth[self.parents < 0]
+
+
+class _States:
+    """For each token, the last node of the trunk on its way, and its `reach`: how much longer a context can be."""
+
+    def __init__(self, tokens: Ragged, tree: Tree, max_depth: int) -> None:
+        self._tokens, self._tree = tokens.values, tree
+        self.nodes = np.empty(len(tokens.values), np.int64)
+        for positions, nodes in tree.walk(tokens):
+            self.nodes[positions] = nodes
+        depths = tree.nodes["depth"].to_numpy()[self.nodes]
+        self._nearest = np.arange(len(depths)) - depths - 1
+        self.reach = np.minimum(ranks(tokens.counts) + 1, max_depth) - depths
+
+    def sift(self, sieve: np.ndarray) -> None:
+        """End each reach before the first context that is certainly on no branch."""
+        positions, hashes = np.arange(len(self.nodes)), self._tree.hashes[self.nodes]
+        for step in range(self.reach.max()):
+            longer = self.reach[positions] > step
+            positions = positions[longer]
+            hashes = mix(hashes[longer]) + self._tokens[self._nearest[positions] - step]
+            self.reach[positions[sieve[hashes >> 64 - _SIEVE_BITS] >> (hashes & 63) & 1 == 0]] = step
+
+    def tails(self, positions: np.ndarray, shards: range) -> Iterator[tuple[np.ndarray, dict]]:
+        """For each of these shards of branches, the places in `positions` that reach into it, and a row of `Tails`."""
+        # A word that is a node of the trunk travels as that small number.
+        codes = np.maximum(self._tree.nodes.index.get_indexer(self._tokens.view(np.int64)), 0)
+        slots = np.flatnonzero(self.reach[positions])
+        leaving = positions[slots]
+        branches = mix(self._tree.hashes)[self.nodes[leaving]] + self._tokens[self._nearest[leaving]]
+        shard_of, small = _shard_of(branches, shards.stop), self._tree.number_type
+        wanted, codes = np.flatnonzero(shard_of % shards.step == shards.start), codes.astype(small)
+        order = wanted[np.argsort(shard_of[wanted].astype(np.min_scalar_type(shards.stop)), kind="stable")]
+        for these in Ragged(order, run_lengths(shard_of[order])).split():
+            at = leaving[these]
+            reach = self.reach[at]
+            sent = np.concatenate([at, -spans(-self._nearest[at], reach)])
+            coded = codes[sent]
+            rare = self._tokens[sent[np.flatnonzero(coded == 0)]]
+            tails = [each.tobytes() for each in (self.nodes[at].astype(small), reach.astype(np.uint16), coded, rare)]
+            yield slots[these], {"shard": shard_of[these[0]], "size": len(at), "tails": tails}
+
+
 class _Contexts:
     """The hashes of the contexts before some tokens. The empty context is 0, and one of one token is that token."""
 
@@ -308,9 +517,9 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _tally_contexts(batches: Iterator[pa.RecordBatch], growth: Growth) -> Iterator[pa.RecordBatch]:
-    """Count the contexts that have half the least share in a chunk.
+    """Count the contexts that have half of `min_share` in a chunk.
 
-    What is not reported adds up to less than half that share, so every candidate shows with the other half.
+    What is not reported adds up to less than half that share, so every context that has it shows with the other half.
     """
     has_spare = False
     for chunk in text_chunks(batches, _CHUNK_BYTES):
@@ -368,14 +577,76 @@ def _merge_counts(shard: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([merged | {"piece": shard["piece"][0].as_py()}])
 
 
-def _sum_by_node(counts: DataFrame, measure: Callable[[Pairs], tuple], nodes: int, amounts: int) -> np.ndarray:
+def _branches(
+    texts: DataFrame,
+    tree: Tree,
+    counts: DataFrame,
+    growth: Growth,
+    shards: int,
+    shard_tokens: int,
+    keep: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Grow all candidates off the trunk, ask the trunk's `counts` what their forks predict, and prune them."""
+
+    def sent(wave: range) -> DataFrame:
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in text_chunks(batches, _CHUNK_BYTES // 2):
+                states = _States(_tokens(chunk), tree, growth.max_depth)
+                frequent = np.flatnonzero(tree.nodes["tokens"].to_numpy()[states.nodes] >= growth.min_count)
+                if rows := [row for _, row in states.tails(frequent, wave)]:
+                    yield pa.RecordBatch.from_pylist(rows)
+
+        return texts.mapInArrow(send, "shard bigint, size bigint, tails array<binary>")
+
+    def grow(shard: pa.Table) -> pa.Table:
+        tails = Tails.from_rows(_rows(shard.to_batches()), tree)
+        return Branches.grown(tails, tree, growth.min_count).to_table(shard["shard"][0].as_py())
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            wanted, _ = Branches.from_row(row).at_forks()
+            yield pa.RecordBatch.from_pylist([{"chunk": row["shard"], **part} for part in wanted.to_rows(shards)])
+
+    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
+        known, chances = Pairs.from_row(shard.to_pylist()[0]), []
+        for words, pairs, _ in map(Pairs.from_row, _rows(questions.to_batches())):
+            chances.append(pack(tree.probabilities(known, find(known.words, words)[pairs >> 32], pairs & _NODE, 1)))
+        return questions.select(["chunk", "shard"]).append_column("chances", pa.array(chances, pa.binary()))
+
+    def prune(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        (row,) = shard.to_pylist()
+        branches = Branches.from_row(row)
+        chances = np.concatenate([unpack(packed) for packed in answers.sort_by("shard")["chances"].to_pylist()])
+        return branches.pruned(chances.view(np.float64)[branches.at_forks()[1]], growth).to_table(row["shard"])
+
+    schema, step = from_arrow_schema(_BRANCHES), _GROWING_WAVES if tree.tokens > shard_tokens else 1
+    waves = (range(first, _GROWING_WAVES * shards, step) for first in range(step))
+    grown = stack(keep(sent(wave).groupBy("shard").applyInArrow(grow, schema)) for wave in waves)
+    asked = keep(grown.mapInArrow(ask, _QUESTIONS))
+    answered = _answers(asked, counts, shard_tokens, answer, "chunk bigint, shard bigint, chances binary")
+    return grown.groupBy("shard").cogroup(answered.groupBy("chunk")).applyInArrow(prune, schema)
+
+
+def _sieve(branches: DataFrame) -> np.ndarray:
+    """A fixed table in which each context on a branch sets a bit. A full one only spares fewer needless questions."""
+    contexts = branches.select(F.explode("contexts").alias("context"))
+    cells = contexts.groupBy(F.shiftrightunsigned("context", 64 - _SIEVE_BITS))
+    cells, bits = cells.agg(F.expr("bit_or(shiftleft(1L, int(context & 63)))")).toArrow().columns
+    sieve = np.zeros(1 << _SIEVE_BITS, np.int64)
+    sieve[cells.to_numpy()] = bits.to_numpy()
+    return sieve.view(np.uint64)
+
+
+def _sum_by_node(
+    counts: DataFrame, measure: Callable[..., tuple], nodes: int, amounts: int, read: Callable = Pairs.from_row
+) -> np.ndarray:
     """Add up, over all shards, the amounts that `measure` returns after the node that each belongs to."""
     names = [f"amount_{number}" for number in range(amounts)]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((amounts, nodes))
         for row in _rows(batches):
-            at, *measured = measure(Pairs.from_row(row))
+            at, *measured = measure(read(row))
             sums += [np.bincount(at, values, nodes) for values in measured]
         seen = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch([seen, *sums[:, seen]], names=["node", *names])
@@ -392,20 +663,38 @@ def _retained_counts(batches: Iterator[pa.RecordBatch], tree: Tree) -> Iterator[
         yield pa.RecordBatch.from_pylist([Pairs(words, pairs[retained], counts[retained]).to_row(row["shard"])])
 
 
-def _ask(batches: Iterator[pa.RecordBatch], tree: Tree, shards: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Per chunk, the distinct pairs of a token and its longest suffix state, and a layout of who has which."""
+def _ask(
+    batches: Iterator[pa.RecordBatch], tree: Tree, growth: Growth, sieve: np.ndarray, shards: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Per chunk, the distinct pairs of a token and its longest suffix in the trunk, and a layout of who has which.
+
+    A token that may have a longer suffix on a branch also sends its tail there, with its slot in the layout.
+    """
     for number, chunk in enumerate(text_chunks(batches, _CHUNK_BYTES), TaskContext.get().partitionId() << 32):
         tokens = _tokens(chunk)
         places, words = pd.factorize(tokens.values, sort=True)
-        states = np.empty(len(places), np.int64)
-        for positions, nodes in tree.walk(tokens):
-            states[positions] = nodes
-        kinds, pairs = pd.factorize(places << 32 | states, sort=True)
-        layout = pack_ascending(np.sort(tokens.owners() * len(pairs) + kinds))
+        states = _States(tokens, tree, growth.max_depth)
+        states.sift(sieve)
+        kinds, pairs = pd.factorize(places << 32 | states.nodes, sort=True)
+        entries = tokens.owners() * len(pairs) + kinds
+        order = np.argsort(entries)
+        layout = pack_ascending(entries[order])
         rows = [*Pairs(words, pairs, None).to_rows(shards), {"ids": chunk["doc_id"].to_pylist(), "layout": layout}]
+        tails = states.tails(order, range(_GROWING_WAVES * shards))
+        rows += [row | {"slots": pack_ascending(slots)} for slots, row in tails]
         yield pa.RecordBatch.from_pylist([{"chunk": number, **row} for row in rows], schema)
 
 
+def _answers(questions: DataFrame, shards: DataFrame, shard_tokens: int, answer: Callable, schema: str) -> DataFrame:
+    """A shard that is asked more than one task should answer is copied, and its questions are dealt out."""
+    pieces = questions.groupBy("shard").agg(F.ceil(F.sum("size") / (2 * shard_tokens)).alias("pieces"))
+    busy, pieces = stored(pieces.where("pieces > 1"), "suffix-tree-busy"), F.coalesce("pieces", F.lit(1))
+    dealt = questions.join(busy, "shard", "left").withColumn("piece", F.pmod(F.xxhash64("chunk"), pieces))
+    copied = shards.join(busy, "shard", "left").withColumn("piece", every_piece(pieces))
+    wanted, known = (side.drop("pieces").groupBy("shard", "piece") for side in (dealt, copied))
+    return wanted.cogroup(known).applyInArrow(answer, schema)
+
+
 def _answer(questions: pa.Table, shard: pa.Table, tree: Tree) -> pa.Table:
     """Each word's count, and for each pair its lift: the log10 of how much likelier its state makes the word."""
     nothing = np.empty(0, np.int64)
@@ -424,20 +713,44 @@ def _answer(questions: pa.Table, shard: pa.Table, tree: Tree) -> pa.Table:
     return pa.table({"chunk": questions["chunk"], "shard": questions["shard"], **columns})
 
 
+def _answer_tails(questions: pa.Table, shard: pa.Table, tree: Tree) -> pa.Table:
+    """The slots of the tokens whose longest suffix is on a branch, and how that changes what the trunk predicts."""
+    answers = []
+    for branches in map(Branches.from_row, shard.to_pylist()):
+        contexts, smooth = pd.Index(branches.contexts), branches.smoothing(tree.discount)
+        for row in _rows(questions.to_batches()):
+            tails, states = Tails.from_rows([row], tree), np.full(row["size"], -1)
+            for these, nodes in tails.walk(tree, contexts.get_indexer):
+                states[these] = nodes
+            found = states >= 0
+            terms = smooth(find(branches.known.words, tails.words[found]), states[found])
+            own, inherited = (pack(term.astype(np.float32).astype(np.float64)) for term in terms)
+            slots = pack_ascending(unpack_ascending(row["slots"])[found])
+            answers.append({"chunk": row["chunk"], "slots": slots, "own": own, "inherited": inherited})
+    columns = {"chunk": pa.int64()} | dict.fromkeys(["slots", "own", "inherited"], pa.binary())
+    return pa.Table.from_pylist(answers, pa.schema(columns))
+
+
 def _add_up(layout: pa.Table, answers: pa.Table, outcomes: int) -> pa.Table:
+    from_trunk, from_branches = (answers.filter(answers[name].is_valid()) for name in ("lifts", "slots"))
     word_counts, pairs_per_word, lifts = (
         np.concatenate([unpack(packed) for packed in column.to_pylist()])
-        for column in answers.sort_by("shard").select(["word_counts", "pairs_per_word", "lifts"]).columns
+        for column in from_trunk.sort_by("shard").select(["word_counts", "pairs_per_word", "lifts"]).columns
     )
     docs, pairs = np.divmod(unpack_ascending(layout["layout"][0].as_py()), len(lifts))
     counts = np.repeat(word_counts, pairs_per_word)
     base = np.bincount(docs, np.log10((counts + 1) / outcomes)[pairs])
+    lifts = lifts.view(np.float64)[pairs]
+    for row in _rows(from_branches.to_batches()):
+        slots = unpack_ascending(row["slots"])
+        own, inherited = (unpack(row[name]).view(np.float64) for name in ("own", "inherited"))
+        lifts[slots] = np.log10(own * outcomes / (counts[pairs[slots]] + 1) + inherited * 10 ** lifts[slots])
     return pa.table(
         {
             "doc_id": layout["ids"][0].values,
             "n_tokens": np.bincount(docs),
             "n_known": np.bincount(docs, counts[pairs] > 0).astype(np.int64),
             "base_score": base,
-            "score": base + np.bincount(docs, lifts.view(np.float64)[pairs]),
+            "score": base + np.bincount(docs, lifts),
         }
     )

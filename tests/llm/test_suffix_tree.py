@@ -5,10 +5,11 @@ import random
 from collections import Counter, defaultdict
 from zlib import crc32
 
+import numpy as np
 import pytest
 
 from everthen.llm.jobs import language_model_scores, table
-from everthen.llm.suffix_tree import Growth, SuffixTreeModel
+from everthen.llm.suffix_tree import Branches, Growth, SuffixTreeModel
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, spaced_words
 
 
@@ -25,7 +26,7 @@ class PlainTree:
             for start in range(len(history) + 1):
                 self.after[history[start:]][token] += 1
         self.totals = {context: counts.total() for context, counts in self.after.items()}
-        least = max(growth.min_count, growth.min_share * self.totals[()])
+        least = growth.min_count
         worth = {context: self.gain(context) for context, total in self.totals.items() if context and total >= least}
         for context in sorted(worth, key=len, reverse=True):
             if len(context) > 1:
@@ -60,6 +61,17 @@ class PlainTree:
         )
 
 
+def retained_contexts(model: SuffixTreeModel) -> list[tuple[int, int]]:
+    """The hash and the count of every context that stays, in the trunk or on a branch."""
+    found = list(model.tree.nodes.query("retained")["tokens"].items())
+    for row in model.branches.toArrow().to_pylist():
+        branches = Branches.from_row(row)
+        totals = np.bincount(branches.known.pairs & 0xFFFFFFFF, branches.known.counts)
+        reached = model.tree.nodes["retained"].to_numpy()[branches.forks]
+        found += zip(branches.contexts[reached], totals[reached])
+    return sorted(found)
+
+
 def chained(seed: int) -> str:
     """Random words, but for `a b` being followed by `c`, and `d b` by `e`."""
     chance, words = random.Random(seed), ["Start", "b"]
@@ -75,12 +87,24 @@ def test_scores_equal_those_of_the_plain_model(spark, shard_tokens):
     plain, docs = PlainTree(texts[:300], growth), documents(spark, texts).repartition(12)
     assert {(b"a", b"b"), (b"d", b"b"), (None,)} <= plain.retained and (b"a", b"a", b"b") not in plain.retained
     model = SuffixTreeModel.fit(docs.where("doc_id < 300"), growth, shard_tokens)
-    assert model.tree.nodes["retained"].sum() == len(plain.retained) + 1
+    assert len(retained_contexts(model)) == len(plain.retained) + 1
     assert sorted(map(tuple, model.score(docs).collect())) == [(n, *plain.score(text)) for n, text in enumerate(texts)]
     for context in plain.retained:
         assert sum(plain.chance(context, token) for token in [*plain.after[()], "unknown"]) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("min_share", [0.02, 1.0], ids=["small trunk", "root alone"])
+def test_a_rare_context_stays_whatever_its_share_of_the_corpus(spark, min_share):
+    texts = [*map(chained, range(200)), *["north gate opens", "south gate shuts"] * 8, *["east gate falls"] * 7]
+    growth, probes = Growth(min_share=min_share), [*texts, "north gate shuts", "north gate unseen", chained(999), None]
+    plain = PlainTree(texts, growth)
+    assert (b"north", b"gate") in plain.retained and (b"east", b"gate") not in plain.retained
+    model = SuffixTreeModel.fit(documents(spark, texts).repartition(5), growth)
+    found = sorted(map(tuple, model.score(documents(spark, probes)).collect()))
+    assert found == [(n, *plain.score(text)) for n, text in enumerate(probes)]
+    assert len(retained_contexts(model)) == len(plain.retained) + 1
+
+
 def test_odd_rows(spark):
     docs, growth = odd_documents(spark), Growth(max_depth=1)
     plain = PlainTree([text for _, text, *_ in ODD_ROWS], growth)
@@ -112,5 +136,5 @@ def test_the_tree_does_not_depend_on_how_a_task_cuts_its_chunks(spark, monkeypat
     trees = []
     for chunk_bytes in (1 << 20, 12_000):
         monkeypatch.setattr("everthen.llm.suffix_tree._CHUNK_BYTES", chunk_bytes)
-        trees.append(SuffixTreeModel.fit(docs, growth).tree.nodes.query("retained")["tokens"].to_dict())
+        trees.append(retained_contexts(SuffixTreeModel.fit(docs, growth)))
     assert trees[0] == trees[1]
