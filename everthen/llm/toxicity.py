@@ -20,9 +20,10 @@ _THRESHOLD_STEPS = 100
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained network. A score depends on nothing but the text."""
+    """A trained network, and the hashes of the texts it was `fitted` to. A score depends on nothing but the text."""
 
     network: TextCnn
+    fitted: np.ndarray
 
     @classmethod
     def fit(
@@ -33,7 +34,7 @@ class ToxicityModel:
         max_documents: int = 20_000,
         max_bytes: int = 32 << 20,
     ) -> ToxicityModel:
-        """Train on a sample of the labelled texts. A fifth of all texts is never fitted to, and serves to calibrate.
+        """Train on a sample of the labelled texts. A fifth of it is not fitted to, and serves to choose the weights.
 
         Documents with a null id, a null label or labels that disagree are unlabelled, and copies of a text count once.
         Without labels every text scores about 0.1.
@@ -49,7 +50,7 @@ class ToxicityModel:
         examples = examples.join(F.broadcast(drawn), "doc_id").select("text", "label").distinct()
         with scratch(docs.sparkSession, "toxicity") as keep:
             examples = examples.withColumns({"draw": F.xxhash64("text", "label"), "size": F.octet_length("text") + 1})
-            examples = keep(examples.withColumn("calibrates", _calibrates()).where(F.col("size") <= max_bytes))
+            examples = keep(examples.withColumn("text_hash", _text_hash()).where(F.col("size") <= max_bytes))
             in_order = examples.select("draw", "size").orderBy("draw").limit(max_documents).toArrow()
             draws, sizes = (column.to_numpy() for column in in_order.columns)
             last = int(draws[np.cumsum(sizes) <= max_bytes].max(initial=-(2**63)))
@@ -57,8 +58,9 @@ class ToxicityModel:
 
         chunks = [chunk["text"] for chunk in text_chunks(sample.to_batches(), 1 << 20)] or [pa.array([], pa.string())]
         texts = Ragged(*map(np.concatenate, zip(*map(shape.encode, chunks))))
-        toxic, validating = (sample[name].to_numpy().astype(bool) for name in ("label", "calibrates"))
-        return cls(TextCnn.trained(texts, toxic, validating, shape))
+        toxic, hashes = sample["label"].to_numpy().astype(bool), sample["text_hash"].to_numpy()
+        validating = hashes % 5 == 0
+        return cls(TextCnn.trained(texts, toxic, validating, shape), hashes[~validating])
 
     def score(self, text: Column | str) -> Column:
         """The chance that a text is toxic. Every word of it is read, and null scores like the empty text."""
@@ -67,13 +69,14 @@ class ToxicityModel:
     def flag(self, docs: DataFrame, labels: DataFrame, default: float = 0.5, min_examples: int = 20) -> DataFrame:
         """One row per row of `docs`: `doc_id`, `score`, the `threshold` of its `lang`, and whether it is `flagged`.
 
-        A language's threshold has the best F1 on all of its labelled texts that are set aside for calibration, and of
+        A language's threshold has the best F1 on all of its labelled texts that the network was not fitted to, and of
         equally good ones it is the nearest to `default`. That also serves a null language, and any with fewer than
         `min_examples` such texts of either label. Other columns are ignored, and no rows give no rows.
         """
-        scores = docs.select("doc_id", "lang", self.score("text").alias("score"), _calibrates().alias("calibrates"))
+        scores = docs.select("doc_id", "lang", self.score("text").alias("score"), _text_hash().alias("text_hash"))
         scores = stored(scores, "toxicity-scores")
-        examples = scores.where("calibrates").join(label_per_document(labels, "toxic"), "doc_id")
+        fitted = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"text_hash": self.fitted})))
+        examples = scores.join(fitted, "text_hash", "left_anti").join(label_per_document(labels, "toxic"), "doc_id")
         thresholds = stored(calibrate(examples, default, min_examples), "toxicity-thresholds")
         threshold = F.coalesce("threshold", F.lit(default))
         return scores.join(thresholds, "lang", "left").select(
@@ -98,6 +101,6 @@ def calibrate(examples: DataFrame, default: float, min_examples: int) -> DataFra
     return ranked.where("rank = 1").select("lang", "threshold")
 
 
-def _calibrates() -> Column:
-    """Decided by the text, so that no copy of a training text is used to judge the network."""
-    return F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), 5) == 0
+def _text_hash() -> Column:
+    """Of the text as the network reads it, so that no copy of a training text is used to judge the network."""
+    return F.xxhash64(F.make_valid_utf8(F.coalesce("text", F.lit(""))))

@@ -81,6 +81,16 @@ def test_each_language_gets_the_threshold_that_separates_its_texts(spark):
     assert_rows(calibrate(examples, default=0.5, min_examples=3), [("low", 0.2), ("high", 0.71), ("wide", 0.5)])
 
 
+def test_every_labelled_text_calibrates_unless_the_network_was_fitted_to_it(spark):
+    texts = [f"{prose(doc, 12)} {'zorp' * (doc % 2)}" for doc in range(140)]
+    labels = spark.createDataFrame([(doc, doc % 2) for doc in range(100)], LABELS)
+    model = ToxicityModel.fit(documents(spark, texts[:100]), labels, Architecture(min_steps=8))
+    # No calibrated threshold equals this one, as those are whole hundredths.
+    default = 0.555
+    assert model.flag(documents(spark, texts[100:]), labels, default).first().threshold != default
+    assert model.flag(documents(spark, texts[60:100]), labels, default).first().threshold == default
+
+
 def test_odd_and_empty_training_sets(spark):
     no_labels, nothing = spark.createDataFrame([], LABELS), documents(spark, [])
     model = ToxicityModel.fit(nothing, no_labels)
