@@ -7,28 +7,32 @@ number of hash functions that it needs. An item and a window that agree in one m
 candidate is verified against all shingles of the whole document. The conversion follows Zhu, Nargesian, Pu and
 Miller, "LSH Ensemble" (2016).
 
-The index goes to the documents, which are read once and never shuffled. A benchmark too large for one index is
-searched for in blocks.
+The index goes to the documents, which are read once and never shuffled. Tasks build it in blocks and store it
+in the shared folder. A single block travels with the tasks that search; several are read by them one at a time.
 """
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
-from everthen.functions.columns import stack
 from everthen.llm.arrays import GOLDEN, Ragged, batches_of, find, odd_multipliers, ranks, spans, to_lists
-from everthen.llm.words import Words, per_text, shingles
+from everthen.llm.words import Words, shingles, text_chunks
 from everthen.session import stored
 
 _SMALLEST_STRIDE = 8
+_PIECE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -39,7 +43,7 @@ class Containment:
         threshold: the least share of the item's distinct shingles that the document has.
         shingle_words: the words in a shingle. Case, ASCII punctuation and spacing are ignored.
         miss_rate: the greatest chance that a passage just at the threshold is no candidate.
-        block_bytes: how much benchmark text one index holds. This bounds what is sent to the executors.
+        block_bytes: how much benchmark text one index holds. This bounds what a task holds at a time.
     """
 
     threshold: float = 0.8
@@ -63,45 +67,78 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: Containment = Contai
         docs: `doc_id` and `text`.
         benchmark: `item_id` and `text`.
     """
-    found = (docs.select("doc_id", F.inline(index.items_in("text"))) for index in _indexes(benchmark, rule))
-    return stack(stored(leaks, "leaks") for leaks in found)
+    return stored(docs.select("doc_id", F.inline(_items_in("text", benchmark, rule))), "leaks")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_leaks` finds nothing."""
-    for block, index in enumerate(_indexes(benchmark, rule)):
-        # Writing between blocks keeps a task from loading more than one index.
-        docs = (stored(docs, "decontaminated") if block else docs).where(F.size(index.items_in("text")) == 0)
-    return docs
+    return docs.where(F.size(_items_in("text", benchmark, rule)) == 0)
+
+
+def _items_in(text: str, benchmark: DataFrame, rule: Containment) -> Column:
+    """The `item_id` and `containment` of each item that the text contains, from whichever block."""
+    leak = StructType().add("item_id", benchmark.schema["item_id"].dataType).add("containment", "double")
+    pieces, leak_type = _stored_index(benchmark, rule), to_arrow_type(leak)
+    blocks = sorted(map(tuple, pieces.select("block", F.input_file_name()).distinct().collect()))
+    only = _Index.from_pieces(pieces.toArrow()) if len(blocks) == 1 else None
+
+    @F.arrow_udf(ArrayType(leak))
+    def search(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.record_batch({"text": texts})], _PIECE_BYTES)
+        chunks = [_shingles(chunk["text"], rule) for chunk in chunks]
+        owners, leaks = [np.empty(0, np.int64)], [pa.array([], leak_type)]
+        for block, file in blocks:
+            index, first = only or _read_index(block, file), 0
+            for docs in chunks:
+                leaking, found = index.search(docs, rule.threshold)
+                owners.append(first + leaking)
+                leaks.append(found.cast(leak_type))
+                first += len(docs.counts)
+            del index
+        owners = np.concatenate(owners)
+        in_order = pa.concat_arrays(leaks).take(np.argsort(owners, kind="stable"))
+        return to_lists(in_order, np.bincount(owners, minlength=len(texts)))
+
+    return search(F.make_valid_utf8(text))
+
+
+def _stored_index(benchmark: DataFrame, rule: Containment) -> DataFrame:
+    """The index of each `block` of items, as numbered pieces of bytes."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, chunk in enumerate(text_chunks(batches, rule.block_bytes), TaskContext.get().partitionId() << 32):
+            data = _Index.of(chunk, rule).to_bytes()
+            for at in range(0, len(data), _PIECE_BYTES):
+                yield pa.record_batch({"block": [block], "piece": [at], "data": [data[at : at + _PIECE_BYTES]]})
 
-
-def _indexes(benchmark: DataFrame, rule: Containment) -> Iterator[_Index]:
-    """An index for each block of items, and one at least."""
     items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text"))
-    schema, block, size = to_arrow_schema(items.schema), [], 0
-    for item in items.toLocalIterator():
-        if size >= rule.block_bytes:
-            yield _Index(pa.RecordBatch.from_pylist(block, schema), rule)
-            block, size = [], 0
-        block.append(item.asDict())
-        size += len((item.text or "").encode()) + 1
-    yield _Index(pa.RecordBatch.from_pylist(block, schema), rule)
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    pieces = items.repartition(1 + size // rule.block_bytes).mapInArrow(build, "block long, piece long, data binary")
+    return stored(pieces, "benchmark-index")
+
+
+def _read_index(block: int, file: str) -> _Index:
+    # What Hadoop calls s3a, PyArrow calls s3.
+    return _Index.from_pieces(pq.read_table(file.replace("s3a://", "s3://", 1), filters=[("block", "=", block)]))
 
 
 class _Partition:
     """The MinHash values of the items that are at most `stride` shingles long, and more than half of that."""
 
-    def __init__(self, stride: int, numbers: np.ndarray, items: Ragged, rule: Containment) -> None:
+    def __init__(self, stride: int, functions: int, minima: np.ndarray, items: np.ndarray) -> None:
+        self.stride, self.functions, self.minima, self.items = stride, functions, minima, items
+        self._occupied = np.zeros(1 << max(18, (8 * len(minima)).bit_length()), bool)
+        self._occupied[self._cells(minima)] = True
+
+    @classmethod
+    def of(cls, stride: int, numbers: np.ndarray, items: Ragged, rule: Containment) -> _Partition:
         # A window is two strides long. The smallest item, just at the threshold, resembles it least.
         shared = rule.threshold * items.counts.min()
         resemblance = shared / (2 * stride + items.counts.min() - shared)
-        self.stride = stride
-        self.functions = math.ceil(math.log(rule.miss_rate) / math.log1p(-resemblance))
-        minima = _minima(items.values, items.starts(), self.functions).ravel()
+        functions = math.ceil(math.log(rule.miss_rate) / math.log1p(-resemblance))
+        minima = _minima(items.values, items.starts(), functions).ravel()
         order = np.argsort(minima)
-        self._minima, self._items = minima[order], np.tile(numbers, self.functions)[order]
-        self._occupied = np.zeros(1 << max(18, (8 * len(minima)).bit_length()), bool)
-        self._occupied[self._cells(minima)] = True
+        return cls(stride, functions, minima[order], np.tile(numbers.astype(np.int32), functions)[order])
 
     def candidates(self, minima: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Documents and items that agree in a minimum, given the minima and the document of every stride."""
@@ -109,10 +146,10 @@ class _Partition:
         windows = minima.copy()
         np.minimum(minima[:, :-1], minima[:, 1:], out=windows[:, :-1], where=owners[:-1] == owners[1:])
         likely = np.flatnonzero(self._occupied[self._cells(windows.ravel())])
-        first, last = (np.searchsorted(self._minima, windows.ravel()[likely], side) for side in ("left", "right"))
+        first, last = (np.searchsorted(self.minima, windows.ravel()[likely], side) for side in ("left", "right"))
         docs, counts = owners[likely % len(owners)], last - first
         for some in batches_of(counts * self.stride, 1 << 21):
-            yield np.repeat(docs[some], counts[some]), self._items[spans(first[some], counts[some])]
+            yield np.repeat(docs[some], counts[some]), self.items[spans(first[some], counts[some])]
 
     def _cells(self, minima: np.ndarray) -> np.ndarray:
         return minima & np.uint32(len(self._occupied) - 1)
@@ -121,25 +158,38 @@ class _Partition:
 class _Index:
     """One block of benchmark items: their distinct shingles, and their MinHash values by size partition."""
 
-    def __init__(self, items: pa.RecordBatch, rule: Containment) -> None:
-        self._rule, self._ids = rule, items["item_id"]
-        in_order = self._shingles(items["text"])
+    def __init__(self, ids: pa.Array, items: Ragged, partitions: list[_Partition]) -> None:
+        self._ids, self._items, self._partitions = ids, items, partitions
+
+    @classmethod
+    def of(cls, block: pa.RecordBatch, rule: Containment) -> _Index:
+        in_order = _shingles(block["text"], rule)
         _, distinct = np.unique(_paired(in_order.values, in_order.owners()), return_index=True)
-        sizes = np.bincount(in_order.owners()[distinct], minlength=len(items))
-        self._items = Ragged(in_order.values[np.sort(distinct)], sizes)
+        sizes = np.bincount(in_order.owners()[distinct], minlength=len(block))
+        items = Ragged(in_order.values[np.sort(distinct)], sizes)
         strides = 2 ** np.ceil(np.log2(np.maximum(in_order.counts, _SMALLEST_STRIDE))).astype(np.int64) * (sizes > 0)
         members = {int(stride): np.flatnonzero(strides == stride) for stride in np.unique(strides) if stride}
-        self._partitions = [_Partition(size, these, self._items.take(these), rule) for size, these in members.items()]
-
-    def items_in(self, text: str) -> Column:
-        id_type = from_arrow_type(self._ids.type).simpleString()
-        return per_text(self._search, f"array<struct<item_id: {id_type}, containment: double>>", text)
-
-    def _shingles(self, texts: pa.Array) -> Ragged:
-        return shingles(Words.plain(texts).hashes(), self._rule.shingle_words)
-
-    def _search(self, texts: pa.Array) -> pa.Array:
-        docs = self._shingles(texts)
+        partitions = [_Partition.of(size, these, items.take(these), rule) for size, these in members.items()]
+        return cls(block["item_id"], items, partitions)
+
+    @classmethod
+    def from_pieces(cls, pieces: pa.Table) -> _Index:
+        with np.load(io.BytesIO(b"".join(pieces.sort_by("piece")["data"].to_pylist()))) as arrays:
+            ids, values, sizes, shapes, *rest = arrays.values()
+        partitions = [_Partition(*shape, *both) for shape, *both in zip(shapes.tolist(), rest[::2], rest[1::2])]
+        return cls(pa.ipc.open_stream(ids.tobytes()).read_next_batch()["id"], Ragged(values, sizes), partitions)
+
+    def to_bytes(self) -> bytes:
+        batch, ids, whole = pa.record_batch({"id": self._ids}), io.BytesIO(), io.BytesIO()
+        with pa.ipc.new_stream(ids, batch.schema) as stream:
+            stream.write(batch)
+        shapes = [(each.stride, each.functions) for each in self._partitions]
+        rest = (array for each in self._partitions for array in (each.minima, each.items))
+        np.savez(whole, np.frombuffer(ids.getvalue(), np.uint8), *self._items, shapes, *rest)
+        return whole.getvalue()
+
+    def search(self, docs: Ragged, threshold: float) -> tuple[np.ndarray, pa.Array]:
+        """For each leak in these shingled documents, the document's number, and the item with its containment."""
         present = np.sort(_paired(docs.values, docs.owners()))
         found: dict[int, float] = {}
         for owners, items in self._candidates(docs):
@@ -147,11 +197,10 @@ class _Index:
             wanted = self._items.take(pairs & 0xFFFFFFFF)
             has = find(present, _paired(wanted.values, np.repeat(pairs >> 32, wanted.counts))) >= 0
             shares = np.bincount(wanted.owners(), has, len(pairs)) / wanted.counts
-            found.update(zip(pairs[shares >= self._rule.threshold], shares[shares >= self._rule.threshold]))
+            found.update(zip(pairs[shares >= threshold], shares[shares >= threshold]))
         pairs = np.array(sorted(found), np.int64)
         columns = [self._ids.take(pairs & 0xFFFFFFFF), pa.array([found[pair] for pair in pairs], pa.float64())]
-        leaks = pa.StructArray.from_arrays(columns, ["item_id", "containment"])
-        return to_lists(leaks, np.bincount(pairs >> 32, minlength=len(texts)))
+        return pairs >> 32, pa.StructArray.from_arrays(columns, ["item_id", "containment"])
 
     def _candidates(self, docs: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Shingles are hashed once. The minima of each partition's strides come from those of the one before."""
@@ -168,6 +217,10 @@ class _Index:
             yield from partition.candidates(minima, owners)
 
 
+def _shingles(texts: pa.Array, rule: Containment) -> Ragged:
+    return shingles(Words.plain(texts).hashes(), rule.shingle_words)
+
+
 def _paired(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """One number for a shingle together with the text that has it."""
     return hashes + owners.astype(np.uint64) * GOLDEN

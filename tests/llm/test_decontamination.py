@@ -34,6 +34,23 @@ def test_leaks_equal_those_of_comparing_all_pairs(spark, block_bytes):
     assert_rows(decontaminate(docs, items, rule).select("doc_id"), [(doc,) for doc in clean])
 
 
+@pytest.mark.parametrize(("search", "expected"), [(find_leaks, [0, 2, 2]), (decontaminate, [1])])
+def test_many_blocks_are_indexed_by_tasks_and_searched_in_one_pass(spark, monkeypatch, search, expected):
+    items, rows_read = [prose(seed, 40) for seed in range(30)], spark.sparkContext.accumulator(0)
+    docs = documents(spark, [items[0], prose(99, 50), f"{items[14]} {items[29]}"])
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    for name in ("toLocalIterator", "toArrow"):
+        monkeypatch.setattr(type(docs), name, lambda *_: pytest.fail("the items must stay in the cluster"))
+    rule = Containment(block_bytes=2_000)
+    found = search(docs.mapInArrow(counted, docs.schema), benchmark(spark, enumerate(items)), rule)
+    assert sorted(row.doc_id for row in found.collect()) == expected and rows_read.value == 3
+
+
 def test_odd_rows_and_no_shuffle(spark):
     at_the_very_end = " ".join(ODD_ROWS[-1][1].split()[-12:])
     items = [(1, None), (2, ""), (3, "two words"), (4, at_the_very_end), (None, prose(8, 20)), *[(5, prose(6, 9))] * 2]
