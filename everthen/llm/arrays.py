@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # The constants of the SplitMix64 generator.
@@ -73,6 +74,40 @@ def find(ordered: np.ndarray, sought: np.ndarray) -> np.ndarray:
     return np.where(ordered[places] == sought, places, -1)
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The stable `argsort` of 64-bit numbers that are not negative.
+
+    Sorting values is several times faster, so each key carries its place in its low bits. A key too long for that
+    gives up its own low bits, and a second pass mends the nearly sorted result.
+    """
+    keys, bits = keys.view(np.uint64), len(keys).bit_length()
+    excess = max(int(keys.max(initial=0)).bit_length() + bits - 64, 0)
+    tagged = keys >> excess << bits | np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = tagged.view(np.int64)
+    order &= (1 << bits) - 1
+    return order[np.argsort(keys[order], kind="stable")] if excess else order
+
+
+def number_distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each unsigned hash's place among the distinct ones, and these in ascending order."""
+    kinds, distinct = pd.factorize(hashes, size_hint=len(hashes) // 5)
+    order, places = sort_order(distinct), np.empty(len(distinct), np.int64)
+    places[order] = np.arange(len(order))
+    return places[kinds], distinct[order]
+
+
+def number_repeated(hashes: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each unsigned hash's place among those that occur `least` times or more, or -1, and these hashes."""
+    # No hash occurs more often than its leading bits do, which keeps most rare ones out of the hash table.
+    cells = (hashes >> 64 - max(len(hashes).bit_length() - 1, 1)).view(np.int64)
+    possible = np.flatnonzero((np.bincount(cells) >= least)[cells])
+    kinds, distinct = pd.factorize(hashes[possible], size_hint=len(possible) // 8)
+    frequent, places = np.bincount(kinds) >= least, np.full(len(hashes), -1)
+    places[possible] = np.where(frequent, np.cumsum(frequent) - 1, -1)[kinds]
+    return places, distinct[frequent]
+
+
 def batches_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to at most `limit` plus that of their last item."""
     lengths = run_lengths((np.cumsum(sizes) - sizes) // limit)
@@ -84,14 +119,24 @@ def to_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """64-bit numbers, compressed byte plane by byte plane so that small numbers take little room."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    """64-bit numbers, compressed byte plane by byte plane so that small numbers take little room.
+
+    The header has their count and a bit for each plane. Planes of zeros are left out.
+    """
+    values = np.ascontiguousarray(values).view(np.uint64)
+    used = [plane for plane, bits in enumerate(np.bitwise_or.reduce(values).tobytes()) if bits]
+    planes = b"".join(values.view(np.uint8)[plane::8].copy() for plane in used)
+    header = len(values) << 8 | sum(1 << plane for plane in used)
+    return header.to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
-    return np.stack(np.frombuffer(planes, np.uint8).reshape(8, -1), axis=1).view(np.int64).ravel()
+    count, used = int.from_bytes(packed[1:8], "little"), [plane for plane in range(8) if packed[0] >> plane & 1]
+    planes = np.frombuffer(pa.decompress(packed[8:], count * len(used), "zstd", asbytes=True), np.uint8)
+    octets = np.zeros(8 * count, np.uint8)
+    for plane, content in zip(used, planes.reshape(len(used), count)):
+        octets[plane::8] = content
+    return octets.view(np.int64)
 
 
 def pack_ascending(values: np.ndarray) -> bytes:

@@ -3,13 +3,16 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from everthen.llm.jobs import language_model_scores, table
-from everthen.llm.suffix_tree import Branches, Growth, SuffixTreeModel
+from everthen.llm.suffix_tree import Branches, Growth, Pairs, SuffixTreeModel, Tree, _answer, _tally_contexts
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, spaced_words
 
 
@@ -138,3 +141,39 @@ def test_the_tree_does_not_depend_on_how_a_task_cuts_its_chunks(spark, monkeypat
         monkeypatch.setattr("everthen.llm.suffix_tree._CHUNK_BYTES", chunk_bytes)
         trees.append(retained_contexts(SuffixTreeModel.fit(docs, growth)))
     assert trees[0] == trees[1]
+
+
+def test_scores_do_not_depend_on_how_questions_are_cut_and_gathered(spark, monkeypatch):
+    monkeypatch.setattr("everthen.llm.suffix_tree._CHUNK_BYTES", 2000)
+    monkeypatch.setattr("everthen.llm.suffix_tree._ANSWERED_AT_ONCE", 100)
+    # No word follows `hub` twice, so its branch has nothing to ask the trunk.
+    texts = [None, *map(chained, range(200)), *(f"hub spoke{number}" for number in range(20)), ""]
+    docs, growth = documents(spark, texts).repartition(3), Growth(min_share=0.1)
+    plain, found = PlainTree(texts, growth), SuffixTreeModel.fit(docs, growth).score(docs).collect()
+    assert sorted(map(tuple, found)) == [(n, *plain.score(text)) for n, text in enumerate(texts)]
+
+
+def test_the_tally_keeps_rare_contexts_out_of_its_hash_tables():
+    texts = [" ".join(f"word{number}" for number in range(20_000)), *["north gate"] * 50]
+    with patch("pandas.factorize", wraps=pd.factorize) as factorize:
+        tallies = pa.Table.from_batches(_tally_contexts([pa.record_batch({"text": texts})], Growth(min_share=0.002)))
+    found = sorted((row["depth"], row["count"]) for row in tallies.to_pylist())
+    assert found == [(0, 20_151), (1, 50), (1, 50), (1, 51), (2, 50), (2, 50), (3, 50)]
+    assert sum(len(call.args[0]) for call in factorize.call_args_list) < 1000
+
+
+def test_branches_ask_the_trunk_only_about_repeated_pairs():
+    known = Pairs(np.array([10, 20, 30], np.uint64), np.arange(3) << 32, np.array([1, 7, 1]))
+    asked, _ = Branches(np.array([99]), np.array([-1]), np.array([4]), np.zeros(1), known).at_forks()
+    assert (list(asked.words), list(asked.pairs)) == ([20], [4])
+
+
+def test_small_rows_of_questions_are_answered_together():
+    tree = Tree(pd.DataFrame({"parent": [0], "depth": 0, "retained": True, "tokens": 9, "kinds": 3}), 0.9)
+    known = Pairs(np.array([10, 20, 30], np.uint64), np.arange(3) << 32, np.array([1, 7, 1]))
+    asked = [Pairs(np.array([word], np.uint64), np.array([0]), None).to_row(0) | {"chunk": word} for word in range(40)]
+    shard = pa.Table.from_pylist([known.to_row(0)])
+    alone = pa.concat_tables(_answer(pa.Table.from_pylist([row]), shard, tree) for row in asked)
+    with patch.object(Tree, "probabilities", wraps=tree.probabilities) as probabilities:
+        assert _answer(pa.Table.from_pylist(asked), shard, tree) == alone
+    assert probabilities.call_count == 1
