@@ -35,6 +35,46 @@ class Ragged(NamedTuple):
         return np.split(self.values, np.cumsum(self.counts))[:-1]
 
 
+class HashIndex:
+    """Finds many 64-bit numbers at once among distinct keys.
+
+    Each cell of a sparse table holds the first key that falls into it, so most searches end after one look and
+    without branching. Only the keys that found their cell taken go to an ordinary hash table.
+    """
+
+    def __init__(self, keys: np.ndarray) -> None:
+        # Keys are numbered from 1, and 0 marks an empty cell.
+        self._keys, self._bits = np.insert(keys.view(np.uint64), 0, 0), len(keys).bit_length() + 2
+        cells = _cells(self._keys[1:], self._bits)
+        numbers = np.arange(1, len(keys) + 1, dtype=np.min_scalar_type(len(keys)))
+        self._table = np.zeros(1 << self._bits, numbers.dtype)
+        self._table[cells[::-1]] = numbers[::-1]
+        holders = self._table.take(cells)
+        displaced = np.flatnonzero(holders != numbers)
+        self._shares_cell = np.zeros(len(self._keys), bool)
+        self._shares_cell[holders[displaced]] = True
+        self._displaced, self._their_numbers = pd.Index(mix(self._keys[displaced + 1])), np.r_[displaced + 1, 0]
+
+    def find(self, sought: np.ndarray) -> np.ndarray:
+        """Each sought number's place among the keys, or -1."""
+        sought = sought.view(np.uint64)
+        numbers = self._table.take(_cells(sought, self._bits)).astype(np.int64)
+        found = self._keys.take(numbers) == sought
+        unsure = np.flatnonzero(self._shares_cell.take(numbers) & ~found)
+        numbers *= found
+        if len(unsure):
+            numbers[unsure] = self._their_numbers[self._displaced.get_indexer(mix(sought[unsure]))]
+        numbers -= 1
+        return numbers
+
+
+def _cells(values: np.ndarray, bits: int) -> np.ndarray:
+    """A cell among `2 ** bits` for each unsigned number. The multiplier spreads those with equal leading bits."""
+    cells = values * GOLDEN
+    cells >>= 64 - bits
+    return cells.view(np.int64)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A fixed permutation of the unsigned 64-bit numbers in which every bit depends on every other."""
     values = values ^ (values >> np.uint64(30))
@@ -91,21 +131,40 @@ def sort_order(keys: np.ndarray) -> np.ndarray:
 
 def number_distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each unsigned hash's place among the distinct ones, and these in ascending order."""
-    kinds, distinct = pd.factorize(hashes, size_hint=len(hashes) // 5)
-    order, places = sort_order(distinct), np.empty(len(distinct), np.int64)
-    places[order] = np.arange(len(order))
-    return places[kinds], distinct[order]
+    order, places = sort_order(hashes), np.empty(len(hashes), np.int64)
+    ordered = hashes.take(order)
+    is_new = _starts_run(ordered)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return places, ordered.compress(is_new)
+
+
+def count_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and how often each occurs. The array is sorted in place."""
+    values.sort()
+    firsts = np.flatnonzero(_starts_run(values))
+    return values.take(firsts), np.diff(firsts, append=len(values))
+
+
+def _starts_run(ordered: np.ndarray) -> np.ndarray:
+    return np.r_[True, ordered[1:] != ordered[:-1]][: len(ordered)]
 
 
 def number_repeated(hashes: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Each unsigned hash's place among those that occur `least` times or more, or -1, and these hashes."""
-    # No hash occurs more often than its leading bits do, which keeps most rare ones out of the hash table.
-    cells = (hashes >> 64 - max(len(hashes).bit_length() - 1, 1)).view(np.int64)
-    possible = np.flatnonzero((np.bincount(cells) >= least)[cells])
-    kinds, distinct = pd.factorize(hashes[possible], size_hint=len(possible) // 8)
-    frequent, places = np.bincount(kinds) >= least, np.full(len(hashes), -1)
-    places[possible] = np.where(frequent, np.cumsum(frequent) - 1, -1)[kinds]
-    return places, distinct[frequent]
+    # No hash occurs more often than its cell does, which rules out most rare ones.
+    cells, places = _cells(hashes, max(len(hashes).bit_length() - 2, 1)), np.full(len(hashes), -1)
+    busy = np.bincount(cells) >= least
+    possible = np.flatnonzero(busy.take(cells))
+    hashes, kinds = hashes.take(possible), np.cumsum(busy, dtype=np.int32).take(cells.take(possible)) - np.int64(1)
+    # One hash in each cell takes the cell's number, and only the others need a hash table.
+    holders = np.empty(np.count_nonzero(busy), np.uint64)
+    holders[kinds] = hashes
+    displaced = np.flatnonzero(holders.take(kinds) != hashes)
+    other_kinds, others = pd.factorize(hashes[displaced])
+    kinds[displaced] = other_kinds + len(holders)
+    frequent = np.bincount(kinds) >= least
+    places[possible] = np.where(frequent, np.cumsum(frequent) - 1, -1).take(kinds)
+    return places, np.concatenate([holders, others])[frequent]
 
 
 def batches_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -118,6 +177,22 @@ def to_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32), values)
 
 
+def to_binaries(values: np.ndarray, cuts: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the values between each two cuts, without a copy."""
+    offsets = pa.array(cuts * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets, pa.py_buffer(values)])
+
+
+def from_binaries(column: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    """The values in all rows, end to end."""
+    if not len(column):
+        return np.empty(0, dtype)
+    rows = column.cast(pa.large_binary()).combine_chunks()
+    _, offsets, content = rows.buffers()
+    start, end = np.frombuffer(offsets, np.int64, len(rows) + 1, 8 * rows.offset)[[0, -1]]
+    return np.frombuffer(content[start:end], dtype)
+
+
 def pack(values: np.ndarray) -> bytes:
     """64-bit numbers, compressed byte plane by byte plane so that small numbers take little room.
 

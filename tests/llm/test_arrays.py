@@ -1,10 +1,24 @@
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from everthen.llm.arrays import number_distinct, number_repeated, pack, sort_order, unpack
+from everthen.llm.arrays import (
+    HashIndex,
+    count_distinct,
+    from_binaries,
+    number_distinct,
+    number_repeated,
+    pack,
+    sort_order,
+    to_binaries,
+    unpack,
+)
 
 # Among them are repeats, and large numbers that differ only in their lowest bits.
 NUMBERS = st.lists(st.integers(0, 3) | st.integers(2**64 - 4, 2**64 - 1) | st.integers(0, 2**64 - 1))
@@ -37,3 +51,34 @@ def test_exactly_the_repeated_hashes_are_numbered(numbers, least):
 def test_packed_numbers_come_back_whichever_planes_are_zero(numbers, planes):
     values = np.array(numbers, np.uint64) & sum(255 << 8 * plane for plane in planes)
     assert unpack(pack(values)).view(np.uint64).tolist() == values.tolist()
+
+
+def test_rare_hashes_stay_out_of_the_hash_table_though_their_leading_bits_agree():
+    hashes = np.r_[np.arange(20_000), [7] * 50].astype(np.uint64)
+    with patch("pandas.factorize", wraps=pd.factorize) as factorize:
+        assert number_repeated(hashes, 20)[1].tolist() == [7]
+    assert sum(len(call.args[0]) for call in factorize.call_args_list) < 100
+
+
+@settings(deadline=None, database=None)
+@given(NUMBERS, NUMBERS, st.sampled_from([0, 255, 3000]))
+def test_the_index_finds_exactly_its_keys(numbers, others, more):
+    drawn = np.random.default_rng(more).integers(0, 2**64, 2 * more, np.uint64).tolist()
+    places = {key: place for place, key in enumerate(dict.fromkeys(numbers + drawn[:more]))}
+    sought = [0, *others, *drawn, *numbers]
+    found = HashIndex(np.array(list(places), np.uint64)).find(np.array(sought, np.uint64))
+    assert found.tolist() == [places.get(number, -1) for number in sought]
+
+
+@settings(deadline=None, database=None)
+@given(NUMBERS)
+def test_distinct_values_are_counted(numbers):
+    found = zip(*count_distinct(np.array(numbers, np.uint64)))
+    assert list(found) == [(number, numbers.count(number)) for number in sorted(set(numbers))]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(NUMBERS, max_size=4), st.integers(0, 2))
+def test_binary_rows_come_back_from_any_row_on(rows, first):
+    binaries = to_binaries(np.array(sum(rows, []), np.uint64), np.cumsum([0, *map(len, rows)]))
+    assert from_binaries(pa.chunked_array([binaries[first:]]), np.uint64).tolist() == sum(rows[first:], [])

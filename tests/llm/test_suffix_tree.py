@@ -177,3 +177,16 @@ def test_small_rows_of_questions_are_answered_together():
     with patch.object(Tree, "probabilities", wraps=tree.probabilities) as probabilities:
         assert _answer(pa.Table.from_pylist(asked), shard, tree) == alone
     assert probabilities.call_count == 1
+
+
+def test_a_fit_reads_the_texts_only_for_the_tally_and_the_two_waves(spark):
+    texts, rows_read = [chained(seed) for seed in range(100)], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, texts).select("text").mapInArrow(counted, "text string")
+    SuffixTreeModel.fit(docs, Growth(min_share=0.02), shard_tokens=2000)
+    assert rows_read.value == 3 * len(texts)
